@@ -49,7 +49,7 @@ def lookup(
     salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.lit(ways)).cast("int")
     salted = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
     # Equal keys hash alike only if they have the same type.
-    table = table.withColumn(key, F.col(key).try_cast(rows.schema[key].dataType)).dropna(subset=key)
+    table = table.withColumn(key, F.col(key).try_cast(dict(rows.dtypes)[key])).dropna(subset=key)
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0))))
     return salted.join(repeated, [key, "_salt"], how).drop("_salt")
 

@@ -58,7 +58,7 @@ def truncated_svd(
     entries = pairs.select("user_id", "sku_id", weight.cast("double").alias("weight"))
     step = rank + _SPARE_VECTORS
     with random_block(entries, step, 2 * (_BASIS_BLOCKS + 1) * step, block_limit) as block:
-        eigenvalues = _iterate(block, rank, step, tolerance)
+        eigenvalues = leading_eigenvalues(block, rank, step, tolerance)
         return Factorization(tuple(np.sqrt(eigenvalues).tolist()), materialize(block.to_table()))
 
 
@@ -69,7 +69,7 @@ def explained_shares(model: Factorization, pairs: DataFrame) -> DataFrame:
     return model.spectrum().withColumn("explained_share", explained)
 
 
-def _iterate(block: SkuBlock, rank: int, step: int, tolerance: float) -> np.ndarray:
+def leading_eigenvalues(block: SkuBlock, rank: int, step: int, tolerance: float) -> np.ndarray:
     """Turn a random block into the leading eigenvectors of ``A'A`` and return their eigenvalues.
 
     Between passes the block holds ``size`` basis vectors, then their products with ``A'A``, then residuals.
