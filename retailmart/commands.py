@@ -1,0 +1,263 @@
+"""One function per command of the command line. Each returns the rows worth showing afterwards, if there are any."""
+
+from datetime import UTC, date, datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from retailmart.jobs import dimensions, features, maintenance, recommendations, reports, workflows
+from retailmart.jobs import ingest as loads
+from retailmart.jobs.entities import Entity
+from retailmart.operators import cooccurrence, encoding, evaluation, history, medians, purchases, scoring
+from retailmart.operators.consumption import REPORT_YEAR, consumption_leaders, filter_months, months_between
+from retailmart.operators.snapshots import AUDIT_USER
+from retailmart.sources import catalog, pair_files, schemas
+from retailmart.sources.jdbc import Database
+from retailmart.sources.warehouse import Warehouse
+from retailmart.streaming import dimensions as dimension_streams
+from retailmart.streaming import purchases as purchase_streams
+from retailmart.streaming import sales as sales_streams
+from retailmart.streaming.batches import arriving, arriving_rows
+
+
+def _clock(now: datetime | None) -> datetime:
+    return now or datetime.now(UTC).replace(tzinfo=None)
+
+
+def _rows_per_day(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("etl_date").count().orderBy(F.desc("etl_date"))
+
+
+def import_exports(warehouse: Warehouse, data_dir: str) -> DataFrame:
+    """Start a warehouse from a folder of Parquet exports."""
+    warehouse.import_exports(data_dir)
+    return maintenance.table_sizes(warehouse, schemas.EXPORTED_TABLES)
+
+
+def nightly(
+    warehouse: Warehouse,
+    run_date: date,
+    now: datetime | None = None,
+    year: int = REPORT_YEAR,
+    shop: Database | None = None,
+    reporting: Database | None = None,
+) -> DataFrame:
+    """Run or resume all ten jobs, from the shop's tables to recommendations."""
+    workflows.run_nightly(warehouse, run_date, _clock(now), year, shop=shop, reporting=reporting)
+    return maintenance.table_sizes(warehouse, workflows.NIGHTLY_OUTPUTS)
+
+
+def ingest(warehouse: Warehouse, entity: Entity, run_date: date, shop: Database | None = None) -> DataFrame:
+    """Load the rows changed since the high-water mark into yesterday's raw partition."""
+    return _rows_per_day(loads.ingest(warehouse, entity, loads.read_source(warehouse, entity, shop), run_date))
+
+
+def ingest_edits(warehouse: Warehouse, entity: Entity, run_date: date, shop: Database | None = None) -> DataFrame:
+    """Load the rows whose content differs from the raw layer's, whatever their time."""
+    return loads.ingest_edits(warehouse, entity, loads.read_source(warehouse, entity, shop), run_date)
+
+
+def reload(warehouse: Warehouse, entity: Entity, since: datetime, shop: Database | None = None) -> DataFrame:
+    """Load recent changes again, each into the raw partition of its own day."""
+    return _rows_per_day(loads.reload_since(warehouse, entity, loads.read_source(warehouse, entity, shop), since))
+
+
+def reconcile(warehouse: Warehouse, entity: Entity, shop: Database | None = None) -> DataFrame:
+    """List the ids on which the shop and the raw layer disagree."""
+    return loads.reconcile(warehouse, entity, loads.read_source(warehouse, entity, shop))
+
+
+def merge(
+    warehouse: Warehouse,
+    entity: Entity,
+    etl_date: str,
+    now: datetime | None = None,
+    user: str = AUDIT_USER,
+    keep_insert_time: bool = False,
+) -> DataFrame:
+    """Merge one day's raw changes into a dimension snapshot, or redo a past day."""
+    dimensions.merge_day(warehouse, entity, etl_date, _clock(now), user=user, keep_insert_time=keep_insert_time)
+    return _rows_per_day(warehouse.table(entity.dimension).read([etl_date]))
+
+
+def catch_up(warehouse: Warehouse, entity: Entity, user: str = AUDIT_USER) -> DataFrame:
+    """Merge every pending day, oldest first, each audited at the time at which it was due."""
+    return _rows_per_day(warehouse.table(entity.dimension).read(dimensions.catch_up(warehouse, entity, user=user)))
+
+
+def rebuild(warehouse: Warehouse, entity: Entity, user: str = AUDIT_USER) -> DataFrame:
+    """Rebuild all snapshots of a dimension from the raw layer."""
+    return _rows_per_day(dimensions.rebuild(warehouse, entity, user=user))
+
+
+def snapshot_diff(warehouse: Warehouse, entity: Entity) -> DataFrame:
+    """List what the last merge added, removed or changed."""
+    return dimensions.last_changes(warehouse, entity)
+
+
+def sku_range(warehouse: Warehouse, low: int = 15, high: int = 20) -> DataFrame:
+    """Show a range of SKU ids across all snapshots."""
+    return history.sku_range(warehouse.read(schemas.DIM_SKUS), low, high)
+
+
+def expire(warehouse: Warehouse, entity: Entity, keep: int = 2) -> DataFrame:
+    """Drop a dimension's old snapshots from the catalog, and list the folders that may now be archived."""
+    return maintenance.expire_snapshots(warehouse, entity.dimension, keep)
+
+
+def register(warehouse: Warehouse) -> DataFrame:
+    """Name the daily tables in the catalog and discover their partitions."""
+    for spec in schemas.DAILY_TABLES:
+        warehouse.register(spec)
+    return warehouse.spark.sql("SHOW TABLES IN IDENTIFIER(:database)", {"database": warehouse.database})
+
+
+def count(warehouse: Warehouse, etl_date: str) -> DataFrame:
+    """Count one day and the latest day of every daily table."""
+    return maintenance.count_partitions(warehouse, etl_date)
+
+
+def sql(warehouse: Warehouse, statement: str) -> DataFrame:
+    """Answer a SQL statement over the daily tables."""
+    tables = {spec.name: warehouse.read(spec) for spec in schemas.DAILY_TABLES if spec.name in statement.lower()}
+    return catalog.query_views(warehouse.spark, statement, **tables)
+
+
+def validate(warehouse: Warehouse) -> DataFrame:
+    """Split the order lines into clean and quarantined ones, and count the reasons."""
+    _, quarantine = maintenance.validate_order_lines(warehouse)
+    return quarantine.read().select(F.explode("reasons").alias("reason")).groupBy("reason").count()
+
+
+def run_reports(warehouse: Warehouse, run_date: date, year: int = REPORT_YEAR, reporting: Database | None = None):
+    """Run or resume the three sales reports as one flow."""
+    workflows.run_reports(warehouse, run_date, year, reporting=reporting)
+
+
+def province_consumption(warehouse: Warehouse, reporting: Database | None = None) -> DataFrame:
+    """Replace the monthly consumption summary and show its busiest rows."""
+    return consumption_leaders(reports.province_consumption(warehouse, reporting))
+
+
+def append_consumption(warehouse: Warehouse, first_month: date, last_month: date, batch: int) -> DataFrame:
+    """Add closed months to the summary of closed months."""
+    closed = filter_months(warehouse.read(schemas.ORDER_LINES), months_between(first_month, last_month))
+    return reports.append_consumption(warehouse, closed, batch).groupBy("batch").count()
+
+
+def refresh_consumption(warehouse: Warehouse, etl_date: str) -> DataFrame:
+    """Redo the months of the month-partitioned summary that one day's load touched."""
+    return reports.refresh_monthly_consumption(warehouse, etl_date).where(F.col("last_load") == etl_date)
+
+
+def top_products(warehouse: Warehouse, year: int = REPORT_YEAR, n: int = 10, reporting: Database | None = None):
+    """Replace the lists of a year's best products."""
+    return reports.top_products(warehouse, year, n, reporting).orderBy(F.isnull("topquantity"), "sequence")
+
+
+def median_report(warehouse: Warehouse, year: int = REPORT_YEAR, reporting: Database | None = None) -> DataFrame:
+    """Replace a year's median report and show its first rows."""
+    return medians.median_preview(reports.median_report(warehouse, year, reporting))
+
+
+def user_sku_mapping(warehouse: Warehouse) -> DataFrame:
+    """Index and export all purchases, and show the first pairs."""
+    return purchases.mapping_preview(features.user_sku_mapping(warehouse)).select("pair_text")
+
+
+def malformed_lines(warehouse: Warehouse, folder: str) -> DataFrame:
+    """List the lines of pair files that the other commands skip."""
+    return pair_files.scan_csv(warehouse.spark, folder).select("file_name", "bad_line").dropna()
+
+
+def purchase_matrix(warehouse: Warehouse, folder: str | None = None) -> DataFrame:
+    """Store the purchase matrix of pair files, by default the exported ones, and show its top left corner."""
+    return encoding.matrix_preview(features.purchase_matrix(warehouse, folder))
+
+
+def recommend_top(warehouse: Warehouse, folder: str | None = None, rank: int = 5, n: int = 5) -> DataFrame:
+    """Store the SKUs most similar to all users of pair files, by default the exported ones."""
+    return recommendations.recommend_top(warehouse, folder, rank, n).orderBy("rank")
+
+
+def orders_to_recommendations(warehouse: Warehouse, rank: int = 5, n: int = 5) -> DataFrame:
+    """Run the chain from orders to the SKUs most similar to all buyers, under their real ids."""
+    return recommendations.orders_to_recommendations(warehouse, rank, n).orderBy("rank")
+
+
+def train(warehouse: Warehouse, rank: int = 5) -> DataFrame:
+    """Factor all purchases and store the model."""
+    return recommendations.train_model(warehouse, features.stored_purchases(warehouse), rank).spectrum()
+
+
+def fold_in(warehouse: Warehouse) -> DataFrame:
+    """Place the buyers who are newer than the stored model in its space."""
+    return recommendations.fold_in_users(warehouse, features.stored_purchases(warehouse))
+
+
+def recommend_per_user(warehouse: Warehouse, n: int = 5) -> DataFrame:
+    """Offer each target user unpurchased SKUs from the stored model."""
+    return scoring.recommend_per_user(features.target_purchases(warehouse), recommendations.load_model(warehouse), n)
+
+
+def recommend_to_group(warehouse: Warehouse, n: int = 5) -> DataFrame:
+    """Choose SKUs for the target users as a group from the stored model."""
+    return scoring.recommend_to_group(features.target_purchases(warehouse), recommendations.load_model(warehouse), n)
+
+
+def learn(warehouse: Warehouse, rank: int = 8, n: int = 5) -> DataFrame:
+    """Learn and store preferences from all purchases, and offer every buyer unpurchased SKUs."""
+    return recommendations.learn_and_recommend(warehouse, features.stored_purchases(warehouse), rank, n)
+
+
+def evaluate(warehouse: Warehouse, cutoff: date, rank: int = 5, n: int = 5) -> DataFrame:
+    """Compare cosine recommendations with bestsellers on the purchases after a date."""
+    return evaluation.evaluate_recommender(features.dated_purchases(warehouse), cutoff, rank, n)
+
+
+def bought_together(warehouse: Warehouse, n: int = 5) -> DataFrame:
+    """Find for each SKU those most often bought in the same order."""
+    return cooccurrence.bought_together(warehouse.read(schemas.ORDER_LINES), warehouse.latest(schemas.DIM_SKUS), n)
+
+
+def stream_ingest(warehouse: Warehouse, entity: Entity, inbox: str, run_date: date, every: str | None = None) -> None:
+    """Load arriving source rows into yesterday's raw partition."""
+    changes = arriving_rows(warehouse.spark, entity.source, inbox)
+    dimension_streams.stream_ingest(warehouse, entity, changes, run_date, every).awaitTermination()
+
+
+def stream_merge_skus(warehouse: Warehouse, inbox: str, every: str | None = None) -> None:
+    """Keep the table of current SKUs up to date from arriving raw changes."""
+    changes = arriving_rows(warehouse.spark, schemas.RAW_SKUS, inbox)
+    dimension_streams.stream_merge_skus(warehouse, changes, every).awaitTermination()
+
+
+def stream_consumption(warehouse: Warehouse, inbox: str, every: str | None = None) -> None:
+    """Keep the monthly consumption summary up to date from arriving order lines."""
+    lines = arriving_rows(warehouse.spark, schemas.ORDER_LINES, inbox)
+    sales_streams.stream_province_consumption(warehouse, lines, every).awaitTermination()
+
+
+def stream_top_products(warehouse: Warehouse, inbox: str, n: int = 10, every: str | None = None) -> None:
+    """Keep the monthly lists of best products up to date from arriving order lines."""
+    lines = arriving_rows(warehouse.spark, schemas.ORDER_LINES, inbox)
+    sales_streams.stream_top_products(warehouse, lines, n, every).awaitTermination()
+
+
+def stream_purchases(warehouse: Warehouse, inbox: str, header_inbox: str, every: str | None = None) -> None:
+    """Match arriving order lines and headers into the table of purchases."""
+    lines = arriving_rows(warehouse.spark, schemas.ORDER_LINES, inbox)
+    headers = arriving_rows(warehouse.spark, schemas.ORDER_HEADERS, header_inbox)
+    purchase_streams.stream_purchase_pairs(warehouse, lines, headers, every).awaitTermination()
+
+
+def stream_baskets(warehouse: Warehouse, inbox: str, every: str | None = None) -> None:
+    """Grow the users' baskets from arriving pair files."""
+    pairs = pair_files.read_pairs(arriving(warehouse.spark), inbox)
+    purchase_streams.stream_user_baskets(warehouse, pairs, every).awaitTermination()
+
+
+def stream_recommendations(warehouse: Warehouse, inbox: str, n: int = 5, every: str | None = None) -> None:
+    """Refresh the target users' recommendations from the stored model as their order lines arrive."""
+    lines, audience = arriving_rows(warehouse.spark, schemas.ORDER_LINES, inbox), warehouse.read(schemas.TARGET_USERS)
+    purchase_streams.stream_recommendations(warehouse, lines, audience, n, every).awaitTermination()

@@ -31,6 +31,13 @@ def stored_purchases(warehouse: Warehouse, before_load: str | None = None) -> Da
     return materialize(purchases.find_purchases(*facts, skus))
 
 
+def target_purchases(warehouse: Warehouse) -> DataFrame:
+    """The purchases of the target users, computed once into scratch space."""
+    lines, headers, skus = purchase_inputs(warehouse)
+    headers = materialize(purchases.purchases_of(headers, warehouse.read(schemas.TARGET_USERS)))
+    return materialize(purchases.find_purchases(lines, headers, skus))
+
+
 def dated_purchases(warehouse: Warehouse) -> DataFrame:
     """All purchases with the date of their first order, computed once into scratch space."""
     return materialize(purchases.dated_purchases(*purchase_inputs(warehouse)))

@@ -1,7 +1,6 @@
 """Loading the shop's users and SKUs into the raw layer, one partition of changes per day.
 
-``source`` is the shop's table, from an export or from :func:`retailmart.sources.jdbc.scan_jdbc`. Rows without an id are
-rejected by the upsert.
+``source`` is the shop's table, as :func:`read_source` gives it. Rows without an id are rejected by the upsert.
 """
 
 from datetime import date, datetime, timedelta
@@ -10,13 +9,20 @@ from pyspark.sql import DataFrame
 
 from retailmart.functions.times import day_of, load_day
 from retailmart.jobs.entities import Entity
-from retailmart.operators.changes import backfill_time, changed_since, content_changes, high_water_mark
+from retailmart.operators.changes import backfill_time, changed_since, content_changes, disagreements, high_water_mark
 from retailmart.operators.partitions import stamp_partition
 from retailmart.sources.jdbc import Database, scan_jdbc
 from retailmart.sources.scratch import materialize
 from retailmart.sources.warehouse import Warehouse
 
 
+def read_source(warehouse: Warehouse, entity: Entity, shop: Database | None = None) -> DataFrame:
+    """The shop's table, from its database or else from the extract in the warehouse's source layer."""
+    if shop is None:
+        return warehouse.table(entity.source).read(extra_columns=True)
+    return scan_jdbc(warehouse.spark, shop, entity.source)
+
+
 def stored_mark(warehouse: Warehouse, entity: Entity) -> datetime | None:
     """The greatest change time in the raw table; none before the first load."""
     return high_water_mark(warehouse.read(entity.raw), entity.times).first().mark
@@ -24,7 +30,7 @@ def stored_mark(warehouse: Warehouse, entity: Entity) -> datetime | None:
 
 def extract_from_database(warehouse: Warehouse, entity: Entity, shop: Database) -> DataFrame:
     """The rows of the shop's database that lie past the high-water mark, untouched. The database does the filtering."""
-    return changed_since(scan_jdbc(warehouse.spark, shop, entity.source), stored_mark(warehouse, entity), entity.times)
+    return changed_since(read_source(warehouse, entity, shop), stored_mark(warehouse, entity), entity.times)
 
 
 def new_rows(entity: Entity, source: DataFrame, mark: datetime | None) -> DataFrame:
@@ -53,7 +59,7 @@ def ingest_edits(warehouse: Warehouse, entity: Entity, source: DataFrame, run_da
     raw, day = warehouse.table(entity.raw), load_day(run_date)
     raw.recover()
     stored = raw.read(extra_columns=not set(source.columns) <= set(entity.raw.columns))
-    edits = materialize(stamp_partition(content_changes(source, stored, entity.time), day))
+    edits = materialize(stamp_partition(content_changes(source, stored, entity.times), day))
     raw.upsert(edits.drop("change_type"), [day])
     warehouse.register(entity.raw)
     return edits.select(*source.columns, "etl_date", "change_type")
@@ -69,3 +75,8 @@ def reload_since(warehouse: Warehouse, entity: Entity, source: DataFrame, since:
     raw.upsert(materialize(changed.withColumn("etl_date", day_of(entity.time))))
     warehouse.register(entity.raw)
     return raw.read()
+
+
+def reconcile(warehouse: Warehouse, entity: Entity, source: DataFrame) -> DataFrame:
+    """The ids on which the shop and the raw layer disagree, each with the reason."""
+    return disagreements(source.select(*entity.source.columns), warehouse.read(entity.raw), entity.times)

@@ -53,3 +53,13 @@ def validate_order_lines(warehouse: Warehouse) -> tuple[Table, Table]:
         Table(schemas.CLEAN_LINES, both.location / "destination=clean", read_only=True),
         Table(schemas.QUARANTINED_LINES, both.location / "destination=quarantine", read_only=True),
     )
+
+
+def expire_snapshots(warehouse: Warehouse, spec: TableSpec, keep: int = 2) -> DataFrame:
+    """Drop all but a dimension's newest snapshots from the catalog, and return each dropped day with its ``folder``.
+
+    Archiving or deleting those folders is left to their owner. Until then, registering the table finds them again.
+    """
+    table = warehouse.table(spec)
+    folders = [(day, (table.location / f"etl_date={day}").path) for day in warehouse.register(spec).expire_partitions(keep)]
+    return warehouse.spark.createDataFrame(folders, "etl_date string, folder string")

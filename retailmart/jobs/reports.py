@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retailmart.jobs.run_log import RunLog
 from retailmart.operators import consumption, medians, products
 from retailmart.operators.consumption import REPORT_YEAR
 from retailmart.operators.partitions import scan_partition
@@ -63,20 +64,16 @@ def _by_month(warehouse: Warehouse, lines: DataFrame, last_load: str | None) ->
     return summary.withColumns({"last_load": F.lit(last_load), "period": period})
 
 
-def build_monthly_consumption(warehouse: Warehouse, before_load: str | None = None) -> DataFrame:
-    """Store the summary with one partition per month, from all lines or from those loaded before a day."""
-    lines = warehouse.read(schemas.ORDER_LINES)
-    if before_load is not None:
-        lines = lines.where(F.col("etl_date") < before_load)
-    return warehouse.table(schemas.CONSUMPTION_BY_MONTH).overwrite(_by_month(warehouse, lines, None))
-
-
 def refresh_monthly_consumption(warehouse: Warehouse, load: str) -> DataFrame:
     """Recompute, ranks included, only the months to which one day's load added lines; they get ``last_load``.
 
-    A month is rebuilt from all its lines and not topped up, so applying a load twice changes nothing.
+    The summary has one partition per month. The very first call builds it from the earlier loads beforehand. A month
+    is rebuilt from all its lines and not topped up, so applying a load twice changes nothing.
     """
     table, lines = warehouse.table(schemas.CONSUMPTION_BY_MONTH), warehouse.read(schemas.ORDER_LINES)
+    RunLog(warehouse.folder(f"_runs/{table.spec.name}")).run(
+        first_build=lambda: table.overwrite(_by_month(warehouse, lines.where(F.col("etl_date") < load), None))
+    )
     loaded = consumption.join_geography(consumption.monthly_totals(scan_partition(lines, load)), *geography(warehouse))
     months = [tuple(row) for row in loaded.select("year", "month").distinct().collect()]
     table.replace_partitions(_by_month(warehouse, consumption.filter_months(lines, months), load))

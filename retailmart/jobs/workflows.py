@@ -2,45 +2,33 @@
 
 import logging
 from collections.abc import Callable, Collection
-from dataclasses import dataclass
 from datetime import date, datetime
 from functools import partial
 
 from retailmart.jobs import dimensions, features, recommendations, reports
 from retailmart.jobs.entities import SKUS, USERS, Entity
-from retailmart.jobs.ingest import ingest
+from retailmart.jobs.ingest import ingest, read_source
+from retailmart.jobs.run_log import RunLog
 from retailmart.operators.consumption import REPORT_YEAR
 from retailmart.session import side_by_side
-from retailmart.sources import scratch
-from retailmart.sources.files import Location
-from retailmart.sources.jdbc import Database, scan_jdbc
+from retailmart.sources import schemas
+from retailmart.sources.jdbc import Database
 from retailmart.sources.warehouse import Warehouse
 
 REPORTS = ("province_consumption", "top_products", "median_report")
 
-_logger = logging.getLogger(__name__)
-
-
-@dataclass(frozen=True)
-class RunLog:
-    """One marker file per finished step of a run, kept in the warehouse."""
-
-    folder: Location
+UPDATED_NIGHTLY = (schemas.RAW_USERS, schemas.RAW_SKUS, schemas.DIM_USERS, schemas.DIM_SKUS)
+NIGHTLY_OUTPUTS = (
+    *UPDATED_NIGHTLY,
+    schemas.PROVINCE_CONSUMPTION,
+    schemas.TOP_TEN,
+    schemas.NATION_MEDIAN,
+    schemas.USER_SKU_MAPPING,
+    schemas.PURCHASE_MATRIX,
+    schemas.TOP_RECOMMENDATIONS,
+)
 
-    def finished(self) -> set[str]:
-        return {marker.name for marker in self.folder.children()}
-
-    def run(self, **steps: Callable[[], object]) -> None:
-        """Run the unfinished ones among independent steps side by side. One that fails does not stop the others."""
-        finished = self.finished()
-        due = [partial(self._run_step, name, step) for name, step in steps.items() if name not in finished]
-        side_by_side(self.folder.spark, *due)
-
-    def _run_step(self, name: str, step: Callable[[], object]) -> None:
-        with scratch.scope():
-            step()
-        (self.folder / name).touch()
-        _logger.info("%s: finished %s", self.folder.name, name)
+_logger = logging.getLogger(__name__)
 
 
 def _report_steps(warehouse: Warehouse, year: int, database: Database | None) -> dict[str, Callable[[], object]]:
@@ -90,8 +78,7 @@ def run_nightly(
     log = RunLog(warehouse.folder(f"_runs/nightly_{run_date}"))
 
     def load(entity: Entity) -> None:
-        source = warehouse.read(entity.source) if shop is None else scan_jdbc(warehouse.spark, shop, entity.source)
-        ingest(warehouse, entity, source, run_date)
+        ingest(warehouse, entity, read_source(warehouse, entity, shop), run_date)
 
     def users_and_reports() -> None:
         merge = partial(dimensions.catch_up, warehouse, USERS, now, days)

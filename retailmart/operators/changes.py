@@ -52,37 +52,37 @@ def compact_changes(raw: DataFrame, time: str) -> DataFrame:
     return latest_per_key(counted, ["id"], [time, "etl_date"])
 
 
-def _current_rows(source: DataFrame, raw: DataFrame, time: str, how: str) -> DataFrame:
-    """Per id, the current row on either side as the structs ``source`` and ``stored``."""
+def _differing(source: DataFrame, raw: DataFrame, times: Sequence[str], how: str) -> DataFrame:
+    """The ids whose current rows differ once change times are filled in, with those as ``source`` and ``stored``."""
+    time = times[0]
+    source, raw = (rows.withColumn(time, F.coalesce(*times)) for rows in (source, raw))
     newest = latest_per_key(source.dropna(subset="id"), ["id"], [time, *source.columns])
     stored = latest_per_key(raw.unionByName(source.limit(0), allowMissingColumns=True), ["id"], [time, "etl_date"])
     content = F.struct(*source.columns)
-    return newest.select("id", content.alias("source")).join(stored.select("id", content.alias("stored")), "id", how)
+    both = newest.select("id", content.alias("source")).join(stored.select("id", content.alias("stored")), "id", how)
+    return both.where("not source <=> stored")
 
 
-def content_changes(source: DataFrame, raw: DataFrame, time: str) -> DataFrame:
+def content_changes(source: DataFrame, raw: DataFrame, times: Sequence[str] = SKU_TIMES) -> DataFrame:
     """The current source rows that the raw layer lacks (``insert``) or holds with other content (``update``)."""
-    differing = _current_rows(source, raw, time, "left").where("not source <=> stored")
+    differing = _differing(source, raw, times, "left")
     return differing.selectExpr("source.*", "if(stored is null, 'insert', 'update') as change_type")
 
 
-def reconcile(source: DataFrame, raw: DataFrame, times: Sequence[str] = USER_TIMES) -> DataFrame:
+def disagreements(source: DataFrame, raw: DataFrame, times: Sequence[str] = USER_TIMES) -> DataFrame:
     """The ids on which source and raw layer disagree, and whether the next load will put that right.
 
     Only ``pending`` ids lie past the high-water mark. A load by time never sees those that are ``deleted``, or whose
     insert or update it has already passed over (``missed_insert``, ``missed_update``).
     """
-    time = times[0]
-    source, raw = (rows.withColumn(time, F.coalesce(*times)) for rows in (source, raw))
-    mark = high_water_mark(raw, [time]).scalar()
-    source_time, stored_time = F.col("source")[time], F.col("stored")[time]
+    mark = high_water_mark(raw, times).scalar()
+    source_time, stored_time = F.col("source")[times[0]], F.col("stored")[times[0]]
     status = (
         F.when(F.col("source").isNull(), "deleted")
         .when(mark.isNull() | (source_time > mark), "pending")
         .when(F.col("stored").isNull(), "missed_insert")
         .otherwise("missed_update")
     )
-    differing = _current_rows(source, raw, time, "full").where("not source <=> stored")
-    return differing.select(
+    return _differing(source, raw, times, "full").select(
         "id", status.alias("status"), source_time.alias("source_time"), stored_time.alias("stored_time")
     )

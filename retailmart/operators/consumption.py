@@ -25,6 +25,12 @@ def filter_year(lines: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
     return lines.where(within("order_date", date(year, 1, 1), date(year + 1, 1, 1)))
 
 
+def months_between(first: date, last: date) -> list[tuple[int, int]]:
+    """``(year, month)`` from the month of ``first`` through that of ``last``."""
+    numbers = range(first.year * 12 + first.month - 1, last.year * 12 + last.month)
+    return [(number // 12, number % 12 + 1) for number in numbers]
+
+
 def filter_months(lines: DataFrame, months: Iterable[tuple[int | None, int | None]]) -> DataFrame:
     """The lines ordered in any of the ``(year, month)`` pairs; ``(None, None)`` stands for undated lines."""
     months = set(months)

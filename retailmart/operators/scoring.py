@@ -41,16 +41,6 @@ def with_length(vectors: DataFrame, model: Factorization) -> DataFrame:
     return vectors.withColumn("vector_length", length("factors", model.rank))
 
 
-def purchases_of(pairs: DataFrame, users: DataFrame) -> DataFrame:
-    """The purchases of the listed users; the list may hold repeats, nulls and strangers."""
-    return lookup(pairs, users.select("user_id").distinct(), "user_id", "left_semi")
-
-
-def purchases_of_others(pairs: DataFrame, users: DataFrame) -> DataFrame:
-    """The purchases of everyone but the listed users."""
-    return lookup(pairs, users.select("user_id"), "user_id", "left_anti")
-
-
 def _directions(vectors: DataFrame, key: str, rank: int) -> DataFrame:
     return vectors.select(key, direction("factors", rank).alias("direction"))
 

@@ -40,13 +40,13 @@ def reload_users(spark: SparkSession, data_dir: str, since: datetime = datetime(
 def reconcile_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users on which shop and raw layer disagree: deleted, pending, or missed by the high-water mark."""
     warehouse = trial_warehouse(spark, data_dir)
-    return changes.reconcile(warehouse.read(USER_INFO), warehouse.read(RAW_USERS), USERS.times)
+    return ingest.reconcile(warehouse, USERS, warehouse.read(USER_INFO))
 
 
 def reconcile_skus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SKUs on which shop and raw layer disagree: delisted, pending, or missed by the high-water mark."""
     warehouse = trial_warehouse(spark, data_dir)
-    return changes.reconcile(warehouse.read(SKU_INFO), warehouse.read(RAW_SKUS), SKUS.times)
+    return ingest.reconcile(warehouse, SKUS, warehouse.read(SKU_INFO))
 
 
 def compact_user_changes(spark: SparkSession, data_dir: str) -> DataFrame:

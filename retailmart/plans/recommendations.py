@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from retailmart.jobs import recommendations
 from retailmart.jobs.features import dated_purchases, stored_purchases
 from retailmart.operators import cooccurrence, evaluation, scoring, segments, svd
+from retailmart.operators.purchases import purchases_of
 from retailmart.operators.svd import Factorization
 from retailmart.plans.dates import HISTORY_END
 from retailmart.plans.features import archived_pairs
@@ -24,7 +25,7 @@ def _factored_targets(spark: SparkSession, data_dir: str, rank: int) -> tuple[Da
     """The purchases of the target users, and the factors of everybody's purchases."""
     warehouse = trial_warehouse(spark, data_dir)
     pairs = stored_purchases(warehouse)
-    return materialize(scoring.purchases_of(pairs, warehouse.read(TARGET_USERS))), svd.truncated_svd(pairs, rank)
+    return materialize(purchases_of(pairs, warehouse.read(TARGET_USERS))), svd.truncated_svd(pairs, rank)
 
 
 def orders_to_recommendations(spark: SparkSession, data_dir: str, rank: int = 5, n: int = 5) -> DataFrame:

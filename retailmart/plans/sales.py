@@ -40,7 +40,6 @@ def refresh_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the summary as it was before the last load, apply that load, and mark the months that were ``refreshed``."""
     warehouse = trial_warehouse(spark, data_dir)
     last_load = max(warehouse.table(ORDER_LINES).partitions(), default="")
-    reports.build_monthly_consumption(warehouse, before_load=last_load)
     summary = reports.refresh_monthly_consumption(warehouse, last_load)
     return summary.withColumn("refreshed", F.col("last_load").eqNullSafe(last_load)).drop("last_load", "period")
 

@@ -19,13 +19,6 @@ _CONTROL_TOTALS = (
     (schemas.TOP_TEN, "topprice"),
     (schemas.NATION_MEDIAN, "provincemedian"),
 )
-_UPDATED_NIGHTLY = (schemas.RAW_USERS, schemas.RAW_SKUS, schemas.DIM_USERS, schemas.DIM_SKUS)
-_REPLACED_NIGHTLY = (
-    *(spec for spec, _ in _CONTROL_TOTALS),
-    schemas.USER_SKU_MAPPING,
-    schemas.PURCHASE_MATRIX,
-    schemas.TOP_RECOMMENDATIONS,
-)
 
 
 def report_workflow(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -52,7 +45,7 @@ def nightly_warehouse_run(
     days: Sequence[str] = (LAST_LOAD, load_day(RUN_DATE)),
 ) -> DataFrame:
     """Run all ten jobs with a stop after the loads; return the size of each output and of its latest partition."""
-    warehouse = trial_warehouse(spark, data_dir, copy=_UPDATED_NIGHTLY)
+    warehouse = trial_warehouse(spark, data_dir, copy=workflows.UPDATED_NIGHTLY)
     workflows.run_nightly(warehouse, run_date, now, days=days, loads_only=True)
     workflows.run_nightly(warehouse, run_date, now, days=days)
-    return maintenance.table_sizes(warehouse, (*_UPDATED_NIGHTLY, *_REPLACED_NIGHTLY))
+    return maintenance.table_sizes(warehouse, workflows.NIGHTLY_OUTPUTS)

@@ -38,6 +38,19 @@ class Location:
         file_system, path = (self / pattern)._resolve()
         return [self / name for name in sorted(s.getPath().getName() for s in file_system.globStatus(path) or ())]
 
+    def require_replaceable(self, *prefixes: str) -> None:
+        """Fail unless this is unused or holds only an earlier Spark output, so that a mistyped path costs no data.
+
+        ``prefixes`` are those of the entries that the output has besides part files and markers.
+        """
+        file_system, path = self._resolve()
+        if not file_system.exists(path):
+            return
+        expected = "{" + ",".join(["part-", "_", ".", *prefixes]) + "}*"
+        found = [len(file_system.globStatus((self / pattern)._resolve()[1])) for pattern in ("*", expected)]
+        if not file_system.getFileStatus(path).isDirectory() or found[0] != found[1]:
+            raise FileExistsError(f"{self.path} holds something other than an earlier output and is not replaced")
+
     def make_folder(self) -> None:
         file_system, path = self._resolve()
         file_system.mkdirs(path)

@@ -8,15 +8,19 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from retailmart.sources.files import Location
+
 HEADER = "user_id,sku_id"
 PAIR_SCHEMA = "user_id bigint, sku_id bigint"
 
 _FIELD = '(?:[0-9]{1,18}|"[0-9]{1,18}")'
 _TEXT_SCHEMA = "user_id string, sku_id string, wrong_shape string"
 
-# Quotes are left in the fields, because the CSV parser would forgive stray and unbalanced ones.
 _CSV_OPTIONS = {
+    # Quotes are left in the fields, because the parser would forgive stray and unbalanced ones.
     "quote": "",
+    # A junk line with more fields than this fails the read in any mode; the default is only 20,480.
+    "maxColumns": 1 << 20,
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "wrong_shape",
     "recursiveFileLookup": "true",
@@ -66,11 +70,13 @@ def scan_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_csv(mapped: DataFrame, folder: str) -> None:
     """Replace ``folder`` with pair files that hold ``user_index`` and ``sku_index`` in place of the ids."""
+    Location(mapped.sparkSession, folder).require_replaceable()
     pairs = mapped.selectExpr("user_index as user_id", "sku_index as sku_id")
     pairs.write.csv(folder, mode="overwrite", header=True)
 
 
 def export_text(mapped: DataFrame, folder: str) -> None:
     """Replace ``folder`` with text files of one ``(user_index,sku_index)`` line per pair."""
+    Location(mapped.sparkSession, folder).require_replaceable()
     line = F.concat(F.lit("("), F.concat_ws(",", "user_index", "sku_index"), F.lit(")"))
     mapped.select(line).write.mode("overwrite").text(folder)

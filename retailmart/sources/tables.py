@@ -71,6 +71,7 @@ class Table:
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table with rows that were not read from it, and return it as stored."""
         self.recover()
+        self.location.require_replaceable(f"{self.spec.partition_by}=")
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").save()
         return self.read()
 
@@ -115,16 +116,20 @@ class Table:
         Naming the ``partitions`` saves a pass over the batch. Before stored rows are overwritten, the result is saved
         beside the table, so that a stop in the middle of the swap loses nothing: :meth:`recover` finishes it.
         """
-        if self.spec.partition_by is None:
+        if (column := self.spec.partition_by) is None:
             raise ValueError(f"table {self.spec.name} needs a partition column to be merged into")
         self.recover()
-        touched = distinct_values(batch, self.spec.partition_by) if partitions is None else partitions
+        touched = distinct_values(batch, column) if partitions is None else list(partitions)
         rewritten = sorted(self._partition_folders().keys() & set(touched))
+        merged = combine(self.read(rewritten, extra_columns=True), batch)
+        # A stray row would replace a partition whose stored rows were not merged.
+        stray = F.raise_error(f"a row for {self.spec.name} lies outside the named partitions")
+        merged = merged.withColumn(column, F.when(F.col(column).isin(touched), F.col(column)).otherwise(stray))
         if not rewritten:
-            self._swap_in(combine(self._empty(), batch))
+            self._swap_in(merged)
         elif partitions is None or not batch.isEmpty():
             saved = OwnFolder(self.location / _PENDING, "merge")
-            self._conform(combine(self.read(rewritten, extra_columns=True), batch)).write.parquet(saved.location.path)
+            self._conform(merged).write.parquet(saved.location.path)
             (saved.location / _READY).touch()
             self._publish(saved.location)
             saved.remove()

@@ -42,8 +42,11 @@ class Warehouse:
         return register_table(self.table(spec), self.database, self.root)
 
     def import_exports(self, data_dir: str, specs: Iterable[TableSpec] = EXPORTED_TABLES) -> None:
-        """Fill tables from a folder of exports, partitioned as they are declared."""
-        copies = [partial(self.table(spec).overwrite, export(self.spark, data_dir, spec).read()) for spec in specs]
+        """Create tables from a folder of exports, partitioned as they are declared. None of them may exist yet."""
+        tables = [self.table(spec) for spec in specs]
+        if existing := [table.spec.name for table in tables if table.location.exists()]:
+            raise FileExistsError(f"the warehouse already has {', '.join(existing)}")
+        copies = [partial(table.overwrite, export(self.spark, data_dir, table.spec).read()) for table in tables]
         side_by_side(self.spark, *copies)
 
 

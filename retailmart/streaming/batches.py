@@ -18,13 +18,12 @@ from retailmart.sources.warehouse import Warehouse
 BUCKETS = 8
 
 
-def arriving(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
-    """A reader for files that land in a folder or its subfolders."""
-    reader = spark.readStream.option("recursiveFileLookup", "true")
-    return reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)
+def arriving(spark: SparkSession, files_per_batch: int = 1000) -> DataStreamReader:
+    """A reader for files that land in a folder or its subfolders. A backlog is worked off in several batches."""
+    return spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
 
 
-def arriving_rows(spark: SparkSession, spec: TableSpec, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def arriving_rows(spark: SparkSession, spec: TableSpec, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """The rows of Parquet files that land in a folder, under a table's declared schema."""
     return arriving(spark, files_per_batch).schema(spec.schema).parquet(folder)
 

@@ -10,7 +10,7 @@ from retailmart.functions.times import load_day
 from retailmart.jobs.entities import Entity
 from retailmart.jobs.ingest import new_rows, stored_mark
 from retailmart.operators.partitions import stamp_partition
-from retailmart.sources.schemas import CURRENT_SKUS, DIM_SKUS
+from retailmart.sources.schemas import CURRENT_SKUS, DIM_SKUS, SKU_INFO
 from retailmart.sources.warehouse import Warehouse
 from retailmart.streaming.batches import BUCKETS, Progress
 
@@ -50,7 +50,7 @@ def stream_merge_skus(
         current.upsert(rows.withColumn("bucket", bucket), keep_newer=True)
 
     def seed() -> str:
-        merge(warehouse.latest(DIM_SKUS).withColumn("etl_date", F.lit(None).cast("string")))
+        merge(warehouse.latest(DIM_SKUS).select(*SKU_INFO.columns, F.lit(None).cast("string").alias("etl_date")))
         return DIM_SKUS.name
 
     progress.at_first_start("seeded_from", seed)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from retailmart.jobs.recommendations import load_model
-from retailmart.operators.purchases import PAIR, find_purchases, join_purchases
-from retailmart.operators.scoring import purchases_of, recommend_per_user
+from retailmart.operators.purchases import PAIR, find_purchases, join_purchases, purchases_of
+from retailmart.operators.scoring import recommend_per_user
 from retailmart.session import side_by_side
 from retailmart.sources import schemas
 from retailmart.sources.scratch import materialize

@@ -1,8 +1,10 @@
 """Comparing Spark results with DuckDB results and with each other."""
 
+import io
 import math
 import os
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -30,6 +32,12 @@ def sql_rows(data_dir: str, sql: str) -> list[tuple]:
     return duckdb_over(data_dir).execute(sql).fetchall()
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def _spark_type(duckdb_type: str) -> str:
     if duckdb_type.endswith("[]"):
         return f"array<{_spark_type(duckdb_type[:-2])}>"
