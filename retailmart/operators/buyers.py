@@ -67,7 +67,7 @@ def approx_distinct_buyers(
     """
     dated = add_year_month(lines.dropna(subset=["order_date", "province_id"]))
     keys = ["province_id", "year", "month"]
-    matched = lookup(dated.select("order_id", *keys), order_buyers(headers), "order_id")
+    matched = lookup(dated.select("order_id", *keys).distinct(), order_buyers(headers), "order_id", keys_of=dated)
     counted = {"approx_buyers": "user_id", "approx_orders": "order_id"}
     sketches = [F.hll_sketch_agg(column, precision).alias(name) for name, column in counted.items()]
     monthly = join_geography(matched.groupBy(*keys).agg(*sketches), provinces)

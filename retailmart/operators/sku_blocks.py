@@ -4,7 +4,7 @@ Factoring the user-by-SKU matrix A takes repeated products ``A'A X`` with such a
 executors. The block is broadcast while the catalogue is small enough for that, and is a table beyond.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import closing
 from functools import partial, reduce
 from math import ceil
@@ -19,12 +19,14 @@ from pyspark.sql import functions as F
 from retailmart.functions.arrays import from_matrix, to_matrix
 from retailmart.functions.vectors import entrywise, scaled
 from retailmart.operators.joins import hot_keys, lookup
-from retailmart.sources.scratch import Iterates, materialize
+from retailmart.sources.scratch import Iterates
 
 # The largest block, in bytes, that is held in one process. Only a tenth of it is broadcast per product.
 BLOCK_LIMIT = 512 << 20
 
-_COLLECT_LIMIT = 32 << 20
+_COLLECT_LIMIT = 64 << 20
+_SLICE_LENGTH = 1 << 14
+_SLICES = "offset bigint, values binary"
 _FEWEST_ENTRIES_PER_TASK = 50_000
 _MOST_ENTRIES_PER_TASK = 8_000_000
 
@@ -50,11 +52,10 @@ class SkuBlock(Protocol):
 
 def random_block(entries: DataFrame, width: int, widest: int, limit: int = BLOCK_LIMIT) -> closing[SkuBlock]:
     """A repeatable random block for ``user_id, sku_id, weight`` entries that may grow to ``widest`` columns."""
-    skus = materialize(entries.groupBy("sku_id").count())
-    sku_count, entry_count = skus.selectExpr("count(*)", "coalesce(sum(count), 0)").first()
-    if sku_count * widest * 8 <= limit:
-        return closing(BroadcastBlock(entries, skus, width, entry_count))
-    return closing(TableBlock(entries, skus, width))
+    most_skus = limit // (8 * widest)
+    # One SKU more than fits is enough to tell that the block has to be a table.
+    skus = entries.groupBy("sku_id").count().limit(most_skus + 1).toArrow()
+    return closing(BroadcastBlock(entries, skus, width) if len(skus) <= most_skus else TableBlock(entries, width))
 
 
 def _pack_rows(sku_ids: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,7 +72,7 @@ def _pack_rows(sku_ids: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterato
 
 
 def _multiply_rows(columns: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One task's share of ``A'A X``, for the SKUs that its users bought."""
+    """One task's share of ``A'A X``, flattened and cut into slices so that many tasks can add the shares up."""
     share = np.zeros_like(columns.value)
     for packed in (row for batch in batches for row in batch.to_pylist()):
         sizes = np.frombuffer(packed["sizes"], np.int32)
@@ -80,17 +81,29 @@ def _multiply_rows(columns: Broadcast, batches: Iterator[pa.RecordBatch]) -> Ite
         for column, total in zip(columns.value, share, strict=True):
             users = np.add.reduceat(column[skus] * weights, starts)
             total += np.bincount(skus, np.repeat(users, sizes) * weights, len(column))
-    touched = np.flatnonzero(share.any(axis=0))
-    yield pa.record_batch([touched, *np.ascontiguousarray(share[:, touched])], ["row", *map(str, range(len(share)))])
+    offsets = range(0, share.size, _SLICE_LENGTH)
+    yield _to_slices({offset: share.ravel()[offset : offset + _SLICE_LENGTH] for offset in offsets})
+
+
+def _to_slices(slices: dict[int, np.ndarray]) -> pa.RecordBatch:
+    values = pa.array([part.tobytes() for part in slices.values()], pa.binary())
+    return pa.record_batch({"offset": pa.array(list(slices), pa.int64()), "values": values})
+
+
+def _add_slices(batches: Iterable[pa.RecordBatch]) -> dict[int, np.ndarray]:
+    totals = {}
+    for part in (row for batch in batches for row in batch.to_pylist()):
+        totals[part["offset"]] = totals.get(part["offset"], 0) + np.frombuffer(part["values"])
+    return totals
 
 
 class BroadcastBlock:
     """A block of checked size. Users are shuffled once; a product then takes one scan of their cached rows."""
 
-    def __init__(self, entries: DataFrame, skus: DataFrame, width: int, entry_count: int):
+    def __init__(self, entries: DataFrame, skus: pa.Table, width: int):
         self._spark = entries.sparkSession
-        context = self._spark.sparkContext
-        self._sku_ids = context.broadcast(np.sort(skus.select("sku_id").toArrow()["sku_id"].to_numpy()))
+        context, entry_count = self._spark.sparkContext, skus["count"].to_numpy().sum()
+        self._sku_ids = context.broadcast(np.sort(skus["sku_id"].to_numpy()))
         self._values = np.random.default_rng(0).standard_normal((len(self._sku_ids.value), width))
         busy = min(context.defaultParallelism, ceil(entry_count / _FEWEST_ENTRIES_PER_TASK))
         self._tasks = max(2, busy, ceil(entry_count / _MOST_ENTRIES_PER_TASK))
@@ -109,13 +122,13 @@ class BroadcastBlock:
     def extend(self, count: int) -> None:
         columns = np.ascontiguousarray(self._values[:, -count:].T)
         shared = self._spark.sparkContext.broadcast(columns)
-        schema = ", ".join(["row bigint", *(f"`{column}` double" for column in range(count))])
-        shares = self._rows.mapInArrow(partial(_multiply_rows, shared), schema)
+        slices = self._rows.mapInArrow(partial(_multiply_rows, shared), _SLICES)
         if self._tasks * columns.nbytes > _COLLECT_LIMIT:
-            shares = shares.groupBy("row").sum(*map(str, range(count)))
-        rows, *parts = (column.to_numpy() for column in shares.toArrow().columns)
+            slices = slices.repartition("offset").mapInArrow(lambda shares: [_to_slices(_add_slices(shares))], _SLICES)
+        totals = _add_slices(slices.toArrow().to_batches())
         shared.destroy()
-        self._values = np.column_stack([self._values, *(np.bincount(rows, part, len(self._values)) for part in parts)])
+        product = np.concatenate([totals[offset] for offset in sorted(totals)]).reshape(columns.shape)
+        self._values = np.hstack([self._values, product.T])
 
     def to_table(self) -> DataFrame:
         factors = pa.table({"sku_id": self._sku_ids.value, "factors": from_matrix(self._values)})
@@ -144,8 +157,8 @@ def _gram_share(width: int, steps: list[np.ndarray], batches: Iterator[pa.Record
 class TableBlock:
     """A block of any size, kept in scratch space. A product is two joins, each followed by a sum."""
 
-    def __init__(self, entries: DataFrame, skus: DataFrame, width: int):
-        self._entries = entries
+    def __init__(self, entries: DataFrame, width: int):
+        self._entries, skus = entries, entries.select("sku_id").distinct()
         self._hot = {key: hot_keys(entries, key) for key in ("user_id", "sku_id")}
         noise = ", ".join(f"xxhash64(sku_id, {column}) / pow(2, 63)" for column in range(width))
         self._stored, self._stored_width = skus.selectExpr("sku_id", f"array({noise}) as factors"), width

@@ -1,6 +1,7 @@
 """Listings and marker files on any file system that Spark can reach."""
 
 from dataclasses import dataclass
+from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -20,22 +21,24 @@ class Location:
     def name(self) -> str:
         return self.path.rstrip("/").rpartition("/")[2]
 
-    def _resolve(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+    @cached_property
+    def _hadoop(self):
+        """Hadoop's file system and path objects, for which PySpark has no Python API."""
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def absolute(self) -> str:
         """The path with its scheme and from the root, as a catalog records it."""
-        file_system, path = self._resolve()
+        file_system, path = self._hadoop
         return file_system.makeQualified(path).toString()
 
     def exists(self) -> bool:
-        file_system, path = self._resolve()
+        file_system, path = self._hadoop
         return file_system.exists(path)
 
     def children(self, pattern: str = "*") -> list["Location"]:
         """The entries of this folder whose names match a glob pattern, by name; none if it is no folder."""
-        file_system, path = (self / pattern)._resolve()
+        file_system, path = (self / pattern)._hadoop
         return [self / name for name in sorted(s.getPath().getName() for s in file_system.globStatus(path) or ())]
 
     def require_replaceable(self, *prefixes: str) -> None:
@@ -43,27 +46,27 @@ class Location:
 
         ``prefixes`` are those of the entries that the output has besides part files and markers.
         """
-        file_system, path = self._resolve()
+        file_system, path = self._hadoop
         if not file_system.exists(path):
             return
         expected = "{" + ",".join(["part-", "_", ".", *prefixes]) + "}*"
-        found = [len(file_system.globStatus((self / pattern)._resolve()[1])) for pattern in ("*", expected)]
+        found = [len(file_system.globStatus((self / pattern)._hadoop[1])) for pattern in ("*", expected)]
         if not file_system.getFileStatus(path).isDirectory() or found[0] != found[1]:
             raise FileExistsError(f"{self.path} holds something other than an earlier output and is not replaced")
 
     def make_folder(self) -> None:
-        file_system, path = self._resolve()
+        file_system, path = self._hadoop
         file_system.mkdirs(path)
 
     def touch(self) -> None:
         """Create an empty marker file, along with any missing parent folders."""
-        file_system, path = self._resolve()
+        file_system, path = self._hadoop
         file_system.createNewFile(path)
 
     def rename(self, target: "Location") -> None:
         """Give this entry a name that is not taken yet."""
-        file_system, path = self._resolve()
-        if target.exists() or not file_system.rename(path, target._resolve()[1]):
+        file_system, path = self._hadoop
+        if target.exists() or not file_system.rename(path, target._hadoop[1]):
             raise OSError(f"cannot rename {self.path} to {target.path}")
 
 
@@ -74,5 +77,5 @@ class OwnFolder:
         self.location = parent / f"{label}_{uuid4().hex}"
 
     def remove(self) -> None:
-        file_system, path = self.location._resolve()
+        file_system, path = self.location._hadoop
         file_system.delete(path, True)

@@ -20,7 +20,7 @@ _CSV_OPTIONS = {
     # Quotes are left in the fields, because the parser would forgive stray and unbalanced ones.
     "quote": "",
     # A junk line with more fields than this fails the read in any mode; the default is only 20,480.
-    "maxColumns": 1 << 20,
+    "maxColumns": 100_000,
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "wrong_shape",
     "recursiveFileLookup": "true",

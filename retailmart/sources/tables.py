@@ -173,7 +173,9 @@ class Table:
             extras = [field for field in found if field.name not in self.spec.columns]
         if extras:
             rows = self.spark.read.options(**options).schema(StructType([*rows.schema, *extras])).parquet(*paths)
-        return rows.select(*self.spec.columns, *(field.name for field in extras))
+        # Spark puts the partition column last, wherever it was declared.
+        columns = [*self.spec.columns, *(field.name for field in extras)]
+        return rows if self.spec.partition_by in (None, columns[-1]) else rows.select(*columns)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         declared = [f"cast(`{name}` as {data_type}) as `{name}`" for name, data_type in self.spec.columns.items()]
