@@ -23,7 +23,7 @@ def count_partitions(warehouse: Warehouse, etl_date: str) -> DataFrame:
 
 
 def table_sizes(warehouse: Warehouse, specs: Iterable[TableSpec]) -> DataFrame:
-    """Each table's ``row_count`` and, if it is a daily table, its ``latest_etl_date`` and that day's ``latest_count``."""
+    """Each table's ``row_count`` and, for a daily table, its ``latest_etl_date`` and that day's ``latest_count``."""
 
     def size(spec: TableSpec) -> DataFrame:
         table, latest, latest_count = warehouse.table(spec), None, F.lit(None)
@@ -60,6 +60,6 @@ def expire_snapshots(warehouse: Warehouse, spec: TableSpec, keep: int = 2) -> Da
 
     Archiving or deleting those folders is left to their owner. Until then, registering the table finds them again.
     """
-    table = warehouse.table(spec)
-    folders = [(day, (table.location / f"etl_date={day}").path) for day in warehouse.register(spec).expire_partitions(keep)]
+    expired = warehouse.register(spec).expire_partitions(keep)
+    folders = [(day, (warehouse.table(spec).location / f"etl_date={day}").path) for day in expired]
     return warehouse.spark.createDataFrame(folders, "etl_date string, folder string")

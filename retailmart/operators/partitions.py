@@ -49,7 +49,5 @@ def partition_count(tables: Mapping[str, DataFrame], etl_date: str) -> DataFrame
         F.max("etl_date").alias("latest_day"),
         F.coalesce(F.max_by("rows", "etl_date"), F.lit(0)).alias("latest_rows"),
     )
-    return counts.selectExpr(
-        "table_name",
-        "stack(2, 'named', named_day, named_rows, 'latest', latest_day, latest_rows) as (scope, etl_date, record_count)",
-    )
+    scopes = "stack(2, 'named', named_day, named_rows, 'latest', latest_day, latest_rows)"
+    return counts.selectExpr("table_name", f"{scopes} as (scope, etl_date, record_count)")

@@ -76,4 +76,4 @@ def mapping_preview(mapped: DataFrame, n: int = 5) -> DataFrame:
 
 def exclude_purchased(candidates: DataFrame, pairs: DataFrame) -> DataFrame:
     """The candidates whose user has not bought the SKU."""
-    return candidates.join(pairs.select(*PAIR), list(PAIR), "left_anti")
+    return candidates.join(pairs.select(*PAIR), list(PAIR), "left_anti").select(*candidates.columns)

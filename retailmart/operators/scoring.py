@@ -88,8 +88,8 @@ def recommend_to_group(pairs: DataFrame, model: Factorization, n: int = 5) -> Da
     owned = cosine_scores(pairs, members, model).groupBy("sku_id")
     owned = owned.agg(F.sum("similarity").alias("owned"), F.count("*").alias("owners"))
     scores = mean_similarity(members, model).join(owned, "sku_id", "left").fillna({"owned": 0.0, "owners": 0})
-    scores = scores.where(F.col("owners") < size)
-    return top_similar(scores.selectExpr("sku_id", f"score - owned / {size} as score", f"{size} - owners as open_users"), n)
+    without_owners = [f"score - try_divide(owned, {size}) as score", f"{size} - owners as open_users"]
+    return top_similar(scores.selectExpr("sku_id", *without_owners).where("open_users > 0"), n)
 
 
 def pair_candidates(

@@ -26,7 +26,7 @@ _BLUR = 0.1
 
 
 def _condense(points: DataFrame, group: Column, rank: int) -> tuple[list, np.ndarray, np.ndarray, float]:
-    """The fullest groups' keys, sizes and mean points, and the total squared distance of their points to those means."""
+    """The fullest groups' keys, sizes and mean points, and their points' total squared distance to those means."""
     groups = points.groupBy(group.alias("group")).agg(
         F.count("*").alias("size"),
         entrywise("avg", "point", rank).alias("mean"),
@@ -60,7 +60,8 @@ def _first_centres(points: DataFrame, rank: int, count: int) -> tuple[float, np.
     for lines in _GRIDS:
         cell = F.expr(f"xxhash64({', '.join(f'floor(point[{axis}] * {lines})' for axis in range(rank))})")
         _, sizes, means, scatter = _condense(points, cell, rank)
-        cost, centres = min((_cluster_cells(means, sizes, count, seed) for seed in range(_STARTS)), key=lambda run: run[0])
+        runs = (_cluster_cells(means, sizes, count, seed) for seed in range(_STARTS))
+        cost, centres = min(runs, key=lambda run: run[0])
         if scatter <= _BLUR * cost or len(sizes) == _MOST_CELLS:
             break
     return cost + scatter, centres

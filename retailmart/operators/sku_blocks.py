@@ -172,8 +172,8 @@ class TableBlock:
 
     def gram(self) -> np.ndarray:
         share = partial(_gram_share, self._stored_width, self._steps)
-        sums = self._stored.select("factors").mapInArrow(share, "cell bigint, share double").groupBy("cell").sum("share")
-        cells, totals = (column.to_numpy() for column in sums.toArrow().columns)
+        shares = self._stored.select("factors").mapInArrow(share, "cell bigint, share double")
+        cells, totals = (column.to_numpy() for column in shares.groupBy("cell").sum("share").toArrow().columns)
         return np.bincount(cells, totals, self._width**2).reshape(self._width, self._width)
 
     def combine(self, coefficients: np.ndarray) -> None:

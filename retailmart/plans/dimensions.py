@@ -61,7 +61,7 @@ def first_load_users(
 
 
 def catch_up_user_dim(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Recover from an outage: load, merge the first pending day, then resume with the rest. Returns the new snapshots."""
+    """After an outage, load, merge the first pending day, resume with the rest, and return the new snapshots."""
     warehouse = trial_warehouse(spark, data_dir, copy=[RAW_USERS, DIM_USERS])
     ingest(warehouse, USERS, warehouse.read(USER_INFO), run_date)
     before_stop = dimensions.catch_up(warehouse, USERS, days=dimensions.pending_days(warehouse, USERS)[:1])

@@ -16,9 +16,13 @@ from retailmart.sources.scratch import materialize
 from retailmart.sources.warehouse import export, trial_warehouse
 
 
+def _pair_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pair_files.parse_pairs(export(spark, data_dir, PAIR_LINES).read())
+
+
 def archived_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct purchases in the archived pair files, parsed once into scratch space."""
-    return materialize(purchases.distinct_pairs(pair_files.parse_pairs(export(spark, data_dir, PAIR_LINES).read())))
+    return materialize(purchases.distinct_pairs(_pair_lines(spark, data_dir)))
 
 
 def user_sku_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +82,7 @@ def export_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SKUs of the pair files, numbered from 0 in the order of their ids."""
-    return encoding.index_labels(pair_files.parse_pairs(export(spark, data_dir, PAIR_LINES).read()))
+    return encoding.index_labels(_pair_lines(spark, data_dir))
 
 
 def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +107,7 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user of the pair files with the ids of their SKUs."""
-    return encoding.user_baskets(pair_files.parse_pairs(export(spark, data_dir, PAIR_LINES).read()), "sku_id", "sku_ids")
+    return encoding.user_baskets(_pair_lines(spark, data_dir), "sku_id", "sku_ids")
 
 
 def user_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

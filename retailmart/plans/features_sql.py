@@ -59,9 +59,8 @@ SELECT user_id, width, list(sku_index ORDER BY sku_index) AS positions FROM {_IN
 """
 
 FORMAT_FEATURES = f"""
-SELECT user_id, array_to_string(list_transform(
-    range(least(width, 5)), lambda i: CASE WHEN list_contains(positions, i) THEN '1.0' ELSE '0.0' END), ',') AS first_five
-FROM ({USER_VECTORS})
+SELECT user_id, string_agg(if(list_contains(positions, i), '1.0', '0.0'), ',' ORDER BY i) AS first_five
+FROM (SELECT *, unnest(range(least(width, 5))) AS i FROM ({USER_VECTORS})) GROUP BY user_id
 """
 
 MATRIX_PREVIEW = f"{FORMAT_FEATURES} ORDER BY user_id LIMIT 1"

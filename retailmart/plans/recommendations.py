@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from retailmart.jobs import recommendations
 from retailmart.jobs.features import dated_purchases, stored_purchases
-from retailmart.operators import cooccurrence, evaluation, scoring, segments, svd
-from retailmart.operators.purchases import purchases_of
+from retailmart.operators import cooccurrence, evaluation, purchases, scoring, segments, svd
 from retailmart.operators.svd import Factorization
 from retailmart.plans.dates import HISTORY_END
 from retailmart.plans.features import archived_pairs
@@ -25,7 +24,8 @@ def _factored_targets(spark: SparkSession, data_dir: str, rank: int) -> tuple[Da
     """The purchases of the target users, and the factors of everybody's purchases."""
     warehouse = trial_warehouse(spark, data_dir)
     pairs = stored_purchases(warehouse)
-    return materialize(purchases_of(pairs, warehouse.read(TARGET_USERS))), svd.truncated_svd(pairs, rank)
+    targeted = materialize(purchases.purchases_of(pairs, warehouse.read(TARGET_USERS)))
+    return targeted, svd.truncated_svd(pairs, rank)
 
 
 def orders_to_recommendations(spark: SparkSession, data_dir: str, rank: int = 5, n: int = 5) -> DataFrame:
@@ -119,6 +119,12 @@ def pair_candidates(spark: SparkSession, data_dir: str, rank: int = 5, n: int =
     return scoring.pair_candidates(scoring.project_users(pairs, model), model, n)
 
 
+def exclude_purchased(spark: SparkSession, data_dir: str, rank: int = 5, n: int = 5) -> DataFrame:
+    """Those of each user's most similar SKUs that the user does not own yet."""
+    pairs, model = _factored_files(spark, data_dir, rank)
+    return purchases.exclude_purchased(scoring.pair_candidates(scoring.project_users(pairs, model), model, n), pairs)
+
+
 def cosine_scores(spark: SparkSession, data_dir: str, rank: int = 5) -> DataFrame:
     """How well each purchase of the pair files fits its buyer's taste."""
     pairs, model = _factored_files(spark, data_dir, rank)

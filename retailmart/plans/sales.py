@@ -37,7 +37,7 @@ def append_consumption(spark: SparkSession, data_dir: str, history_end: date = H
 
 
 def refresh_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the summary as it was before the last load, apply that load, and mark the months that were ``refreshed``."""
+    """Store the summary as it was before the last load, apply that load, and mark the ``refreshed`` months."""
     warehouse = trial_warehouse(spark, data_dir)
     last_load = max(warehouse.table(ORDER_LINES).partitions(), default="")
     summary = reports.refresh_monthly_consumption(warehouse, last_load)

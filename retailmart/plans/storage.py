@@ -46,7 +46,8 @@ def partition_count(spark: SparkSession, data_dir: str, etl_date: str = LAST_LOA
 
 def append_table(spark: SparkSession, data_dir: str, etl_date: str = LAST_LOAD) -> DataFrame:
     """Complete a raw SKU table that holds only one day by appending the whole export, which doubles no row."""
-    exported, table = export(spark, data_dir, RAW_SKUS), trial_warehouse(spark, data_dir, omit=[RAW_SKUS]).table(RAW_SKUS)
+    exported = export(spark, data_dir, RAW_SKUS)
+    table = trial_warehouse(spark, data_dir, omit=[RAW_SKUS]).table(RAW_SKUS)
     table.append(exported.read([etl_date]))
     table.append(exported.read())
     return table.read()

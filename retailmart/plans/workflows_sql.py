@@ -14,12 +14,13 @@ UNION ALL SELECT 'nationmedian', count(*), sum(provincemedian) FROM ({MEDIAN_REP
 
 
 def _keys_after_night(kind: str, loaded: str) -> str:
-    """Common table expressions for the ``id, etl_date`` of a raw table and a dimension after the load and two merges."""
+    """Named subqueries for the ``id, etl_date`` of a raw table and a dimension after the load and two merges."""
 
     def merged(before: str, day: str) -> str:
         return f"""(
 SELECT id, etl_date FROM {before} UNION SELECT id, etl_date FROM raw_{kind} WHERE etl_date = '{day}'
-UNION SELECT id, '{day}' FROM {before} WHERE etl_date = (SELECT max(etl_date) FROM {before} WHERE etl_date < '{day}'))"""
+UNION SELECT id, '{day}' FROM {before} WHERE etl_date = (SELECT max(etl_date) FROM {before} WHERE etl_date < '{day}')
+)"""
 
     return f"""
 raw_{kind} AS (SELECT id, etl_date FROM ods_{kind}_info UNION SELECT id, etl_date FROM ({loaded})),

@@ -7,6 +7,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from retailmart.sources import scratch
+from retailmart.sources.files import Location
 from retailmart.sources.schemas import TableSpec
 from retailmart.sources.tables import Table
 
@@ -65,16 +66,18 @@ class CatalogTable:
     def _partition_clauses(self, values: Iterable[str]) -> str:
         return ", ".join(f"PARTITION ({_identifier(self.spec.partition_by)} = {_text(value)})" for value in values)
 
-    def _create(self, database_path: str, table_path: str | None = None) -> None:
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(self.database)} LOCATION {_text(database_path)}")
+    def create(self, home: Location, folder: Location | None = None) -> None:
+        """Create the database at ``home`` if need be, and the table over ``folder`` or else as a managed one."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(self.database)} LOCATION {_text(home.absolute())}")
         clauses = [f"CREATE TABLE IF NOT EXISTS {self.name} ({self.spec.schema}) USING parquet"]
         if self.spec.partition_by:
             clauses.append(f"PARTITIONED BY ({_identifier(self.spec.partition_by)})")
-        if table_path:
-            clauses.append(f"LOCATION {_text(table_path)}")
+        if folder is not None:
+            clauses.append(f"LOCATION {_text(folder.absolute())}")
         self.spark.sql(" ".join(clauses))
 
-    def _path(self) -> str:
+    def path(self) -> str:
+        """The folder that the name stands for."""
         described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
         return next(row.data_type for row in reversed(described) if row.col_name == "Location")
 
@@ -83,14 +86,14 @@ class ScratchCopy(CatalogTable):
     """A copy of a table in a new scratch database that owns its files: a dropped partition leaves storage too."""
 
     def __init__(self, original: Table):
-        home = scratch.new_folder(original.spark, "copy").location
+        home = scratch.new_database(original.spark, "copy")
         super().__init__(original.spark, home.name, original.spec)
-        self._create(home.path)
+        self.create(home)
         original.read().select(*self.read().columns).write.insertInto(self.name)
         self.storage = Table(original.spec, home / original.spec.name, read_only=True)
 
 
-def register_table(table: Table, database: str, database_path: str) -> CatalogTable:
+def register_table(table: Table, database: str, database_home: Location) -> CatalogTable:
     """Expose a folder as ``<database>.<name>`` with its declared schema and all its partitions, copying nothing.
 
     Registering again only picks up new partitions, and dropping the name leaves the files in place.
@@ -98,9 +101,9 @@ def register_table(table: Table, database: str, database_path: str) -> CatalogTa
     named = CatalogTable(table.spark, database, table.spec)
     if not table.spark.catalog.tableExists(named.name):
         table.location.make_folder()
-        named._create(database_path, table.location.absolute())
-    elif unquote(named._path()) != unquote(table.location.absolute()):
-        raise ValueError(f"{named.name} already stands for {named._path()}, not {table.location.path}")
+        named.create(database_home, table.location)
+    elif unquote(named.path()) != unquote(table.location.absolute()):
+        raise ValueError(f"{named.name} already stands for {named.path()}, not {table.location.path}")
     if table.spec.partition_by:
         named.sync_partitions()
     else:

@@ -43,13 +43,13 @@ def scan_jdbc(
 
 
 def publish_jdbc(rows: DataFrame, database: Database, table: str) -> DataFrame:
-    """Create the database table, or replace it if it exists, and return it as the database now holds it.
+    """Create the database table, or replace its rows if it exists, and return it as the database now holds it.
 
     A task that is retried after its transaction committed would insert its rows twice, so the stored rows are counted
     and a mismatch fails the publication. Pass stored rows: they are read once to write and once to count.
     """
     options = {"preferTimestampNTZ": "true", **database.options}
-    writer = rows.write.options(batchsize=10_000, numPartitions=database.connections)
+    writer = rows.write.options(truncate=True, batchsize=10_000, numPartitions=database.connections)
     writer.jdbc(database.url, table, mode="overwrite", properties=options)
     published = rows.sparkSession.read.jdbc(database.url, table, properties=options)
     if (stored := published.count()) != (sent := rows.count()):

@@ -142,7 +142,9 @@ LIVE_PRODUCT_SALES = TableSpec(
 LIVE_TOP_PRODUCTS = TableSpec(
     "live_top_products", "result", _MONTH | dict(measure="string", sequence="int") | _PRODUCT_SALES, partition_by="year"
 )
-SEEN_HEADERS = TableSpec("seen_order_headers", "ml", dict(order_id=ID, user_id=ID, batch="bigint"), partition_by="batch")
+SEEN_HEADERS = TableSpec(
+    "seen_order_headers", "ml", dict(order_id=ID, user_id=ID, batch="bigint"), partition_by="batch"
+)
 SEEN_LINES = TableSpec(
     "seen_order_lines", "ml", dict(order_id=ID, sku_id=ID, order_date=TIME, batch="bigint"), partition_by="batch"
 )

@@ -6,14 +6,14 @@ are planned on a measurement and not on an estimate.
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from retailmart.sources.files import Location, OwnFolder
 
-_scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_root(spark: SparkSession) -> Location:
@@ -28,25 +28,28 @@ def shared_root(spark: SparkSession) -> Location:
     return Location(spark, root)
 
 
+@contextmanager
+def scope() -> Iterator[None]:
+    """Remove what is made in scratch space inside the block when it ends. Store or collect results before that."""
+    with ExitStack() as cleanups:
+        cleanups.callback(_scope.reset, _scope.set(cleanups))
+        yield
+
+
 def new_folder(spark: SparkSession, label: str) -> OwnFolder:
     """Reserve a scratch folder. It lasts until the enclosing :func:`scope` ends; without one it stays."""
     folder = OwnFolder(shared_root(spark), label)
-    if (made := _scope.get()) is not None:
-        made.append(folder)
+    if cleanups := _scope.get():
+        cleanups.callback(folder.remove)
     return folder
 
 
-@contextmanager
-def scope() -> Iterator[None]:
-    """Remove the scratch folders made inside the block when it ends. Store or collect results before that."""
-    made: list[OwnFolder] = []
-    token = _scope.set(made)
-    try:
-        yield
-    finally:
-        _scope.reset(token)
-        for folder in made:
-            folder.remove()
+def new_database(spark: SparkSession, label: str) -> Location:
+    """Reserve a scratch folder whose name may also serve, for as long as it lasts, as that of a catalog database."""
+    home = new_folder(spark, label).location
+    if cleanups := _scope.get():
+        cleanups.callback(spark.sql, f"DROP DATABASE IF EXISTS {home.name} CASCADE")
+    return home
 
 
 def materialize(rows: DataFrame, folder: OwnFolder | None = None) -> DataFrame:

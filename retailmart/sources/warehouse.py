@@ -39,7 +39,8 @@ class Warehouse:
 
     def register(self, spec: TableSpec) -> CatalogTable:
         """Make the table and all its present partitions visible as ``<database>.<name>``."""
-        return register_table(self.table(spec), self.database, self.root)
+        # Dropping a database deletes its folder, so it gets one that holds no table.
+        return register_table(self.table(spec), self.database, self.folder("_catalog"))
 
     def import_exports(self, data_dir: str, specs: Iterable[TableSpec] = EXPORTED_TABLES) -> None:
         """Create tables from a folder of exports, partitioned as they are declared. None of them may exist yet."""
@@ -68,7 +69,7 @@ def trial_warehouse(
     in_place = {
         spec.name: export(spark, data_dir, spec).location.path for spec in EXPORTED_TABLES if spec.name not in writable
     }
-    root = scratch.new_folder(spark, "trial").location
+    root = scratch.new_database(spark, "trial")
     warehouse = Warehouse(spark, root.path, root.name, in_place, frozenset(in_place))
     warehouse.import_exports(data_dir, copy)
     return warehouse

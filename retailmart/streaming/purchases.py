@@ -37,7 +37,8 @@ def stream_purchase_pairs(
         return batch.groupBy("order_id", *PAIR).agg(F.min("order_date").alias("order_date"))
 
     def earliest(stored: DataFrame, found: DataFrame) -> DataFrame:
-        return stored.unionByName(found).groupBy("bucket", *PAIR).agg(F.min("first_order_date").alias("first_order_date"))
+        first_order = F.min("first_order_date").alias("first_order_date")
+        return stored.unionByName(found).groupBy("bucket", *PAIR).agg(first_order)
 
     def match(batch: DataFrame, number: int) -> None:
         batch = batch.withColumn("batch", F.lit(number))

@@ -41,7 +41,7 @@ def best(ids: Iterable[int], scores: Iterable[float], barred: set[int] = frozens
 
 
 def hit_rate(offers: Iterable[tuple], training: Pairs, later: Pairs) -> float:
-    """The share of users with training and later purchases who later bought one of their ``(user, rank, sku)`` offers."""
+    """The share of users with training and later purchases who later bought a SKU offered to them."""
     hits = {user for user, _, sku, *_ in offers if (user, sku) in later}
     return len(hits) / len(baskets(training).keys() & baskets(later).keys())
 

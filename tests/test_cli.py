@@ -23,7 +23,7 @@ def run(spark_session, odd_exports, tmp_path_factory) -> Callable[[str], None]:
     (root / "pairs" / "0.csv").write_text("user_id,sku_id\n1,5\n2,3\n2;3\n")
 
     def command(line: str) -> None:
-        cli.main(["--warehouse", str(root / "warehouse"), "--database", root.name, *shlex.split(line.format(root=root))])
+        cli.main(shlex.split(f"--warehouse {root}/warehouse --database {root.name} {line.format(root=root)}"))
 
     command(f"import-exports --data-dir {odd_exports}")
     command("nightly --run-date 2024-12-10 --now 2024-12-10T01:00")

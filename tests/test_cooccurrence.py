@@ -35,7 +35,8 @@ def test_large_orders_count_in_full(spark, sizes):
     chance = random.Random(0)
     orders = [chance.sample(range(150), size) for size in sizes]
     lines = [(number, sku) for number, order in enumerate(orders) for sku in order]
-    lines = frame(spark, "order_id bigint, sku_id bigint", [*lines, *lines[::7], (None, 1), (None, 2), (0, None), (0, 999)])
+    strays = [(None, 1), (None, 2), (0, None), (0, 999)]
+    lines = frame(spark, "order_id bigint, sku_id bigint", [*lines, *lines[::7], *strays])
     assert_same_rows(bought_together(lines, spark.range(150), chunk_size=4), count_every_pair(orders))
 
 

@@ -18,7 +18,8 @@ def data_dir(request) -> str:
 
 def test_estimated_medians_split_the_amounts_evenly(spark, data_dir):
     sql = f"SELECT level, place_id, place_name, list(final_total_amount::DOUBLE) FROM ({medians_sql.AMOUNTS_BY_PLACE})"
-    exact, found = in_order(sql_rows(data_dir, f"{sql} GROUP BY ALL")), in_order(medians.approx_median_report(spark, data_dir))
+    exact = in_order(sql_rows(data_dir, f"{sql} GROUP BY ALL"))
+    found = in_order(medians.approx_median_report(spark, data_dir))
     assert [row[:4] for row in found] == [(*row[:3], len(row[3])) for row in exact]
     for (*_, count, median), (*_, amounts) in zip(found, exact, strict=True):
         assert median in amounts
@@ -36,7 +37,8 @@ def test_estimated_bestsellers_miss_no_clear_leader(spark, data_dir):
         exact, total = quantities[year], sum(quantities[year].values())
         assert [row.sequence for row in rows] == list(range(1, min(len(exact), 10) + 1))
         assert rows == sorted(rows, key=lambda row: (-row.approx_quantity, row.sku_id))
-        assert all(row.year_lines == total and abs(row.approx_quantity - exact[row.sku_id]) <= total / 2000 for row in rows)
+        assert all(row.year_lines == total for row in rows)
+        assert all(abs(row.approx_quantity - exact[row.sku_id]) <= total / 2000 for row in rows)
         weakest = min(exact.pop(row.sku_id) for row in rows)
         assert max(exact.values(), default=0) <= weakest + total / 1000
 
@@ -48,7 +50,8 @@ def test_a_year_without_clear_leaders_still_gets_a_full_list(spark):
 
 
 def test_estimated_distinct_counts_are_close(spark, data_dir):
-    exact, found = in_order(sql_rows(data_dir, sales_sql.DISTINCT_BUYERS)), in_order(sales.approx_distinct_buyers(spark, data_dir))
+    exact = in_order(sql_rows(data_dir, sales_sql.DISTINCT_BUYERS))
+    found = in_order(sales.approx_distinct_buyers(spark, data_dir))
     assert [row[:4] for row in found] == [row[:4] for row in exact]
     for estimate, truth in zip(found, exact, strict=True):
         assert estimate[4:] == pytest.approx(truth[4:], rel=0.05, abs=1)

@@ -83,6 +83,8 @@ def test_candidates_are_each_users_most_similar_skus(spark, data_dir):
     lists = zip(model.users, model.cosines, strict=True)
     expected = [(user, *offer) for user, cosines in lists for offer in best(model.skus, cosines)]
     assert_same_rows(plans.pair_candidates(spark, data_dir), expected, CLOSE)
+    unowned = [row for row in expected if row[2] not in model.baskets[row[0]]]
+    assert_same_rows(plans.exclude_purchased(spark, data_dir), unowned, CLOSE)
 
 
 def test_chain_from_orders_reports_real_ids_and_names(spark, data_dir):

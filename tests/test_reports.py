@@ -70,7 +70,11 @@ def test_top_lists_are_stacked_and_cut_inside_a_tie(lines):
 def test_a_province_shows_its_own_regions_median_which_includes_unknown_provinces(lines, places):
     assert_same_rows(
         medians.median_report(consumption.filter_year(lines), *places),
-        [(1, "same", 1, "north", 10.0, 20.5), (2, "same", 1, "north", 30.5, 20.5), (3, None, 2, "south", 50.495, 50.495)],
+        [
+            (1, "same", 1, "north", 10.0, 20.5),
+            (2, "same", 1, "north", 30.5, 20.5),
+            (3, None, 2, "south", 50.495, 50.495),
+        ],
     )
 
 

@@ -22,7 +22,8 @@ def skewed(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_returns_what_a_plain_one_does(spark, no_broadcasts, skewed, how):
-    table = frame(spark, "key int, label string", [(7, "hot"), (7, "twice"), (None, "none"), (5, "cold"), (-1, "unused")])
+    labels = [(7, "hot"), (7, "twice"), (None, "none"), (5, "cold"), (-1, "unused")]
+    table = frame(spark, "key int, label string", labels)
     salted, plain = lookup(skewed, table, "key", how), skewed.join(table, "key", how)
     assert salted.columns == plain.columns
     fingerprint = [F.count("*"), F.sum(F.hash(*plain.columns))]
@@ -73,5 +74,7 @@ def test_quantiles_are_exact_for_any_spread_of_amounts(spark):
     rows = [(group, Decimal(int(value)) / 100) for group, values in cents.items() for value in values]
     amounts = frame(spark, "place int, amount decimal(16,2)", [*rows, (1, None), (6, None)])
     shares = {"least": 0.0, "low": 0.1, "middle": 0.5, "high": 0.999, "greatest": 1.0}
-    expected = [(group, len(values), *np.quantile(values / 100, list(shares.values()))) for group, values in cents.items()]
+    expected = [
+        (group, len(values), *np.quantile(values / 100, list(shares.values()))) for group, values in cents.items()
+    ]
     assert_same_rows(exact_quantiles(amounts, ["place"], "amount", shares), expected)

@@ -98,7 +98,8 @@ def test_both_pair_readers_tell_pairs_from_malformed_lines(spark, tmp_path):
     lines = [line for bad in MALFORMED_LINES for line in (bad, '"007",08')]
     (tmp_path / "a b+c.csv").write_text("\n".join(["user_id,sku_id", *lines, "", "  ", "user_id,sku_id"]), "utf-8")
     (tmp_path / "headless.csv").write_bytes(b"1,2\r\n3,4\r\n")
-    pairs = [("a b+c.csv", 7, 8, "08")] * len(MALFORMED_LINES) + [("headless.csv", 1, 2, "2"), ("headless.csv", 3, 4, "4")]
+    pairs = [("a b+c.csv", 7, 8, "08")] * len(MALFORMED_LINES)
+    pairs += [("headless.csv", 1, 2, "2"), ("headless.csv", 3, 4, "4")]
     assert_same_rows(pair_files.read_pairs(spark.read, str(tmp_path)), [row[1:] for row in pairs])
     assert pair_files.read_pairs(spark.read, str(tmp_path)).count() == len(pairs)
     assert_same_rows(
@@ -126,7 +127,8 @@ def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
 
 def test_scratch_space_on_a_cluster_must_be_the_shared_folder():
     def cluster(settings: dict) -> SimpleNamespace:
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert scratch.shared_root(cluster({"spark.checkpoint.dir": "hdfs:///shared"})).path == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -65,7 +65,8 @@ def run_with_a_crash(monkeypatch) -> Callable:
 
 def test_user_load(spark, odd_exports, stream_of, run_with_a_crash):
     warehouse = trial_warehouse(spark, odd_exports, copy=[schemas.RAW_USERS])
-    run_with_a_crash(partial(dimensions.stream_ingest, warehouse, USERS, stream_of(schemas.USER_INFO), date(2024, 12, 10)))
+    changes = stream_of(schemas.USER_INFO)
+    run_with_a_crash(partial(dimensions.stream_ingest, warehouse, USERS, changes, date(2024, 12, 10)))
     expected = f"SELECT * FROM ods_user_info UNION ALL ({loading_sql.INGEST_USERS})"
     assert_matches_sql(warehouse.read(schemas.RAW_USERS), expected, odd_exports)
 
