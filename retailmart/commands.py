@@ -165,6 +165,11 @@ def user_sku_mapping(warehouse: Warehouse) -> DataFrame:
     return purchases.mapping_preview(features.user_sku_mapping(warehouse)).select("pair_text")
 
 
+def extend_dictionaries(warehouse: Warehouse) -> DataFrame:
+    """Add new buyers and SKUs to the lasting index dictionaries without renumbering any."""
+    return features.extend_dictionaries(warehouse, features.purchased_ids(warehouse)).groupBy("kind", "is_new").count()
+
+
 def malformed_lines(warehouse: Warehouse, folder: str) -> DataFrame:
     """List the lines of pair files that the other commands skip."""
     return pair_files.scan_csv(warehouse.spark, folder).select("file_name", "bad_line").dropna()

@@ -24,12 +24,14 @@ def purchase_inputs(warehouse: Warehouse) -> tuple[DataFrame, DataFrame, DataFra
     return lines, headers, warehouse.latest(schemas.DIM_SKUS)
 
 
-def stored_purchases(warehouse: Warehouse, before_load: str | None = None) -> DataFrame:
-    """All purchases, or those that the facts loaded before a day show, computed once into scratch space."""
-    *facts, skus = purchase_inputs(warehouse)
-    if before_load is not None:
-        facts = [fact.where(F.col("etl_date") < before_load) for fact in facts]
-    return materialize(purchases.find_purchases(*facts, skus))
+def stored_purchases(warehouse: Warehouse) -> DataFrame:
+    """All purchases, computed once into scratch space."""
+    return materialize(purchases.find_purchases(*purchase_inputs(warehouse)))
+
+
+def purchased_ids(warehouse: Warehouse) -> DataFrame:
+    """All buyers and purchased SKUs with the load that first showed them, computed once into scratch space."""
+    return materialize(purchases.purchased_ids(*purchase_inputs(warehouse)))
 
 
 def target_purchases(warehouse: Warehouse) -> DataFrame:
@@ -76,8 +78,8 @@ def purchase_one_hot(warehouse: Warehouse, folder: str | None = None) -> DataFra
     return encoding.purchase_one_hot(materialize(exported_pairs(warehouse, folder).select("user_id", "sku_label")))
 
 
-def extend_dictionaries(warehouse: Warehouse, pairs: DataFrame) -> DataFrame:
-    """Give the ids that the lasting dictionaries lack the next free indices, so that stored matrices stay valid.
+def extend_dictionaries(warehouse: Warehouse, ids: DataFrame) -> DataFrame:
+    """Give each ``kind, id`` that the lasting dictionaries lack the next free index, so stored matrices stay valid.
 
     An extension is one new partition, which appears whole or not at all and so can leave no gap. Returns every
     ``kind, id, dense_index``, and ``is_new`` for those that this call added.
@@ -87,7 +89,7 @@ def extend_dictionaries(warehouse: Warehouse, pairs: DataFrame) -> DataFrame:
         table = warehouse.table(_DICTIONARIES[kind])
         known = table.read()
         size = known.count()
-        unseen = pairs.selectExpr(f"{kind}_id as id").distinct().join(known, "id", "left").where("dense_index is null")
+        unseen = ids.where(F.col("kind") == kind).join(known, "id", "left_anti")
         added = purchases.dense_index(unseen, "id", "dense_index", start=size)
         table.replace_partitions(added.withColumn("first_index", F.lit(size)))
         return table.read().selectExpr(f"'{kind}' as kind", "id", "dense_index", f"dense_index >= {size} as is_new")

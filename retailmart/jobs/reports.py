@@ -74,7 +74,7 @@ def refresh_monthly_consumption(warehouse: Warehouse, load: str) -> DataFrame:
     RunLog(warehouse.folder(f"_runs/{table.spec.name}")).run(
         first_build=lambda: table.overwrite(_by_month(warehouse, lines.where(F.col("etl_date") < load), None))
     )
-    loaded = consumption.join_geography(consumption.monthly_totals(scan_partition(lines, load)), *geography(warehouse))
+    loaded = consumption.name_places(consumption.monthly_totals(scan_partition(lines, load)), *geography(warehouse))
     months = [tuple(row) for row in loaded.select("year", "month").distinct().collect()]
     table.replace_partitions(_by_month(warehouse, consumption.filter_months(lines, months), load))
     return table.read()

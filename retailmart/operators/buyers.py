@@ -6,7 +6,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailmart.operators.consumption import add_year_month, join_geography, line_totals
+from retailmart.operators.consumption import add_year_month, line_totals, name_places
 from retailmart.operators.joins import lookup
 from retailmart.operators.ranking import latest_per_key
 from retailmart.sources.schemas import MONEY_TOTAL
@@ -70,7 +70,7 @@ def approx_distinct_buyers(
     matched = lookup(dated.select("order_id", *keys).distinct(), order_buyers(headers), "order_id", keys_of=dated)
     counted = {"approx_buyers": "user_id", "approx_orders": "order_id"}
     sketches = [F.hll_sketch_agg(column, precision).alias(name) for name, column in counted.items()]
-    monthly = join_geography(matched.groupBy(*keys).agg(*sketches), provinces)
+    monthly = name_places(matched.groupBy(*keys).agg(*sketches), provinces)
     estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted]
     periods = monthly.groupingSets([keys, keys[:2], keys[:1]], *keys).agg(*estimates)
     period = "case when year is null then 'all' when month is null then 'year' else 'month' end as period"

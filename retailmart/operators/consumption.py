@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailmart.functions.times import within
-from retailmart.operators.joins import keep_known
+from retailmart.operators.joins import lookup
 from retailmart.operators.ranking import rank_within
 from retailmart.sources.schemas import MONEY_TOTAL
 
@@ -63,13 +63,20 @@ def line_totals() -> list[Column]:
     return [F.sum("final_total_amount").alias("total_amount"), F.count("order_id").alias("total_count")]
 
 
-def join_geography(rows: DataFrame, provinces: DataFrame | None = None, regions: DataFrame | None = None) -> DataFrame:
-    """Attach ``province_name``, ``region_name`` or both, by the rows' own ids."""
+def join_geography(lines: DataFrame, provinces: DataFrame, regions: DataFrame) -> DataFrame:
+    """Attach ``province_name`` and ``region_name`` to order lines, by the lines' own ids."""
+    named = lookup(lines, provinces.selectExpr("id as province_id", "province_name"), "province_id")
+    named = lookup(named, regions.selectExpr("id as region_id", "region_name"), "region_id", keys_of=lines)
+    return named.select(*lines.columns, "province_name", "region_name")
+
+
+def name_places(totals: DataFrame, provinces: DataFrame | None = None, regions: DataFrame | None = None) -> DataFrame:
+    """Attach ``province_name``, ``region_name`` or both to totals, among which no place is a hot key any more."""
     for level, dimension in (("province", provinces), ("region", regions)):
         if dimension is not None:
             key, name = f"{level}_id", f"{level}_name"
-            rows = rows.join(dimension.selectExpr(f"id as {key}", name), key).select(*rows.columns, name)
-    return rows
+            totals = totals.join(dimension.selectExpr(f"id as {key}", name), key).selectExpr(*totals.columns, name)
+    return totals
 
 
 def monthly_totals(lines: DataFrame) -> DataFrame:
@@ -88,7 +95,7 @@ def rank_in_month(totals: DataFrame) -> DataFrame:
 
 def ranked_summary(totals: DataFrame, provinces: DataFrame, regions: DataFrame) -> DataFrame:
     """Turn :func:`monthly_totals` into summary rows: known places only, named and ranked."""
-    ranked = rank_in_month(join_geography(totals, provinces, regions))
+    ranked = rank_in_month(name_places(totals, provinces, regions))
     return ranked.select("year", "month", *_PLACE, "total_amount", "total_count", "sequence")
 
 
@@ -110,7 +117,7 @@ def daily_consumption(lines: DataFrame, provinces: DataFrame, regions: DataFrame
     totals = dated.groupBy("order_day", "province_id", "region_id").agg(*line_totals())
     month_so_far = Window.partitionBy("province_id", "region_id", F.trunc("order_day", "month")).orderBy("order_day")
     month_to_date = F.sum("total_amount").over(month_so_far).cast(MONEY_TOTAL).alias("month_to_date")
-    ranked = _rank_places(join_geography(totals, provinces, regions), "order_day")
+    ranked = _rank_places(name_places(totals, provinces, regions), "order_day")
     return ranked.select("order_day", *_PLACE, "total_amount", "total_count", "sequence", month_to_date)
 
 
@@ -120,9 +127,8 @@ def consumption_rollup(lines: DataFrame, provinces: DataFrame, regions: DataFram
     Distinct orders do not add up from level to level. They are found by a shuffle on place and order together, which
     spreads even the nation's orders over all tasks.
     """
-    dated = lines.select("order_id", "province_id", "region_id", "order_date", "final_total_amount")
-    dated = dated.dropna(subset="order_date")
-    known = keep_known(keep_known(dated, provinces, "province_id"), regions, "region_id", keys_of=dated)
+    needed = lines.select("order_id", "province_id", "region_id", "order_date", "final_total_amount")
+    known = join_geography(needed.dropna(subset="order_date"), provinces, regions)
     keys = ["year", "month", "region_id", "province_id"]
     levels = add_year_month(known).groupingSets([keys, keys[:3], keys[:2]], *keys)
     totals = levels.agg(*line_totals(), F.count_distinct("order_id").alias("order_count"))
@@ -132,7 +138,7 @@ def consumption_rollup(lines: DataFrame, provinces: DataFrame, regions: DataFram
 
 def consumption_growth(lines: DataFrame, provinces: DataFrame, regions: DataFrame) -> DataFrame:
     """Each province's monthly amount beside those one and twelve calendar months earlier, and its growth over them."""
-    known = join_geography(monthly_totals(lines.dropna(subset="order_date")), provinces, regions)
+    known = name_places(monthly_totals(lines.dropna(subset="order_date")), provinces, regions)
     total = F.sum("total_amount").cast(MONEY_TOTAL).alias("total_amount")
     calendar = Window.partitionBy("province_id").orderBy(F.col("year") * 12 + F.col("month"))
     earlier = {

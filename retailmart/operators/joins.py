@@ -54,6 +54,6 @@ def lookup(
     return salted.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
-def keep_known(rows: DataFrame, dimension: DataFrame, key: str, *, keys_of: DataFrame | None = None) -> DataFrame:
+def keep_known(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` is an ``id`` of a dimension snapshot."""
-    return lookup(rows, dimension.select(F.col("id").alias(key)), key, "left_semi", keys_of=keys_of)
+    return lookup(rows, dimension.select(F.col("id").alias(key)), key, "left_semi")

@@ -37,6 +37,19 @@ def dated_purchases(lines: DataFrame, headers: DataFrame, skus: DataFrame) -> Da
     return dated.groupBy(*PAIR).agg(F.min("order_date").alias("first_order_date"))
 
 
+def purchased_ids(lines: DataFrame, headers: DataFrame, skus: DataFrame) -> DataFrame:
+    """Every ``kind`` (user or sku) and ``id`` that occurs in a purchase, without forming the distinct purchases.
+
+    ``first_load`` is the earliest load day, as a number, by which both a line and a header of such a purchase were in.
+    """
+    sold = lines.selectExpr("order_id", "sku_id", "int(etl_date) as line_load")
+    buyers = headers.dropna(subset=["order_id", "user_id"]).groupBy("order_id", "user_id")
+    buyers = buyers.agg(F.expr("min(int(etl_date)) as header_load"))
+    matched = lookup(keep_known(sold, skus, "sku_id"), buyers, "order_id", keys_of=sold)
+    ids = matched.selectExpr("stack(2, 'user', user_id, 'sku', sku_id) as (kind, id)", "line_load", "header_load")
+    return ids.groupBy("kind", "id").agg(F.min(F.greatest("line_load", "header_load")).alias("first_load"))
+
+
 def purchases_of(pairs: DataFrame, users: DataFrame) -> DataFrame:
     """The purchases of the listed users; the list may hold repeats, nulls and strangers."""
     return lookup(pairs, users.select("user_id").distinct(), "user_id", "left_semi")

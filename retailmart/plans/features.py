@@ -1,7 +1,6 @@
 """From orders and archived pair files to indices and 0/1 vectors."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,7 +8,6 @@ from retailmart.functions.times import PYTHON_DAY_FORMAT
 from retailmart.jobs import features
 from retailmart.operators import encoding, purchases
 from retailmart.plans.dates import HISTORY_END
-from retailmart.session import side_by_side
 from retailmart.sources import pair_files
 from retailmart.sources.schemas import PAIR_LINES
 from retailmart.sources.scratch import materialize
@@ -33,13 +31,9 @@ def user_sku_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
 def extend_id_indices(spark: SparkSession, data_dir: str, history_end: date = HISTORY_END) -> DataFrame:
     """Number the ids known at the end of the history, then extend the dictionaries to all ids without renumbering."""
     warehouse = trial_warehouse(spark, data_dir)
-    earlier, current = side_by_side(
-        spark,
-        partial(features.stored_purchases, warehouse, history_end.strftime(PYTHON_DAY_FORMAT)),
-        partial(features.stored_purchases, warehouse),
-    )
-    features.extend_dictionaries(warehouse, earlier)
-    return features.extend_dictionaries(warehouse, current)
+    ids = features.purchased_ids(warehouse)
+    features.extend_dictionaries(warehouse, ids.where(ids.first_load < int(history_end.strftime(PYTHON_DAY_FORMAT))))
+    return features.extend_dictionaries(warehouse, ids)
 
 
 def join_purchases(spark: SparkSession, data_dir: str) -> DataFrame:

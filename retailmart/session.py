@@ -1,7 +1,8 @@
 """The Spark session that the jobs are tuned for, and running independent Spark actions side by side."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -12,6 +13,9 @@ from pyspark.sql import SparkSession
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Iterations and streaming batches run many short queries, so the fixed cost of each one counts.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -21,6 +25,31 @@ def open_session(name: str = "retailmart", settings: Mapping[str, str] | None =
     return SparkSession.builder.appName(name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def local_session(cores: str = "*", memory: str = "4g", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session on this machine alone, for trials and tests."""
+    single_machine = {
+        "spark.master": f"local[{cores}]",
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    return open_session(settings={**single_machine, **(settings or {})})
+
+
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change one setting of the session for the length of a block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent actions at once and return their results in order.
 

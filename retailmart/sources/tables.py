@@ -17,6 +17,7 @@ from retailmart.operators.partitions import distinct_values, scan_latest_partiti
 from retailmart.operators.ranking import latest_per_key
 from retailmart.sources.files import Location, OwnFolder
 from retailmart.sources.schemas import TableSpec
+from retailmart.sources.scratch import materialize
 
 _PENDING = "_pending"
 _READY = "_READY"
@@ -129,17 +130,19 @@ class Table:
             self._swap_in(merged)
         elif partitions is None or not batch.isEmpty():
             saved = OwnFolder(self.location / _PENDING, "merge")
-            self._conform(merged).write.parquet(saved.location.path)
+            merged = materialize(self._conform(merged), saved)
             (saved.location / _READY).touch()
-            self._publish(saved.location)
+            self._publish(merged, saved.location)
             saved.remove()
 
     def recover(self) -> None:
         """Finish a merge that was stopped while it swapped partitions. Every write starts with this."""
         if self.read_only:
             raise PermissionError(f"table {self.spec.name} at {self.location.path} is read-only")
+        if self.spec.partition_by and self.location.children("*.parquet"):
+            raise ValueError(f"{self.location.path} is not partitioned by {self.spec.partition_by}; import it first")
         for saved in self._unpublished():
-            self._publish(saved)
+            self._publish(self.spark.read.parquet(saved.path), saved)
 
     @property
     def identity(self) -> list[str]:
@@ -188,6 +191,6 @@ class Table:
     def _swap_in(self, rows: DataFrame) -> None:
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save()
 
-    def _publish(self, saved: Location) -> None:
-        self._swap_in(self.spark.read.parquet(saved.path))
+    def _publish(self, rows: DataFrame, saved: Location) -> None:
+        self._swap_in(rows)
         (saved / _READY).rename(saved / _PUBLISHED)

@@ -9,11 +9,13 @@ from retailmart.jobs.reports import geography
 from retailmart.operators.consumption import add_year_month, monthly_totals, ranked_summary
 from retailmart.operators.partitions import distinct_values
 from retailmart.operators.products import leading_products, product_sales
+from retailmart.session import setting
 from retailmart.sources.schemas import LIVE_CONSUMPTION, LIVE_PRODUCT_SALES, LIVE_TOP_PRODUCTS
 from retailmart.sources.warehouse import Warehouse
 from retailmart.streaming.batches import Progress, accumulate
 
 _MONTH = ("year", "month")
+_STATE_STORES = "4"
 
 
 def stream_province_consumption(warehouse: Warehouse, lines: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -27,7 +29,9 @@ def stream_province_consumption(warehouse: Warehouse, lines: DataFrame, every: s
         warehouse.table(LIVE_CONSUMPTION).overwrite(ranked_summary(totals, *geography(warehouse)))
 
     progress = Progress(warehouse, LIVE_CONSUMPTION.name)
-    return progress.start(monthly_totals(lines), publish, every, output_mode="complete")
+    # A query commits one state store per shuffle partition after every batch, and copies the setting when it starts.
+    with setting(lines.sparkSession, "spark.sql.shuffle.partitions", _STATE_STORES):
+        return progress.start(monthly_totals(lines), publish, every, output_mode="complete")
 
 
 def stream_top_products(

@@ -54,6 +54,7 @@ def run(spark_session, odd_exports, tmp_path_factory) -> Callable[[str], None]:
         ("refresh-consumption --etl-date 20240601", "202406"),
         ("median-report --year 2021", "regionmedian"),
         ("user-sku-mapping", "|0:"),
+        ("extend-dictionaries", "|user|true "),
         ("malformed-lines --folder {root}/pairs", "2;3"),
         ("purchase-matrix --folder {root}/pairs", "|0.0,1.0 "),
         ("recommend-top --folder {root}/pairs --n 1", "商品id：3，平均相似度：0.500000"),

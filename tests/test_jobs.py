@@ -79,7 +79,8 @@ def test_refresh_rewrites_only_the_months_of_its_load(spark, generated_exports):
 
 def test_dictionaries_grow_without_renumbering(spark, warehouse):
     def extend(*pairs):
-        return features.extend_dictionaries(warehouse, frame(spark, "user_id bigint, sku_id bigint", pairs)).collect()
+        ids = [entry for user, sku in pairs for entry in (("user", user), ("sku", sku))]
+        return features.extend_dictionaries(warehouse, frame(spark, "kind string, id bigint", ids)).collect()
 
     extend((50, 7), (30, 7))
     grown = [("user", 30, 0, False), ("user", 50, 1, False), ("user", 10, 2, True), ("sku", 7, 0, False)]

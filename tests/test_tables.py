@@ -134,3 +134,11 @@ def test_overwrite_refuses_a_folder_that_is_not_a_table(spark, tmp_path):
     with pytest.raises(FileExistsError):
         Table(NOTES, Location(spark, str(tmp_path))).overwrite(frame(spark, NOTES.schema, STORED))
     assert (tmp_path / "thesis.txt").exists()
+
+
+def test_partitions_are_not_written_beside_a_flat_export(spark, tmp_path):
+    frame(spark, NOTES.schema, STORED).write.parquet(str(tmp_path / "flat"))
+    flat = Table(NOTES, Location(spark, str(tmp_path / "flat")))
+    with pytest.raises(ValueError, match="not partitioned"):
+        flat.upsert(frame(spark, NOTES.schema, STORED[:1]))
+    assert_same_rows(flat.read(), STORED)
