@@ -71,9 +71,8 @@ def refresh_monthly_consumption(warehouse: Warehouse, load: str) -> DataFrame:
     is rebuilt from all its lines and not topped up, so applying a load twice changes nothing.
     """
     table, lines = warehouse.table(schemas.CONSUMPTION_BY_MONTH), warehouse.read(schemas.ORDER_LINES)
-    RunLog(warehouse.folder(f"_runs/{table.spec.name}")).run(
-        first_build=lambda: table.overwrite(_by_month(warehouse, lines.where(F.col("etl_date") < load), None))
-    )
+    log, earlier = RunLog(warehouse.folder(f"_runs/{table.spec.name}")), lines.where(F.col("etl_date") < load)
+    log.run(first_build=lambda: table.replace_partitions(_by_month(warehouse, earlier, None)))
     loaded = consumption.name_places(consumption.monthly_totals(scan_partition(lines, load)), *geography(warehouse))
     months = [tuple(row) for row in loaded.select("year", "month").distinct().collect()]
     table.replace_partitions(_by_month(warehouse, consumption.filter_months(lines, months), load))

@@ -13,6 +13,8 @@ from pyspark.sql import SparkSession
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A fact table has thousands of daily partitions, each of which would otherwise be listed by a task of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Iterations and streaming batches run many short queries, so the fixed cost of each one counts.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.ui.explainMode": "simple",

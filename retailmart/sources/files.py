@@ -21,6 +21,9 @@ class Location:
     def name(self) -> str:
         return self.path.rstrip("/").rpartition("/")[2]
 
+    def sibling(self, name: str) -> "Location":
+        return Location(self.spark, self.path.rstrip("/").removesuffix(self.name) + name)
+
     @cached_property
     def _hadoop(self):
         """Hadoop's file system and path objects, for which PySpark has no Python API."""

@@ -127,7 +127,7 @@ TOP_RECOMMENDATIONS = TableSpec("recommend_top", "ml", dict(rank="int", sku_id=I
 CURRENT_SKUS = _bucketed(
     "current_sku_info",
     "dwd",
-    _SKU | dict(source_etl_date="string"),
+    _SKU | dict(source_etl_date="string", last_batch="bigint"),
     key=("id",),
     order_by=("create_time", "source_etl_date"),
 )
@@ -148,7 +148,9 @@ SEEN_HEADERS = TableSpec(
 SEEN_LINES = TableSpec(
     "seen_order_lines", "ml", dict(order_id=ID, sku_id=ID, order_date=TIME, batch="bigint"), partition_by="batch"
 )
-LIVE_PURCHASES = _bucketed("live_purchases", "ml", _PURCHASE | dict(first_order_date=TIME), key=("user_id", "sku_id"))
+LIVE_PURCHASES = _bucketed(
+    "live_purchases", "ml", _PURCHASE | dict(first_order_date=TIME, last_batch="bigint"), key=("user_id", "sku_id")
+)
 LIVE_BASKETS = _bucketed(
     "live_baskets",
     "ml",

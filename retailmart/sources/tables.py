@@ -69,6 +69,11 @@ class Table:
             return self.read([max(folders)])
         return scan_latest_partition(self.read(), self.spec.partition_by)
 
+    def create(self, rows: DataFrame) -> None:
+        """Write a table that does not exist yet."""
+        self.recover()
+        self._writer(rows).mode("errorifexists").save()
+
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table with rows that were not read from it, and return it as stored."""
         self.recover()

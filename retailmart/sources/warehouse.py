@@ -47,7 +47,7 @@ class Warehouse:
         tables = [self.table(spec) for spec in specs]
         if existing := [table.spec.name for table in tables if table.location.exists()]:
             raise FileExistsError(f"the warehouse already has {', '.join(existing)}")
-        copies = [partial(table.overwrite, export(self.spark, data_dir, table.spec).read()) for table in tables]
+        copies = [partial(table.create, export(self.spark, data_dir, table.spec).read()) for table in tables]
         side_by_side(self.spark, *copies)
 
 

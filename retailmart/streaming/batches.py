@@ -1,6 +1,6 @@
-"""What the streaming jobs share: arriving files, saved progress, and applying a batch to a table exactly once."""
+"""What the streaming jobs share: arriving files, saved progress, and handling one batch."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
@@ -11,10 +11,9 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from retailmart.sources import scratch
 from retailmart.sources.files import Location
 from retailmart.sources.schemas import TableSpec
-from retailmart.sources.tables import Table
 from retailmart.sources.warehouse import Warehouse
 
-# A batch rewrites only the hash buckets that its keys fall in. Large tables with small batches want thousands.
+# A merge rewrites only the hash buckets that its keys fall in. Each bucket is still written by many tasks.
 BUCKETS = 8
 
 
@@ -72,26 +71,3 @@ class Progress:
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
         writer = writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
         return writer.option("checkpointLocation", (self._folder / "checkpoint").path).start()
-
-
-def accumulate(
-    table: Table, delta: DataFrame, batch: int, combiners: Mapping[str, Callable[[Column, Column], Column]]
-) -> None:
-    """Fold a batch's values, one row per key, into a table's running values; a null on either side is skipped.
-
-    Each row records the ``last_batch`` that it holds, so a batch that comes again is not counted twice.
-    """
-
-    def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        # Structs compare nulls as equal, which is what a key with a null part needs.
-        key, values = F.struct(*table.identity).alias("key"), F.struct(*combiners, "last_batch")
-        both = stored.select(key, values.alias("old")).join(incoming.select(key, values.alias("new")), "key", "full")
-        both = both.withColumn("new", F.expr("if(old.last_batch >= new.last_batch, null, new)"))
-        old, new = F.col("old"), F.col("new")
-        merged = [
-            F.coalesce(combiner(old[name], new[name]), old[name], new[name]).alias(name)
-            for name, combiner in {**combiners, "last_batch": F.greatest}.items()
-        ]
-        return both.select("key.*", *merged)
-
-    table.merge(delta.withColumn("last_batch", F.lit(batch).cast("bigint")), combine)

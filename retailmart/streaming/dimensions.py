@@ -10,9 +10,11 @@ from retailmart.functions.times import load_day
 from retailmart.jobs.entities import Entity
 from retailmart.jobs.ingest import new_rows, stored_mark
 from retailmart.operators.partitions import stamp_partition
+from retailmart.operators.ranking import latest_per_key
 from retailmart.sources.schemas import CURRENT_SKUS, DIM_SKUS, SKU_INFO
 from retailmart.sources.warehouse import Warehouse
 from retailmart.streaming.batches import BUCKETS, Progress
+from retailmart.streaming.live_tables import LiveTable
 
 
 def stream_ingest(
@@ -35,6 +37,10 @@ def stream_ingest(
     return progress.start(fresh, load, every)
 
 
+def _newest_skus(rows: DataFrame) -> DataFrame:
+    return latest_per_key(rows, ["bucket", "id"], CURRENT_SKUS.order_by)
+
+
 def stream_merge_skus(
     warehouse: Warehouse, raw_changes: DataFrame, every: str | None = None, buckets: int = BUCKETS
 ) -> StreamingQuery:
@@ -42,16 +48,20 @@ def stream_merge_skus(
 
     The greatest ``create_time`` wins, then the later load; ``source_etl_date`` is null while the snapshot's row stands.
     """
-    progress, current = Progress(warehouse, CURRENT_SKUS.name), warehouse.table(CURRENT_SKUS)
+    progress, current = Progress(warehouse, CURRENT_SKUS.name), LiveTable(warehouse.table(CURRENT_SKUS), _newest_skus)
     bucket = progress.bucket("id", buckets)
 
-    def merge(rows: DataFrame, _: int = 0) -> None:
-        rows = rows.withColumnRenamed("etl_date", "source_etl_date")
-        current.upsert(rows.withColumn("bucket", bucket), keep_newer=True)
-
     def seed() -> str:
-        merge(warehouse.latest(DIM_SKUS).select(*SKU_INFO.columns, F.lit(None).cast("string").alias("etl_date")))
+        snapshot = warehouse.latest(DIM_SKUS).select(*SKU_INFO.columns)
+        unstreamed = {"source_etl_date": F.lit(None), "last_batch": F.lit(-1), "bucket": bucket}
+        current.table.replace_partitions(snapshot.withColumns(unstreamed))
         return DIM_SKUS.name
 
     progress.at_first_start("seeded_from", seed)
-    return progress.start(raw_changes, merge, every)
+    changes = raw_changes.withColumnRenamed("etl_date", "source_etl_date").withColumn("bucket", bucket)
+    return progress.start(changes, current.apply, every, condense=_newest_skus)
+
+
+def current_skus(warehouse: Warehouse) -> DataFrame:
+    """The rows that :func:`stream_merge_skus` keeps."""
+    return LiveTable(warehouse.table(CURRENT_SKUS), _newest_skus).read()

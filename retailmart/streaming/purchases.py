@@ -1,7 +1,6 @@
 """Purchases, baskets and recommendations that stay current as orders and pair files arrive."""
 
 from functools import partial
-from operator import add
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +13,22 @@ from retailmart.session import side_by_side
 from retailmart.sources import schemas
 from retailmart.sources.scratch import materialize
 from retailmart.sources.warehouse import Warehouse
-from retailmart.streaming.batches import BUCKETS, Progress, accumulate
+from retailmart.streaming.batches import BUCKETS, Progress
+from retailmart.streaming.live_tables import LiveTable
+
+
+def _live_purchases(warehouse: Warehouse) -> LiveTable:
+    earliest = [F.min("first_order_date").alias("first_order_date"), F.max("last_batch").alias("last_batch")]
+    return LiveTable(warehouse.table(schemas.LIVE_PURCHASES), lambda rows: rows.groupBy("bucket", *PAIR).agg(*earliest))
+
+
+def _live_baskets(warehouse: Warehouse) -> LiveTable:
+    united = [
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("sku_ids")))).alias("sku_ids"),
+        F.sum("pair_lines").alias("pair_lines"),
+        F.max("last_batch").alias("last_batch"),
+    ]
+    return LiveTable(warehouse.table(schemas.LIVE_BASKETS), lambda rows: rows.groupBy("bucket", "user_id").agg(*united))
 
 
 def stream_purchase_pairs(
@@ -26,7 +40,7 @@ def stream_purchase_pairs(
     them in executor state, each order in one task. They are logged in tables instead, which a batch only adds to and
     reads within its own range of order ids.
     """
-    progress, purchases = Progress(warehouse, schemas.LIVE_PURCHASES.name), warehouse.table(schemas.LIVE_PURCHASES)
+    progress, purchases = Progress(warehouse, schemas.LIVE_PURCHASES.name), _live_purchases(warehouse)
     seen_lines, seen_headers = warehouse.table(schemas.SEEN_LINES), warehouse.table(schemas.SEEN_HEADERS)
     bucket, skus = progress.bucket("user_id", buckets), materialize(warehouse.latest(schemas.DIM_SKUS).select("id"))
 
@@ -36,10 +50,6 @@ def stream_purchase_pairs(
     def condense(batch: DataFrame) -> DataFrame:
         return batch.groupBy("order_id", *PAIR).agg(F.min("order_date").alias("order_date"))
 
-    def earliest(stored: DataFrame, found: DataFrame) -> DataFrame:
-        first_order = F.min("first_order_date").alias("first_order_date")
-        return stored.unionByName(found).groupBy("bucket", *PAIR).agg(first_order)
-
     def match(batch: DataFrame, number: int) -> None:
         batch = batch.withColumn("batch", F.lit(number))
         new_lines = batch.dropna(subset="sku_id").select(*schemas.SEEN_LINES.columns)
@@ -55,30 +65,34 @@ def stream_purchase_pairs(
         earlier_lines = seen_lines.read().where(in_range & (F.col("batch") < number))
         found = join_purchases(new_lines, all_headers, skus, ["order_date"])
         found = found.union(join_purchases(earlier_lines, new_headers, skus, ["order_date"]))
-        found = found.select(*PAIR, F.col("order_date").alias("first_order_date"), bucket.alias("bucket"))
-        purchases.merge(materialize(found), earliest)
+        found = found.groupBy(*PAIR).agg(F.min("order_date").alias("first_order_date"))
+        purchases.apply(materialize(found.withColumn("bucket", bucket)), number)
 
     return progress.start(events, match, every, condense=condense)
 
 
+def current_purchases(warehouse: Warehouse) -> DataFrame:
+    """The purchases that :func:`stream_purchase_pairs` keeps."""
+    return _live_purchases(warehouse).read()
+
+
 def stream_user_baskets(
     warehouse: Warehouse, pairs: DataFrame, every: str | None = None, buckets: int = BUCKETS
 ) -> StreamingQuery:
     """Keep each user's distinct SKUs, ascending, and their number of pair lines, from a stream of pairs."""
-    progress, baskets = Progress(warehouse, schemas.LIVE_BASKETS.name), warehouse.table(schemas.LIVE_BASKETS)
+    progress, baskets = Progress(warehouse, schemas.LIVE_BASKETS.name), _live_baskets(warehouse)
     bucket = progress.bucket("user_id", buckets)
-    combiners = {"sku_ids": lambda old, new: F.sort_array(F.array_union(old, new)), "pair_lines": add}
 
     def condense(batch: DataFrame) -> DataFrame:
         bought = [F.sort_array(F.collect_set("sku_id")).alias("sku_ids"), F.count("*").alias("pair_lines")]
         return batch.groupBy("user_id").agg(*bought).withColumn("bucket", bucket)
 
-    return progress.start(pairs, partial(accumulate, baskets, combiners=combiners), every, condense=condense)
+    return progress.start(pairs, baskets.apply, every, condense=condense)
 
 
 def current_baskets(warehouse: Warehouse) -> DataFrame:
     """The baskets that :func:`stream_user_baskets` keeps, with their sizes."""
-    baskets = warehouse.read(schemas.LIVE_BASKETS)
+    baskets = _live_baskets(warehouse).read()
     return baskets.selectExpr("user_id", "sku_ids", "bigint(size(sku_ids)) as basket_size", "pair_lines")
 
 

@@ -1,18 +1,21 @@
 """Sales reports that stay current as order lines arrive."""
 
-from operator import add
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from retailmart.jobs.reports import geography
 from retailmart.operators.consumption import add_year_month, monthly_totals, ranked_summary
-from retailmart.operators.partitions import distinct_values
-from retailmart.operators.products import leading_products, product_sales
+from retailmart.operators.products import PRODUCT, leading_products, product_sales
 from retailmart.session import setting
 from retailmart.sources.schemas import LIVE_CONSUMPTION, LIVE_PRODUCT_SALES, LIVE_TOP_PRODUCTS
+from retailmart.sources.scratch import materialize
 from retailmart.sources.warehouse import Warehouse
-from retailmart.streaming.batches import Progress, accumulate
+from retailmart.streaming.batches import Progress
+from retailmart.streaming.live_tables import LiveTable
 
 _MONTH = ("year", "month")
 _STATE_STORES = "4"
@@ -34,21 +37,29 @@ def stream_province_consumption(warehouse: Warehouse, lines: DataFrame, every: s
         return progress.start(monthly_totals(lines), publish, every, output_mode="complete")
 
 
+def _add_sales(rows: DataFrame) -> DataFrame:
+    sums = [F.sum(measure).alias(measure) for measure in ("quantity", "revenue")]
+    return rows.groupBy(*_MONTH, *PRODUCT).agg(*sums, F.max("last_batch").alias("last_batch"))
+
+
 def stream_top_products(
     warehouse: Warehouse, lines: DataFrame, n: int = 10, every: str | None = None
 ) -> StreamingQuery:
     """Keep each month's ``n`` best products by quantity and by revenue current.
 
     A refund can push a leader out of a list, so every product's totals are needed. They grow with the catalogue and are
-    therefore kept in a table, of which a batch rewrites and ranks only the years that it touches.
+    therefore kept in a table and not in executor state. A batch ranks again only the months in which it has lines.
     """
-    totals, lists = warehouse.table(LIVE_PRODUCT_SALES), warehouse.table(LIVE_TOP_PRODUCTS)
+    totals, lists = LiveTable(warehouse.table(LIVE_PRODUCT_SALES), _add_sales), warehouse.table(LIVE_TOP_PRODUCTS)
 
     def condense(batch: DataFrame) -> DataFrame:
         return product_sales(add_year_month(batch.dropna(subset="order_date")), _MONTH)
 
     def apply(sales: DataFrame, number: int) -> None:
-        accumulate(totals, sales, number, {"quantity": add, "revenue": add})
-        lists.replace_partitions(leading_products(totals.read(distinct_values(sales, "year")), _MONTH, n))
+        totals.apply(sales, number)
+        months = sales.groupBy("year").agg(F.collect_set("month")).collect()
+        touched = reduce(or_, ((F.col("year") == y) & F.col("month").isin(ms) for y, ms in months), F.lit(False))
+        ranked = materialize(leading_products(totals.read().where(touched), _MONTH, n))
+        lists.merge(ranked, lambda stored, new: stored.where(~touched).unionByName(new))
 
     return Progress(warehouse, LIVE_TOP_PRODUCTS.name).start(lines, apply, every, condense=condense)

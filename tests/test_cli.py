@@ -2,20 +2,28 @@
 
 import shlex
 from collections.abc import Callable
+from functools import partial
+from pathlib import Path
 
 import pytest
 
 from retailmart import cli
 from retailmart.plans import products_sql
+from retailmart.session import side_by_side
 from retailmart.sources import schemas
 from retailmart.sources.jdbc import embedded_database
+from retailmart.sources.warehouse import Warehouse
 from tests.compare import assert_matches_sql
 from tests.shop import odd_shop, write_rows
 
 
 @pytest.fixture(scope="module")
-def run(spark_session, odd_exports, tmp_path_factory) -> Callable[[str], None]:
-    root = tmp_path_factory.mktemp("cli")
+def root(tmp_path_factory) -> Path:
+    return tmp_path_factory.mktemp("cli")
+
+
+@pytest.fixture(scope="module")
+def run(spark_session, odd_exports, root) -> Callable[[str], None]:
     for spec in (schemas.USER_INFO, schemas.RAW_SKUS, schemas.ORDER_LINES, schemas.ORDER_HEADERS):
         (root / spec.name).mkdir()
         write_rows(root / spec.name / "0.parquet", spec, odd_shop()[spec.name])
@@ -65,13 +73,6 @@ def run(spark_session, odd_exports, tmp_path_factory) -> Callable[[str], None]:
         ("learn", "score"),
         ("evaluate --cutoff 2024-01-01", "popular"),
         ("bought-together", "shared_orders"),
-        ("stream-ingest --entity users --inbox {root}/user_info --run-date 2024-12-11", ""),
-        ("stream-merge-skus --inbox {root}/ods_sku_info", ""),
-        ("stream-consumption --inbox {root}/fact_order_detail", ""),
-        ("stream-top-products --inbox {root}/fact_order_detail", ""),
-        ("stream-purchases --inbox {root}/fact_order_detail --header-inbox {root}/fact_order_info", ""),
-        ("stream-baskets --inbox {root}/pairs", ""),
-        ("stream-recommendations --inbox {root}/fact_order_detail", ""),
     ],
     ids=lambda text: text.split(" --")[0],
 )
@@ -81,6 +82,26 @@ def test_command_runs(run, capsys, line, shown):
     assert shown in capsys.readouterr().out
 
 
+def test_stream_commands_fill_their_tables(spark, run, root):
+    lines = "--inbox {root}/fact_order_detail"
+    filled_by = {
+        "stream-ingest --entity users --inbox {root}/user_info --run-date 2024-12-11": schemas.RAW_USERS,
+        "stream-merge-skus --inbox {root}/ods_sku_info": schemas.CURRENT_SKUS,
+        "stream-baskets --inbox {root}/pairs": schemas.LIVE_BASKETS,
+        f"stream-consumption {lines}": schemas.LIVE_CONSUMPTION,
+        f"stream-top-products {lines}": schemas.LIVE_TOP_PRODUCTS,
+        f"stream-purchases {lines} --header-inbox {root}/fact_order_info": schemas.LIVE_PURCHASES,
+        f"stream-recommendations {lines}": schemas.LIVE_RECOMMENDATIONS,
+    }
+
+    def check(line, spec):
+        elsewhere = f"{root}/streamed/{spec.name}"
+        run(f"--table {spec.name}={elsewhere} --database streamed {line}")
+        assert not Warehouse(spark, str(root), locations={spec.name: elsewhere}).read(spec).isEmpty()
+
+    side_by_side(spark, *(partial(check, line, spec) for line, spec in filled_by.items()))
+
+
 def test_report_goes_to_a_database_and_to_a_folder(spark, run, odd_exports, tmp_path):
     url = embedded_database(spark).url
     (tmp_path / "reporting.toml").write_text(f'url = "{url}"\nconnections = 2\n[options]\nbatchsize = "5"\n')

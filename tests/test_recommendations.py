@@ -1,10 +1,13 @@
 """The recommendation plans against dense linear algebra."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 
 from retailmart.plans import recommendations as plans
 from retailmart.plans.common_sql import latest
+from retailmart.session import side_by_side
 from tests.brute_force import DenseModel, baskets, best, file_pairs, hit_rate, order_pairs, unit
 from tests.compare import assert_same_rows, in_order, sample_data, sql_rows
 
@@ -12,9 +15,13 @@ CLOSE = 1e-8
 TRAINING, LATER = "< TIMESTAMP '2024-01-01'", ">= TIMESTAMP '2024-01-01'"
 
 
-@pytest.fixture(params=["generated_exports", "odd_exports"])
-def data_dir(request) -> str:
-    return request.getfixturevalue(request.param)
+def on_both_shops(check):
+    """Makes a test that runs a check on the generated and on the odd tables, both at once."""
+
+    def test(spark, generated_exports, odd_exports):
+        side_by_side(spark, partial(check, spark, generated_exports), partial(check, spark, odd_exports))
+
+    return test
 
 
 def audience(data_dir: str, model: DenseModel) -> dict[int, set[int]]:
@@ -36,6 +43,7 @@ def assert_nearly_best(found: list[tuple], exact: list[tuple], cosine, barred) -
     assert found == sorted(found, key=lambda row: (row[0], -row[3]))
 
 
+@on_both_shops
 def test_singular_values_and_explained_shares(spark, data_dir):
     model = DenseModel(file_pairs(data_dir))
     shares = np.cumsum(model.singular_values**2) / model.matrix.sum()
@@ -43,6 +51,7 @@ def test_singular_values_and_explained_shares(spark, data_dir):
     assert_same_rows(plans.truncated_svd(spark, data_dir), expected, CLOSE)
 
 
+@on_both_shops
 def test_stored_factors_of_users_and_skus(spark, data_dir):
     model, found = DenseModel(file_pairs(data_dir)), in_order(plans.svd_factors(spark, data_dir))
     expected = np.vstack([model.sku_factors, model.matrix @ model.sku_factors])
@@ -52,6 +61,7 @@ def test_stored_factors_of_users_and_skus(spark, data_dir):
     np.testing.assert_allclose([row[3] for row in found], np.where(lengths < 1e-9, 0, lengths), rtol=1e-6)
 
 
+@on_both_shops
 def test_rough_factors_are_orthonormal_and_nearly_optimal(spark, data_dir):
     model, found = DenseModel(file_pairs(data_dir)), in_order(plans.approx_svd(spark, data_dir))
     factors = np.array([row[2] for row in found])
@@ -60,24 +70,28 @@ def test_rough_factors_are_orthonormal_and_nearly_optimal(spark, data_dir):
     np.testing.assert_allclose(np.linalg.norm(model.matrix @ factors, axis=0), model.singular_values, rtol=0.005)
 
 
+@on_both_shops
 def test_cosine_of_each_purchase(spark, data_dir):
     model = DenseModel(file_pairs(data_dir))
     expected = [(model.users[u], model.skus[s], model.cosines[u, s]) for u, s in np.argwhere(model.matrix)]
     assert_same_rows(plans.cosine_scores(spark, data_dir), expected, CLOSE)
 
 
+@on_both_shops
 def test_mean_similarity_equals_the_mean_over_all_pairs(spark, data_dir):
     model = DenseModel(file_pairs(data_dir))
     expected = zip(model.skus, model.cosines.mean(axis=0), strict=True)
     assert_same_rows(plans.mean_similarity(spark, data_dir), expected, CLOSE)
 
 
+@on_both_shops
 def test_top_skus_and_their_messages(spark, data_dir):
     top = DenseModel(file_pairs(data_dir)).top()
     messages = [(rank, f"相似度Top{rank}(商品id：{sku}，平均相似度：{score:.6f})") for rank, sku, score in top]
     assert_same_rows(plans.format_recommendations(spark, data_dir), messages)
 
 
+@on_both_shops
 def test_candidates_are_each_users_most_similar_skus(spark, data_dir):
     model = DenseModel(file_pairs(data_dir))
     lists = zip(model.users, model.cosines, strict=True)
@@ -87,12 +101,14 @@ def test_candidates_are_each_users_most_similar_skus(spark, data_dir):
     assert_same_rows(plans.exclude_purchased(spark, data_dir), unowned, CLOSE)
 
 
+@on_both_shops
 def test_chain_from_orders_reports_real_ids_and_names(spark, data_dir):
     names = dict(sql_rows(data_dir, f"SELECT id, sku_name FROM {latest('dim_sku_info')}"))
     expected = [(rank, sku, names[sku], score) for rank, sku, score in DenseModel(order_pairs(data_dir)).top()]
     assert_same_rows(plans.orders_to_recommendations(spark, data_dir), expected, CLOSE)
 
 
+@on_both_shops
 def test_group_recommendation_counts_only_members_who_lack_the_sku(spark, data_dir):
     model = DenseModel(order_pairs(data_dir))
     members = [model.users.index(user) for user in audience(data_dir, model)]
@@ -102,11 +118,13 @@ def test_group_recommendation_counts_only_members_who_lack_the_sku(spark, data_d
     assert_same_rows(plans.recommend_unpurchased(spark, data_dir), [(*row, open_users[row[1]]) for row in top], CLOSE)
 
 
+@on_both_shops
 def test_each_target_user_gets_their_own_unpurchased_skus(spark, data_dir):
     model = DenseModel(order_pairs(data_dir))
     assert_same_rows(plans.recommend_per_user(spark, data_dir), model.offers(audience(data_dir, model)), CLOSE)
 
 
+@on_both_shops
 def test_new_buyers_are_placed_without_changing_the_model(spark, data_dir):
     model, everything = DenseModel(order_pairs(data_dir, TRAINING)), baskets(order_pairs(data_dir))
     newcomers = sorted(everything.keys() - model.baskets.keys())
@@ -118,6 +136,7 @@ def test_new_buyers_are_placed_without_changing_the_model(spark, data_dir):
     np.testing.assert_allclose([row[4] for row in found], np.linalg.norm(known @ model.sku_factors, axis=1), atol=CLOSE)
 
 
+@on_both_shops
 def test_hit_rates_of_both_methods(spark, data_dir):
     training, later = order_pairs(data_dir, TRAINING), order_pairs(data_dir, LATER)
     model, test_users = DenseModel(training), len(baskets(training).keys() & baskets(later).keys())
@@ -128,6 +147,7 @@ def test_hit_rates_of_both_methods(spark, data_dir):
     assert_same_rows(plans.evaluate_recommender(spark, data_dir), expected)
 
 
+@on_both_shops
 def test_learned_lists_hold_only_unpurchased_training_skus_in_score_order(spark, data_dir):
     model, found = DenseModel(order_pairs(data_dir, TRAINING)), in_order(plans.learned_recommendations(spark, data_dir))
     assert [row[:2] for row in found] == sorted(row[:2] for row in model.bestsellers())
@@ -143,6 +163,7 @@ def test_learned_lists_beat_bestsellers_on_held_out_purchases(spark):
     assert learned >= 1.5 * hit_rate(DenseModel(training).bestsellers(), training, later)
 
 
+@on_both_shops
 def test_approximate_recommendations_are_within_their_slack(spark, data_dir):
     model = DenseModel(file_pairs(data_dir))
     assert_nearly_best(
@@ -153,6 +174,7 @@ def test_approximate_recommendations_are_within_their_slack(spark, data_dir):
     )
 
 
+@on_both_shops
 def test_approximate_neighbours_are_within_their_slack(spark, data_dir):
     model = DenseModel(file_pairs(data_dir))
     cosines = dict(zip(model.skus, unit(model.sku_factors) @ unit(model.sku_factors).T, strict=True))
@@ -164,6 +186,7 @@ def test_approximate_neighbours_are_within_their_slack(spark, data_dir):
     )
 
 
+@on_both_shops
 def test_segments_are_as_tight_as_the_best_of_many_plain_runs(spark, data_dir):
     model, found = DenseModel(file_pairs(data_dir)), in_order(plans.user_segments(spark, data_dir))
     points, random = unit(model.matrix @ model.sku_factors), np.random.default_rng(0)

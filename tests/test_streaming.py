@@ -1,6 +1,7 @@
 """Each streaming job ends with what its batch counterpart computes, although a batch is applied twice on the way."""
 
 import random
+from collections import Counter
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
@@ -8,6 +9,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from retailmart.jobs import features, recommendations
 from retailmart.jobs.entities import USERS
@@ -20,9 +22,10 @@ from retailmart.sources.schemas import TableSpec
 from retailmart.sources.warehouse import trial_warehouse
 from retailmart.streaming import dimensions, purchases, sales
 from retailmart.streaming.batches import Progress, arriving, arriving_rows
+from retailmart.streaming.live_tables import LiveTable, merged_together
 from tests.brute_force import DenseModel
 from tests.compare import assert_matches_sql, assert_same_rows, sql_rows
-from tests.shop import odd_shop, write_rows
+from tests.shop import frame, odd_shop, write_rows
 
 SHOP = odd_shop()
 
@@ -79,7 +82,7 @@ def test_current_skus(spark, odd_exports, stream_of, run_with_a_crash):
     run_with_a_crash(partial(dimensions.stream_merge_skus, warehouse, stream_of(schemas.RAW_SKUS)))
     snapshot = [(*row[:6], None) for row in SHOP["dim_sku_info"] if row[-1] == "20241207"]
     winners = {row[0]: row for row in sorted(snapshot + SHOP["ods_sku_info"], key=age)}
-    assert_same_rows(warehouse.table(schemas.CURRENT_SKUS).read(extra_columns=True).drop("bucket"), winners.values())
+    assert_same_rows(dimensions.current_skus(warehouse), winners.values())
 
 
 def test_province_consumption(spark, odd_exports, stream_of, run_with_a_crash):
@@ -100,7 +103,7 @@ def test_purchase_pairs(spark, odd_exports, stream_of, run_with_a_crash):
     warehouse = trial_warehouse(spark, odd_exports)
     lines, headers = stream_of(schemas.ORDER_LINES), stream_of(schemas.ORDER_HEADERS)
     run_with_a_crash(partial(purchases.stream_purchase_pairs, warehouse, lines, headers))
-    assert_same_rows(warehouse.read(schemas.LIVE_PURCHASES).drop("bucket"), features.dated_purchases(warehouse))
+    assert_same_rows(purchases.current_purchases(warehouse), features.dated_purchases(warehouse))
 
 
 def test_user_baskets(spark, warehouse, odd_exports, tmp_path: Path, run_with_a_crash):
@@ -134,3 +137,27 @@ def test_a_running_job_picks_up_files_as_they_land(spark, warehouse, tmp_path):
         query.processAllAvailable()
     query.stop()
     assert_same_rows(purchases.current_baskets(warehouse), [(1, [3, 5], 2, 2)])
+
+
+def test_every_batch_belongs_to_exactly_one_merge():
+    groups = sorted({merged_together(batch) for batch in range(2048)}, key=min)
+    assert [batch for group in groups for batch in group] == list(range(2048))
+    assert len(groups) < 30
+
+
+def test_an_older_stream_logs_its_batches_and_still_counts_each_once(spark, warehouse):
+    def add_up(rows):
+        return rows.groupBy("bucket", "code").agg(F.sum("hits").alias("hits"), F.max("last_batch").alias("last_batch"))
+
+    columns = dict(code="int", hits="bigint", last_batch="bigint", bucket="int")
+    table = warehouse.table(TableSpec("hits", "dws", columns, key=("code",), partition_by="bucket"))
+    live, expected, rewrites = LiveTable(table, add_up), Counter(), []
+    for batch, codes in {3: [1, None], 4: [1, 2], 5: [None], 8: [], 9: [2, 3], 10: [2, None], 11: [], 12: [1]}.items():
+        files = table.read().inputFiles()
+        for _ in range(2):
+            live.apply(frame(spark, "code int, hits bigint, bucket int", [(code, 1, 0) for code in codes]), batch)
+        expected.update(codes)
+        assert_same_rows(live.read(), expected.items())
+        if table.read().inputFiles() != files:
+            rewrites.append(batch)
+    assert rewrites == [3, 5, 11]
