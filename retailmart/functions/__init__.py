@@ -1 +1 @@
-"""Column expressions shared by the operators."""
+"""Column expressions and array helpers shared by the operators."""

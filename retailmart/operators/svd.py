@@ -6,6 +6,7 @@ that it holds, and widen it by their residuals. A pass over the purchases improv
 passes reach full precision, where MLlib's ``computeSVD`` takes a Spark job for each of a hundred single vectors.
 """
 
+import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,6 +27,8 @@ _MOST_PASSES = 500
 # Anything this much smaller than the greatest eigenvalue is rounding error.
 _NOISE = 1e-13
 
+_logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Factorization:
@@ -75,7 +78,7 @@ def leading_eigenvalues(block: SkuBlock, rank: int, step: int, tolerance: float)
     Between passes the block holds ``size`` basis vectors, then their products with ``A'A``, then residuals.
     """
     size, values = 0, np.zeros(0)
-    for _ in range(_MOST_PASSES):
+    for number in range(1, _MOST_PASSES + 1):
         gram = block.gram()
         noise = _NOISE * values.max(initial=0)
         residuals = np.sqrt(np.diag(gram)[2 * size :])
@@ -87,6 +90,7 @@ def leading_eigenvalues(block: SkuBlock, rank: int, step: int, tolerance: float)
         block.combine(np.hstack([np.eye(len(gram))[:, : 2 * size], directions]))
         block.extend(directions.shape[1])
         size, values = _restart(block, size, step)
+        _logger.info("pass %d with a %s: eigenvalues %s", number, type(block).__name__, values[:rank])
     else:
         raise ArithmeticError(f"the factorization did not converge in {_MOST_PASSES} passes")
 

@@ -31,6 +31,12 @@ def ingest_sku_edits(spark: SparkSession, data_dir: str, run_date: date = RUN_DA
     return ingest.ingest_edits(warehouse, SKUS, warehouse.read(SKU_INFO), run_date)
 
 
+def ingest_user_edits(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Load the users that are new or differ in content, and return them as inserts and updates."""
+    warehouse = trial_warehouse(spark, data_dir, copy=[RAW_USERS])
+    return ingest.ingest_edits(warehouse, USERS, warehouse.read(USER_INFO), run_date)
+
+
 def reload_users(spark: SparkSession, data_dir: str, since: datetime = datetime(2024, 12, 6)) -> DataFrame:
     """Upsert the last days' user changes into the partitions of their days and return the whole raw table."""
     warehouse = trial_warehouse(spark, data_dir, copy=[RAW_USERS])

@@ -70,6 +70,15 @@ SELECT s.*, '20241209' AS etl_date, CASE WHEN r.id IS NULL THEN 'insert' ELSE 'u
 FROM s LEFT JOIN ({LATEST_PER_KEY}) r ON s.id = r.id WHERE {_differs(_SKU_CONTENT)}
 """
 
+INGEST_USER_EDITS = f"""
+WITH s AS (SELECT * FROM ({BACKFILL_TIME}) WHERE id IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY id ORDER BY {_GREATEST_USER}) = 1),
+r AS (SELECT * FROM (SELECT * REPLACE (coalesce(operate_time, create_time) AS operate_time) FROM ods_user_info)
+      QUALIFY row_number() OVER (PARTITION BY id ORDER BY operate_time DESC NULLS LAST, etl_date DESC) = 1)
+SELECT s.*, '20241209' AS etl_date, CASE WHEN r.id IS NULL THEN 'insert' ELSE 'update' END AS change_type
+FROM s LEFT JOIN r ON s.id = r.id WHERE {_differs(_USER_CONTENT)}
+"""
+
 RELOAD_USERS = f"""
 WITH recent AS (SELECT *, strftime(operate_time, '%Y%m%d') AS etl_date FROM ({BACKFILL_TIME})
                 WHERE id IS NOT NULL AND operate_time >= TIMESTAMP '2024-12-06'),

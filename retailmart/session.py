@@ -9,13 +9,9 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# These only affect speed. Results are the same in any session.
+# These only affect speed; results are the same in any session. Iterations and streaming batches run many short
+# queries, so the fixed cost of each one counts.
 DEFAULT_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # A fact table has thousands of daily partitions, each of which would otherwise be listed by a task of its own.
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
-    # Iterations and streaming batches run many short queries, so the fixed cost of each one counts.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -23,7 +19,7 @@ DEFAULT_SETTINGS = {
 
 
 def open_session(name: str = "retailmart", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Master, memory and ``spark.checkpoint.dir`` are left to the cluster."""
+    """Start or join a session. Resources, shuffle and broadcast limits and scratch space are left to the cluster."""
     return SparkSession.builder.appName(name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
@@ -34,6 +30,7 @@ def local_session(cores: str = "*", memory: str = "4g", settings: Mapping[str, s
         "spark.driver.memory": memory,
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",

@@ -5,6 +5,7 @@ place when the job commits. On a file system with atomic renames a new partition
 A table has one writer at a time.
 """
 
+import logging
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -23,6 +24,8 @@ _PENDING = "_pending"
 _READY = "_READY"
 _PUBLISHED = "_PUBLISHED"
 
+_logger = logging.getLogger(__name__)
+
 
 class UnfinishedWrite(RuntimeError):
     """The table is being rewritten, or a rewrite was stopped; rerunning the job that writes it completes it."""
@@ -107,7 +110,7 @@ class Table:
                 stored.withColumn("_first", F.lit(False)), allowMissingColumns=True
             )
             order = dict.fromkeys(["_first", *self.spec.order_by, *self.spec.columns, *rows.columns])
-            return latest_per_key(rows, self.identity, list(order)).drop("_first")
+            return latest_per_key(rows, self.identity, [c for c in order if c not in self.identity]).drop("_first")
 
         self.merge(batch.dropna(subset=self.identity), winners, partitions)
 
@@ -127,6 +130,7 @@ class Table:
         self.recover()
         touched = distinct_values(batch, column) if partitions is None else list(partitions)
         rewritten = sorted(self._partition_folders().keys() & set(touched))
+        _logger.info("%s: merging into %d partitions, of which %d exist", self.spec.name, len(touched), len(rewritten))
         merged = combine(self.read(rewritten, extra_columns=True), batch)
         # A stray row would replace a partition whose stored rows were not merged.
         stray = F.raise_error(f"a row for {self.spec.name} lies outside the named partitions")
@@ -147,6 +151,7 @@ class Table:
         if self.spec.partition_by and self.location.children("*.parquet"):
             raise ValueError(f"{self.location.path} is not partitioned by {self.spec.partition_by}; import it first")
         for saved in self._unpublished():
+            _logger.warning("%s: finishing the stopped merge saved at %s", self.spec.name, saved.path)
             self._publish(self.spark.read.parquet(saved.path), saved)
 
     @property

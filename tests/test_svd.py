@@ -62,6 +62,18 @@ def test_shares_of_many_tasks_are_summed_before_they_are_collected(spark, monkey
     np.testing.assert_allclose(model.singular_values, DenseModel(tastes()).singular_values, rtol=1e-10)
 
 
+def test_losing_the_cached_rows_between_passes_changes_nothing(spark, monkeypatch):
+    extend = sku_blocks.BroadcastBlock.extend
+
+    def extend_and_lose_the_cache(block, count):
+        extend(block, count)
+        spark.catalog.clearCache()
+
+    monkeypatch.setattr(sku_blocks.BroadcastBlock, "extend", extend_and_lose_the_cache)
+    model = svd.truncated_svd(frame(spark, PAIRS, sorted(tastes())))
+    np.testing.assert_allclose(model.singular_values, DenseModel(tastes()).singular_values, rtol=1e-10)
+
+
 @pytest.mark.parametrize("block_limit", BLOCK_LIMITS)
 def test_entries_may_be_weighted(spark, block_limit):
     weights = np.random.default_rng(1).random((6, 4))
