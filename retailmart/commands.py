@@ -49,22 +49,22 @@ def nightly(
 
 def ingest(warehouse: Warehouse, entity: Entity, run_date: date, shop: Database | None = None) -> DataFrame:
     """Load the rows changed since the high-water mark into yesterday's raw partition."""
-    return _rows_per_day(loads.ingest(warehouse, entity, loads.read_source(warehouse, entity, shop), run_date))
+    return _rows_per_day(loads.ingest(warehouse, entity, run_date, shop))
 
 
 def ingest_edits(warehouse: Warehouse, entity: Entity, run_date: date, shop: Database | None = None) -> DataFrame:
     """Load the rows whose content differs from the raw layer's, whatever their time."""
-    return loads.ingest_edits(warehouse, entity, loads.read_source(warehouse, entity, shop), run_date)
+    return loads.ingest_edits(warehouse, entity, run_date, shop)
 
 
 def reload(warehouse: Warehouse, entity: Entity, since: datetime, shop: Database | None = None) -> DataFrame:
     """Load recent changes again, each into the raw partition of its own day."""
-    return _rows_per_day(loads.reload_since(warehouse, entity, loads.read_source(warehouse, entity, shop), since))
+    return _rows_per_day(loads.reload_since(warehouse, entity, since, shop))
 
 
 def reconcile(warehouse: Warehouse, entity: Entity, shop: Database | None = None) -> DataFrame:
     """List the ids on which the shop and the raw layer disagree."""
-    return loads.reconcile(warehouse, entity, loads.read_source(warehouse, entity, shop))
+    return loads.reconcile(warehouse, entity, shop)
 
 
 def merge(

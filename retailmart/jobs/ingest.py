@@ -1,6 +1,6 @@
 """Loading the shop's users and SKUs into the raw layer, one partition of changes per day.
 
-``source`` is the shop's table, as :func:`read_source` gives it. Rows without an id are rejected by the upsert.
+Rows without an id are rejected by the upsert.
 """
 
 from datetime import date, datetime, timedelta
@@ -9,36 +9,36 @@ from pyspark.sql import DataFrame
 
 from retailmart.functions.times import day_of, load_day
 from retailmart.jobs.entities import Entity
-from retailmart.operators.changes import backfill_time, changed_since, content_changes, disagreements, high_water_mark
+from retailmart.operators import changes
 from retailmart.operators.partitions import stamp_partition
-from retailmart.sources.jdbc import Database, scan_jdbc
+from retailmart.sources.jdbc import Database, scan_jdbc, time_text
 from retailmart.sources.scratch import materialize
 from retailmart.sources.warehouse import Warehouse
 
-
-def read_source(warehouse: Warehouse, entity: Entity, shop: Database | None = None) -> DataFrame:
-    """The shop's table, from its database or else from the extract in the warehouse's source layer."""
-    if shop is None:
-        return warehouse.table(entity.source).read(extra_columns=True)
-    return scan_jdbc(warehouse.spark, shop, entity.source)
+# Where the shop's table is: in its database, at hand, or (for None) as an extract in the warehouse's source layer.
+Source = Database | DataFrame | None
 
 
 def stored_mark(warehouse: Warehouse, entity: Entity) -> datetime | None:
     """The greatest change time in the raw table; none before the first load."""
-    return high_water_mark(warehouse.read(entity.raw), entity.times).first().mark
+    return changes.high_water_mark(warehouse.read(entity.raw), entity.times).first().mark
 
 
-def extract_from_database(warehouse: Warehouse, entity: Entity, shop: Database) -> DataFrame:
-    """The rows of the shop's database that lie past the high-water mark, untouched. The database does the filtering."""
-    return changed_since(read_source(warehouse, entity, shop), stored_mark(warehouse, entity), entity.times)
+def extract(warehouse: Warehouse, entity: Entity, source: Source = None, mark: datetime | None = None) -> DataFrame:
+    """The shop's rows that changed after ``mark``, or all of them, untouched. A database does the filtering itself."""
+    if isinstance(source, Database):
+        where = None if mark is None else changes.changed_after(time_text(mark), entity.times)
+        return scan_jdbc(warehouse.spark, source, entity.source, where)
+    rows = warehouse.table(entity.source).read(extra_columns=True) if source is None else source
+    return changes.changed_since(rows, mark, entity.times)
 
 
-def new_rows(entity: Entity, source: DataFrame, mark: datetime | None) -> DataFrame:
-    """The source rows past the mark as the raw layer keeps them, with their change time filled in."""
-    return backfill_time(changed_since(source, mark, entity.times), entity.time, entity.times[-1])
+def new_rows(warehouse: Warehouse, entity: Entity, source: Source, mark: datetime | None) -> DataFrame:
+    """The shop's rows past the mark as the raw layer keeps them, with their change time filled in."""
+    return changes.backfill_time(extract(warehouse, entity, source, mark), entity.time, entity.times[-1])
 
 
-def ingest(warehouse: Warehouse, entity: Entity, source: DataFrame, run_date: date) -> DataFrame:
+def ingest(warehouse: Warehouse, entity: Entity, run_date: date, source: Source = None) -> DataFrame:
     """Load the rows changed since the high-water mark into the day before ``run_date``; return that day as stored.
 
     The mark is derived from the table itself and moves in the same step as the rows arrive, so a stop can neither lose
@@ -46,37 +46,38 @@ def ingest(warehouse: Warehouse, entity: Entity, source: DataFrame, run_date: da
     """
     raw, day = warehouse.table(entity.raw), load_day(run_date)
     raw.recover()
-    raw.upsert(stamp_partition(new_rows(entity, source, stored_mark(warehouse, entity)), day), [day])
+    raw.upsert(stamp_partition(new_rows(warehouse, entity, source, stored_mark(warehouse, entity)), day), [day])
     warehouse.register(entity.raw)
     return raw.read([day])
 
 
-def ingest_edits(warehouse: Warehouse, entity: Entity, source: DataFrame, run_date: date) -> DataFrame:
+def ingest_edits(warehouse: Warehouse, entity: Entity, run_date: date, source: Source = None) -> DataFrame:
     """Load the rows whose content differs from the raw layer's, whatever their time; return them with ``change_type``.
 
     This reads the whole source, and in return catches late rows and edits that left the change time as it was.
     """
-    raw, day = warehouse.table(entity.raw), load_day(run_date)
+    raw, day, rows = warehouse.table(entity.raw), load_day(run_date), extract(warehouse, entity, source)
     raw.recover()
-    stored = raw.read(extra_columns=not set(source.columns) <= set(entity.raw.columns))
-    edits = materialize(stamp_partition(content_changes(source, stored, entity.times), day))
+    stored = raw.read(extra_columns=not set(rows.columns) <= set(entity.raw.columns))
+    edits = materialize(stamp_partition(changes.content_changes(rows, stored, entity.times), day))
     raw.upsert(edits.drop("change_type"), [day])
     warehouse.register(entity.raw)
-    return edits.select(*source.columns, "etl_date", "change_type")
+    return edits.select(*rows.columns, "etl_date", "change_type")
 
 
-def reload_since(warehouse: Warehouse, entity: Entity, source: DataFrame, since: datetime) -> DataFrame:
+def reload_since(warehouse: Warehouse, entity: Entity, since: datetime, source: Source = None) -> DataFrame:
     """Load again every row changed at or after ``since``, into the day of its change; return the whole raw table.
 
     Looking back like this picks up rows that reached the source after the mark had passed them.
     """
     raw = warehouse.table(entity.raw)
-    changed = new_rows(entity, source, since - timedelta.resolution)
+    changed = new_rows(warehouse, entity, source, since - timedelta.resolution)
     raw.upsert(materialize(changed.withColumn("etl_date", day_of(entity.time))))
     warehouse.register(entity.raw)
     return raw.read()
 
 
-def reconcile(warehouse: Warehouse, entity: Entity, source: DataFrame) -> DataFrame:
+def reconcile(warehouse: Warehouse, entity: Entity, source: Source = None) -> DataFrame:
     """The ids on which the shop and the raw layer disagree, each with the reason."""
-    return disagreements(source.select(*entity.source.columns), warehouse.read(entity.raw), entity.times)
+    rows = extract(warehouse, entity, source).select(*entity.source.columns)
+    return changes.disagreements(rows, warehouse.read(entity.raw), entity.times)

@@ -25,7 +25,7 @@ def lines_of_year(warehouse: Warehouse, year: int) -> DataFrame:
 
 def _publish(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, database: Database | None) -> DataFrame:
     stored = warehouse.table(spec).overwrite(rows)
-    return stored if database is None else publish_jdbc(stored, database, spec.name)
+    return stored if database is None else publish_jdbc(stored, database, spec)
 
 
 def province_consumption(warehouse: Warehouse, database: Database | None = None) -> DataFrame:

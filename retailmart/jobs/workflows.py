@@ -6,8 +6,8 @@ from datetime import date, datetime
 from functools import partial
 
 from retailmart.jobs import dimensions, features, recommendations, reports
-from retailmart.jobs.entities import SKUS, USERS, Entity
-from retailmart.jobs.ingest import ingest, read_source
+from retailmart.jobs.entities import SKUS, USERS
+from retailmart.jobs.ingest import ingest
 from retailmart.jobs.run_log import RunLog
 from retailmart.operators.consumption import REPORT_YEAR
 from retailmart.session import side_by_side
@@ -77,9 +77,6 @@ def run_nightly(
     """
     log = RunLog(warehouse.folder(f"_runs/nightly_{run_date}"))
 
-    def load(entity: Entity) -> None:
-        ingest(warehouse, entity, read_source(warehouse, entity, shop), run_date)
-
     def users_and_reports() -> None:
         merge = partial(dimensions.catch_up, warehouse, USERS, now, days)
         log.run(merge_user_dim=merge, **_report_steps(warehouse, year, reporting))
@@ -92,7 +89,10 @@ def run_nightly(
             recommend_top=partial(recommendations.recommend_top, warehouse),
         )
 
-    log.run(ingest_users=partial(load, USERS), ingest_skus=partial(load, SKUS))
+    log.run(
+        ingest_users=partial(ingest, warehouse, USERS, run_date, shop),
+        ingest_skus=partial(ingest, warehouse, SKUS, run_date, shop),
+    )
     if not loads_only:
         side_by_side(warehouse.spark, skus_and_recommender, users_and_reports)
     return log

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailmart.functions.times import instant
@@ -19,18 +19,21 @@ def high_water_mark(raw: DataFrame, times: Sequence[str] = USER_TIMES) -> DataFr
     return raw.agg(F.max(F.coalesce(*times)).alias("mark"))
 
 
-def changed_since(source: DataFrame, mark: datetime | None, times: Sequence[str] = USER_TIMES) -> DataFrame:
-    """The rows whose change time is strictly after the mark; without a mark, all rows.
+def changed_after(mark: Column, times: Sequence[str]) -> Column:
+    """Whether a row's change time is strictly after the mark.
 
     The test is spelt out column by column, because a comparison with ``coalesce`` reaches no database or file scan.
     """
-    if mark is None:
-        return source
     *preferred, last = times
-    is_later = F.col(last) > instant(mark)
+    is_later = F.col(last) > mark
     for column in reversed(preferred):
-        is_later = (F.col(column) > instant(mark)) | (F.col(column).isNull() & is_later)
-    return source.where(is_later)
+        is_later = (F.col(column) > mark) | (F.col(column).isNull() & is_later)
+    return is_later
+
+
+def changed_since(source: DataFrame, mark: datetime | None, times: Sequence[str] = USER_TIMES) -> DataFrame:
+    """The rows whose change time is strictly after the mark; without a mark, all rows."""
+    return source if mark is None else source.where(changed_after(instant(mark), times))
 
 
 def created_since(source: DataFrame, mark: datetime | None) -> DataFrame:

@@ -10,7 +10,7 @@ from retailmart.jobs.entities import SKUS, USERS, Entity
 from retailmart.jobs.ingest import ingest
 from retailmart.operators import history, snapshots
 from retailmart.plans.dates import LAST_LOAD, LAST_MERGE_CLOCK, RUN_CLOCK, RUN_DATE
-from retailmart.sources.schemas import DIM_SKUS, DIM_USERS, RAW_USERS, USER_INFO
+from retailmart.sources.schemas import DIM_SKUS, DIM_USERS, RAW_USERS
 from retailmart.sources.tables import Table
 from retailmart.sources.warehouse import export, trial_warehouse
 
@@ -55,7 +55,7 @@ def first_load_users(
 ) -> DataFrame:
     """Load every user into an empty warehouse and return the first snapshot."""
     warehouse = trial_warehouse(spark, data_dir, omit=[RAW_USERS, DIM_USERS])
-    ingest(warehouse, USERS, warehouse.read(USER_INFO), run_date)
+    ingest(warehouse, USERS, run_date)
     dimensions.merge_day(warehouse, USERS, load_day(run_date), now)
     return warehouse.read(DIM_USERS)
 
@@ -63,7 +63,7 @@ def first_load_users(
 def catch_up_user_dim(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """After an outage, load, merge the first pending day, resume with the rest, and return the new snapshots."""
     warehouse = trial_warehouse(spark, data_dir, copy=[RAW_USERS, DIM_USERS])
-    ingest(warehouse, USERS, warehouse.read(USER_INFO), run_date)
+    ingest(warehouse, USERS, run_date)
     before_stop = dimensions.catch_up(warehouse, USERS, days=dimensions.pending_days(warehouse, USERS)[:1])
     after_restart = dimensions.catch_up(warehouse, USERS)
     return warehouse.table(DIM_USERS).read(before_stop + after_restart)

@@ -15,44 +15,37 @@ from retailmart.sources.warehouse import export, trial_warehouse
 
 def ingest_users(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Load the users changed since the raw layer's high-water mark and return yesterday's partition."""
-    warehouse = trial_warehouse(spark, data_dir, copy=[RAW_USERS])
-    return ingest.ingest(warehouse, USERS, warehouse.read(USER_INFO), run_date)
+    return ingest.ingest(trial_warehouse(spark, data_dir, copy=[RAW_USERS]), USERS, run_date)
 
 
 def ingest_skus(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Load the SKUs created since the raw layer's high-water mark and return yesterday's partition."""
-    warehouse = trial_warehouse(spark, data_dir, copy=[RAW_SKUS])
-    return ingest.ingest(warehouse, SKUS, warehouse.read(SKU_INFO), run_date)
+    return ingest.ingest(trial_warehouse(spark, data_dir, copy=[RAW_SKUS]), SKUS, run_date)
 
 
 def ingest_sku_edits(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Load the SKUs that are new or differ in content, and return them as inserts and updates."""
-    warehouse = trial_warehouse(spark, data_dir, copy=[RAW_SKUS])
-    return ingest.ingest_edits(warehouse, SKUS, warehouse.read(SKU_INFO), run_date)
+    return ingest.ingest_edits(trial_warehouse(spark, data_dir, copy=[RAW_SKUS]), SKUS, run_date)
 
 
 def ingest_user_edits(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Load the users that are new or differ in content, and return them as inserts and updates."""
-    warehouse = trial_warehouse(spark, data_dir, copy=[RAW_USERS])
-    return ingest.ingest_edits(warehouse, USERS, warehouse.read(USER_INFO), run_date)
+    return ingest.ingest_edits(trial_warehouse(spark, data_dir, copy=[RAW_USERS]), USERS, run_date)
 
 
 def reload_users(spark: SparkSession, data_dir: str, since: datetime = datetime(2024, 12, 6)) -> DataFrame:
     """Upsert the last days' user changes into the partitions of their days and return the whole raw table."""
-    warehouse = trial_warehouse(spark, data_dir, copy=[RAW_USERS])
-    return ingest.reload_since(warehouse, USERS, warehouse.read(USER_INFO), since)
+    return ingest.reload_since(trial_warehouse(spark, data_dir, copy=[RAW_USERS]), USERS, since)
 
 
 def reconcile_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users on which shop and raw layer disagree: deleted, pending, or missed by the high-water mark."""
-    warehouse = trial_warehouse(spark, data_dir)
-    return ingest.reconcile(warehouse, USERS, warehouse.read(USER_INFO))
+    return ingest.reconcile(trial_warehouse(spark, data_dir), USERS)
 
 
 def reconcile_skus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SKUs on which shop and raw layer disagree: delisted, pending, or missed by the high-water mark."""
-    warehouse = trial_warehouse(spark, data_dir)
-    return ingest.reconcile(warehouse, SKUS, warehouse.read(SKU_INFO))
+    return ingest.reconcile(trial_warehouse(spark, data_dir), SKUS)
 
 
 def compact_user_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,18 @@
-"""Relational databases: the shop's operational tables and the reporting database."""
+"""Relational databases: the shop's operational tables and the reporting database.
+
+Spark's JDBC source shifts zone-less times by the machine's time zone, which would make a load skip hours of changes.
+Times are therefore read as text, and written as the instant that the machine's zone gives their digits.
+"""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from datetime import datetime
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from retailmart.sources.schemas import TableSpec
+from retailmart.sources.schemas import TIME, TableSpec
 
 # Databases that quote column names with backticks; the others use the standard double quotes.
 _BACKTICK_URLS = ("jdbc:clickhouse", "jdbc:mariadb", "jdbc:mysql")
@@ -28,32 +34,52 @@ class Database:
         return mark + column.replace(mark, mark * 2) + mark
 
 
+def time_text(moment: datetime) -> Column:
+    """A time in the form in which the ``where`` of :func:`scan_jdbc` compares with it."""
+    return F.lit(moment.isoformat(" ", "microseconds"))
+
+
 def scan_jdbc(
-    spark: SparkSession, database: Database, spec: TableSpec, table: str | None = None, split_column: str = "id"
+    spark: SparkSession, database: Database, spec: TableSpec, where: Column | None = None, split_by: str | None = "id"
 ) -> DataFrame:
-    """Read a database table in parallel pieces. Filters put on the result are applied by the database.
+    """Read the rows of a database table that meet ``where``, which the database applies, in parallel pieces.
 
-    Every row falls in exactly one piece, by the remainder of the whole-number ``split_column``. Ranges of equal width
+    Every row falls in exactly one piece, by the remainder of the whole-number column ``split_by``. Equally wide ranges
     would put nearly all rows in one piece, because ids have wide gaps.
     """
-    column, count = database.quote(split_column), database.connections
-    pieces = [f"COALESCE(ABS(MOD({column}, {count})), 0) = {piece}" for piece in range(count)]
-    options = {"preferTimestampNTZ": "true", "customSchema": spec.schema, "fetchsize": "10000", **database.options}
-    return spark.read.jdbc(database.url, table or spec.name, predicates=pieces, properties=options)
+    pieces, count = None, database.connections
+    if split_by is not None:
+        pieces = [f"COALESCE(ABS(MOD({database.quote(split_by)}, {count})), 0) = {piece}" for piece in range(count)]
+    times = [name for name, data_type in spec.columns.items() if data_type == TIME]
+    transported = replace(spec, columns={**spec.columns, **dict.fromkeys(times, "string")})
+    options = {"customSchema": transported.schema, "fetchsize": "10000", **database.options}
+    rows = spark.read.jdbc(database.url, spec.name, predicates=pieces, properties=options)
+    if where is not None:
+        rows = rows.where(where)
+    return rows.withColumns({name: F.col(name).cast(TIME) for name in times})
+
+
+def write_jdbc(rows: DataFrame, database: Database, table: str) -> None:
+    """Create a database table, or replace its rows if it exists.
+
+    A time that the machine's zone skips for daylight saving has no instant there and is written an hour late.
+    """
+    zone = getattr(rows.sparkSession._jvm, "java.util.TimeZone").getDefault().getID()
+    zoned = {name: F.expr(f"timestamp(concat(`{name}`, ' {zone}'))") for name, kind in rows.dtypes if kind == TIME}
+    writer = rows.withColumns(zoned).write.options(truncate=True, batchsize=10_000, numPartitions=database.connections)
+    writer.jdbc(database.url, table, mode="overwrite", properties=dict(database.options))
 
 
-def publish_jdbc(rows: DataFrame, database: Database, table: str) -> DataFrame:
-    """Create the database table, or replace its rows if it exists, and return it as the database now holds it.
+def publish_jdbc(rows: DataFrame, database: Database, spec: TableSpec) -> DataFrame:
+    """Make a database table hold exactly the given stored rows, and return it as the database now holds it.
 
-    A task that is retried after its transaction committed would insert its rows twice, so the stored rows are counted
-    and a mismatch fails the publication. Pass stored rows: they are read once to write and once to count.
+    A task that is retried after its transaction committed would insert its rows twice, so the rows are counted
+    afterwards and a mismatch fails the publication.
     """
-    options = {"preferTimestampNTZ": "true", **database.options}
-    writer = rows.write.options(truncate=True, batchsize=10_000, numPartitions=database.connections)
-    writer.jdbc(database.url, table, mode="overwrite", properties=options)
-    published = rows.sparkSession.read.jdbc(database.url, table, properties=options)
+    write_jdbc(rows, database, spec.name)
+    published = scan_jdbc(rows.sparkSession, database, spec, split_by=None)
     if (stored := published.count()) != (sent := rows.count()):
-        raise RuntimeError(f"{table} holds {stored} rows instead of {sent}; publish it again")
+        raise RuntimeError(f"{spec.name} holds {stored} rows instead of {sent}; publish it again")
     return published
 
 

@@ -28,7 +28,8 @@ def stream_ingest(
     progress, raw, day = Progress(warehouse, entity.raw.name), warehouse.table(entity.raw), load_day(run_date)
     raw.recover()
     saved = progress.at_first_start("mark", lambda: stored_mark(warehouse, entity) or "")
-    fresh = stamp_partition(new_rows(entity, changes, datetime.fromisoformat(saved) if saved else None), day)
+    mark = datetime.fromisoformat(saved) if saved else None
+    fresh = stamp_partition(new_rows(warehouse, entity, changes, mark), day)
 
     def load(batch: DataFrame, _: int) -> None:
         raw.upsert(batch, [day], keep_newer=True)

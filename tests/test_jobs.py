@@ -19,7 +19,7 @@ def test_two_nights_worked_by_hand(spark, warehouse):
     old, mark, new = datetime(2024, 12, 1), datetime(2024, 12, 8, 12), datetime(2024, 12, 9, 9)
     first_night = datetime(2024, 12, 9, 1)
     source = [(1, "ann", None, 1, old, None), (2, "bo", None, 1, old, mark)]
-    ingest.ingest(warehouse, USERS, frame(spark, schemas.USER_INFO.schema, source), first_night.date())
+    ingest.ingest(warehouse, USERS, first_night.date(), frame(spark, schemas.USER_INFO.schema, source))
     dimensions.catch_up(warehouse, USERS)
 
     # The shop has gained a column. User 2 was edited exactly at the mark and user 4 has no time, so both are missed.
@@ -30,7 +30,7 @@ def test_two_nights_worked_by_hand(spark, warehouse):
         (4, "di", None, 1, None, None, "east"),
         (None, "nobody", None, 1, new, new, "east"),
     ]
-    ingest.ingest(warehouse, USERS, frame(spark, f"{schemas.USER_INFO.schema}, area string", source), RUN_DATE)
+    ingest.ingest(warehouse, USERS, RUN_DATE, frame(spark, f"{schemas.USER_INFO.schema}, area string", source))
     assert dimensions.catch_up(warehouse, USERS, user="etl") == ["20241209"]
     assert_same_rows(
         warehouse.table(schemas.DIM_USERS).read(["20241209"], extra_columns=True),
@@ -47,10 +47,9 @@ def test_two_nights_worked_by_hand(spark, warehouse):
 @pytest.mark.parametrize("entity", [USERS, SKUS], ids=["users", "skus"])
 def test_running_a_job_again_changes_nothing(spark, odd_exports, entity):
     warehouse = trial_warehouse(spark, odd_exports, copy=[entity.raw, entity.dimension])
-    source = ingest.read_source(warehouse, entity)
     for written, job in (
-        (entity.raw, lambda: ingest.ingest(warehouse, entity, source, RUN_DATE)),
-        (entity.raw, lambda: ingest.ingest_edits(warehouse, entity, source, RUN_DATE)),
+        (entity.raw, lambda: ingest.ingest(warehouse, entity, RUN_DATE)),
+        (entity.raw, lambda: ingest.ingest_edits(warehouse, entity, RUN_DATE)),
         (entity.dimension, lambda: dimensions.merge_day(warehouse, entity, "20241209", NOW)),
     ):
         job()

@@ -58,32 +58,42 @@ def test_import_replaces_no_table(warehouse, odd_exports):
 
 
 @pytest.fixture
-def shop(spark, generated_exports) -> jdbc.Database:
+def machine_in_shanghai(spark):
+    zones = spark._jvm.java.util.TimeZone
+    before = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("Asia/Shanghai"))
+    yield
+    zones.setDefault(before)
+
+
+@pytest.fixture
+def shop(spark, generated_exports, machine_in_shanghai) -> jdbc.Database:
     database = jdbc.embedded_database(spark)
-    jdbc.publish_jdbc(export(spark, generated_exports, USER_INFO).read(), database, USER_INFO.name)
+    jdbc.write_jdbc(export(spark, generated_exports, USER_INFO).read(), database, USER_INFO.name)
     return database
 
 
 @pytest.mark.parametrize("connections", [1, 3])
-def test_database_pieces_lose_and_double_no_row(spark, connections):
+def test_database_pieces_lose_and_double_no_row(spark, machine_in_shanghai, connections):
     moment = datetime(2024, 3, 10, 2, 30, 0, 1)
     users = [(i, " 茶 😀 ", nick, None, moment, None) for i in (None, -(2**63), -4, 0, 5, 5) for nick in (None, "")]
     database = jdbc.Database(jdbc.embedded_database(spark).url, connections=connections)
-    jdbc.publish_jdbc(frame(spark, USER_INFO.schema, users), database, USER_INFO.name)
+    jdbc.write_jdbc(frame(spark, USER_INFO.schema, users), database, USER_INFO.name)
     scanned = jdbc.scan_jdbc(spark, database, USER_INFO)
     assert f"numPartitions={connections}" in physical_plan(scanned)
     assert_same_rows(scanned, users)
 
 
 def test_the_database_applies_the_time_filter(spark, shop, generated_exports):
-    extracted = ingest.extract_from_database(trial_warehouse(spark, generated_exports), USERS, shop)
+    warehouse = trial_warehouse(spark, generated_exports)
+    extracted = ingest.extract(warehouse, USERS, shop, ingest.stored_mark(warehouse, USERS))
     assert "*Or(GreaterThan(operate_time" in physical_plan(extracted)
     assert_matches_sql(extracted, loading_sql.CHANGED_SINCE, generated_exports)
 
 
 def test_loading_from_the_database_equals_loading_from_the_extract(spark, shop, generated_exports):
     warehouse = trial_warehouse(spark, generated_exports, copy=[RAW_USERS])
-    loaded = ingest.ingest(warehouse, USERS, ingest.read_source(warehouse, USERS, shop), date(2024, 12, 10))
+    loaded = ingest.ingest(warehouse, USERS, date(2024, 12, 10), shop)
     assert_matches_sql(loaded, loading_sql.INGEST_USERS, generated_exports)
 
 
