@@ -1,6 +1,6 @@
 """The command line: ``retailmart --warehouse PATH COMMAND [OPTIONS]``.
 
-Every public function of :mod:`retailmart.commands` is a command. Its parameters are the command's options, and those
+Every public function in :mod:`retailmart.commands` is a command. Its parameters are the command's options, and those
 without a default are required.
 """
 
@@ -8,11 +8,11 @@ import argparse
 import inspect
 import logging
 import tomllib
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import date, datetime
 from pathlib import Path
 
-from retailmart import commands
+from retailmart.commands import loading, recommender, sales, streams, tables
 from retailmart.functions.times import PYTHON_DAY_FORMAT
 from retailmart.jobs.entities import SKUS, USERS, Entity
 from retailmart.session import open_session
@@ -82,18 +82,25 @@ def build_parser() -> argparse.ArgumentParser:
     )
     parser.add_argument("--output", help="new folder for the whole result as Parquet; by default show its first rows")
     choices = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, command in vars(commands).items():
-        if inspect.isfunction(command) and command.__module__ == commands.__name__ and not name.startswith("_"):
-            choice = choices.add_parser(name.replace("_", "-"), help=command.__doc__, description=command.__doc__)
-            _, *parameters = inspect.signature(command).parameters.values()
-            choice.set_defaults(command=command, options=[parameter.name for parameter in parameters])
-            for parameter in parameters:
-                _add_option(choice, parameter)
+    for name, command in _commands():
+        choice = choices.add_parser(name.replace("_", "-"), help=command.__doc__, description=command.__doc__)
+        _, *parameters = inspect.signature(command).parameters.values()
+        choice.set_defaults(command=command, options=[parameter.name for parameter in parameters])
+        for parameter in parameters:
+            _add_option(choice, parameter)
     return parser
 
 
+def _commands() -> Iterator[tuple[str, Callable]]:
+    for module in (tables, loading, sales, recommender, streams):
+        for name, member in vars(module).items():
+            if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_"):
+                yield name, member
+
+
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    flag, (read, meaning) = f"--{parameter.name.replace('_', '-')}", _OPTIONS[parameter.name]
+    flag = f"--{parameter.name.replace('_', '-')}"
+    read, meaning = _OPTIONS[parameter.name]
     if read is bool:
         parser.add_argument(flag, action="store_true", help=meaning)
     elif parameter.default is parameter.empty:

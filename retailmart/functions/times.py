@@ -4,7 +4,7 @@ Times carry no zone (``timestamp_ntz``), so no session or machine setting shifts
 ``yyyyMMdd`` text, which sorts like the date it names.
 """
 
-from datetime import date, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +16,11 @@ PYTHON_DAY_FORMAT = "%Y%m%d"
 MERGE_DELAY = timedelta(days=1, hours=1)
 
 
+def present() -> datetime:
+    """The time now in UTC, without its zone."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def instant(moment: date | datetime | Column | None) -> Column:
     """A zone-less time literal; a column passes through."""
     if isinstance(moment, Column):

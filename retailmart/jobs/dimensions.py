@@ -87,5 +87,6 @@ def rebuild(warehouse: Warehouse, entity: Entity, *, user: str = AUDIT_USER) ->
 def last_changes(warehouse: Warehouse, entity: Entity) -> DataFrame:
     """What differs between the two latest snapshots, leaving the audit columns aside."""
     dimension = warehouse.table(entity.dimension)
-    days, compared = dimension.partitions(), [column for column in entity.source.columns if column != "id"]
+    days = dimension.partitions()
+    compared = [column for column in entity.source.columns if column != "id"]
     return history.snapshot_diff(dimension.read(days[-2:-1]), dimension.read(days[-1:]), compared)

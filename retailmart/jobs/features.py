@@ -20,7 +20,8 @@ _DICTIONARIES = {"user": schemas.USER_DICTIONARY, "sku": schemas.SKU_DICTIONARY}
 
 def purchase_inputs(warehouse: Warehouse) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The order lines, the order headers and the current SKUs."""
-    lines, headers = warehouse.read(schemas.ORDER_LINES), warehouse.read(schemas.ORDER_HEADERS)
+    lines = warehouse.read(schemas.ORDER_LINES)
+    headers = warehouse.read(schemas.ORDER_HEADERS)
     return lines, headers, warehouse.latest(schemas.DIM_SKUS)
 
 

@@ -56,7 +56,9 @@ def ingest_edits(warehouse: Warehouse, entity: Entity, run_date: date, source: S
 
     This reads the whole source, and in return catches late rows and edits that left the change time as it was.
     """
-    raw, day, rows = warehouse.table(entity.raw), load_day(run_date), extract(warehouse, entity, source)
+    raw = warehouse.table(entity.raw)
+    day = load_day(run_date)
+    rows = extract(warehouse, entity, source)
     raw.recover()
     stored = raw.read(extra_columns=not set(rows.columns) <= set(entity.raw.columns))
     edits = materialize(stamp_partition(changes.content_changes(rows, stored, entity.times), day))

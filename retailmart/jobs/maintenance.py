@@ -26,7 +26,9 @@ def table_sizes(warehouse: Warehouse, specs: Iterable[TableSpec]) -> DataFrame:
     """Each table's ``row_count`` and, for a daily table, its ``latest_etl_date`` and that day's ``latest_count``."""
 
     def size(spec: TableSpec) -> DataFrame:
-        table, latest, latest_count = warehouse.table(spec), None, F.lit(None)
+        table = warehouse.table(spec)
+        latest = None
+        latest_count = F.lit(None)
         if spec.partition_by == "etl_date":
             latest = max(table.partitions(), default=None)
             latest_count = F.count_if(F.col("etl_date") == F.lit(latest))

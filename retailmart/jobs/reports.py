@@ -70,8 +70,10 @@ def refresh_monthly_consumption(warehouse: Warehouse, load: str) -> DataFrame:
     The summary has one partition per month. The very first call builds it from the earlier loads beforehand. A month
     is rebuilt from all its lines and not topped up, so applying a load twice changes nothing.
     """
-    table, lines = warehouse.table(schemas.CONSUMPTION_BY_MONTH), warehouse.read(schemas.ORDER_LINES)
-    log, earlier = RunLog(warehouse.folder(f"_runs/{table.spec.name}")), lines.where(F.col("etl_date") < load)
+    table = warehouse.table(schemas.CONSUMPTION_BY_MONTH)
+    lines = warehouse.read(schemas.ORDER_LINES)
+    log = RunLog(warehouse.folder(f"_runs/{table.spec.name}"))
+    earlier = lines.where(F.col("etl_date") < load)
     log.run(first_build=lambda: table.replace_partitions(_by_month(warehouse, earlier, None)))
     loaded = consumption.name_places(consumption.monthly_totals(scan_partition(lines, load)), *geography(warehouse))
     months = [tuple(row) for row in loaded.select("year", "month").distinct().collect()]

@@ -51,7 +51,8 @@ def run_reports(
 
     Running it again for the same ``run_date`` does what is left. ``only`` limits an attempt to some of the reports.
     """
-    log, steps = RunLog(warehouse.folder(f"_runs/reports_{run_date}")), _report_steps(warehouse, year, reporting)
+    log = RunLog(warehouse.folder(f"_runs/reports_{run_date}"))
+    steps = _report_steps(warehouse, year, reporting)
     log.run(start=partial(_logger.info, "reports for %s started", year))
     log.run(**{name: steps[name] for name in only})
     if log.finished() >= steps.keys():

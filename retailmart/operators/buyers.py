@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailmart.operators.consumption import add_year_month, line_totals, name_places
-from retailmart.operators.joins import lookup
+from retailmart.operators.joins import flag_unknown, lookup
 from retailmart.operators.ranking import latest_per_key
 from retailmart.sources.schemas import MONEY_TOTAL
 
@@ -22,18 +22,15 @@ def check_order_lines(
 ) -> DataFrame:
     """Every line with the ``reasons`` why a report or the recommender would pass it over; none for a clean line."""
     parents = {
-        "no_buyer": ("order_id", headers.dropna(subset=["order_id", "user_id"]).select("order_id").distinct()),
-        "unknown_sku": ("sku_id", skus.select("id")),
-        "unknown_province": ("province_id", provinces.select("id")),
-        "unknown_region": ("region_id", regions.select("id")),
+        "no_buyer": headers.dropna(subset=["order_id", "user_id"]).select("order_id").distinct(),
+        "unknown_sku": skus.selectExpr("id as sku_id"),
+        "unknown_province": provinces.selectExpr("id as province_id"),
+        "unknown_region": regions.selectExpr("id as region_id"),
     }
-    needed = {"no_date": "order_date", "no_amount": "final_total_amount"}
-    checked = lines
-    for reason, (key, ids) in parents.items():
-        needed[reason] = f"_found_{key}"
-        checked = lookup(checked, ids.toDF(key).withColumn(needed[reason], F.lit(True)), key, "left", keys_of=lines)
-    reasons = F.array(*(F.when(F.col(column).isNull(), reason) for reason, column in needed.items()))
-    return checked.select(*lines.columns, F.array_compact(reasons).alias("reasons"))
+    faults = {"no_date": F.isnull("order_date"), "no_amount": F.isnull("final_total_amount")}
+    faults |= {reason: F.col(reason) for reason in parents}
+    reasons = F.array_compact(F.array(*(F.when(applies, reason) for reason, applies in faults.items())))
+    return flag_unknown(lines, parents).select(*lines.columns, reasons.alias("reasons"))
 
 
 def consumption_by_level_and_category(

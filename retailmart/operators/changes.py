@@ -79,7 +79,8 @@ def disagreements(source: DataFrame, raw: DataFrame, times: Sequence[str] = USER
     insert or update it has already passed over (``missed_insert``, ``missed_update``).
     """
     mark = high_water_mark(raw, times).scalar()
-    source_time, stored_time = F.col("source")[times[0]], F.col("stored")[times[0]]
+    source_time = F.col("source")[times[0]]
+    stored_time = F.col("stored")[times[0]]
     status = (
         F.when(F.col("source").isNull(), "deleted")
         .when(mark.isNull() | (source_time > mark), "pending")

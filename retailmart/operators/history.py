@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from retailmart.operators.partitions import day_list, distinct_values
 
+# The columns whose change starts a new version of a user.
+USER_PROFILE = ("login_name", "nick_name", "user_level")
+
 
 def sku_range(dimension: DataFrame, low: int = 15, high: int = 20) -> DataFrame:
     """Every snapshot's row for the SKUs with ``low < id <= high``, by id: a spot check after a merge."""

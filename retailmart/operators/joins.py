@@ -1,8 +1,12 @@
 """Joining facts to the tables they refer to, when a single key may hold a large share of the facts."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retailmart.sources.scratch import materialize
+
 # Hot keys are found in a sample; it decides only how rows are spread, never which rows are joined.
 _SAMPLED_SHARE = 0.01
 _HOT_ROWS = 20_000
@@ -54,6 +58,36 @@ def lookup(
     return salted.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
+def _dangling(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """The distinct keys of ``rows`` that ``known`` lacks.
+
+    These are usually few even where the known keys are far too many to broadcast. Finding them shuffles only distinct
+    keys, and the rows can then be checked against them where they lie.
+    """
+    return materialize(rows.select(key).dropna().distinct().join(known, key, "left_anti"))
+
+
 def keep_known(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` is an ``id`` of a dimension snapshot."""
-    return lookup(rows, dimension.select(F.col("id").alias(key)), key, "left_semi")
+    known = dimension.select(F.col("id").alias(key))
+    if fits_broadcast(known):
+        return rows.join(known, key, "left_semi")
+    return lookup(rows.dropna(subset=key), _dangling(rows, known, key), key, "left_anti")
+
+
+def flag_unknown(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """Add one column per entry, which tells whether a row's key is null or is missing from that entry's table.
+
+    Each table is one column of distinct keys, named like the column of ``rows`` that refers to it.
+    """
+    flagged = rows
+    for flag, known in parents.items():
+        (key,) = known.columns
+        if fits_broadcast(known):
+            listed, is_unknown = known, F.col(flag).isNull()
+        else:
+            listed = _dangling(rows, known, key)
+            is_unknown = F.col(flag).isNotNull() | F.col(key).isNull()
+        flagged = lookup(flagged, listed.withColumn(flag, F.lit(True)), key, "left", keys_of=rows)
+        flagged = flagged.withColumn(flag, is_unknown)
+    return flagged

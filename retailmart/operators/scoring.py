@@ -98,7 +98,8 @@ def pair_candidates(
     """Pair each user with the ``n`` most similar SKUs that are not ``barred`` to them, ranked from 1."""
     if barred is None:
         barred = users.selectExpr("user_id", "user_id as sku_id").limit(0)
-    tastes, skus = _directions(users, "user_id", model.rank), _directions(model.sku_factors, "sku_id", model.rank)
+    tastes = _directions(users, "user_id", model.rank)
+    skus = _directions(model.sku_factors, "sku_id", model.rank)
     found = best_items(tastes, skus, barred.select(*PAIR), model.rank, n, slack)
     return found.toDF("user_id", "rank", "sku_id", "similarity")
 

@@ -16,6 +16,7 @@ from retailmart.operators.svd import Factorization
 from retailmart.sources.scratch import materialize
 
 _MOST_CELLS = 20_000
+# Grid lines per unit of length, from coarse to fine.
 _GRIDS = tuple(8**power for power in range(1, 8))
 _STARTS = 24
 _MOST_STEPS = 50
@@ -34,13 +35,16 @@ def _condense(points: DataFrame, group: Column, rank: int) -> tuple[list, np.nda
     )
     groups = groups.withColumn("scatter", F.col("size") * dot("variance", [1.0] * rank, rank))
     fullest = groups.orderBy(F.desc("size"), "group").limit(_MOST_CELLS).toArrow()
-    sizes, scatter = fullest["size"].to_numpy(), fullest["scatter"].to_numpy()
+    sizes = fullest["size"].to_numpy()
+    scatter = fullest["scatter"].to_numpy()
     return fullest["group"].to_pylist(), sizes, to_matrix(fullest["mean"], rank), scatter.sum()
 
 
 def _cluster_cells(means: np.ndarray, sizes: np.ndarray, count: int, seed: int) -> tuple[float, np.ndarray]:
     """One k-means++ run over weighted cells: its total squared distance and its centres."""
-    random, centres, gaps = np.random.default_rng(seed), [], np.full(len(means), 4.0)
+    random = np.random.default_rng(seed)
+    centres = []
+    gaps = np.full(len(means), 4.0)  # no two directions are further apart
     while len(centres) < count and gaps.any():
         centres.append(means[random.choice(len(means), p=sizes * gaps / (sizes @ gaps))])
         gaps = np.minimum(gaps, np.square(means - centres[-1]).sum(axis=1))
@@ -49,7 +53,8 @@ def _cluster_cells(means: np.ndarray, sizes: np.ndarray, count: int, seed: int)
         nearest = np.argmin(np.square(centres).sum(axis=1) - 2 * means @ centres.T, axis=1)
         for centre in np.unique(nearest):
             centres[centre] = np.average(means, axis=0, weights=sizes * (nearest == centre))
-        previous, cost = cost, sizes @ np.square(means - centres[nearest]).sum(axis=1)
+        previous = cost
+        cost = sizes @ np.square(means - centres[nearest]).sum(axis=1)
         if cost >= previous * (1 - _PROGRESS):
             break
     return cost, centres
@@ -69,8 +74,8 @@ def _first_centres(points: DataFrame, rank: int, count: int) -> tuple[float, np.
 
 def user_segments(pairs: DataFrame, model: Factorization, count: int = 5) -> DataFrame:
     """Each user's ``basket_size``, ``segment`` from 0, and ``squared_distance`` to the segment's mean direction."""
-    users = project_users(pairs, model).withColumnRenamed("known_skus", "basket_size")
-    if not model.rank:
+    users = project_users(pairs, model).withColumn("basket_size", F.expr("known_skus + new_skus"))
+    if not model.rank or pairs.isEmpty():
         return users.selectExpr("user_id", "basket_size", "0 as segment", "0D as squared_distance")
     points = materialize(users.select("user_id", "basket_size", direction("factors", model.rank).alias("point")))
     cost, centres = _first_centres(points, model.rank, count)

@@ -76,7 +76,8 @@ def _multiply_rows(columns: Broadcast, batches: Iterator[pa.RecordBatch]) -> Ite
     share = np.zeros_like(columns.value)
     for packed in (row for batch in batches for row in batch.to_pylist()):
         sizes = np.frombuffer(packed["sizes"], np.int32)
-        skus, weights = np.frombuffer(packed["skus"], np.int32).astype(np.intp), np.frombuffer(packed["weights"])
+        skus = np.frombuffer(packed["skus"], np.int32).astype(np.intp)
+        weights = np.frombuffer(packed["weights"])
         starts = np.cumsum(sizes) - sizes
         for column, total in zip(columns.value, share, strict=True):
             users = np.add.reduceat(column[skus] * weights, starts)
@@ -102,7 +103,8 @@ class BroadcastBlock:
 
     def __init__(self, entries: DataFrame, skus: pa.Table, width: int):
         self._spark = entries.sparkSession
-        context, entry_count = self._spark.sparkContext, skus["count"].to_numpy().sum()
+        context = self._spark.sparkContext
+        entry_count = skus["count"].to_numpy().sum()
         self._sku_ids = context.broadcast(np.sort(skus["sku_id"].to_numpy()))
         self._values = np.random.default_rng(0).standard_normal((len(self._sku_ids.value), width))
         busy = min(context.defaultParallelism, ceil(entry_count / _FEWEST_ENTRIES_PER_TASK))
@@ -158,10 +160,12 @@ class TableBlock:
     """A block of any size, kept in scratch space. A product is two joins, each followed by a sum."""
 
     def __init__(self, entries: DataFrame, width: int):
-        self._entries, skus = entries, entries.select("sku_id").distinct()
+        self._entries = entries
+        skus = entries.select("sku_id").distinct()
         self._hot = {key: hot_keys(entries, key) for key in ("user_id", "sku_id")}
         noise = ", ".join(f"xxhash64(sku_id, {column}) / pow(2, 63)" for column in range(width))
-        self._stored, self._stored_width = skus.selectExpr("sku_id", f"array({noise}) as factors"), width
+        self._stored = skus.selectExpr("sku_id", f"array({noise}) as factors")
+        self._stored_width = width
         # Combinations are applied while the table is read, so that each product writes it only once.
         self._steps: list[np.ndarray] = []
         self._iterates = Iterates()

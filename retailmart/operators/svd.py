@@ -121,7 +121,8 @@ def _restart(block: SkuBlock, size: int, step: int) -> tuple[int, np.ndarray]:
     gram = block.gram()
     added = len(gram) // 2 - size
     old, old_products, new, new_products = np.hsplit(np.eye(len(gram)), [size, 2 * size, 2 * size + added])
-    basis, products = np.hstack([old, new]), np.hstack([old_products, new_products])
+    basis = np.hstack([old, new])
+    products = np.hstack([old_products, new_products])
 
     whiten = _orthonormal(basis.T @ gram @ basis)
     projected = whiten.T @ basis.T @ gram @ products @ whiten

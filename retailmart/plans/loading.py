@@ -56,7 +56,7 @@ def compact_user_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each user's names and level, with the interval in which it was valid."""
     raw = export(spark, data_dir, RAW_USERS).read()
-    return history.version_history(raw, USERS.times, ["login_name", "nick_name", "user_level"])
+    return history.version_history(raw, USERS.times, history.USER_PROFILE)
 
 
 def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:

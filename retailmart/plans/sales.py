@@ -29,7 +29,8 @@ def province_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_consumption(spark: SparkSession, data_dir: str, history_end: date = HISTORY_END) -> DataFrame:
     """Append the history as batch 1 and the later months as batch 2, then submit batch 2 again, which adds nothing."""
-    warehouse, lines = trial_warehouse(spark, data_dir), _lines(spark, data_dir)
+    warehouse = trial_warehouse(spark, data_dir)
+    lines = _lines(spark, data_dir)
     is_history = F.col("order_date") < instant(history_end)
     reports.append_consumption(warehouse, lines.where(is_history), batch=1)
     reports.append_consumption(warehouse, lines.where(~is_history), batch=2)

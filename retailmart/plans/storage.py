@@ -69,8 +69,10 @@ def sync_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It is ``registered`` with the first day only, then has the last day ``added`` by name, then has all ``discovered``.
     """
-    exported, warehouse = export(spark, data_dir, RAW_USERS), trial_warehouse(spark, data_dir, omit=[RAW_USERS])
-    days, stored = exported.partitions(), warehouse.table(RAW_USERS)
+    exported = export(spark, data_dir, RAW_USERS)
+    warehouse = trial_warehouse(spark, data_dir, omit=[RAW_USERS])
+    days = exported.partitions()
+    stored = warehouse.table(RAW_USERS)
     stored.replace_partitions(exported.read(days[:1]))
     named = warehouse.register(RAW_USERS)
     stored.replace_partitions(exported.read(days[1:]))

@@ -25,16 +25,20 @@ class Warehouse:
     read_only: frozenset[str] = frozenset()
 
     def folder(self, name: str) -> Location:
+        """A place under the root for something that is not a table."""
         return Location(self.spark, self.root) / name
 
     def table(self, spec: TableSpec) -> Table:
+        """A table of this warehouse, whether or not it has been written yet."""
         path = self.locations.get(spec.name) or self.folder(f"{spec.layer}/{spec.name}").path
         return Table(spec, Location(self.spark, path), spec.name in self.read_only)
 
     def read(self, spec: TableSpec) -> DataFrame:
+        """All rows of a table."""
         return self.table(spec).read()
 
     def latest(self, spec: TableSpec) -> DataFrame:
+        """The current snapshot of a dimension."""
         return self.table(spec).latest()
 
     def register(self, spec: TableSpec) -> CatalogTable:

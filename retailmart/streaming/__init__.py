@@ -2,5 +2,6 @@
 
 Every job here starts a query and returns it. It resumes from progress saved in the warehouse, drops no row for being
 late, and ends with the same tables however its input was ordered, batched or interrupted. Without ``every`` a query
-works off what has arrived and stops; with ``every="1 minute"`` it keeps running.
+works off what has arrived and stops; with ``every="1 minute"`` it keeps running. A query that is started inside
+a scratch scope must also end inside it.
 """

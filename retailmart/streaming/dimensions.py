@@ -25,7 +25,9 @@ def stream_ingest(
     The high-water mark is read once, at the first start. If batches moved it, a row that arrives after a newer one of
     another id would be lost.
     """
-    progress, raw, day = Progress(warehouse, entity.raw.name), warehouse.table(entity.raw), load_day(run_date)
+    progress = Progress(warehouse, entity.raw.name)
+    raw = warehouse.table(entity.raw)
+    day = load_day(run_date)
     raw.recover()
     saved = progress.at_first_start("mark", lambda: stored_mark(warehouse, entity) or "")
     mark = datetime.fromisoformat(saved) if saved else None
@@ -49,7 +51,8 @@ def stream_merge_skus(
 
     The greatest ``create_time`` wins, then the later load; ``source_etl_date`` is null while the snapshot's row stands.
     """
-    progress, current = Progress(warehouse, CURRENT_SKUS.name), LiveTable(warehouse.table(CURRENT_SKUS), _newest_skus)
+    progress = Progress(warehouse, CURRENT_SKUS.name)
+    current = LiveTable(warehouse.table(CURRENT_SKUS), _newest_skus)
     bucket = progress.bucket("id", buckets)
 
     def seed() -> str:

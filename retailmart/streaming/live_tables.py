@@ -38,7 +38,8 @@ class LiveTable:
 
     def apply(self, delta: DataFrame, batch: int) -> None:
         """Take in a batch that has at most one row per key."""
-        delta, group = delta.withColumn("last_batch", F.lit(batch).cast("bigint")), merged_together(batch)
+        delta = delta.withColumn("last_batch", F.lit(batch).cast("bigint"))
+        group = merged_together(batch)
         if batch == group[-1]:
             self.table.merge(delta.unionByName(self._logged(group)), self._combine)
         else:

@@ -40,9 +40,12 @@ def stream_purchase_pairs(
     them in executor state, each order in one task. They are logged in tables instead, which a batch only adds to and
     reads within its own range of order ids.
     """
-    progress, purchases = Progress(warehouse, schemas.LIVE_PURCHASES.name), _live_purchases(warehouse)
-    seen_lines, seen_headers = warehouse.table(schemas.SEEN_LINES), warehouse.table(schemas.SEEN_HEADERS)
-    bucket, skus = progress.bucket("user_id", buckets), materialize(warehouse.latest(schemas.DIM_SKUS).select("id"))
+    progress = Progress(warehouse, schemas.LIVE_PURCHASES.name)
+    purchases = _live_purchases(warehouse)
+    seen_lines = warehouse.table(schemas.SEEN_LINES)
+    seen_headers = warehouse.table(schemas.SEEN_HEADERS)
+    bucket = progress.bucket("user_id", buckets)
+    skus = materialize(warehouse.latest(schemas.DIM_SKUS).select("id"))
 
     lines = lines.select("order_id", "sku_id", "order_date").dropna(subset=["order_id", "sku_id"])
     events = lines.unionByName(headers.select("order_id", "user_id").dropna(), allowMissingColumns=True)
@@ -80,7 +83,8 @@ def stream_user_baskets(
     warehouse: Warehouse, pairs: DataFrame, every: str | None = None, buckets: int = BUCKETS
 ) -> StreamingQuery:
     """Keep each user's distinct SKUs, ascending, and their number of pair lines, from a stream of pairs."""
-    progress, baskets = Progress(warehouse, schemas.LIVE_BASKETS.name), _live_baskets(warehouse)
+    progress = Progress(warehouse, schemas.LIVE_BASKETS.name)
+    baskets = _live_baskets(warehouse)
     bucket = progress.bucket("user_id", buckets)
 
     def condense(batch: DataFrame) -> DataFrame:
@@ -109,9 +113,12 @@ def stream_recommendations(
     The stored model, the headers and the SKUs are those at the start of the query. A batch places and ranks again only
     the users who have a line in it.
     """
-    progress, model = Progress(warehouse, schemas.LIVE_RECOMMENDATIONS.name), load_model(warehouse)
-    bought, lists = warehouse.table(schemas.AUDIENCE_PURCHASES), warehouse.table(schemas.LIVE_RECOMMENDATIONS)
-    bucket, skus = progress.bucket("user_id", buckets), materialize(warehouse.latest(schemas.DIM_SKUS).select("id"))
+    progress = Progress(warehouse, schemas.LIVE_RECOMMENDATIONS.name)
+    model = load_model(warehouse)
+    bought = warehouse.table(schemas.AUDIENCE_PURCHASES)
+    lists = warehouse.table(schemas.LIVE_RECOMMENDATIONS)
+    bucket = progress.bucket("user_id", buckets)
+    skus = materialize(warehouse.latest(schemas.DIM_SKUS).select("id"))
     headers = materialize(purchases_of(warehouse.read(schemas.ORDER_HEADERS), audience))
 
     def refresh(new_pairs: DataFrame, _: int) -> None:

@@ -50,7 +50,8 @@ def stream_top_products(
     A refund can push a leader out of a list, so every product's totals are needed. They grow with the catalogue and are
     therefore kept in a table and not in executor state. A batch ranks again only the months in which it has lines.
     """
-    totals, lists = LiveTable(warehouse.table(LIVE_PRODUCT_SALES), _add_sales), warehouse.table(LIVE_TOP_PRODUCTS)
+    totals = LiveTable(warehouse.table(LIVE_PRODUCT_SALES), _add_sales)
+    lists = warehouse.table(LIVE_TOP_PRODUCTS)
 
     def condense(batch: DataFrame) -> DataFrame:
         return product_sales(add_year_month(batch.dropna(subset="order_date")), _MONTH)

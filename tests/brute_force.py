@@ -49,7 +49,8 @@ def hit_rate(offers: Iterable[tuple], training: Pairs, later: Pairs) -> float:
 class DenseModel:
     def __init__(self, pairs: Pairs, rank: int = 5):
         self.baskets = baskets(pairs)
-        self.users, self.skus = sorted(self.baskets), sorted({sku for _, sku in pairs})
+        self.users = sorted(self.baskets)
+        self.skus = sorted({sku for _, sku in pairs})
         self.matrix = np.array([self.row(self.baskets[user]) for user in self.users])
         _, values, right = np.linalg.svd(self.matrix, full_matrices=False)
         self.singular_values = values[values > 1e-9][:rank]

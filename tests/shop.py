@@ -53,7 +53,8 @@ def odd_shop(seed: int = 0) -> dict[str, list[tuple]]:
     """The rows of every exported table, by table name."""
     chance = random.Random(seed)
     pick = chance.choice
-    users, skus = [-3, *range(24), 2**40], [*range(12, 30), 100, 2**62]
+    users = [-3, *range(24), 2**40]
+    skus = [*range(12, 30), 100, 2**62]
     orders = [None, *range(90)]
 
     def user(times: Sequence) -> tuple:

@@ -51,6 +51,9 @@ def run(spark_session, odd_exports, root) -> Callable[[str], None]:
         ("rebuild --entity users", "20241202"),
         ("snapshot-diff --entity skus", "added"),
         ("sku-range --low 30 --high 31", "|31 |"),
+        ("compact --entity skus", "version_count"),
+        ("user-history", "valid_to"),
+        ("price-history", "is_current"),
         ("expire --entity skus --keep 1", "dim_sku_info/etl_date=20241208"),
         ("register", "fact_order_detail"),
         ("count --etl-date 20241208", "latest"),
@@ -61,6 +64,15 @@ def run(spark_session, odd_exports, root) -> Callable[[str], None]:
         ("append-consumption --first-month 2020-01-01 --last-month 2020-12-01 --batch 7", "|7    |"),
         ("refresh-consumption --etl-date 20240601", "202406"),
         ("median-report --year 2021", "regionmedian"),
+        ("daily-consumption", "month_to_date"),
+        ("consumption-rollup", "order_count"),
+        ("consumption-growth", "year_growth"),
+        ("consumption-by-level-and-category", "buyer_count"),
+        ("distinct-buyers", "approx_buyers"),
+        ("top-products-by-year --n 1", "|2024|"),
+        ("top-products-by-province --year 2021", "national_sequence"),
+        ("order-medians", "median_order_amount"),
+        ("quartiles", "upper_quartile"),
         ("user-sku-mapping", "|0:"),
         ("extend-dictionaries", "|user|true "),
         ("malformed-lines --folder {root}/pairs", "2;3"),
@@ -70,6 +82,8 @@ def run(spark_session, odd_exports, root) -> Callable[[str], None]:
         ("fold-in", "vector_length"),
         ("recommend-per-user --n 1", "|301 "),
         ("recommend-to-group", "open_users"),
+        ("similar-skus", "other_sku_id"),
+        ("user-segments", "squared_distance"),
         ("learn", "score"),
         ("evaluate --cutoff 2024-01-01", "popular"),
         ("bought-together", "shared_orders"),

@@ -34,7 +34,8 @@ def test_estimated_bestsellers_miss_no_clear_leader(spark, data_dir):
         leaders[row.year].append(row)
     assert leaders.keys() == quantities.keys()
     for year, rows in leaders.items():
-        exact, total = quantities[year], sum(quantities[year].values())
+        exact = quantities[year]
+        total = sum(quantities[year].values())
         assert [row.sequence for row in rows] == list(range(1, min(len(exact), 10) + 1))
         assert rows == sorted(rows, key=lambda row: (-row.approx_quantity, row.sku_id))
         assert all(row.year_lines == total for row in rows)

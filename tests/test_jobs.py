@@ -16,7 +16,9 @@ RUN_DATE, NOW = date(2024, 12, 10), datetime(2024, 12, 10, 1)
 
 
 def test_two_nights_worked_by_hand(spark, warehouse):
-    old, mark, new = datetime(2024, 12, 1), datetime(2024, 12, 8, 12), datetime(2024, 12, 9, 9)
+    old = datetime(2024, 12, 1)
+    mark = datetime(2024, 12, 8, 12)
+    new = datetime(2024, 12, 9, 9)
     first_night = datetime(2024, 12, 9, 1)
     source = [(1, "ann", None, 1, old, None), (2, "bo", None, 1, old, mark)]
     ingest.ingest(warehouse, USERS, first_night.date(), frame(spark, schemas.USER_INFO.schema, source))

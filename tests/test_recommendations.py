@@ -12,7 +12,8 @@ from tests.brute_force import DenseModel, baskets, best, file_pairs, hit_rate, o
 from tests.compare import assert_same_rows, in_order, sample_data, sql_rows
 
 CLOSE = 1e-8
-TRAINING, LATER = "< TIMESTAMP '2024-01-01'", ">= TIMESTAMP '2024-01-01'"
+TRAINING = "< TIMESTAMP '2024-01-01'"
+LATER = ">= TIMESTAMP '2024-01-01'"
 
 
 def on_both_shops(check):
@@ -53,7 +54,8 @@ def test_singular_values_and_explained_shares(spark, data_dir):
 
 @on_both_shops
 def test_stored_factors_of_users_and_skus(spark, data_dir):
-    model, found = DenseModel(file_pairs(data_dir)), in_order(plans.svd_factors(spark, data_dir))
+    model = DenseModel(file_pairs(data_dir))
+    found = in_order(plans.svd_factors(spark, data_dir))
     expected = np.vstack([model.sku_factors, model.matrix @ model.sku_factors])
     lengths = np.linalg.norm(expected, axis=1)
     assert [row[:2] for row in found] == [("sku", i) for i in model.skus] + [("user", i) for i in model.users]
@@ -63,7 +65,8 @@ def test_stored_factors_of_users_and_skus(spark, data_dir):
 
 @on_both_shops
 def test_rough_factors_are_orthonormal_and_nearly_optimal(spark, data_dir):
-    model, found = DenseModel(file_pairs(data_dir)), in_order(plans.approx_svd(spark, data_dir))
+    model = DenseModel(file_pairs(data_dir))
+    found = in_order(plans.approx_svd(spark, data_dir))
     factors = np.array([row[2] for row in found])
     assert [row[:2] for row in found] == list(zip(model.skus, model.matrix.sum(axis=0), strict=True))
     np.testing.assert_allclose(factors.T @ factors, np.eye(5), atol=1e-9)
@@ -126,7 +129,8 @@ def test_each_target_user_gets_their_own_unpurchased_skus(spark, data_dir):
 
 @on_both_shops
 def test_new_buyers_are_placed_without_changing_the_model(spark, data_dir):
-    model, everything = DenseModel(order_pairs(data_dir, TRAINING)), baskets(order_pairs(data_dir))
+    model = DenseModel(order_pairs(data_dir, TRAINING))
+    everything = baskets(order_pairs(data_dir))
     newcomers = sorted(everything.keys() - model.baskets.keys())
     known = np.array([model.row(everything[user]) for user in newcomers])
     found = in_order(plans.fold_in_users(spark, data_dir))
@@ -138,8 +142,10 @@ def test_new_buyers_are_placed_without_changing_the_model(spark, data_dir):
 
 @on_both_shops
 def test_hit_rates_of_both_methods(spark, data_dir):
-    training, later = order_pairs(data_dir, TRAINING), order_pairs(data_dir, LATER)
-    model, test_users = DenseModel(training), len(baskets(training).keys() & baskets(later).keys())
+    training = order_pairs(data_dir, TRAINING)
+    later = order_pairs(data_dir, LATER)
+    model = DenseModel(training)
+    test_users = len(baskets(training).keys() & baskets(later).keys())
     expected = [
         ("cosine", test_users, hit_rate(model.offers(model.baskets), training, later)),
         ("popular", test_users, hit_rate(model.bestsellers(), training, later)),
@@ -149,7 +155,8 @@ def test_hit_rates_of_both_methods(spark, data_dir):
 
 @on_both_shops
 def test_learned_lists_hold_only_unpurchased_training_skus_in_score_order(spark, data_dir):
-    model, found = DenseModel(order_pairs(data_dir, TRAINING)), in_order(plans.learned_recommendations(spark, data_dir))
+    model = DenseModel(order_pairs(data_dir, TRAINING))
+    found = in_order(plans.learned_recommendations(spark, data_dir))
     assert [row[:2] for row in found] == sorted(row[:2] for row in model.bestsellers())
     assert all(sku in model.skus and sku not in model.baskets[user] for user, _, sku, _ in found)
     assert len({(user, sku) for user, _, sku, _ in found}) == len(found)
@@ -158,7 +165,8 @@ def test_learned_lists_hold_only_unpurchased_training_skus_in_score_order(spark,
 
 def test_learned_lists_beat_bestsellers_on_held_out_purchases(spark):
     data_dir = sample_data("sf0.01")
-    training, later = order_pairs(data_dir, TRAINING), order_pairs(data_dir, LATER)
+    training = order_pairs(data_dir, TRAINING)
+    later = order_pairs(data_dir, LATER)
     learned = hit_rate(plans.learned_recommendations(spark, data_dir).collect(), training, later)
     assert learned >= 1.5 * hit_rate(DenseModel(training).bestsellers(), training, later)
 
@@ -188,8 +196,10 @@ def test_approximate_neighbours_are_within_their_slack(spark, data_dir):
 
 @on_both_shops
 def test_segments_are_as_tight_as_the_best_of_many_plain_runs(spark, data_dir):
-    model, found = DenseModel(file_pairs(data_dir)), in_order(plans.user_segments(spark, data_dir))
-    points, random = unit(model.matrix @ model.sku_factors), np.random.default_rng(0)
+    model = DenseModel(file_pairs(data_dir))
+    found = in_order(plans.user_segments(spark, data_dir))
+    points = unit(model.matrix @ model.sku_factors)
+    random = np.random.default_rng(0)
 
     def distances(segments: np.ndarray) -> np.ndarray:
         means = {segment: points[segments == segment].mean(axis=0) for segment in set(segments)}

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from retailmart.operators.joins import hot_keys, lookup
+from retailmart.operators.joins import flag_unknown, hot_keys, keep_known, lookup
 from retailmart.operators.quantiles import exact_quantiles
 from retailmart.operators.ranking import latest_per_key, number_rows
 from retailmart.plans import loading, products, sales
@@ -24,7 +24,8 @@ def skewed(spark):
 def test_salted_join_returns_what_a_plain_one_does(spark, no_broadcasts, skewed, how):
     labels = [(7, "hot"), (7, "twice"), (None, "none"), (5, "cold"), (-1, "unused")]
     table = frame(spark, "key int, label string", labels)
-    salted, plain = lookup(skewed, table, "key", how), skewed.join(table, "key", how)
+    salted = lookup(skewed, table, "key", how)
+    plain = skewed.join(table, "key", how)
     assert salted.columns == plain.columns
     fingerprint = [F.count("*"), F.sum(F.hash(*plain.columns))]
     assert salted.agg(*fingerprint).first() == plain.agg(*fingerprint).first()
@@ -42,6 +43,16 @@ def test_a_small_table_is_joined_without_shuffling_the_facts(spark, skewed):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
+def test_facts_are_checked_against_a_large_table_without_being_shuffled(spark, configure, skewed):
+    configure("spark.sql.autoBroadcastJoinThreshold", "100k")
+    dimension = spark.range(10, 200_000)
+    kept = keep_known(skewed, dimension, "key")
+    flagged = flag_unknown(skewed, {"unknown": dimension.toDF("key")})
+    assert "hashpartitioning" not in physical_plan(kept) + physical_plan(flagged)
+    assert kept.count() == flagged.where("not unknown").count() == skewed.where("key >= 10").count()
+    assert flagged.where("unknown").count() == skewed.where("key is null or key < 10").count()
+
+
 def test_winners_and_top_lists_are_cut_before_the_shuffle(spark, skewed, generated_exports):
     assert "row_number(), 1, Partial" in physical_plan(latest_per_key(skewed, ["key"], ["id"]))
     plan = physical_plan(products.stack_rankings(spark, generated_exports))

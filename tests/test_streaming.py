@@ -35,7 +35,8 @@ def stream_of(spark, tmp_path) -> Callable:
     """Shuffles a table of the odd shop into two files and streams them, one per batch."""
 
     def stream(spec: TableSpec):
-        rows, inbox = random.Random(0).sample(SHOP[spec.name], len(SHOP[spec.name])), tmp_path / spec.name
+        rows = random.Random(0).sample(SHOP[spec.name], len(SHOP[spec.name]))
+        inbox = tmp_path / spec.name
         inbox.mkdir()
         for number in range(2):
             write_rows(inbox / f"{number}.parquet", spec, rows[number::2])
@@ -92,7 +93,8 @@ def test_province_consumption(spark, odd_exports, stream_of, run_with_a_crash):
 
 
 def test_top_products(spark, odd_exports, stream_of, run_with_a_crash):
-    warehouse, month = trial_warehouse(spark, odd_exports), ["year", "month"]
+    warehouse = trial_warehouse(spark, odd_exports)
+    month = ["year", "month"]
     run_with_a_crash(partial(sales.stream_top_products, warehouse, stream_of(schemas.ORDER_LINES)))
     dated = consumption.add_year_month(warehouse.read(schemas.ORDER_LINES).dropna(subset="order_date"))
     expected = products.leading_products(products.product_sales(dated, month), month)
@@ -101,7 +103,8 @@ def test_top_products(spark, odd_exports, stream_of, run_with_a_crash):
 
 def test_purchase_pairs(spark, odd_exports, stream_of, run_with_a_crash):
     warehouse = trial_warehouse(spark, odd_exports)
-    lines, headers = stream_of(schemas.ORDER_LINES), stream_of(schemas.ORDER_HEADERS)
+    lines = stream_of(schemas.ORDER_LINES)
+    headers = stream_of(schemas.ORDER_HEADERS)
     run_with_a_crash(partial(purchases.stream_purchase_pairs, warehouse, lines, headers))
     assert_same_rows(purchases.current_purchases(warehouse), features.dated_purchases(warehouse))
 
@@ -120,7 +123,8 @@ def test_user_baskets(spark, warehouse, odd_exports, tmp_path: Path, run_with_a_
 
 def test_recommendations(spark, odd_exports, stream_of, run_with_a_crash):
     warehouse = trial_warehouse(spark, odd_exports)
-    pairs, audience = features.stored_purchases(warehouse), warehouse.read(schemas.TARGET_USERS)
+    pairs = features.stored_purchases(warehouse)
+    audience = warehouse.read(schemas.TARGET_USERS)
     training = pairs.where("user_id < 300")
     recommendations.train_model(warehouse, training)
     run_with_a_crash(partial(purchases.stream_recommendations, warehouse, stream_of(schemas.ORDER_LINES), audience))
@@ -151,7 +155,9 @@ def test_an_older_stream_logs_its_batches_and_still_counts_each_once(spark, ware
 
     columns = dict(code="int", hits="bigint", last_batch="bigint", bucket="int")
     table = warehouse.table(TableSpec("hits", "dws", columns, key=("code",), partition_by="bucket"))
-    live, expected, rewrites = LiveTable(table, add_up), Counter(), []
+    live = LiveTable(table, add_up)
+    expected = Counter()
+    rewrites = []
     for batch, codes in {3: [1, None], 4: [1, 2], 5: [None], 8: [], 9: [2, 3], 10: [2, None], 11: [], 12: [1]}.items():
         files = table.read().inputFiles()
         for _ in range(2):

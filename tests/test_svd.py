@@ -25,7 +25,8 @@ class DenseBlock:
     """A block with a dense matrix behind it, on which the iteration can be tried hundreds of times."""
 
     def __init__(self, matrix: np.ndarray, width: int):
-        self.matrix, self.values = matrix, np.random.default_rng(0).standard_normal((matrix.shape[1], width))
+        self.matrix = matrix
+        self.values = np.random.default_rng(0).standard_normal((matrix.shape[1], width))
 
     def gram(self):
         return self.values.T @ self.values

@@ -123,7 +123,8 @@ def test_a_missing_table_is_empty_unless_it_is_required(spark, tmp_path):
 
 
 def test_a_read_only_table_refuses_writes(spark, notes):
-    protected, rows = replace(notes, read_only=True), frame(spark, NOTES.schema, STORED[:1])
+    protected = replace(notes, read_only=True)
+    rows = frame(spark, NOTES.schema, STORED[:1])
     for write in (protected.overwrite, protected.append, protected.upsert, protected.replace_partitions):
         with pytest.raises(PermissionError):
             write(rows)
