@@ -122,12 +122,17 @@ def stream_recommendations(
     headers = materialize(purchases_of(warehouse.read(schemas.ORDER_HEADERS), audience))
 
     def refresh(new_pairs: DataFrame, _: int) -> None:
-        bought.upsert(new_pairs.withColumn("bucket", bucket))
-        offers = recommend_per_user(materialize(purchases_of(bought.read(), new_pairs)), model, n)
+        bought.recover()
+        owned = materialize(purchases_of(bought.read(), new_pairs).select(*PAIR).union(new_pairs).distinct())
         # A user's list is one row, so that a list that became shorter or empty replaces the old one whole.
         listed = F.sort_array(F.collect_list(F.struct("rank", "sku_id", "similarity"))).alias("offers")
+        offers = recommend_per_user(owned, model, n).groupBy("user_id").agg(listed)
         users = new_pairs.select("user_id", bucket.alias("bucket")).distinct()
-        lists.upsert(users.join(offers.groupBy("user_id").agg(listed), "user_id", "left"))
+        side_by_side(
+            warehouse.spark,
+            partial(bought.upsert, new_pairs.withColumn("bucket", bucket)),
+            partial(lists.upsert, users.join(offers, "user_id", "left")),
+        )
 
     return progress.start(lines, refresh, every, condense=lambda batch: find_purchases(batch, headers, skus))
 

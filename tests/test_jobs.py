@@ -4,9 +4,12 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 
-from retailmart.jobs import dimensions, features, ingest, reports, workflows
+from retailmart.jobs import dimensions, features, ingest, maintenance, reports, workflows
 from retailmart.jobs.entities import SKUS, USERS
+from retailmart.operators import snapshots
 from retailmart.sources import schemas
 from retailmart.sources.warehouse import trial_warehouse
 from tests.compare import assert_same_rows
@@ -120,3 +123,32 @@ def test_a_failed_nightly_job_holds_back_only_those_that_read_from_it(spark, odd
     after = workflows.run_nightly(warehouse, RUN_DATE, NOW).finished()
     assert len(after) == 10 and after - before == {"user_sku_mapping", "purchase_matrix", "recommend_top"}
     assert warehouse.table(schemas.DIM_SKUS).partitions()[-2:] == ["20241208", "20241209"]
+
+
+def test_clean_and_quarantined_lines_together_are_the_input(spark, odd_exports):
+    warehouse = trial_warehouse(spark, odd_exports)
+    clean, quarantine = maintenance.validate_order_lines(warehouse)
+    assert not clean.read().isEmpty()
+    assert_same_rows(clean.read().union(quarantine.read().drop("reasons")), warehouse.read(schemas.ORDER_LINES))
+
+
+def test_appended_months_keep_their_keys(spark, odd_exports):
+    warehouse = trial_warehouse(spark, odd_exports)
+    first = reports.append_consumption(warehouse, reports.lines_of_year(warehouse, 2020), batch=1).collect()
+    grown = reports.append_consumption(warehouse, warehouse.read(schemas.ORDER_LINES), batch=2)
+    assert_same_rows(grown.where("year = 2020"), first)
+    assert grown.count() > len(first) > 0
+
+
+def test_a_stopped_merge_is_not_the_base_of_the_next_day(spark, odd_exports, monkeypatch):
+    audit = snapshots.audit_touch
+
+    def audit_and_fail_on_the_second_day(rows, now, user):
+        return audit(rows, now, user).where("assert_true(etl_date != '20241202' or id < 20) is null")
+
+    stopped, unbroken = (trial_warehouse(spark, odd_exports, omit=[schemas.DIM_USERS]) for _ in range(2))
+    with monkeypatch.context() as patch, pytest.raises((PySparkException, Py4JError)):
+        patch.setattr(snapshots, "audit_touch", audit_and_fail_on_the_second_day)
+        dimensions.catch_up(stopped, USERS)
+    assert dimensions.catch_up(stopped, USERS) == ["20241202", "20241206", "20241208"]
+    assert_same_rows(stopped.read(schemas.DIM_USERS), dimensions.rebuild(unbroken, USERS))
