@@ -20,10 +20,10 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
-def hot_keys(rows: DataFrame, key: str) -> list[int]:
-    """The hashes of the few keys that hold too many rows for one task."""
+def hot_keys(rows: DataFrame, key: str, at_least: int = _HOT_ROWS) -> list[int]:
+    """The hashes of the few hottest keys among those that hold about ``at_least`` rows or more."""
     counts = rows.select(key).sample(_SAMPLED_SHARE, seed=0).groupBy(F.xxhash64(key).alias("hash")).count()
-    hottest = counts.where(F.col("count") >= _HOT_ROWS * _SAMPLED_SHARE).orderBy(F.desc("count")).limit(_HOT_KEYS)
+    hottest = counts.where(F.col("count") >= at_least * _SAMPLED_SHARE).orderBy(F.desc("count")).limit(_HOT_KEYS)
     return [row.hash for row in hottest.collect()]
 
 

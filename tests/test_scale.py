@@ -1,11 +1,13 @@
 """Hot keys, large groups and the shape of physical plans."""
 
+from datetime import datetime
 from decimal import Decimal
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from retailmart.operators import purchases
 from retailmart.operators.joins import flag_unknown, hot_keys, keep_known, lookup
 from retailmart.operators.quantiles import exact_quantiles
 from retailmart.operators.ranking import latest_per_key, number_rows
@@ -53,6 +55,18 @@ def test_facts_are_checked_against_a_large_table_without_being_shuffled(spark, c
     assert flagged.where("unknown").count() == skewed.where("key is null or key < 10").count()
 
 
+def test_an_order_that_is_hot_among_lines_and_headers_does_not_multiply_its_repeats(spark):
+    # Joined as they are, these would give ten billion rows.
+    load = "'20240101' as etl_date"
+    time = "timestamp_ntz'2020-01-01' + id * interval 1 second as order_date"
+    lines = spark.range(2_000_000).selectExpr("1L as order_id", "id % 3 as sku_id", time, load)
+    headers = spark.range(5000).selectExpr("1L as order_id", "id as user_id", load)
+    assert purchases.find_purchases(lines, headers, spark.range(2)).count() == 10_000
+    assert purchases.purchased_ids(lines, headers, spark.range(2)).count() == 5002
+    dated = purchases.dated_purchases(lines, headers, spark.range(2)).groupBy("sku_id", "first_order_date").count()
+    assert in_order(dated) == [(sku, datetime(2020, 1, 1, 0, 0, sku), 5000) for sku in range(2)]
+
+
 def test_winners_and_top_lists_are_cut_before_the_shuffle(spark, skewed, generated_exports):
     assert "row_number(), 1, Partial" in physical_plan(latest_per_key(skewed, ["key"], ["id"]))
     plan = physical_plan(products.stack_rankings(spark, generated_exports))
