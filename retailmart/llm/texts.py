@@ -90,6 +90,11 @@ class Words:
         hashes[long] = mix(hashes[long] + np.add.reduceat(rest, offsets_of(further)[:-1]))
         return hashes
 
+    def stems(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The words that have ``length`` bytes or more, up to eight, and a hash of those first bytes."""
+        words = np.flatnonzero(self._lengths >= length)
+        return words, mix(eight_bytes_at(self._data)[self._starts[words]] & _LOW_BYTES[length])
+
     def character_spans(self, text: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where in its text, in code points, each word ``first`` begins and each word ``last`` has ended."""
         continuations = np.flatnonzero(np.frombuffer(self._data, np.uint8) >> 6 == 0b10)
