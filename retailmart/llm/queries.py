@@ -38,12 +38,13 @@ SEARCH_EVERY = 100
 
 
 def contamination_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How much of each document repeats the benchmark, a digest of the items it repeats, and the spans to remove."""
+    """How much of each document repeats the benchmark, in how many spans, and a digest of the items it repeats."""
     documents = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     found = decontamination.find_contamination(documents, read_table(spark, sf_dir, "benchmark"))
     items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     digest = F.size("item_ids").cast("long").alias("n_items"), F.sha2(items, 256).alias("items_sha256")
-    return found.select("doc_id", "n_words", "n_hit", *digest, "contaminated", "spans")
+    n_spans = F.size("spans").cast("long").alias("n_spans")
+    return found.select("doc_id", "n_words", "n_hit", *digest, "contaminated", n_spans)
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
