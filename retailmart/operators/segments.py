@@ -1,11 +1,12 @@
 """Taste segments: k-means over the directions of the users' vectors.
 
-One run of k-means often ends in a poor local optimum, and many runs over all users would be costly. So Spark condenses
-the users into the cells of a grid, the many runs are tried on a bounded number of those, and the best centres are then
-refined on all users.
+One run of k-means often ends in a poor local optimum, and many runs over all users would be costly. So a few hundred
+seeds are drawn from all users, preferring those far from the seeds so far (k-means||, Bahmani et al., 2012), and every
+user joins the cell of the nearest. The many runs group those cells, and the best centres are then refined on all users.
 """
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,29 +16,47 @@ from retailmart.operators.scoring import project_users
 from retailmart.operators.svd import Factorization
 from retailmart.sources.scratch import materialize
 
-_MOST_CELLS = 20_000
-# Grid lines per unit of length, from coarse to fine.
-_GRIDS = tuple(8**power for power in range(1, 8))
-_STARTS = 24
+_SEEDING_ROUNDS = 5
+_SEEDS_PER_SEGMENT = 25
+_STARTS = 48
 _MOST_STEPS = 50
 # A step must cut the total squared distance by this share to be followed by another.
 _PROGRESS = 1e-3
-# A grid is fine enough once the scatter inside its cells is this share of the total squared distance.
-_BLUR = 0.1
 
 
 def _condense(points: DataFrame, group: Column, rank: int) -> tuple[list, np.ndarray, np.ndarray, float]:
-    """The fullest groups' keys, sizes and mean points, and their points' total squared distance to those means."""
-    groups = points.groupBy(group.alias("group")).agg(
+    """The keys, sizes and mean points of a few groups, and all points' total squared distance to those means."""
+    groups = points.withColumn("group", group).groupBy("group")
+    groups = groups.agg(
         F.count("*").alias("size"),
         entrywise("avg", "point", rank).alias("mean"),
         entrywise("var_pop", "point", rank).alias("variance"),
     )
-    groups = groups.withColumn("scatter", F.col("size") * dot("variance", [1.0] * rank, rank))
-    fullest = groups.orderBy(F.desc("size"), "group").limit(_MOST_CELLS).toArrow()
-    sizes = fullest["size"].to_numpy()
-    scatter = fullest["scatter"].to_numpy()
-    return fullest["group"].to_pylist(), sizes, to_matrix(fullest["mean"], rank), scatter.sum()
+    found = groups.withColumn("scatter", F.col("size") * dot("variance", [1.0] * rank, rank)).toArrow().sort_by("group")
+    sizes, scatter = found["size"].to_numpy(), found["scatter"].to_numpy()
+    return found["group"].to_pylist(), sizes, to_matrix(found["mean"], rank), scatter.sum()
+
+
+def _nearest(seeds: np.ndarray) -> Column:
+    """The number of the ``seed`` nearest to each point, and the squared distance to it as ``gap``."""
+
+    def nearest(points: pa.Array) -> pa.Array:
+        matrix = to_matrix(points, seeds.shape[1])
+        seed = np.argmin(np.square(seeds).sum(axis=1) - 2 * matrix @ seeds.T, axis=1)
+        return pa.StructArray.from_arrays([seed, np.square(matrix - seeds[seed]).sum(axis=1)], ["seed", "gap"])
+
+    return F.arrow_udf(nearest, "seed long, gap double")("point")
+
+
+def _draw_seeds(points: DataFrame, rank: int, per_round: int) -> np.ndarray:
+    """Draw points with odds that follow their gap, so that even a lone outlier is sure to get a seed."""
+    seeds = np.zeros((0, rank))
+    for number in range(_SEEDING_ROUNDS):
+        uniform = (F.pmod(F.xxhash64("user_id", F.lit(number)), 1 << 48) + 0.5) / (1 << 48)
+        odds = _nearest(seeds).gap if number else F.lit(1.0)
+        drawn = points.select("point", (odds / F.log(uniform)).alias("lot")).orderBy("lot", "point").limit(per_round)
+        seeds = np.unique(np.vstack([seeds, [row.point for row in drawn.collect()]]), axis=0)
+    return seeds
 
 
 def _cluster_cells(means: np.ndarray, sizes: np.ndarray, count: int, seed: int) -> tuple[float, np.ndarray]:
@@ -61,14 +80,10 @@ def _cluster_cells(means: np.ndarray, sizes: np.ndarray, count: int, seed: int)
 
 
 def _first_centres(points: DataFrame, rank: int, count: int) -> tuple[float, np.ndarray]:
-    """The best of many runs, on the coarsest grid that does not blur the segments."""
-    for lines in _GRIDS:
-        cell = F.expr(f"xxhash64({', '.join(f'floor(point[{axis}] * {lines})' for axis in range(rank))})")
-        _, sizes, means, scatter = _condense(points, cell, rank)
-        runs = (_cluster_cells(means, sizes, count, seed) for seed in range(_STARTS))
-        cost, centres = min(runs, key=lambda run: run[0])
-        if scatter <= _BLUR * cost or len(sizes) == _MOST_CELLS:
-            break
+    """The best of many runs. A run's cost over the cells, plus the scatter inside them, is its cost over all users."""
+    seeds = _draw_seeds(points, rank, _SEEDS_PER_SEGMENT * count)
+    _, sizes, means, scatter = _condense(points, _nearest(seeds).seed, rank)
+    cost, centres = min((_cluster_cells(means, sizes, count, seed) for seed in range(_STARTS)), key=lambda run: run[0])
     return cost + scatter, centres
 
 
