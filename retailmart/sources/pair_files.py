@@ -14,42 +14,33 @@ HEADER = "user_id,sku_id"
 PAIR_SCHEMA = "user_id bigint, sku_id bigint"
 
 _FIELD = '(?:[0-9]{1,18}|"[0-9]{1,18}")'
-_TEXT_SCHEMA = "user_id string, sku_id string, wrong_shape string"
-
-_CSV_OPTIONS = {
-    # Quotes are left in the fields, because the parser would forgive stray and unbalanced ones.
-    "quote": "",
-    # A junk line with more fields than this fails the read in any mode; the default is only 20,480.
-    "maxColumns": 100_000,
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "wrong_shape",
-    "recursiveFileLookup": "true",
-}
 
 
 def _is(column: str, pattern: str) -> Column:
     return F.col(column).rlike(rf"\A{pattern}\z")
 
 
-def _typed(user: Column, sku: Column) -> list[Column]:
-    user, sku = (F.replace(field, F.lit('"')) for field in (user, sku))
-    return [user.try_cast("bigint").alias("user_id"), sku.try_cast("bigint").alias("sku_id"), sku.alias("sku_label")]
+def _is_pair(column: str) -> Column:
+    return _is(column, f"{_FIELD},{_FIELD}")
 
 
-def read_pairs(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """``user_id, sku_id, sku_label`` for each pair line in a folder; all other lines are skipped.
+def _parsed(line: Column) -> Column:
+    """A pair line under the declared schema. Only such lines may reach the CSV parser, which a junk line can fail."""
+    return F.from_csv(line, PAIR_SCHEMA, {"mode": "FAILFAST"}).alias("pair")
 
-    ``sku_label`` is the SKU as it was written, leading zeros included. Pass ``spark.read`` or ``spark.readStream``.
+
+def parse_pairs(lines: DataFrame, column: str = "line_text") -> DataFrame:
+    """``user_id, sku_id, sku_label`` for each pair among lines of text; all other lines are skipped.
+
+    ``sku_label`` is the SKU as it was written, leading zeros included.
     """
-    fields = reader.schema(_TEXT_SCHEMA).options(**_CSV_OPTIONS).csv(folder)
-    is_pair = F.when(F.col("wrong_shape").isNull(), _is("user_id", _FIELD) & _is("sku_id", _FIELD))
-    return fields.where(is_pair).select(*_typed(F.col("user_id"), F.col("sku_id")))
+    label = F.replace(F.substring_index(column, ",", -1), F.lit('"')).alias("sku_label")
+    return lines.where(_is_pair(column)).select(_parsed(F.col(column)), label).select("pair.*", "sku_label")
 
 
-def parse_pairs(lines: DataFrame, column: str = "line_text") -> DataFrame:
-    """The same as :func:`read_pairs`, for files that are archived in a table with one row per line."""
-    pairs = lines.where(_is(column, f"{_FIELD},{_FIELD}"))
-    return pairs.select(*_typed(F.substring_index(column, ",", 1), F.substring_index(column, ",", -1)))
+def read_pairs(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """The pairs in a folder of files, as :func:`parse_pairs` gives them. Pass ``spark.read`` or ``spark.readStream``."""
+    return parse_pairs(reader.text(folder, recursiveFileLookup=True), "value")
 
 
 def scan_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,11 +50,11 @@ def scan_csv(spark: SparkSession, folder: str) -> DataFrame:
     and cannot affect its neighbours.
     """
     lines = spark.read.text(folder, recursiveFileLookup=True).where(~_is("value", f"(?:{HEADER}| *)"))
-    is_pair = _is("value", f"{_FIELD},{_FIELD}")
+    is_pair = _is_pair("value")
     file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     return lines.select(
         file_name.alias("file_name"),
-        F.from_csv(F.when(is_pair, F.col("value")), PAIR_SCHEMA, {"mode": "FAILFAST"}).alias("pair"),
+        _parsed(F.when(is_pair, F.col("value"))),
         F.when(~is_pair, F.col("value")).alias("bad_line"),
     ).select("file_name", "pair.*", "bad_line")
 

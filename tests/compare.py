@@ -17,6 +17,8 @@ _DUCKDB_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_
 
 def sample_data(scale: str) -> str:
     """One of the folders of generated tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 

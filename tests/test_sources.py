@@ -1,17 +1,21 @@
 """The catalog, databases, pair files and scratch space."""
 
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from retailmart.jobs import ingest, maintenance
+from retailmart.jobs import features, ingest, maintenance, recommendations
 from retailmart.jobs.entities import USERS
 from retailmart.plans import loading_sql
+from retailmart.session import side_by_side
 from retailmart.sources import catalog, jdbc, pair_files, scratch
 from retailmart.sources.schemas import DIM_SKUS, RAW_USERS, USER_INFO
 from retailmart.sources.warehouse import Warehouse, export, trial_warehouse
+from retailmart.streaming import purchases
+from retailmart.streaming.batches import arriving
 from tests.compare import assert_matches_sql, assert_same_rows, physical_plan
 from tests.shop import MALFORMED_LINES, frame
 
@@ -118,6 +122,23 @@ def test_both_pair_readers_tell_pairs_from_malformed_lines(spark, tmp_path):
     )
 
 
+def test_every_job_on_pair_files_skips_junk_lines_and_keeps_their_neighbours(spark, warehouse, tmp_path):
+    # The junk is made up for the test.
+    folder, lines = str(tmp_path), ["user_id,sku_id", "1,5", "," * 200_000, "2,3", "\x005\x00,6", "2,5"]
+    (tmp_path / "pairs.csv").write_text("\n".join(lines))
+    matrix, one_hot, top, _ = side_by_side(
+        spark,
+        partial(features.purchase_matrix, warehouse, folder),
+        partial(features.purchase_one_hot, warehouse, folder),
+        partial(recommendations.recommend_top, warehouse, folder),
+        purchases.stream_user_baskets(warehouse, pair_files.read_pairs(arriving(spark), folder)).awaitTermination,
+    )
+    assert_same_rows(matrix.select("user_id", "positions"), [(1, [1]), (2, [0, 1])])
+    assert_same_rows(one_hot.select("user_id", "sku_label"), [(1, "5"), (2, "3"), (2, "5")])
+    assert_same_rows(top.select("sku_id"), [(3,), (5,)])
+    assert_same_rows(purchases.current_baskets(warehouse), [(1, [5], 1, 1), (2, [3, 5], 2, 2)])
+
+
 def test_exports_replace_earlier_ones(spark, tmp_path):
     for mapped in ([(5, 6), (7, 8)], [(0, 12)]):
         pair_files.export_csv(frame(spark, "user_index bigint, sku_index bigint", mapped), str(tmp_path / "csv"))
