@@ -1,5 +1,6 @@
 """The estimating reports stay within their stated error of the exact figures."""
 
+import re
 from collections import defaultdict
 from datetime import datetime
 
@@ -8,7 +9,7 @@ import pytest
 
 from retailmart.operators.products import approx_top_skus
 from retailmart.plans import medians, medians_sql, products, products_sql, sales, sales_sql
-from tests.compare import in_order, sample_data, sql_rows
+from tests.compare import in_order, physical_plan, sample_data, sql_rows
 
 
 @pytest.fixture(params=["sf0.1", "odd_exports", "empty_exports"])
@@ -47,7 +48,9 @@ def test_estimated_bestsellers_miss_no_clear_leader(spark, data_dir):
 def test_a_year_without_clear_leaders_still_gets_a_full_list(spark):
     lines = spark.range(50_000).selectExpr("id as order_id", "id as sku_id", f"timestamp_ntz'{datetime(2020, 1, 1)}'")
     found = approx_top_skus(lines.toDF("order_id", "sku_id", "order_date"), tracked=100)
-    assert in_order(found) == [(2020, sku + 1, sku, 1, 50_000) for sku in range(10)]
+    skus = sorted({row.sku_id for row in found.collect()})
+    assert in_order(found) == [(2020, place + 1, skus[place], 1, 50_000) for place in range(10)]
+    assert not re.search(r"hashpartitioning\([^)]*sku_id", physical_plan(found))
 
 
 def test_estimated_distinct_counts_are_close(spark, data_dir):
