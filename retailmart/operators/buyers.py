@@ -3,20 +3,40 @@
 ``lines`` and ``headers`` are the two fact tables; all other arguments are single snapshots of a dimension.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailmart.operators.consumption import add_year_month, line_totals, name_places
-from retailmart.operators.joins import flag_unknown, lookup
+from retailmart.operators.joins import flag_unknown, hot_keys, lookup
 from retailmart.operators.ranking import latest_per_key
 from retailmart.sources.schemas import MONEY_TOTAL
 
+_MANY_HEADERS = 500
+
 
 def order_buyers(headers: DataFrame) -> DataFrame:
     """Each ``(order_id, user_id)`` once, so that headers which were loaded twice multiply nothing."""
     return headers.select("order_id", "user_id").dropna().distinct()
 
 
+def ready_to_match(lines: DataFrame, headers: DataFrame, earliest: Collection[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """The needed columns of lines and of headers with a buyer, for a join after which repeats do not matter.
+
+    An order nearly always has one header, so repeats are cheaper to ignore afterwards and each side is shuffled only
+    by the join. But an order id that very many headers share would multiply them all. If there is one, both sides are
+    merged first, keeping the least of each ``earliest`` column.
+    """
+
+    def merged(rows: DataFrame) -> DataFrame:
+        least = [F.min(column).alias(column) for column in rows.columns if column in earliest]
+        return rows.groupBy(*rows.drop(*earliest).columns).agg(*least) if least else rows.distinct()
+
+    headers = headers.dropna(subset=["order_id", "user_id"])
+    return (merged(lines), merged(headers)) if hot_keys(headers, "order_id", _MANY_HEADERS) else (lines, headers)
+
+
 def check_order_lines(
     lines: DataFrame, headers: DataFrame, skus: DataFrame, provinces: DataFrame, regions: DataFrame
 ) -> DataFrame:
@@ -64,7 +84,8 @@ def approx_distinct_buyers(
     """
     dated = add_year_month(lines.dropna(subset=["order_date", "province_id"]))
     keys = ["province_id", "year", "month"]
-    matched = lookup(dated.select("order_id", *keys).distinct(), order_buyers(headers), "order_id", keys_of=dated)
+    sides = ready_to_match(dated.select("order_id", *keys), headers.select("order_id", "user_id"))
+    matched = lookup(*sides, "order_id", keys_of=dated)
     counted = {"approx_buyers": "user_id", "approx_orders": "order_id"}
     sketches = [F.hll_sketch_agg(column, precision).alias(name) for name, column in counted.items()]
     monthly = name_places(matched.groupBy(*keys).agg(*sketches), provinces)

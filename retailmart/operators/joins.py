@@ -1,8 +1,8 @@
 """Joining facts to the tables they refer to, when a single key may hold a large share of the facts."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailmart.sources.scratch import materialize
@@ -14,17 +14,43 @@ _HOT_KEYS = 200
 _WIDEST_SPREAD = 2048
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if nothing may be broadcast."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate for ``table`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    """Whether Spark's size estimate for ``table`` is within the :func:`broadcast_limit`."""
+    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return size <= broadcast_limit(table.sparkSession)
+
+
+def skew_profile(rows: DataFrame, keys: Sequence[str], at_least: int = _HOT_ROWS) -> dict[str, list[int]]:
+    """From one scan, the hashes of each key column's few hottest values among those with about ``at_least`` rows."""
+    hashes = rows.select(*keys).sample(_SAMPLED_SHARE, seed=0).select(F.posexplode(F.array(*map(F.xxhash64, keys))))
+    counts = hashes.groupBy("pos", "col").count().where(F.col("count") >= at_least * _SAMPLED_SHARE)
+    hottest = counts.orderBy(F.desc("count")).limit(_HOT_KEYS * len(keys)).collect()
+    return {key: [row.col for row in hottest if row.pos == place] for place, key in enumerate(keys)}
 
 
 def hot_keys(rows: DataFrame, key: str, at_least: int = _HOT_ROWS) -> list[int]:
-    """The hashes of the few hottest keys among those that hold about ``at_least`` rows or more."""
-    counts = rows.select(key).sample(_SAMPLED_SHARE, seed=0).groupBy(F.xxhash64(key).alias("hash")).count()
-    hottest = counts.where(F.col("count") >= at_least * _SAMPLED_SHARE).orderBy(F.desc("count")).limit(_HOT_KEYS)
-    return [row.hash for row in hottest.collect()]
+    """The :func:`skew_profile` of a single key."""
+    return skew_profile(rows, [key], at_least)[key]
+
+
+def _spread(rows: DataFrame, table: DataFrame, key: str, hot: list[int]) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Salt the rows of each hot key over many tasks and repeat the table's rows to match. Returns the join keys too."""
+    if not hot:
+        return rows, table, [key]
+    ways = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _WIDEST_SPREAD)
+    is_hot = F.xxhash64(key).isin(hot)
+    # The salt does not depend on the order of rows, so a task that is run again sends each row to the same place.
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.lit(ways)).cast("int")
+    salted = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
+    # Equal keys hash alike only if they have the same type.
+    table = table.withColumn(key, F.col(key).try_cast(dict(rows.dtypes)[key])).dropna(subset=key)
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0))))
+    return salted, repeated, [key, "_salt"]
 
 
 def lookup(
@@ -33,29 +59,35 @@ def lookup(
     key: str,
     how: str = "inner",
     *,
+    where: Column | None = None,
     keys_of: DataFrame | None = None,
     hot: list[int] | None = None,
 ) -> DataFrame:
-    """An inner, left, semi or anti join on ``key`` that no hot key in ``rows`` can stall.
+    """An inner, left, semi or anti join on ``key``, and ``where`` if given, that no hot key in ``rows`` can stall.
 
-    A table that is small enough is broadcast by Spark, and ``rows`` is not shuffled at all. Otherwise the rows of each
-    hot key, which may be null, are salted over many tasks and the table's rows for it are repeated to match.
-    The hot keys are sought in ``rows``, or in ``keys_of`` if a cheaper frame has the same keys; a join that is repeated
-    can pass the result of :func:`hot_keys` as ``hot``.
+    A table that is small enough is broadcast by Spark, and ``rows`` is not shuffled at all. Otherwise any hot keys,
+    which may include null, are salted. They are sought in ``rows``, or in ``keys_of`` if a cheaper frame has the same
+    keys; a join that is repeated can pass the result of :func:`hot_keys` as ``hot``.
     """
     if fits_broadcast(table):
-        return rows.join(table, key, how)
-    ways = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _WIDEST_SPREAD)
-    if hot is None:
+        hot = []
+    elif hot is None:
         hot = hot_keys(rows if keys_of is None else keys_of, key)
-    is_hot = F.xxhash64(key).isin(hot)
-    # The salt does not depend on the order of rows, so a task that is run again sends each row to the same place.
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.lit(ways)).cast("int")
-    salted = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
-    # Equal keys hash alike only if they have the same type.
-    table = table.withColumn(key, F.col(key).try_cast(dict(rows.dtypes)[key])).dropna(subset=key)
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0))))
-    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+    rows, table, keys = _spread(rows, table, key, hot)
+    if where is None:
+        return rows.join(table, keys, how).drop("_salt")
+    theirs = {name: f"_table_{name}" for name in keys}
+    equal = [F.col(name) == F.col(other) for name, other in theirs.items()]
+    return rows.join(table.withColumnsRenamed(theirs), [*equal, where], how).drop("_salt", *theirs.values())
+
+
+def lookup_each(rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "inner") -> DataFrame:
+    """One :func:`lookup` for each key and its table, with at most one scan of ``rows`` for all their hot keys."""
+    large = [key for key, table in tables.items() if not fits_broadcast(table)]
+    hot = skew_profile(rows, large) if large else {}
+    for key, table in tables.items():
+        rows = lookup(rows, table, key, how, hot=hot.get(key, []))
+    return rows
 
 
 def _dangling(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:

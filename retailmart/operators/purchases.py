@@ -6,34 +6,22 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailmart.operators.buyers import order_buyers
-from retailmart.operators.joins import hot_keys, keep_known, lookup
+from retailmart.operators.buyers import order_buyers, ready_to_match
+from retailmart.operators.joins import keep_known, lookup, lookup_each
 from retailmart.operators.ranking import number_rows
 from retailmart.session import side_by_side
 
 PAIR = ("user_id", "sku_id")
 
-_MANY_HEADERS = 500
 
-
-def _without_costly_repeats(lines: DataFrame, headers: DataFrame, earliest: Sequence[str] = ()) -> DataFrame:
-    """The lines, merged per order and SKU, with the least of each ``earliest`` column, if that is worth a shuffle.
-
-    A join repeats each line for every buyer of its order. That is nearly always one, and repeats are then cheaper to
-    remove afterwards; but an order id that very many headers share would multiply them all.
-    """
-    lines = lines.select("order_id", "sku_id", *earliest)
-    if not hot_keys(headers.dropna(subset="order_id"), "order_id", _MANY_HEADERS):
-        return lines
-    least = [F.min(column).alias(column) for column in earliest]
-    return lines.groupBy("order_id", "sku_id").agg(*least) if least else lines.distinct()
+def _known_with_buyers(lines: DataFrame, buyers: DataFrame, skus: DataFrame) -> DataFrame:
+    return lookup(keep_known(lines, skus, "sku_id"), buyers, "order_id", keys_of=lines)
 
 
 def join_purchases(lines: DataFrame, headers: DataFrame, skus: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """``user_id``, ``sku_id`` and the ``keep`` columns, per line of a known SKU and per buyer of its order."""
     sold = lines.select("order_id", "sku_id", *keep)
-    known = keep_known(sold, skus, "sku_id")
-    return lookup(known, order_buyers(headers), "order_id", keys_of=sold).select(*PAIR, *keep)
+    return _known_with_buyers(sold, order_buyers(headers), skus).select(*PAIR, *keep)
 
 
 def distinct_pairs(rows: DataFrame) -> DataFrame:
@@ -43,14 +31,15 @@ def distinct_pairs(rows: DataFrame) -> DataFrame:
 
 def find_purchases(lines: DataFrame, headers: DataFrame, skus: DataFrame) -> DataFrame:
     """All purchases of known SKUs, whatever their date or amount."""
-    return distinct_pairs(join_purchases(_without_costly_repeats(lines, headers), headers, skus))
+    sides = ready_to_match(lines.select("order_id", "sku_id"), headers.select("order_id", "user_id"))
+    return distinct_pairs(_known_with_buyers(*sides, skus))
 
 
 def dated_purchases(lines: DataFrame, headers: DataFrame, skus: DataFrame) -> DataFrame:
     """All purchases with their ``first_order_date``, which is null if none of their lines is dated."""
-    lines = _without_costly_repeats(lines, headers, earliest=["order_date"])
-    dated = join_purchases(lines, headers, skus, keep=["order_date"])
-    return dated.groupBy(*PAIR).agg(F.min("order_date").alias("first_order_date"))
+    sold = lines.select("order_id", "sku_id", "order_date")
+    sides = ready_to_match(sold, headers.select("order_id", "user_id"), earliest=["order_date"])
+    return _known_with_buyers(*sides, skus).groupBy(*PAIR).agg(F.min("order_date").alias("first_order_date"))
 
 
 def purchased_ids(lines: DataFrame, headers: DataFrame, skus: DataFrame) -> DataFrame:
@@ -59,10 +48,8 @@ def purchased_ids(lines: DataFrame, headers: DataFrame, skus: DataFrame) -> Data
     ``first_load`` is the earliest load day, as a number, by which both a line and a header of such a purchase were in.
     """
     sold = lines.selectExpr("order_id", "sku_id", "int(etl_date) as line_load")
-    sold = _without_costly_repeats(sold, headers, earliest=["line_load"])
-    buyers = headers.dropna(subset=["order_id", "user_id"]).groupBy("order_id", "user_id")
-    buyers = buyers.agg(F.expr("min(int(etl_date)) as header_load"))
-    matched = lookup(keep_known(sold, skus, "sku_id"), buyers, "order_id", keys_of=sold)
+    buyers = headers.selectExpr("order_id", "user_id", "int(etl_date) as header_load")
+    matched = _known_with_buyers(*ready_to_match(sold, buyers, earliest=["line_load", "header_load"]), skus)
     ids = matched.selectExpr("stack(2, 'user', user_id, 'sku', sku_id) as (kind, id)", "line_load", "header_load")
     return ids.groupBy("kind", "id").agg(F.min(F.greatest("line_load", "header_load")).alias("first_load"))
 
@@ -90,7 +77,7 @@ def index_ids(pairs: DataFrame) -> list[DataFrame]:
 
 def apply_index(pairs: DataFrame, user_index: DataFrame, sku_index: DataFrame) -> DataFrame:
     """Give each pair the indices of its ids."""
-    mapped = lookup(lookup(pairs, user_index, "user_id"), sku_index, "sku_id", keys_of=pairs)
+    mapped = lookup_each(pairs, {"user_id": user_index, "sku_id": sku_index})
     return mapped.select(*PAIR, "user_index", "sku_index")
 
 

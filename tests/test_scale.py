@@ -1,5 +1,6 @@
 """Hot keys, large groups and the shape of physical plans."""
 
+import re
 from datetime import datetime
 from decimal import Decimal
 
@@ -7,11 +8,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from retailmart.operators import purchases
+from retailmart.operators import buyers, purchases
 from retailmart.operators.joins import flag_unknown, hot_keys, keep_known, lookup
 from retailmart.operators.quantiles import exact_quantiles
 from retailmart.operators.ranking import latest_per_key, number_rows
 from retailmart.plans import loading, products, sales
+from retailmart.sources import schemas
+from retailmart.sources.warehouse import export
 from tests.compare import assert_same_rows, in_order, physical_plan
 from tests.shop import frame
 
@@ -67,6 +70,19 @@ def test_an_order_that_is_hot_among_lines_and_headers_does_not_multiply_its_repe
     assert in_order(dated) == [(sku, datetime(2020, 1, 1, 0, 0, sku), 5000) for sku in range(2)]
 
 
+def test_without_hot_keys_lines_and_headers_are_each_shuffled_once_and_unsalted(spark, configure, generated_exports):
+    def shuffles(rows) -> list[str]:
+        keys = re.findall(r"hashpartitioning\((.*), \d+\)", physical_plan(rows))
+        return [re.sub(r"#\d+L?", "", names) for names in keys]
+
+    configure("spark.sql.autoBroadcastJoinThreshold", "1k")
+    facts = [export(spark, generated_exports, spec).read() for spec in (schemas.ORDER_LINES, schemas.ORDER_HEADERS)]
+    assert shuffles(purchases.find_purchases(*facts, spark.range(50))) == ["order_id", "order_id", "user_id, sku_id"]
+    provinces = spark.range(5).selectExpr("id", "'name' as province_name")
+    first, second, *of_sketches = shuffles(buyers.approx_distinct_buyers(*facts, provinces))
+    assert first == second == "order_id" and len(of_sketches) == 2
+
+
 def test_winners_and_top_lists_are_cut_before_the_shuffle(spark, skewed, generated_exports):
     assert "row_number(), 1, Partial" in physical_plan(latest_per_key(skewed, ["key"], ["id"]))
     plan = physical_plan(products.stack_rankings(spark, generated_exports))
