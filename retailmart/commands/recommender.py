@@ -61,8 +61,8 @@ def recommend_to_group(warehouse: Warehouse, n: int = 5) -> DataFrame:
 
 
 def similar_skus(warehouse: Warehouse, n: int = 5) -> DataFrame:
-    """Find near neighbours of every SKU in the stored model."""
-    return scoring.approx_similar_skus(recommendations.load_model(warehouse), n)
+    """Find the nearest neighbours of every SKU in the stored model."""
+    return scoring.similar_skus(recommendations.load_model(warehouse), n)
 
 
 def user_segments(warehouse: Warehouse) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailmart.functions.vectors import cosine, direction, dot, entrywise, length
-from retailmart.operators.joins import lookup
-from retailmart.operators.neighbours import best_items, rounded
+from retailmart.operators.joins import lookup, lookup_each
+from retailmart.operators.neighbours import ItemSearch, rounded
 from retailmart.operators.purchases import PAIR
 from retailmart.operators.ranking import top_overall
 from retailmart.operators.svd import Factorization
@@ -18,9 +18,6 @@ from retailmart.sources.scratch import materialize
 # The line shown for a recommendation: its rank, SKU id and mean similarity.
 MESSAGE = "相似度Top%d(商品id：%d，平均相似度：%.6f)"
 
-# How far below the exact cosine an approximate search may settle.
-SLACK = 0.002
-
 
 def project_users(pairs: DataFrame, model: Factorization) -> DataFrame:
     """Each user's ``factors``, and how many of their SKUs the model knows and does not know.
@@ -47,8 +44,8 @@ def _directions(vectors: DataFrame, key: str, rank: int) -> DataFrame:
 
 def cosine_scores(candidates: DataFrame, users: DataFrame, model: Factorization) -> DataFrame:
     """The ``similarity`` of each given ``user_id, sku_id``."""
-    scored = lookup(candidates, users.selectExpr("user_id", "factors as taste"), "user_id")
-    scored = lookup(scored, model.sku_factors, "sku_id", keys_of=candidates)
+    tastes = users.selectExpr("user_id", "factors as taste")
+    scored = lookup_each(candidates, {"user_id": tastes, "sku_id": model.sku_factors})
     return scored.select(*PAIR, cosine("taste", "factors", model.rank).alias("similarity"))
 
 
@@ -92,31 +89,37 @@ def recommend_to_group(pairs: DataFrame, model: Factorization, n: int = 5) -> Da
     return top_similar(scores.selectExpr("sku_id", *without_owners).where("open_users > 0"), n)
 
 
+def sku_search(model: Factorization) -> ItemSearch:
+    """The model's SKUs, indexed for finding those with the highest cosine."""
+    return ItemSearch(_directions(model.sku_factors, "sku_id", model.rank), model.rank)
+
+
 def pair_candidates(
-    users: DataFrame, model: Factorization, n: int = 5, barred: DataFrame | None = None, slack: float = 0.0
+    users: DataFrame,
+    model: Factorization,
+    n: int = 5,
+    barred: DataFrame | None = None,
+    search: ItemSearch | None = None,
 ) -> DataFrame:
-    """Pair each user with the ``n`` most similar SKUs that are not ``barred`` to them, ranked from 1."""
+    """Pair each user with the ``n`` most similar SKUs that are not ``barred`` to them, ranked from 1.
+
+    A caller who asks repeatedly passes the model's :func:`sku_search`, so that it is built only once.
+    """
     if barred is None:
         barred = users.selectExpr("user_id", "user_id as sku_id").limit(0)
-    tastes = _directions(users, "user_id", model.rank)
-    skus = _directions(model.sku_factors, "sku_id", model.rank)
-    found = best_items(tastes, skus, barred.select(*PAIR), model.rank, n, slack)
+    found = (search or sku_search(model)).best(_directions(users, "user_id", model.rank), barred.select(*PAIR), n)
     return found.toDF("user_id", "rank", "sku_id", "similarity")
 
 
-def recommend_per_user(pairs: DataFrame, model: Factorization, n: int = 5) -> DataFrame:
+def recommend_per_user(
+    pairs: DataFrame, model: Factorization, n: int = 5, search: ItemSearch | None = None
+) -> DataFrame:
     """For each user in ``pairs`` who owns a SKU that the model knows, exactly the ``n`` most similar that they lack."""
-    return pair_candidates(project_users(pairs, model).where("known_skus > 0"), model, n, pairs)
-
-
-def approx_recommend_per_user(pairs: DataFrame, model: Factorization, n: int = 5, slack: float = SLACK) -> DataFrame:
-    """Like :func:`recommend_per_user`, but each similarity may be up to ``slack`` below the best at its rank."""
-    found = pair_candidates(project_users(pairs, model), model, n, pairs, slack)
-    return found.withColumn("similarity", rounded("similarity"))
+    return pair_candidates(project_users(pairs, model).where("known_skus > 0"), model, n, pairs, search)
 
 
-def approx_similar_skus(model: Factorization, n: int = 5, slack: float = SLACK) -> DataFrame:
-    """Each SKU's ``n`` nearest others; each similarity may be up to ``slack`` below the best at its rank."""
+def similar_skus(model: Factorization, n: int = 5) -> DataFrame:
+    """Each SKU's ``n`` nearest others, with their ``similarity`` to six decimals."""
     skus = _directions(model.sku_factors, "sku_id", model.rank)
-    found = best_items(skus, skus, skus.selectExpr("sku_id", "sku_id as itself"), model.rank, n, slack)
+    found = sku_search(model).best(skus, skus.selectExpr("sku_id", "sku_id as itself"), n)
     return found.withColumn("score", rounded("score")).toDF("sku_id", "rank", "other_sku_id", "similarity")

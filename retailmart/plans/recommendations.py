@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from retailmart.jobs import recommendations
 from retailmart.jobs.features import dated_purchases, stored_purchases
-from retailmart.operators import cooccurrence, evaluation, purchases, scoring, segments, svd
+from retailmart.operators import cooccurrence, evaluation, scoring, segments, svd
+from retailmart.operators.neighbours import rounded
 from retailmart.operators.svd import Factorization
 from retailmart.plans.dates import HISTORY_END
 from retailmart.plans.features import archived_pairs
@@ -98,14 +99,14 @@ def approx_svd(spark: SparkSession, data_dir: str, rank: int = 5) -> DataFrame:
 
 
 def approx_recommend_all_users(spark: SparkSession, data_dir: str, rank: int = 5, n: int = 5) -> DataFrame:
-    """For every user of the pair files, unpurchased SKUs of nearly the highest cosine."""
-    return scoring.approx_recommend_per_user(*_factored_files(spark, data_dir, rank), n)
+    """For every user of the pair files, the unpurchased SKUs of the highest cosine, to six decimals."""
+    return exclude_purchased(spark, data_dir, rank, n).withColumn("similarity", rounded("similarity"))
 
 
 def approx_similar_skus(spark: SparkSession, data_dir: str, rank: int = 5, n: int = 5) -> DataFrame:
-    """For every SKU of the pair files, near neighbours in the factor space."""
+    """For every SKU of the pair files, the nearest others in the factor space, by their cosine to six decimals."""
     _, model = _factored_files(spark, data_dir, rank)
-    return scoring.approx_similar_skus(model, n)
+    return scoring.similar_skus(model, n)
 
 
 def user_segments(spark: SparkSession, data_dir: str, rank: int = 5, count: int = 5) -> DataFrame:
@@ -120,9 +121,8 @@ def pair_candidates(spark: SparkSession, data_dir: str, rank: int = 5, n: int =
 
 
 def exclude_purchased(spark: SparkSession, data_dir: str, rank: int = 5, n: int = 5) -> DataFrame:
-    """Those of each user's most similar SKUs that the user does not own yet."""
-    pairs, model = _factored_files(spark, data_dir, rank)
-    return purchases.exclude_purchased(scoring.pair_candidates(scoring.project_users(pairs, model), model, n), pairs)
+    """Each user's ``n`` most similar SKUs among those that the user does not own yet."""
+    return scoring.recommend_per_user(*_factored_files(spark, data_dir, rank), n)
 
 
 def cosine_scores(spark: SparkSession, data_dir: str, rank: int = 5) -> DataFrame:

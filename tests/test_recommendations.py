@@ -4,7 +4,11 @@ from functools import partial
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from retailmart.operators.segments import user_segments
+from retailmart.operators.svd import Factorization
 from retailmart.plans import recommendations as plans
 from retailmart.plans.common_sql import latest
 from retailmart.session import side_by_side
@@ -34,14 +38,10 @@ def assert_equal_but_for_signs(actual: np.ndarray, expected: np.ndarray) -> None
     np.testing.assert_allclose(actual * np.sign((actual * expected).sum(axis=0)), expected, atol=CLOSE)
 
 
-def assert_nearly_best(found: list[tuple], exact: list[tuple], cosine, barred) -> None:
-    assert [row[:2] for row in found] == [row[:2] for row in exact]
-    assert len({(query, item) for query, _, item, _ in found}) == len(found)
-    for (query, _, item, similarity), (*_, best_similarity) in zip(found, exact, strict=True):
-        assert item not in barred(query)
-        assert similarity == pytest.approx(cosine(query, item), abs=1e-6)
-        assert similarity >= best_similarity - 0.002 - 2e-6
-    assert found == sorted(found, key=lambda row: (row[0], -row[3]))
+def assert_best_to_six_decimals(found: DataFrame, exact: list[tuple]) -> None:
+    rows = in_order(found)
+    assert_same_rows(rows, exact, 1e-6)
+    assert rows == sorted(rows, key=lambda row: (row[0], -row[3]))
 
 
 @on_both_shops
@@ -100,8 +100,7 @@ def test_candidates_are_each_users_most_similar_skus(spark, data_dir):
     lists = zip(model.users, model.cosines, strict=True)
     expected = [(user, *offer) for user, cosines in lists for offer in best(model.skus, cosines)]
     assert_same_rows(plans.pair_candidates(spark, data_dir), expected, CLOSE)
-    unowned = [row for row in expected if row[2] not in model.baskets[row[0]]]
-    assert_same_rows(plans.exclude_purchased(spark, data_dir), unowned, CLOSE)
+    assert_same_rows(plans.exclude_purchased(spark, data_dir), model.offers(model.baskets), CLOSE)
 
 
 @on_both_shops
@@ -172,26 +171,29 @@ def test_learned_lists_beat_bestsellers_on_held_out_purchases(spark):
 
 
 @on_both_shops
-def test_approximate_recommendations_are_within_their_slack(spark, data_dir):
+def test_all_users_get_their_best_unpurchased_skus(spark, data_dir):
     model = DenseModel(file_pairs(data_dir))
-    assert_nearly_best(
-        in_order(plans.approx_recommend_all_users(spark, data_dir)),
-        sorted(model.offers(model.baskets)),
-        lambda user, sku: model.cosines[model.users.index(user), model.skus.index(sku)],
-        model.baskets.get,
-    )
+    assert_best_to_six_decimals(plans.approx_recommend_all_users(spark, data_dir), model.offers(model.baskets))
 
 
 @on_both_shops
-def test_approximate_neighbours_are_within_their_slack(spark, data_dir):
+def test_all_skus_get_their_nearest_neighbours(spark, data_dir):
     model = DenseModel(file_pairs(data_dir))
     cosines = dict(zip(model.skus, unit(model.sku_factors) @ unit(model.sku_factors).T, strict=True))
-    assert_nearly_best(
-        in_order(plans.approx_similar_skus(spark, data_dir)),
-        [(sku, *neighbour) for sku in model.skus for neighbour in best(model.skus, cosines[sku], {sku})],
-        lambda sku, other: cosines[sku][model.skus.index(other)],
-        lambda sku: {sku},
-    )
+    exact = [(sku, *neighbour) for sku in model.skus for neighbour in best(model.skus, cosines[sku], {sku})]
+    assert_best_to_six_decimals(plans.approx_similar_skus(spark, data_dir), exact)
+
+
+def test_lone_outliers_beside_a_large_tight_cloud_get_their_own_segments(spark):
+    cloud, width = 200_000, 0.004
+    jitter = ", ".join(f"{width} * xxhash64(id, {axis}) / pow(2, 64)" for axis in range(4))
+    outlier = ", ".join(f"double(id = {cloud + axis})" for axis in range(4))
+    vector = f"if(id < {cloud}, array(1D, {jitter}), array(0D, {outlier})) as factors"
+    model = Factorization((1.0,) * 5, spark.range(cloud + 4).selectExpr("id as sku_id", vector))
+    found = user_segments(spark.range(cloud + 4).selectExpr("id as user_id", "id as sku_id"), model)
+    _, sizes, costs = zip(*found.groupBy("segment").agg(F.count("*"), F.sum("squared_distance")).collect(), strict=True)
+    assert sorted(sizes) == [1, 1, 1, 1, cloud]
+    assert sum(costs) == pytest.approx(cloud * 4 * width**2 / 12, rel=0.02)
 
 
 @on_both_shops
