@@ -1,7 +1,9 @@
 """A narrow dense matrix with one row per SKU, and its product with the purchase matrix.
 
-Factoring the user-by-SKU matrix A takes repeated products ``A'A X`` with such a block X. A always stays on the
-executors. The block is broadcast while the catalogue is small enough for that, and is a table beyond.
+Factoring the user-by-SKU matrix A takes repeated products ``A'A X`` with such a block X. The users are dealt once into
+groups of bounded size, which stay on the executors, and a product is the sum of the groups' shares. The block is a
+table. As with a join, it is broadcast instead only if all of it fits ``spark.sql.autoBroadcastJoinThreshold``. Both
+forms start from the same hashes of the SKU ids and give the same factors.
 """
 
 from collections.abc import Iterable, Iterator
@@ -18,17 +20,18 @@ from pyspark.sql import functions as F
 
 from retailmart.functions.arrays import from_matrix, to_matrix
 from retailmart.functions.vectors import entrywise, scaled
-from retailmart.operators.joins import hot_keys, lookup
-from retailmart.sources.scratch import Iterates
+from retailmart.operators.joins import broadcast_limit, lookup, skew_profile
+from retailmart.sources.scratch import Iterates, materialize
 
-# The largest block, in bytes, that is held in one process. Only a tenth of it is broadcast per product.
-BLOCK_LIMIT = 512 << 20
-
-_COLLECT_LIMIT = 64 << 20
-_SLICE_LENGTH = 1 << 14
-_SLICES = "offset bigint, values binary"
-_FEWEST_ENTRIES_PER_TASK = 50_000
-_MOST_ENTRIES_PER_TASK = 8_000_000
+_FEWEST_ENTRIES_PER_GROUP = 50_000
+_MOST_ENTRIES_PER_GROUP = 8_000_000
+_ENTRIES_PER_ROW = 1 << 16
+# A user with more SKUs than this joins no group.
+_LONGEST_BASKET = 100_000
+_COLLECT_LIMIT = 16 << 20
+_VECTORS = "sku_id bigint, factors array<double>"
+_PACKED = {"users": np.int32, "skus": np.int32, "weights": np.float64}
+_PACKED_SCHEMA = ", ".join(f"{name} binary" for name in _PACKED)
 
 
 class SkuBlock(Protocol):
@@ -50,70 +53,67 @@ class SkuBlock(Protocol):
         """Free what the passes kept."""
 
 
-def random_block(entries: DataFrame, width: int, widest: int, limit: int = BLOCK_LIMIT) -> closing[SkuBlock]:
+def random_block(entries: DataFrame, width: int, widest: int) -> closing[SkuBlock]:
     """A repeatable random block for ``user_id, sku_id, weight`` entries that may grow to ``widest`` columns."""
-    most_skus = limit // (8 * widest)
+    noise = ", ".join(f"xxhash64(sku_id, {column}) / pow(2, 63)" for column in range(width))
+    start = entries.groupBy("sku_id").count().selectExpr("sku_id", f"array({noise}) as factors", "count")
+    most_skus = max(broadcast_limit(entries.sparkSession), 0) // (8 * widest)
     # One SKU more than fits is enough to tell that the block has to be a table.
-    skus = entries.groupBy("sku_id").count().limit(most_skus + 1).toArrow()
-    return closing(BroadcastBlock(entries, skus, width) if len(skus) <= most_skus else TableBlock(entries, width))
+    first = start.limit(most_skus + 1).toArrow()
+    if len(first) <= most_skus:
+        return closing(BroadcastBlock(entries, first, width))
+    return closing(TableBlock(entries, start, width))
 
 
-def _pack_rows(sku_ids: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pack each batch of baskets into three flat arrays, which later passes read without converting any row."""
-    for batch in batches:
-        baskets = batch["basket"]
-        entries = baskets.flatten()
-        packed = {
-            "sizes": baskets.value_lengths().to_numpy().astype(np.int32),
-            "skus": np.searchsorted(sku_ids.value, entries.field("sku_id").to_numpy()).astype(np.int32),
-            "weights": entries.field("weight").to_numpy(),
-        }
-        yield pa.record_batch({name: [values.tobytes()] for name, values in packed.items()})
-
-
-def _multiply_rows(columns: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One task's share of ``A'A X``, flattened and cut into slices so that many tasks can add the shares up."""
-    share = np.zeros_like(columns.value)
-    for packed in (row for batch in batches for row in batch.to_pylist()):
-        sizes = np.frombuffer(packed["sizes"], np.int32)
-        skus = np.frombuffer(packed["skus"], np.int32).astype(np.intp)
-        weights = np.frombuffer(packed["weights"])
-        starts = np.cumsum(sizes) - sizes
-        for column, total in zip(columns.value, share, strict=True):
-            users = np.add.reduceat(column[skus] * weights, starts)
-            total += np.bincount(skus, np.repeat(users, sizes) * weights, len(column))
-    offsets = range(0, share.size, _SLICE_LENGTH)
-    yield _to_slices({offset: share.ravel()[offset : offset + _SLICE_LENGTH] for offset in offsets})
-
-
-def _to_slices(slices: dict[int, np.ndarray]) -> pa.RecordBatch:
-    values = pa.array([part.tobytes() for part in slices.values()], pa.binary())
-    return pa.record_batch({"offset": pa.array(list(slices), pa.int64()), "values": values})
-
-
-def _add_slices(batches: Iterable[pa.RecordBatch]) -> dict[int, np.ndarray]:
-    totals = {}
-    for part in (row for batch in batches for row in batch.to_pylist()):
-        totals[part["offset"]] = totals.get(part["offset"], 0) + np.frombuffer(part["values"])
-    return totals
+def _group_count(entries: DataFrame, size: int) -> int:
+    """Into how many groups the users of ``size`` entries are dealt."""
+    busy = min(entries.sparkSession.sparkContext.defaultParallelism, ceil(size / _FEWEST_ENTRIES_PER_GROUP))
+    return max(2, busy, ceil(size / _MOST_ENTRIES_PER_GROUP))
+
+
+def _pack(entries: pa.Table, sku_ids: np.ndarray) -> pa.Table:
+    """A group's entries as runs of positions and weights in binary, which later passes read without converting rows."""
+    columns = {
+        "users": np.unique(entries["user_id"].to_numpy(), return_inverse=True)[1],
+        "skus": np.searchsorted(sku_ids, entries["sku_id"].to_numpy()),
+        "weights": entries["weight"].to_numpy(),
+    }
+    cuts = range(_ENTRIES_PER_ROW, len(entries), _ENTRIES_PER_ROW)
+    runs = {name: np.split(values.astype(_PACKED[name]), cuts) for name, values in columns.items()}
+    return pa.table({name: [run.tobytes() for run in runs[name]] for name in _PACKED})
+
+
+def _share(packed: pa.Table, vectors: np.ndarray) -> np.ndarray:
+    """One group's share of ``A'A X``, for the rows of X that its entries were packed against."""
+    users, skus, weights = (np.frombuffer(b"".join(packed[name].to_pylist()), kind) for name, kind in _PACKED.items())
+    users, skus = users.astype(np.intp), skus.astype(np.intp)
+    tastes = (np.bincount(users, column[skus] * weights) for column in np.ascontiguousarray(vectors.T))
+    return np.stack([np.bincount(skus, taste[users] * weights, len(vectors)) for taste in tastes], axis=1)
+
+
+def _pack_partition(sku_ids: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if batches := list(batches):
+        yield from _pack(pa.Table.from_batches(batches), sku_ids.value).to_batches()
+
+
+def _partition_share(block: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if batches := list(batches):
+        share = _share(pa.Table.from_batches(batches), block.value)
+        touched = np.flatnonzero(share.any(axis=1))
+        yield pa.record_batch({"place": touched, "factors": from_matrix(share[touched])})
 
 
 class BroadcastBlock:
-    """A block of checked size. Users are shuffled once; a product then takes one scan of their cached rows."""
+    """A block small enough to broadcast. A product is one scan of the cached groups."""
 
-    def __init__(self, entries: DataFrame, skus: pa.Table, width: int):
+    def __init__(self, entries: DataFrame, start: pa.Table, width: int):
         self._spark = entries.sparkSession
-        context = self._spark.sparkContext
-        entry_count = skus["count"].to_numpy().sum()
-        self._sku_ids = context.broadcast(np.sort(skus["sku_id"].to_numpy()))
-        self._values = np.random.default_rng(0).standard_normal((len(self._sku_ids.value), width))
-        busy = min(context.defaultParallelism, ceil(entry_count / _FEWEST_ENTRIES_PER_TASK))
-        self._tasks = max(2, busy, ceil(entry_count / _MOST_ENTRIES_PER_TASK))
-        # A basket holds each SKU once, so the checked size of the catalogue bounds it too.
-        baskets = entries.repartition(self._tasks, "user_id").groupBy("user_id")
-        baskets = baskets.agg(F.collect_list(F.struct("sku_id", "weight")).alias("basket")).select("basket")
-        packed = baskets.mapInArrow(partial(_pack_rows, self._sku_ids), "sizes binary, skus binary, weights binary")
-        self._rows = packed.persist()
+        start = start.sort_by("sku_id")
+        self._sku_ids = self._spark.sparkContext.broadcast(start["sku_id"].to_numpy())
+        self._values = to_matrix(start["factors"], width)
+        self._groups = _group_count(entries, start["count"].to_numpy().sum())
+        dealt = entries.repartition(self._groups, "user_id")
+        self._packed = dealt.mapInArrow(partial(_pack_partition, self._sku_ids), _PACKED_SCHEMA).persist()
 
     def gram(self) -> np.ndarray:
         return self._values.T @ self._values
@@ -122,25 +122,36 @@ class BroadcastBlock:
         self._values = self._values @ coefficients
 
     def extend(self, count: int) -> None:
-        columns = np.ascontiguousarray(self._values[:, -count:].T)
-        shared = self._spark.sparkContext.broadcast(columns)
-        slices = self._rows.mapInArrow(partial(_multiply_rows, shared), _SLICES)
-        if self._tasks * columns.nbytes > _COLLECT_LIMIT:
-            slices = slices.repartition("offset").mapInArrow(lambda shares: [_to_slices(_add_slices(shares))], _SLICES)
-        totals = _add_slices(slices.toArrow().to_batches())
+        product = np.zeros((len(self._values), count))
+        shared = self._spark.sparkContext.broadcast(self._values[:, -count:].copy())
+        shares = self._packed.mapInArrow(partial(_partition_share, shared), "place bigint, factors array<double>")
+        if self._groups * product.nbytes > _COLLECT_LIMIT:
+            shares = shares.groupBy("place").agg(entrywise("sum", "factors", count).alias("factors"))
+        found = shares.toArrow()
         shared.destroy()
-        product = np.concatenate([totals[offset] for offset in sorted(totals)]).reshape(columns.shape)
-        self._values = np.hstack([self._values, product.T])
+        np.add.at(product, found["place"].to_numpy(), to_matrix(found["factors"], count))
+        self._values = np.hstack([self._values, product])
 
     def to_table(self) -> DataFrame:
         factors = pa.table({"sku_id": self._sku_ids.value, "factors": from_matrix(self._values)})
-        return self._spark.createDataFrame(factors, "sku_id bigint, factors array<double>")
+        return self._spark.createDataFrame(factors, _VECTORS)
 
     def close(self) -> None:
-        self._rows.unpersist()
+        self._packed.unpersist()
         self._sku_ids.unpersist()
 
 
+def _pack_group(entries: pa.Table) -> pa.Table:
+    packed = _pack(entries, np.unique(entries["sku_id"].to_numpy()))
+    return packed.append_column("host", entries["group"][: len(packed)])
+
+
+def _group_share(packed: pa.Table, vectors: pa.Table) -> pa.Table:
+    vectors = vectors.sort_by("sku_id")
+    share = _share(packed, to_matrix(vectors["factors"], len(vectors["factors"][0])))
+    return pa.table({"sku_id": vectors["sku_id"], "factors": from_matrix(share)})
+
+
 def _combined(batch: pa.RecordBatch, width: int, steps: list[np.ndarray]) -> np.ndarray:
     return reduce(np.matmul, steps, to_matrix(batch["factors"], width))
 
@@ -150,55 +161,71 @@ def _combine_rows(width: int, steps: list[np.ndarray], batches: Iterator[pa.Reco
         yield pa.record_batch({"sku_id": batch["sku_id"], "factors": from_matrix(_combined(batch, width, steps))})
 
 
-def _gram_share(width: int, steps: list[np.ndarray], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    blocks = (_combined(batch, width, steps) for batch in batches)
-    share = np.ravel(sum((block.T @ block for block in blocks), 0.0))
-    yield pa.record_batch({"cell": np.arange(len(share)), "share": share})
+def _triangle(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """At most ``width`` rows whose columns have the same inner products as those of a task's rows."""
+    rows = np.zeros((0, width))
+    for batch in batches:
+        rows = np.linalg.qr(np.vstack([rows, to_matrix(batch["factors"], width)]), mode="r")
+    yield pa.record_batch({"factors": from_matrix(rows)})
 
 
 class TableBlock:
-    """A block of any size, kept in scratch space. A product is two joins, each followed by a sum."""
-
-    def __init__(self, entries: DataFrame, width: int):
-        self._entries = entries
-        skus = entries.select("sku_id").distinct()
-        self._hot = {key: hot_keys(entries, key) for key in ("user_id", "sku_id")}
-        noise = ", ".join(f"xxhash64(sku_id, {column}) / pow(2, 63)" for column in range(width))
-        self._stored = skus.selectExpr("sku_id", f"array({noise}) as factors")
-        self._stored_width = width
-        # Combinations are applied while the table is read, so that each product writes it only once.
-        self._steps: list[np.ndarray] = []
-        self._iterates = Iterates()
+    """A block of any size, kept in scratch space.
+
+    For a product, each group is sent the rows of just the SKUs that it holds, so even a SKU that everybody bought
+    travels once per group. Wholesale buyers' entries are instead joined with the block and summed, spread over tasks.
+    """
 
-    @property
-    def _width(self) -> int:
-        return self._steps[-1].shape[1] if self._steps else self._stored_width
+    def __init__(self, entries: DataFrame, start: DataFrame, width: int):
+        self._iterates = Iterates()
+        self._keep(start.drop("count"), width)
+        wholesale = materialize(entries.groupBy("user_id").count().where(F.col("count") > _LONGEST_BASKET))
+        self._groups = _group_count(entries, entries.count())
+        ordinary = lookup(entries, wholesale, "user_id", "left_anti")
+        ordinary = ordinary.withColumn("group", F.pmod(F.xxhash64("user_id"), self._groups))
+        self._needs = materialize(ordinary.select("group", "sku_id").distinct())
+        packed = ordinary.groupBy("group").applyInArrow(_pack_group, f"{_PACKED_SCHEMA}, host bigint")
+        self._packed = packed.repartition(self._groups, "host").persist()
+        self._wholesale = None
+        if not wholesale.isEmpty():
+            self._wholesale = materialize(lookup(entries, wholesale, "user_id", "left_semi"))
+            self._hot = skew_profile(self._wholesale, ["user_id", "sku_id"])
 
     def gram(self) -> np.ndarray:
-        share = partial(_gram_share, self._stored_width, self._steps)
-        shares = self._stored.select("factors").mapInArrow(share, "cell bigint, share double")
-        cells, totals = (column.to_numpy() for column in shares.groupBy("cell").sum("share").toArrow().columns)
-        return np.bincount(cells, totals, self._width**2).reshape(self._width, self._width)
+        summary = reduce(np.matmul, self._steps, self._summary)
+        return summary.T @ summary
 
     def combine(self, coefficients: np.ndarray) -> None:
+        # Combinations are applied while the table is read, so that each product writes it only once.
         self._steps = [*self._steps, coefficients]
 
     def extend(self, count: int) -> None:
-        vectors = self._read([*self._steps, np.eye(self._width)[:, -count:]])
-        for known, other in (("sku_id", "user_id"), ("user_id", "sku_id")):
-            terms = lookup(self._entries, vectors, known, hot=self._hot[known])
-            terms = terms.select(other, scaled("factors", "weight", count).alias("term"))
-            vectors = terms.groupBy(other).agg(entrywise("sum", "term", count).alias("factors"))
-        extended = self.to_table().join(vectors.toDF("sku_id", "product"), "sku_id")
-        self._stored = self._iterates.store(extended.select("sku_id", F.concat("factors", "product").alias("factors")))
-        self._stored_width, self._steps = self._width + count, []
+        width = len(self.gram())
+        vectors = self._read([*self._steps, np.eye(width)[:, -count:]])
+        sent = self._needs.join(vectors, "sku_id").repartition(self._groups, "group").groupBy("group")
+        shares = self._packed.groupBy("host").cogroup(sent).applyInArrow(_group_share, _VECTORS)
+        if self._wholesale is not None:
+            for known, other in (("sku_id", "user_id"), ("user_id", "sku_id")):
+                terms = lookup(self._wholesale, vectors, known, hot=self._hot[known])
+                terms = terms.select(other, scaled("factors", "weight", count).alias("term"))
+                vectors = terms.groupBy(other).agg(entrywise("sum", "term", count).alias("factors"))
+            shares = shares.union(vectors)
+        product = shares.groupBy("sku_id").agg(entrywise("sum", "factors", count).alias("product"))
+        extended = self.to_table().join(product, "sku_id")
+        self._keep(extended.select("sku_id", F.concat("factors", "product").alias("factors")), width + count)
 
     def to_table(self) -> DataFrame:
         return self._read(self._steps)
 
     def close(self) -> None:
+        self._packed.unpersist()
         self._iterates.discard()
 
+    def _keep(self, block: DataFrame, width: int) -> None:
+        """Store the block, and a small summary that gives the inner products of any combination of its columns."""
+        self._stored, self._stored_width, self._steps = self._iterates.store(block), width, []
+        triangles = self._stored.select("factors").mapInArrow(partial(_triangle, width), "factors array<double>")
+        self._summary = np.linalg.qr(to_matrix(triangles.toArrow()["factors"], width), mode="r")
+
     def _read(self, steps: list[np.ndarray]) -> DataFrame:
-        combine = partial(_combine_rows, self._stored_width, steps)
-        return self._stored.mapInArrow(combine, "sku_id bigint, factors array<double>")
+        return self._stored.mapInArrow(partial(_combine_rows, self._stored_width, steps), _VECTORS)

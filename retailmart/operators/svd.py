@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailmart.operators.sku_blocks import BLOCK_LIMIT, SkuBlock, random_block
+from retailmart.operators.sku_blocks import SkuBlock, random_block
 from retailmart.sources.scratch import materialize
 
 # Residuals, relative to their eigenvalue, at which the iteration stops.
@@ -47,9 +47,7 @@ class Factorization:
         return self.sku_factors.sparkSession.createDataFrame(values, "component int, singular_value double")
 
 
-def truncated_svd(
-    pairs: DataFrame, rank: int = 5, tolerance: float = EXACT, block_limit: int = BLOCK_LIMIT
-) -> Factorization:
+def truncated_svd(pairs: DataFrame, rank: int = 5, tolerance: float = EXACT) -> Factorization:
     """Factor the matrix whose entries are the distinct ``user_id, sku_id`` in the stored table ``pairs``.
 
     An entry is 1 unless there is a ``weight`` column. A matrix of lower rank gives fewer components. The sign of each
@@ -60,7 +58,7 @@ def truncated_svd(
     weight = F.col("weight") if "weight" in pairs.columns else F.lit(1)
     entries = pairs.select("user_id", "sku_id", weight.cast("double").alias("weight"))
     step = rank + _SPARE_VECTORS
-    with random_block(entries, step, 2 * (_BASIS_BLOCKS + 1) * step, block_limit) as block:
+    with random_block(entries, step, 2 * (_BASIS_BLOCKS + 1) * step) as block:
         eigenvalues = leading_eigenvalues(block, rank, step, tolerance)
         return Factorization(tuple(np.sqrt(eigenvalues).tolist()), materialize(block.to_table()))
 

@@ -11,7 +11,15 @@ from tests.compare import assert_same_rows, in_order
 from tests.shop import frame
 
 PAIRS = "user_id bigint, sku_id bigint"
-BLOCK_LIMITS = [pytest.param(sku_blocks.BLOCK_LIMIT, id="broadcast"), pytest.param(0, id="table")]
+BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+
+
+@pytest.fixture(params=[pytest.param("10m", id="broadcast"), pytest.param("-1", id="table")])
+def either_block(request, configure, monkeypatch) -> None:
+    """Runs a test with each form of the block, and with limits that make the buyer of everything a wholesale one."""
+    configure(BROADCAST_LIMIT, request.param)
+    monkeypatch.setattr(sku_blocks, "_LONGEST_BASKET", 30)
+    monkeypatch.setattr(sku_blocks, "_ENTRIES_PER_ROW", 50)
 
 
 def tastes() -> set[tuple[int, int]]:
@@ -38,7 +46,6 @@ class DenseBlock:
         self.values = np.hstack([self.values, self.matrix.T @ (self.matrix @ self.values[:, -count:])])
 
 
-@pytest.mark.parametrize("block_limit", BLOCK_LIMITS)
 @pytest.mark.parametrize(
     "pairs",
     [
@@ -48,38 +55,46 @@ class DenseBlock:
         pytest.param({(i, i) for i in range(5)}, id="equal singular values"),
     ],
 )
-def test_factors_span_the_leading_subspace(spark, pairs, block_limit):
+def test_factors_span_the_leading_subspace(spark, pairs, either_block):
     expected = DenseModel(pairs)
-    model = svd.truncated_svd(frame(spark, PAIRS, sorted(pairs)), block_limit=block_limit)
+    model = svd.truncated_svd(frame(spark, PAIRS, sorted(pairs)))
     skus, factors = zip(*in_order(model.sku_factors), strict=True)
     assert list(skus) == expected.skus
     np.testing.assert_allclose(model.singular_values, expected.singular_values, rtol=1e-10)
     np.testing.assert_allclose(np.inner(factors, factors), expected.sku_factors @ expected.sku_factors.T, atol=1e-9)
 
 
+def test_both_blocks_give_the_same_rough_factors(spark, configure):
+    pairs = frame(spark, PAIRS, sorted(tastes()))
+    broadcast = [factors for _, factors in in_order(svd.truncated_svd(pairs, 4, svd.ROUGH).sku_factors)]
+    configure(BROADCAST_LIMIT, "-1")
+    table = [factors for _, factors in in_order(svd.truncated_svd(pairs, 4, svd.ROUGH).sku_factors)]
+    np.testing.assert_allclose(np.inner(table, table), np.inner(broadcast, broadcast), atol=1e-10)
+
+
 def test_shares_of_many_tasks_are_summed_before_they_are_collected(spark, monkeypatch):
     monkeypatch.setattr(sku_blocks, "_COLLECT_LIMIT", 0)
     model = svd.truncated_svd(frame(spark, PAIRS, sorted(tastes())))
     np.testing.assert_allclose(model.singular_values, DenseModel(tastes()).singular_values, rtol=1e-10)
 
 
-def test_losing_the_cached_rows_between_passes_changes_nothing(spark, monkeypatch):
-    extend = sku_blocks.BroadcastBlock.extend
+def test_losing_the_cached_rows_between_passes_changes_nothing(spark, monkeypatch, either_block):
+    restart = svd._restart
 
-    def extend_and_lose_the_cache(block, count):
-        extend(block, count)
+    def lose_the_cache_and_restart(*arguments):
         spark.catalog.clearCache()
+        return restart(*arguments)
 
-    monkeypatch.setattr(sku_blocks.BroadcastBlock, "extend", extend_and_lose_the_cache)
-    model = svd.truncated_svd(frame(spark, PAIRS, sorted(tastes())))
-    np.testing.assert_allclose(model.singular_values, DenseModel(tastes()).singular_values, rtol=1e-10)
+    monkeypatch.setattr(svd, "_restart", lose_the_cache_and_restart)
+    pairs = {(user, sku) for user, sku in tastes() if sku < 20}
+    model = svd.truncated_svd(frame(spark, PAIRS, sorted(pairs)))
+    np.testing.assert_allclose(model.singular_values, DenseModel(pairs).singular_values, rtol=1e-10)
 
 
-@pytest.mark.parametrize("block_limit", BLOCK_LIMITS)
-def test_entries_may_be_weighted(spark, block_limit):
+def test_entries_may_be_weighted(spark, either_block):
     weights = np.random.default_rng(1).random((6, 4))
     entries = frame(spark, f"{PAIRS}, weight double", [(*place, weight) for place, weight in np.ndenumerate(weights)])
-    model = svd.truncated_svd(entries, 3, block_limit=block_limit)
+    model = svd.truncated_svd(entries, 3)
     np.testing.assert_allclose(model.singular_values, np.linalg.svd(weights).S[:3], rtol=1e-10)
 
 
