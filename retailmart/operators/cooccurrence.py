@@ -1,101 +1,132 @@
 """The SKUs most often bought in the same order, exactly and for orders of any size.
 
-An ordinary order is short, so each of its lines adds to a bounded number of counts. The largest orders, one of which
-may hold most of the catalogue, are never expanded into pairs of SKUs. Each SKU instead gets a bit per such order, so
-that the number two SKUs share is the bit count of two masks, and only a few candidates per line are drawn from them.
+An ordinary order is short, so each of its lines adds to a bounded number of counts. A large order may hold most of the
+catalogue and is never expanded into pairs of SKUs, however many such orders there are. A SKU's best partners are among
+those of its ordinary orders and its few best by the large orders alone. Only for those are the large orders counted,
+from masks with one bit per order.
 """
 
 from math import ceil
 
-from pyspark.sql import DataFrame, Row
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailmart.operators.joins import keep_known, lookup
-from retailmart.operators.ranking import top_within
+from retailmart.operators.joins import keep_known, lookup, lookup_each
+from retailmart.operators.ranking import number_rows, top_within
 from retailmart.sources.scratch import materialize
 
-_MASK_BITS = 62
+_LINES_PER_BLOCK = 250_000
+_UNORDERED = "least(sku_id, other) as low", "greatest(sku_id, other) as high"
 
 
-def _counted_pairs(items: DataFrame, long_orders: DataFrame | None, chunk_size: int) -> DataFrame:
-    """``low, high`` once for every order that holds both SKUs.
+def _counted_pairs(items: DataFrame) -> DataFrame:
+    """``low, high, shared_orders`` for the pairs of SKUs in orders of bounded size."""
+    orders = items.groupBy("order_id").agg(F.collect_list("sku_id").alias("skus"))
+    partners = orders.selectExpr("posexplode(skus) as (before, sku_id)", "skus")
+    pairs = partners.selectExpr("sku_id", "explode(slice(skus, 1, before)) as other").selectExpr(*_UNORDERED)
+    return pairs.groupBy("low", "high").agg(F.count("*").alias("shared_orders"))
 
-    The ``long_orders`` are cut into chunks that meet two at a time, so no row or task ever holds a whole one.
+
+def _best_partners(pairs: DataFrame, n: int) -> DataFrame:
+    both_ways = pairs.selectExpr("stack(2, low, high, high, low) as (sku_id, other_sku_id)", "shared_orders")
+    return top_within(both_ways, ["sku_id"], [F.desc("shared_orders"), "other_sku_id"], n, "rank")
+
+
+def _most_shared(asking: DataFrame, rivals: DataFrame, n: int) -> DataFrame:
+    """``asker, other`` for the ``n`` SKUs of ``rivals`` that share most orders with each SKU of ``asking``.
+
+    Both are stored lines. Each is dealt into blocks by SKU, and a task gets two blocks' lines of the orders that they
+    have in common. It counts one SKU's partners at a time and hands on only the best.
     """
-    chunks = F.lit(1)
-    if long_orders is not None:
-        items = lookup(items, long_orders, "order_id", "left")
-        chunks = F.coalesce(F.ceil(F.col("size") / chunk_size), chunks)
-    chunked = items.groupBy("order_id", chunks.alias("chunks"), F.pmod(F.xxhash64("sku_id"), chunks).alias("chunk"))
-    chunked = chunked.agg(F.collect_list("sku_id").alias("skus"))
-    partners = chunked.selectExpr("posexplode(skus) as (before, sku_id)", "skus")
-    partners = partners.selectExpr("sku_id", "slice(skus, 1, before) as others")
-    if long_orders is not None:
-        chunked = materialize(chunked.where("chunks > 1"))
-        visitors = chunked.where("chunk > 0").selectExpr(
-            "order_id", "explode(sequence(0, chunk - 1)) as chunk", "skus as others"
-        )
-        partners = partners.union(visitors.join(chunked, ["order_id", "chunk"]).select(F.explode("skus"), "others"))
-    pairs = partners.select("sku_id", F.explode("others").alias("other"))
-    return pairs.selectExpr("least(sku_id, other) as low", "greatest(sku_id, other) as high")
-
-
-def _mask_members(items: DataFrame, largest: list[Row], chunk_size: int) -> tuple[DataFrame, DataFrame]:
-    """The lines of the largest orders with their order's ``bit``, and each of their SKUs' ``mask`` of bits."""
-    bits = [
-        (order.order_id, 1 << place, ceil(min(order.size, 1 << place) / chunk_size))
-        for place, order in enumerate(largest)
-    ]
-    orders = items.sparkSession.createDataFrame(bits, "order_id bigint, bit bigint, slices bigint")
-    members = items.join(F.broadcast(orders), "order_id")  # at most _MASK_BITS rows
-    return members, materialize(members.groupBy("sku_id").agg(F.bit_or("bit").alias("mask")))
-
-
-def _mask_candidates(members: DataFrame, masks: DataFrame, n: int) -> DataFrame:
-    """``low, high`` pairs that include each SKU's ``n`` best partners by the largest orders alone.
-
-    Two SKUs' count is complete at the smallest order they share, and depends there only on which larger orders each
-    lies in: its ``profile``. SKUs with one profile are interchangeable but for their ids. So only profiles are
-    compared, each represented by its ``n + 1`` lowest ids, and an order that dwarfs the others has very few of them.
+
+    def dealt(lines: DataFrame, block: str, at_least: int) -> DataFrame:
+        blocks = max(ceil(lines.count() / _LINES_PER_BLOCK), at_least)
+        return lines.withColumn(block, F.pmod(F.xxhash64("sku_id"), blocks))
+
+    def count(own: pa.Table, theirs: pa.Table) -> pa.Table:
+        members, found = _split(theirs, "order_id", "sku_id"), []
+        for sku, orders in _split(own, "sku_id", "order_id").items():
+            others, shared = np.unique(np.concatenate([members[order] for order in orders]), return_counts=True)
+            best = np.argsort(-shared, kind="stable")[:n]
+            found.append([np.full(len(best), sku), others[best], shared[best]])
+        return pa.table(list(np.hstack(found)), ["asker", "other", "shared"])
+
+    cores = asking.sparkSession.sparkContext.defaultParallelism
+    asking, rivals = dealt(asking, "row", cores), dealt(rivals, "column", 1)
+    own = lookup(asking, rivals.select("order_id", "column").distinct(), "order_id")
+    theirs = lookup(rivals, asking.select("order_id", "row").distinct(), "order_id")
+    theirs = theirs.selectExpr("row as their_row", "column as their_column", "order_id as order_id", "sku_id as sku_id")
+    tiles = own.groupBy("row", "column").cogroup(theirs.groupBy("their_row", "their_column"))
+    counted = tiles.applyInArrow(count, "asker bigint, other bigint, shared bigint")
+    return top_within(counted, ["asker"], [F.desc("shared"), "other"], n).select("asker", "other")
+
+
+def _split(lines: pa.Table, key: str, value: str) -> dict[int, np.ndarray]:
+    lines = lines.sort_by(key)
+    keys, starts = np.unique(lines[key].to_numpy(), return_index=True)
+    return dict(zip(keys, np.split(lines[value].to_numpy(), starts[1:]), strict=True))
+
+
+def _large_candidates(members: DataFrame, profiles: DataFrame, counted: DataFrame, n: int) -> DataFrame:
+    """``low, high`` pairs with the ``n`` best partners, by the large orders alone, of every SKU that could use them.
+
+    A SKU has no use for them if ``n`` partners each share more ordinary orders with it than it has large ones. SKUs
+    with the same profile are interchangeable but for their ids, so one of them asks and the ``n + 1`` lowest compete.
     """
-    profiled = materialize(members.join(masks, "sku_id").withColumn("profile", F.expr("mask & (2 * bit - 1)")))
-    lowest = top_within(profiled, ["profile"], ["sku_id"], n + 1)
-    profiles = lowest.where("sequence = 1").selectExpr("bit", "pmod(xxhash64(profile), slices) as slice", "profile")
-    rivals = lowest.selectExpr("bit", "explode(sequence(0, slices - 1)) as slice", "mask", "sku_id as other")
-    compared = profiles.join(rivals.hint("shuffle_merge"), ["bit", "slice"])
-    best = top_within(compared, ["profile"], [F.expr("bit_count(profile & mask)").desc(), "other"], n + 1)
-    pairs = lookup(profiled.select("profile", "sku_id"), materialize(best.select("profile", "other")), "profile")
-    return pairs.where("sku_id != other").selectExpr("least(sku_id, other) as low", "greatest(sku_id, other) as high")
+    to_beat = _best_partners(counted, n).where(F.col("rank") == n).select("sku_id", "shared_orders")
+    undecided = profiles.join(to_beat, "sku_id", "left").where("coalesce(shared_orders, 0) <= profile.orders")
+    undecided = materialize(undecided.select("profile", "sku_id"))
+    askers = materialize(undecided.groupBy("profile").agg(F.min("sku_id").alias("asker")))
+    asking, rivals = (
+        materialize(lookup(members.select("order_id", "sku_id"), skus, "sku_id", "left_semi"))
+        for skus in (askers.selectExpr("asker as sku_id"), top_within(profiles, ["profile"], ["sku_id"], n + 1))
+    )
+    best = materialize(_most_shared(asking, rivals, n + 1).join(askers, "asker"))
+    return lookup(undecided, best, "profile").where("sku_id != other").selectExpr(*_UNORDERED)
+
+
+def _large_counts(pairs: DataFrame, members: DataFrame, profiles: DataFrame) -> DataFrame:
+    """How many large orders each of the stored pairs shares, going through the mask words of its rarer SKU."""
+    words = members.groupBy("sku_id", F.expr("number div 64 as word"))
+    masks = materialize(words.agg(F.expr("bit_or(shiftleft(1L, int(number % 64))) as bits")))
+    sizes = profiles.select("sku_id", "profile.orders")
+    sized = lookup_each(pairs, {side: sizes.toDF(side, f"{side}_orders") for side in ("low", "high")})
+    rarer, other = "if(low_orders < high_orders, low, high)", "if(low_orders < high_orders, high, low)"
+    turned = sized.selectExpr("low", "high", f"{rarer} as sku_id", f"{other} as other")
+    met = turned.join(masks, "sku_id").join(masks.toDF("other", "word", "other_bits"), ["other", "word"])
+    return met.selectExpr("low", "high", "bit_count(bits & other_bits) as shared_orders")
 
 
-def _shared_orders(items: DataFrame, n: int, chunk_size: int) -> DataFrame:
+def _shared_orders(items: DataFrame, n: int, large_order: int) -> DataFrame:
     """``low, high, shared_orders`` for a set of pairs that includes every SKU's ``n`` best."""
-    long_orders = items.groupBy("order_id").agg(F.count("*").alias("size")).where(F.col("size") > chunk_size)
-    largest = long_orders.orderBy(F.desc("size"), "order_id").take(_MASK_BITS)
-    ordinary = items.where(~F.col("order_id").isin([order.order_id for order in largest]))
-    counted = _counted_pairs(ordinary, materialize(long_orders) if len(largest) == _MASK_BITS else None, chunk_size)
-    if not largest:
-        return counted.groupBy("low", "high").agg(F.count("*").alias("shared_orders"))
-
-    members, masks = _mask_members(items, largest, chunk_size)
-    pairs = counted.withColumn("seen", F.lit(1)).union(_mask_candidates(members, masks, n).withColumn("seen", F.lit(0)))
-    totals = stored = materialize(pairs.groupBy("low", "high").agg(F.sum("seen").alias("seen")))
-    for side in ("low", "high"):
-        totals = lookup(totals, masks.toDF(side, f"{side}_mask"), side, "left", keys_of=stored)
-    return totals.selectExpr("low", "high", "seen + coalesce(bit_count(low_mask & high_mask), 0) as shared_orders")
-
-
-def bought_together(lines: DataFrame, skus: DataFrame, n: int = 5, chunk_size: int = 256) -> DataFrame:
+
+    def added_up(one: DataFrame, other: DataFrame) -> DataFrame:
+        return one.union(other).groupBy("low", "high").agg(F.sum("shared_orders").alias("shared_orders"))
+
+    large = materialize(items.groupBy("order_id").count().where(F.col("count") > large_order).drop("count"))
+    if large.isEmpty():
+        return _counted_pairs(items)
+    counted = materialize(_counted_pairs(lookup(items, large, "order_id", "left_anti")))
+    members = materialize(lookup(items, number_rows(large, ["order_id"], "number"), "order_id"))
+    # A SKU's profile stands for its set of large orders: their number and a 128-bit hash.
+    hashes = (F.bit_xor(F.xxhash64("number", F.lit(seed))).alias(f"hash_{seed}") for seed in range(2))
+    profile = F.struct(F.count("*").alias("orders"), *hashes)
+    profiles = materialize(members.groupBy("sku_id").agg(profile.alias("profile")))
+    candidates = _large_candidates(members, profiles, counted, n).withColumn("shared_orders", F.lit(0))
+    pairs = materialize(added_up(counted, candidates))
+    return added_up(pairs, _large_counts(pairs, members, profiles))
+
+
+def bought_together(lines: DataFrame, skus: DataFrame, n: int = 5, large_order: int = 256) -> DataFrame:
     """For each known SKU the ``n`` others that share most orders with it, and the cosine of their sets of orders.
 
-    An order counts as large from ``chunk_size`` SKUs on; the setting affects speed only.
+    An order counts as large above ``large_order`` SKUs; the setting affects speed only.
     """
     ordered = lines.select("order_id", "sku_id").dropna()
     items = materialize(keep_known(ordered, skus, "sku_id").distinct())
-    both_ways = _shared_orders(items, n, chunk_size).selectExpr(
-        "stack(2, low, high, high, low) as (sku_id, other_sku_id)", "shared_orders"
-    )
-    best = materialize(top_within(both_ways, ["sku_id"], [F.desc("shared_orders"), "other_sku_id"], n, "rank"))
+    best = materialize(_best_partners(_shared_orders(items, n, large_order), n))
     orders = items.groupBy("sku_id").agg(F.count("*").cast("double").alias("orders"))
     sized = lookup(best.join(orders, "sku_id"), orders.toDF("other_sku_id", "others"), "other_sku_id", keys_of=best)
     cosine = "shared_orders / sqrt(orders * others) as cosine"

@@ -7,6 +7,7 @@ from math import sqrt
 
 import pytest
 
+from retailmart.operators import cooccurrence
 from retailmart.operators.cooccurrence import bought_together
 from tests.compare import assert_same_rows, in_order
 from tests.shop import frame
@@ -27,20 +28,23 @@ def count_every_pair(orders: list[list[int]], n: int = 5) -> list[tuple]:
     "sizes",
     [
         pytest.param([150, 140, 30, 9, *[3] * 40, 1], id="a few large orders"),
-        pytest.param([150, *[12] * 80, *[2] * 40], id="more large orders than mask bits"),
+        pytest.param([150, *[12] * 80, *[2] * 40], id="more large orders than one mask word holds"),
+        pytest.param([75] * 100, id="a hundred overlapping large orders"),
+        pytest.param([100, 90, 80, *[4] * 1500], id="ordinary orders decide most lists"),
         pytest.param([150, 150, 150], id="copies of the whole catalogue"),
     ],
 )
-def test_large_orders_count_in_full(spark, sizes):
+def test_large_orders_count_in_full(spark, monkeypatch, sizes):
+    monkeypatch.setattr(cooccurrence, "_LINES_PER_BLOCK", 1000)
     chance = random.Random(0)
     orders = [chance.sample(range(150), size) for size in sizes]
     lines = [(number, sku) for number, order in enumerate(orders) for sku in order]
     strays = [(None, 1), (None, 2), (0, None), (0, 999)]
     lines = frame(spark, "order_id bigint, sku_id bigint", [*lines, *lines[::7], *strays])
-    assert_same_rows(bought_together(lines, spark.range(150), chunk_size=4), count_every_pair(orders))
+    assert_same_rows(bought_together(lines, spark.range(150), large_order=4), count_every_pair(orders))
 
 
-def test_an_order_of_a_hundred_thousand_skus_is_not_expanded(spark):
+def test_an_order_of_a_hundred_thousand_skus_is_not_expanded(spark, no_broadcasts):
     skus = spark.range(100_000)
     lines = skus.selectExpr("0L as order_id", "id as sku_id").union(skus.selectExpr("1 + id div 2", "id"))
     found = bought_together(lines, skus)
