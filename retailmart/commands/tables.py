@@ -52,7 +52,7 @@ def register(warehouse: Warehouse) -> DataFrame:
 
 
 def expire(warehouse: Warehouse, entity: Entity, keep: int = 2) -> DataFrame:
-    """Drop a dimension's old snapshots from the catalog, and list the folders that may now be archived."""
+    """Expire a dimension's old snapshots for good, and list the folders that may now be archived."""
     return maintenance.expire_snapshots(warehouse, entity.dimension, keep)
 
 

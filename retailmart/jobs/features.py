@@ -9,6 +9,7 @@ from retailmart.operators import encoding, purchases
 from retailmart.session import side_by_side
 from retailmart.sources import pair_files, schemas
 from retailmart.sources.scratch import materialize
+from retailmart.sources.tables import overwrite_together
 from retailmart.sources.warehouse import Warehouse
 
 # Where the index pairs are exported, relative to the warehouse root.
@@ -52,11 +53,14 @@ def user_sku_mapping(warehouse: Warehouse) -> DataFrame:
     pairs = stored_purchases(warehouse)
     user_index, sku_index = purchases.index_ids(pairs)
     mapped = purchases.format_pairs(purchases.apply_index(pairs, user_index, sku_index))
-    mapped = warehouse.table(schemas.USER_SKU_MAPPING).overwrite(mapped)
+    overwrite_together(
+        (warehouse.table(schemas.USER_SKU_MAPPING), mapped),
+        (warehouse.table(schemas.USER_INDEX), user_index),
+        (warehouse.table(schemas.SKU_INDEX), sku_index),
+    )
+    mapped = warehouse.read(schemas.USER_SKU_MAPPING)
     side_by_side(
         warehouse.spark,
-        partial(warehouse.table(schemas.USER_INDEX).overwrite, user_index),
-        partial(warehouse.table(schemas.SKU_INDEX).overwrite, sku_index),
         partial(pair_files.export_csv, mapped, warehouse.folder(PAIR_CSV_FOLDER).path),
         partial(pair_files.export_text, mapped, warehouse.folder(PAIR_TEXT_FOLDER).path),
     )

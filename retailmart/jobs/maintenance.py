@@ -58,10 +58,14 @@ def validate_order_lines(warehouse: Warehouse) -> tuple[Table, Table]:
 
 
 def expire_snapshots(warehouse: Warehouse, spec: TableSpec, keep: int = 2) -> DataFrame:
-    """Drop all but a dimension's newest snapshots from the catalog, and return each dropped day with its ``folder``.
+    """Expire all but a dimension's newest snapshots, and return each day that this call expired with its ``folder``.
 
-    Archiving or deleting those folders is left to their owner. Until then, registering the table finds them again.
+    No job or catalog reader sees those days again. Archiving or deleting the folders is left to their owner.
     """
-    expired = warehouse.register(spec).expire_partitions(keep)
-    folders = [(day, (warehouse.table(spec).location / f"etl_date={day}").path) for day in expired]
+    if keep < 1:
+        raise ValueError("at least the newest snapshot must be kept")
+    table = warehouse.table(spec)
+    table.recover()
+    folders = [(day, folder.path) for day, folder in table.expire(table.partitions()[:-keep]).items()]
+    warehouse.register(spec)
     return warehouse.spark.createDataFrame(folders, "etl_date string, folder string")

@@ -1,5 +1,6 @@
 """Remembering which steps of a run have finished, so that a restart does only the rest."""
 
+import json
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -18,8 +19,18 @@ class RunLog:
 
     folder: Location
 
+    @classmethod
+    def open(cls, folder: Location, **parameters: object) -> "RunLog":
+        """Start or resume a run. Its finished steps hold only for the ``parameters`` that it was started with."""
+        saved, wanted = folder / "_parameters", json.dumps(parameters, sort_keys=True)
+        if not saved.exists():
+            saved.write_text(wanted)
+        elif (started := saved.read_text()) != wanted:
+            raise ValueError(f"{folder.name} was started with {started}, not {wanted}; run single jobs to redo its work")
+        return cls(folder)
+
     def finished(self) -> set[str]:
-        return {marker.name for marker in self.folder.children()}
+        return {marker.name for marker in self.folder.children("[a-z]*")}
 
     def run(self, **steps: Callable[[], object]) -> None:
         """Run the unfinished ones among independent steps side by side. One that fails does not stop the others."""

@@ -49,9 +49,10 @@ def run_reports(
 ) -> RunLog:
     """A start step, the three sales reports, and an end step that is reached only once all three have succeeded.
 
-    Running it again for the same ``run_date`` does what is left. ``only`` limits an attempt to some of the reports.
+    Running it again for the same ``run_date`` does what is left, and fails if it asks for other results.
+    ``only`` limits an attempt to some of the reports.
     """
-    log = RunLog(warehouse.folder(f"_runs/reports_{run_date}"))
+    log = RunLog.open(warehouse.folder(f"_runs/reports_{run_date}"), year=year, published=reporting is not None)
     steps = _report_steps(warehouse, year, reporting)
     log.run(start=partial(_logger.info, "reports for %s started", year))
     log.run(**{name: steps[name] for name in only})
@@ -73,10 +74,12 @@ def run_nightly(
 ) -> RunLog:
     """All ten jobs, from the shop's tables to recommendations. Jobs hand over only through the warehouse.
 
-    Running it again for the same ``run_date`` does what is left. ``days`` are the days to merge, by default all pending
-    ones. Without a ``shop`` database the loads read the extracts in the warehouse's source layer.
+    Running it again for the same ``run_date`` does what is left, and fails if it asks for other results. ``days`` are
+    the days to merge, by default all pending ones. Without a ``shop`` database the loads read the extracts in the
+    warehouse's source layer.
     """
-    log = RunLog(warehouse.folder(f"_runs/nightly_{run_date}"))
+    parameters = {"year": year, "days": None if days is None else sorted(days), "published": reporting is not None}
+    log = RunLog.open(warehouse.folder(f"_runs/nightly_{run_date}"), **parameters)
 
     def users_and_reports() -> None:
         merge = partial(dimensions.catch_up, warehouse, USERS, now, days)

@@ -5,6 +5,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retailmart.jobs import maintenance
 from retailmart.operators import partitions
 from retailmart.plans.dates import LAST_LOAD
 from retailmart.session import side_by_side
@@ -91,12 +92,12 @@ def sync_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expire_snapshots(spark: SparkSession, data_dir: str, keep: int = 2) -> DataFrame:
     """Drop all but the newest snapshots from copies of both dimensions, and count each day before and after."""
+    warehouse = trial_warehouse(spark, data_dir, copy=[DIM_USERS, DIM_SKUS])
 
     def expire(spec: TableSpec) -> DataFrame:
-        copy = catalog.ScratchCopy(export(spark, data_dir, spec))
-        before = materialize(copy.read().groupBy("etl_date").agg(F.count("*").alias("rows_before")))
-        copy.expire_partitions(keep)
-        after = copy.storage.read().groupBy("etl_date").agg(F.count("*").alias("rows_after"))
+        before = materialize(warehouse.read(spec).groupBy("etl_date").agg(F.count("*").alias("rows_before")))
+        maintenance.expire_snapshots(warehouse, spec, keep)
+        after = warehouse.read(spec).groupBy("etl_date").agg(F.count("*").alias("rows_after"))
         return before.join(after, "etl_date", "left").fillna(0).select(F.lit(spec.name).alias("table_name"), "*")
 
     return reduce(DataFrame.union, side_by_side(spark, partial(expire, DIM_USERS), partial(expire, DIM_SKUS)))

@@ -5,9 +5,10 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
+from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # These only affect speed; results are the same in any session. Iterations and streaming batches run many short
 # queries, so the fixed cost of each one counts.
@@ -49,6 +50,19 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
         spark.conf.set(key, before)
 
 
+def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same rows in a session of their own, so that changed settings reach no other query."""
+    spark, own, view = rows.sparkSession, rows.sparkSession.newSession(), f"handover_{uuid4().hex}"
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if own.conf.get(key, None) != value:
+            own.conf.set(key, value)
+    rows.createGlobalTempView(view)
+    try:
+        return own.table(f"{own.conf.get('spark.sql.globalTempDatabase')}.{view}").select("*")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent actions at once and return their results in order.
 

@@ -6,9 +6,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retailmart.sources import scratch
 from retailmart.sources.files import Location
-from retailmart.sources.schemas import TableSpec
 from retailmart.sources.tables import Table
 
 
@@ -24,13 +22,16 @@ def _text(value: str) -> str:
 class CatalogTable:
     """A table as the catalog knows it. Readers by name see only the partitions listed there."""
 
-    spark: SparkSession
+    table: Table
     database: str
-    spec: TableSpec
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.table.spark
 
     @property
     def name(self) -> str:
-        return f"{_identifier(self.database)}.{_identifier(self.spec.name)}"
+        return f"{_identifier(self.database)}.{_identifier(self.table.spec.name)}"
 
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
@@ -41,40 +42,40 @@ class CatalogTable:
         return sorted(unquote(row.partition.partition("=")[2]) for row in listed)
 
     def sync_partitions(self, value: str | None = None) -> None:
-        """Add one partition that was written outside the catalog or, without ``value``, discover all of them."""
+        """Add one partition that was written outside the catalog or, without ``value``, match the table's folders."""
         if value is None:
-            self.spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
+            stored, listed = self.table.partition_folders().keys(), set(self.partitions())
+            self._alter("ADD IF NOT EXISTS", " ", stored - listed)
+            if listed - stored:
+                self._require_external()
+                self._alter("DROP IF EXISTS", ", ", listed - stored)
         else:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {self._partition_clauses([value])}")
+            self._alter("ADD IF NOT EXISTS", " ", [value])
         self.spark.catalog.refreshTable(self.name)
 
-    def expire_partitions(self, keep: int) -> list[str]:
-        """Drop all but the ``keep`` greatest partitions from the catalog and return their values.
-
-        The folders of a registered table stay for their owner to archive or delete. A table whose files the catalog
-        would delete along with the partitions is refused, unless it is a :class:`ScratchCopy`.
-        """
-        if keep < 1:
-            raise ValueError("at least the newest partition must be kept")
-        if not isinstance(self, ScratchCopy) and self.spark.catalog.getTable(self.name).tableType != "EXTERNAL":
-            raise PermissionError(f"dropping partitions of {self.name} would delete files that this run did not write")
-        expired = self.partitions()[:-keep]
-        if expired:
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {self._partition_clauses(expired)}")
-        return expired
-
-    def _partition_clauses(self, values: Iterable[str]) -> str:
-        return ", ".join(f"PARTITION ({_identifier(self.spec.partition_by)} = {_text(value)})" for value in values)
-
-    def create(self, home: Location, folder: Location | None = None) -> None:
-        """Create the database at ``home`` if need be, and the table over ``folder`` or else as a managed one."""
+    def create(self, home: Location) -> None:
+        """Create the database at ``home`` if need be, and the name for the table's folder."""
+        spec = self.table.spec
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(self.database)} LOCATION {_text(home.absolute())}")
-        clauses = [f"CREATE TABLE IF NOT EXISTS {self.name} ({self.spec.schema}) USING parquet"]
-        if self.spec.partition_by:
-            clauses.append(f"PARTITIONED BY ({_identifier(self.spec.partition_by)})")
-        if folder is not None:
-            clauses.append(f"LOCATION {_text(folder.absolute())}")
-        self.spark.sql(" ".join(clauses))
+        clauses = [f"CREATE TABLE IF NOT EXISTS {self.name} ({spec.schema}) USING {_identifier(spec.format)}"]
+        if spec.partition_by:
+            clauses.append(f"PARTITIONED BY ({_identifier(spec.partition_by)})")
+        self.spark.sql(" ".join([*clauses, f"LOCATION {_text(self.table.location.absolute())}"]))
+
+    def forget(self) -> None:
+        """Take the name out of the catalog, if it is there. The files stay."""
+        if self.spark.catalog.tableExists(self.name):
+            self._require_external()
+            self.spark.sql(f"DROP TABLE {self.name}")
+
+    def _require_external(self) -> None:
+        if self.spark.catalog.getTable(self.name).tableType != "EXTERNAL":
+            raise PermissionError(f"{self.name} is a managed table, so the catalog would delete its files")
+
+    def _alter(self, action: str, separator: str, values: Iterable[str]) -> None:
+        column = _identifier(self.table.spec.partition_by)
+        if clauses := separator.join(f"PARTITION ({column} = {_text(value)})" for value in sorted(values)):
+            self.spark.sql(f"ALTER TABLE {self.name} {action} {clauses}")
 
     def path(self) -> str:
         """The folder that the name stands for."""
@@ -82,26 +83,15 @@ class CatalogTable:
         return next(row.data_type for row in reversed(described) if row.col_name == "Location")
 
 
-class ScratchCopy(CatalogTable):
-    """A copy of a table in a new scratch database that owns its files: a dropped partition leaves storage too."""
-
-    def __init__(self, original: Table):
-        home = scratch.new_database(original.spark, "copy")
-        super().__init__(original.spark, home.name, original.spec)
-        self.create(home)
-        original.read().select(*self.read().columns).write.insertInto(self.name)
-        self.storage = Table(original.spec, home / original.spec.name, read_only=True)
-
-
 def register_table(table: Table, database: str, database_home: Location) -> CatalogTable:
     """Expose a folder as ``<database>.<name>`` with its declared schema and all its partitions, copying nothing.
 
-    Registering again only picks up new partitions, and dropping the name leaves the files in place.
+    Registering again only follows new and expired partitions, and dropping the name leaves the files in place.
     """
-    named = CatalogTable(table.spark, database, table.spec)
+    named = CatalogTable(table, database)
     if not table.spark.catalog.tableExists(named.name):
         table.location.make_folder()
-        named.create(database_home, table.location)
+        named.create(database_home)
     elif unquote(named.path()) != unquote(table.location.absolute()):
         raise ValueError(f"{named.name} already stands for {named.path()}, not {table.location.path}")
     if table.spec.partition_by:

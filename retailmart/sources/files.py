@@ -1,5 +1,6 @@
 """Listings and marker files on any file system that Spark can reach."""
 
+from contextlib import closing
 from dataclasses import dataclass
 from functools import cached_property
 from uuid import uuid4
@@ -44,6 +45,11 @@ class Location:
         file_system, path = (self / pattern)._hadoop
         return [self / name for name in sorted(s.getPath().getName() for s in file_system.globStatus(path) or ())]
 
+    def holders(self, pattern: str, marker: str) -> list["Location"]:
+        """Those of the :meth:`children` that hold a file called ``marker``."""
+        file_system, path = (self / pattern / marker)._hadoop
+        return [self / name for name in sorted(s.getPath().getParent().getName() for s in file_system.globStatus(path) or ())]
+
     def require_replaceable(self, *prefixes: str) -> None:
         """Fail unless this is unused or holds only an earlier Spark output, so that a mistyped path costs no data.
 
@@ -66,6 +72,19 @@ class Location:
         file_system, path = self._hadoop
         file_system.createNewFile(path)
 
+    def write_text(self, text: str) -> None:
+        """Create a small file, which appears whole or not at all."""
+        draft = self.sibling(f".{self.name}.{uuid4().hex}")
+        file_system, path = draft._hadoop
+        with closing(file_system.create(path, False)) as stream:
+            stream.write(text.encode())
+        draft.rename(self)
+
+    def read_text(self) -> str:
+        file_system, path = self._hadoop
+        with closing(file_system.open(path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
     def rename(self, target: "Location") -> None:
         """Give this entry a name that is not taken yet."""
         file_system, path = self._hadoop

@@ -14,7 +14,8 @@ class TableSpec:
 
     A row's identity is ``key`` within its partition. ``order_by`` names the columns that decide between rows with the
     same identity. Reading a ``required`` table that is missing is an error, since a job would otherwise replace its
-    results with nothing; any other table counts as empty until it is first written.
+    results with nothing; any other table counts as empty until it is first written. ``format`` is that of its files:
+    ``parquet`` or ``orc``.
     """
 
     name: str
@@ -24,6 +25,7 @@ class TableSpec:
     order_by: tuple[str, ...] = ()
     partition_by: str | None = None
     required: bool = False
+    format: str = "parquet"
 
     @property
     def schema(self) -> str:
@@ -142,11 +144,8 @@ LIVE_PRODUCT_SALES = TableSpec(
 LIVE_TOP_PRODUCTS = TableSpec(
     "live_top_products", "result", _MONTH | dict(measure="string", sequence="int") | _PRODUCT_SALES, partition_by="year"
 )
-SEEN_HEADERS = TableSpec(
-    "seen_order_headers", "ml", dict(order_id=ID, user_id=ID, batch="bigint"), partition_by="batch"
-)
-SEEN_LINES = TableSpec(
-    "seen_order_lines", "ml", dict(order_id=ID, sku_id=ID, order_date=TIME, batch="bigint"), partition_by="batch"
+SEEN_ORDERS = TableSpec(
+    "seen_orders", "ml", dict(order_id=ID, **_PURCHASE, order_date=TIME, id_range="bigint"), partition_by="id_range"
 )
 LIVE_PURCHASES = _bucketed(
     "live_purchases", "ml", _PURCHASE | dict(first_order_date=TIME, last_batch="bigint"), key=("user_id", "sku_id")

@@ -1,13 +1,16 @@
-"""Parquet tables that can be read by partition, replaced, appended to and upserted.
+"""Tables of Parquet or ORC files that can be read by partition, replaced, appended to and upserted.
 
 Partitions are replaced with Spark's dynamic overwrite, which stages the files and renames each partition folder into
 place when the job commits. On a file system with atomic renames a new partition therefore appears whole or not at all.
-A table has one writer at a time.
+Rows that replace stored ones are first computed in full and saved beside the table. A failure up to then leaves the old
+rows. After one beyond that, readers get an error until the next write has put things right. A table has one writer at a
+time.
 """
 
 import logging
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -16,11 +19,12 @@ from pyspark.sql.types import StructType
 
 from retailmart.operators.partitions import distinct_values, scan_latest_partition
 from retailmart.operators.ranking import latest_per_key
+from retailmart.session import side_by_side
 from retailmart.sources.files import Location, OwnFolder
 from retailmart.sources.schemas import TableSpec
 from retailmart.sources.scratch import materialize
 
-_PENDING = "_pending"
+_EXPIRED = "_EXPIRED"
 _READY = "_READY"
 _PUBLISHED = "_PUBLISHED"
 
@@ -53,22 +57,24 @@ class Table:
             if self.spec.required:
                 raise FileNotFoundError(f"table {self.spec.name} is missing at {self.location.path}")
             return self._empty()
-        if partitions is None:
+        expired = self.expired()
+        if partitions is None and not expired:
             return self._scan([self.location], extra_columns)
-        wanted = list(partitions)
-        if folders := self._partition_folders():
+        folders = self.partition_folders()
+        wanted = list(folders if partitions is None else partitions)
+        if folders or expired:
             return self._scan([folders[value] for value in wanted if value in folders], extra_columns)
         return self._scan([self.location], extra_columns).where(F.col(self.spec.partition_by).isin(wanted))
 
     def partitions(self) -> list[str]:
         """The partition values, ascending as text. Only a flat export has to be scanned for them."""
-        if folders := self._partition_folders():
+        if folders := self.partition_folders():
             return sorted(folders)
         return distinct_values(self.read(), self.spec.partition_by)
 
     def latest(self) -> DataFrame:
         """The rows of the greatest partition: a dimension's current snapshot."""
-        if folders := self._partition_folders():
+        if folders := self.partition_folders():
             return self.read([max(folders)])
         return scan_latest_partition(self.read(), self.spec.partition_by)
 
@@ -78,18 +84,17 @@ class Table:
         self._writer(rows).mode("errorifexists").save()
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
-        """Replace the whole table with rows that were not read from it, and return it as stored."""
-        self.recover()
-        self.location.require_replaceable(f"{self.spec.partition_by}=")
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").save()
+        """Replace the whole table, and return it as stored."""
+        overwrite_together((self, rows))
         return self.read()
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without touching stored ones. A keyed table skips the keys it holds, so a retry doubles nothing."""
         self.recover()
         if self.spec.key:
+            touched = self.spec.partition_by and distinct_values(rows, self.spec.partition_by)
             # Structs compare nulls as equal, which is what a key with a null part needs.
-            stored = self.read().select(F.struct(*self.identity).alias("_stored"))
+            stored = self.read(touched).select(F.struct(*self.identity).alias("_stored"))
             rows = rows.join(stored, F.struct(*self.identity) == F.col("_stored"), "left_anti")
         self._writer(rows).mode("append").save()
 
@@ -122,14 +127,13 @@ class Table:
     ) -> None:
         """Rewrite the partitions that ``batch`` touches as ``combine(their stored rows, batch)``.
 
-        Naming the ``partitions`` saves a pass over the batch. Before stored rows are overwritten, the result is saved
-        beside the table, so that a stop in the middle of the swap loses nothing: :meth:`recover` finishes it.
+        Naming the ``partitions`` saves a pass over the batch.
         """
         if (column := self.spec.partition_by) is None:
             raise ValueError(f"table {self.spec.name} needs a partition column to be merged into")
         self.recover()
         touched = distinct_values(batch, column) if partitions is None else list(partitions)
-        rewritten = sorted(self._partition_folders().keys() & set(touched))
+        rewritten = sorted(self.partition_folders().keys() & set(touched))
         _logger.info("%s: merging into %d partitions, of which %d exist", self.spec.name, len(touched), len(rewritten))
         merged = combine(self.read(rewritten, extra_columns=True), batch)
         # A stray row would replace a partition whose stored rows were not merged.
@@ -138,20 +142,43 @@ class Table:
         if not rewritten:
             self._swap_in(merged)
         elif partitions is None or not batch.isEmpty():
-            saved = OwnFolder(self.location / _PENDING, "merge")
+            saved = OwnFolder(self._pending, "merge")
             merged = materialize(self._conform(merged), saved)
             (saved.location / _READY).touch()
             self._publish(merged, saved.location)
             saved.remove()
 
+    def delete(self, keys: DataFrame, partition: str) -> None:
+        """Take the rows with the given keys out of one partition. If none would be left, the partition expires."""
+        self.recover()
+        stored, key = self.read([partition]), list(self.spec.key)
+        doomed = stored.join(keys, key, "left_semi")
+        if stored.join(keys, key, "left_anti").isEmpty():
+            self.expire([partition])
+        else:
+            self.merge(doomed, lambda rows, _: rows.join(keys, key, "left_anti"), [partition])
+
+    def expire(self, partitions: Iterable[str]) -> dict[str, Location]:
+        """Take partitions out of the table for good, and return their folders for the owner to archive or delete.
+
+        The mark lies in the partition's folder, so it lasts until that is removed or the partition is written anew.
+        """
+        self.recover()
+        folders = self.partition_folders()
+        expiring = {value: folders[value] for value in partitions if value in folders}
+        for folder in expiring.values():
+            (folder / _EXPIRED).touch()
+        return expiring
+
+    def expired(self) -> set[str]:
+        """The values of the expired partitions whose folders are still there."""
+        return set(self._by_value(self.location.holders(f"{self.spec.partition_by}=*", _EXPIRED)))
+
     def recover(self) -> None:
-        """Finish a merge that was stopped while it swapped partitions. Every write starts with this."""
-        if self.read_only:
-            raise PermissionError(f"table {self.spec.name} at {self.location.path} is read-only")
-        if self.spec.partition_by and self.location.children("*.parquet"):
-            raise ValueError(f"{self.location.path} is not partitioned by {self.spec.partition_by}; import it first")
+        """Finish a write that was stopped while it replaced stored rows. Every write that keeps any starts with this."""
+        self._require_writable()
         for saved in self._unpublished():
-            _logger.warning("%s: finishing the stopped merge saved at %s", self.spec.name, saved.path)
+            _logger.warning("%s: finishing the stopped write saved at %s", self.spec.name, saved.path)
             self._publish(self.spark.read.parquet(saved.path), saved)
 
     @property
@@ -159,15 +186,32 @@ class Table:
         """The columns that tell one row from all others."""
         return [column for column in (self.spec.partition_by, *self.spec.key) if column]
 
-    def _partition_folders(self) -> dict[str, Location]:
-        prefix = f"{self.spec.partition_by}="
-        return {unquote(folder.name.removeprefix(prefix)): folder for folder in self.location.children(f"{prefix}*")}
+    def partition_folders(self) -> dict[str, Location]:
+        """The folder of each partition that has not expired; none for a flat export."""
+        folders = self._by_value(self.location.children(f"{self.spec.partition_by}=*"))
+        expired = self.expired() if folders else ()
+        return {value: folder for value, folder in folders.items() if value not in expired}
+
+    @staticmethod
+    def _by_value(folders: list[Location]) -> dict[str, Location]:
+        return {unquote(folder.name.partition("=")[2]): folder for folder in folders}
+
+    @property
+    def _pending(self) -> Location:
+        """Where replacements are saved: outside the table's folder, which an overwrite empties."""
+        return self.location.sibling("_pending") / self.location.name
 
     def _unpublished(self) -> list[Location]:
-        return [saved for saved in (self.location / _PENDING).children() if (saved / _READY).exists()]
+        return self._pending.holders("*", _READY)
+
+    def _require_writable(self) -> None:
+        if self.read_only:
+            raise PermissionError(f"table {self.spec.name} at {self.location.path} is read-only")
+        if self.spec.partition_by and self.location.children(f"*.{self.spec.format}"):
+            raise ValueError(f"{self.location.path} is not partitioned by {self.spec.partition_by}; import it first")
 
     def _require_settled(self) -> None:
-        if self.spec.partition_by and not self.read_only and self._unpublished():
+        if not self.read_only and self._unpublished():
             raise UnfinishedWrite(self.location.path)
 
     def _empty(self) -> DataFrame:
@@ -179,13 +223,13 @@ class Table:
             return self._empty()
         paths = [folder.path for folder in folders]
         options = {} if folders == [self.location] else {"basePath": self.location.path}
-        rows = self.spark.read.options(**options).schema(self.spec.schema).parquet(*paths)
+        rows = self.spark.read.load(paths, self.spec.format, self.spec.schema, **options)
         extras = []
         if extra_columns and rows.inputFiles():
-            found = self.spark.read.options(mergeSchema=True, **options).parquet(*paths).schema
+            found = self.spark.read.load(paths, self.spec.format, mergeSchema=True, **options).schema
             extras = [field for field in found if field.name not in self.spec.columns]
         if extras:
-            rows = self.spark.read.options(**options).schema(StructType([*rows.schema, *extras])).parquet(*paths)
+            rows = self.spark.read.load(paths, self.spec.format, StructType([*rows.schema, *extras]), **options)
         # Spark puts the partition column last, wherever it was declared.
         columns = [*self.spec.columns, *(field.name for field in extras)]
         return rows if self.spec.partition_by in (None, columns[-1]) else rows.select(*columns)
@@ -195,12 +239,44 @@ class Table:
         return rows.selectExpr(*declared, *(f"`{name}`" for name in rows.columns if name not in self.spec.columns))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        writer = self._conform(rows).write.format("parquet").option("path", self.location.path)
+        writer = self._conform(rows).write.format(self.spec.format).option("path", self.location.path)
         return writer.partitionBy(self.spec.partition_by) if self.spec.partition_by else writer
 
     def _swap_in(self, rows: DataFrame) -> None:
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save()
 
+    def _replace_all(self, rows: DataFrame) -> None:
+        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").save()
+
     def _publish(self, rows: DataFrame, saved: Location) -> None:
-        self._swap_in(rows)
-        (saved / _READY).rename(saved / _PUBLISHED)
+        (self._replace_all if saved.name.startswith("overwrite") else self._swap_in)(rows)
+        _retire(saved)
+
+
+def overwrite_together(*replacements: tuple[Table, DataFrame]) -> None:
+    """Replace tables that belong together. Whatever fails, a reader never gets old rows of one and new of another."""
+    tables = [table for table, _ in replacements]
+    for table in tables:
+        table._require_writable()
+        table.location.require_replaceable(f"{table.spec.partition_by}=")
+    spark, folders = tables[0].spark, [OwnFolder(table._pending, "overwrite") for table in tables]
+    saves = (partial(materialize, t._conform(rows), saved) for (t, rows), saved in zip(replacements, folders, strict=True))
+    try:
+        computed = side_by_side(spark, *saves)
+    except Exception:
+        for saved in folders:
+            saved.remove()
+        raise
+    for table, saved in zip(tables, folders, strict=True):
+        superseded = table._unpublished()
+        (saved.location / _READY).touch()
+        for earlier in superseded:
+            _retire(earlier)
+    steps = zip(tables, computed, folders, strict=True)
+    side_by_side(spark, *(partial(table._publish, rows, saved.location) for table, rows, saved in steps))
+    for saved in folders:
+        saved.remove()
+
+
+def _retire(saved: Location) -> None:
+    (saved / _READY).rename(saved / _PUBLISHED)

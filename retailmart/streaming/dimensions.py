@@ -1,6 +1,7 @@
 """Loading and merging users and SKUs as their changes arrive."""
 
 from datetime import date, datetime
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,8 @@ def stream_ingest(
     """Upsert a stream of source rows into the raw partition of the day before ``run_date``.
 
     The high-water mark is read once, at the first start. If batches moved it, a row that arrives after a newer one of
-    another id would be lost.
+    another id would be lost. A batch of ids that are new to the day only adds its own files. The day is rewritten
+    only for a batch that replaces one of its rows.
     """
     progress = Progress(warehouse, entity.raw.name)
     raw = warehouse.table(entity.raw)
@@ -31,13 +33,24 @@ def stream_ingest(
     raw.recover()
     saved = progress.at_first_start("mark", lambda: stored_mark(warehouse, entity) or "")
     mark = datetime.fromisoformat(saved) if saved else None
-    fresh = stamp_partition(new_rows(warehouse, entity, changes, mark), day)
+    fresh = stamp_partition(new_rows(warehouse, entity, changes, mark), day).dropna(subset="id")
+    order = list(dict.fromkeys([*entity.raw.order_by, *entity.raw.columns]))
+    named = warehouse.register(entity.raw)
+    announce_day = cache(partial(named.sync_partitions, day))
 
     def load(batch: DataFrame, _: int) -> None:
-        raw.upsert(batch, [day], keep_newer=True)
-        warehouse.register(entity.raw)
-
-    return progress.start(fresh, load, every)
+        raw.recover()
+        stored = raw.read([day]).select("id", F.struct(*order).alias("_stored"))
+        winners = batch.join(stored, "id", "left").where(F.isnull("_stored") | (F.struct(*order) > F.col("_stored")))
+        changed, replacing = winners.agg(F.count("*"), F.count("_stored")).first()
+        if replacing:
+            raw.upsert(batch, [day], keep_newer=True)
+        elif changed:
+            raw.append(batch)
+            announce_day()
+        warehouse.spark.catalog.refreshTable(named.name)
+
+    return progress.start(fresh, load, every, condense=lambda rows: latest_per_key(rows, ["id"], order))
 
 
 def _newest_skus(rows: DataFrame) -> DataFrame:

@@ -1,21 +1,29 @@
 """Purchases, baskets and recommendations that stay current as orders and pair files arrive."""
 
 from functools import partial
+from itertools import pairwise
+from statistics import median_high
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from retailmart.jobs.recommendations import load_model
+from retailmart.operators.partitions import distinct_values
 from retailmart.operators.purchases import PAIR, find_purchases, join_purchases, purchases_of
-from retailmart.operators.scoring import recommend_per_user
+from retailmart.operators.scoring import recommend_per_user, sku_search
 from retailmart.session import side_by_side
 from retailmart.sources import schemas
+from retailmart.sources.files import Location
 from retailmart.sources.scratch import materialize
+from retailmart.sources.tables import Table
 from retailmart.sources.warehouse import Warehouse
 from retailmart.streaming.batches import BUCKETS, Progress
 from retailmart.streaming.live_tables import LiveTable
 
+_NARROWEST_RANGE = 1 << 20
+_MOST_WRITES_PER_RANGE = 16
+
 
 def _live_purchases(warehouse: Warehouse) -> LiveTable:
     earliest = [F.min("first_order_date").alias("first_order_date"), F.max("last_batch").alias("last_batch")]
@@ -32,46 +40,73 @@ def _live_baskets(warehouse: Warehouse) -> LiveTable:
 
 
 def stream_purchase_pairs(
-    warehouse: Warehouse, lines: DataFrame, headers: DataFrame, every: str | None = None, buckets: int = BUCKETS
+    warehouse: Warehouse,
+    lines: DataFrame,
+    headers: DataFrame,
+    every: str | None = None,
+    buckets: int = BUCKETS,
+    range_width: int | None = None,
 ) -> StreamingQuery:
     """Record each purchase once, with its first order date, from a stream of order lines and one of order headers.
 
     A partner may come at any later time, so both sides have to be kept for good. A stream-to-stream join would keep
-    them in executor state, each order in one task. They are logged in tables instead, which a batch only adds to and
-    reads within its own range of order ids.
+    them in executor state, each order in one task. They are logged in a table instead, partitioned into ranges of
+    ``range_width`` order ids. A batch opens only the ranges that it holds, and compacts those that have gathered many
+    files. The width is fixed at the first batch, which by default decides it.
     """
     progress = Progress(warehouse, schemas.LIVE_PURCHASES.name)
     purchases = _live_purchases(warehouse)
-    seen_lines = warehouse.table(schemas.SEEN_LINES)
-    seen_headers = warehouse.table(schemas.SEEN_HEADERS)
+    history = warehouse.table(schemas.SEEN_ORDERS)
     bucket = progress.bucket("user_id", buckets)
     skus = materialize(warehouse.latest(schemas.DIM_SKUS).select("id"))
 
     lines = lines.select("order_id", "sku_id", "order_date").dropna(subset=["order_id", "sku_id"])
     events = lines.unionByName(headers.select("order_id", "user_id").dropna(), allowMissingColumns=True)
 
-    def condense(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("order_id", *PAIR).agg(F.min("order_date").alias("order_date"))
+    def matches(with_lines: DataFrame, with_headers: DataFrame) -> DataFrame:
+        return join_purchases(with_lines.dropna(subset="sku_id"), with_headers, skus, ["order_date"])
 
     def match(batch: DataFrame, number: int) -> None:
-        batch = batch.withColumn("batch", F.lit(number))
-        new_lines = batch.dropna(subset="sku_id").select(*schemas.SEEN_LINES.columns)
-        new_headers = batch.dropna(subset="user_id").select(*schemas.SEEN_HEADERS.columns)
-        order_range, _, _ = side_by_side(
-            warehouse.spark,
-            batch.agg(F.min("order_id"), F.max("order_id")).first,
-            partial(seen_lines.replace_partitions, new_lines),
-            partial(seen_headers.replace_partitions, new_headers),
-        )
-        in_range = F.col("order_id").between(*order_range)
-        all_headers = seen_headers.read().where(in_range)
-        earlier_lines = seen_lines.read().where(in_range & (F.col("batch") < number))
-        found = join_purchases(new_lines, all_headers, skus, ["order_date"])
-        found = found.union(join_purchases(earlier_lines, new_headers, skus, ["order_date"]))
+        width = 1 if batch.isEmpty() else progress.at_first_start("width", lambda: range_width or _range_width(batch))
+        batch = batch.withColumn("id_range", F.expr(f"order_id div {width}"))
+        ranges = distinct_values(batch, "id_range")
+        history.recover()
+        earlier = history.read(ranges)
+        found = matches(batch, batch.unionByName(earlier)).union(matches(earlier, batch))
         found = found.groupBy(*PAIR).agg(F.min("order_date").alias("first_order_date"))
-        purchases.apply(materialize(found.withColumn("bucket", bucket)), number)
+        found = materialize(found.withColumn("bucket", bucket))
+        side_by_side(warehouse.spark, partial(purchases.apply, found, number), partial(_log, history, batch, ranges))
+
+    return progress.start(events, match, every, condense=_earliest)
+
+
+def _earliest(events: DataFrame) -> DataFrame:
+    return events.groupBy(*events.drop("order_date").columns).agg(F.min("order_date").alias("order_date"))
+
+
+def _range_width(batch: DataFrame) -> int:
+    """The span of ids that typically holds a quarter of a batch, so that a batch in order touches only a few ranges."""
+    (quartiles,) = batch.agg(F.percentile_approx("order_id", [0.0, 0.25, 0.5, 0.75, 1.0])).first()
+    return max(median_high(high - low for low, high in pairwise(quartiles)), _NARROWEST_RANGE)
+
+
+def _log(history: Table, batch: DataFrame, ranges: list[str]) -> None:
+    """Add a batch to its ranges. One that comes again is logged again, which changes no match."""
+
+    def compacted(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return _earliest(stored.unionByName(new)).hint("rebalance", "id_range")
+
+    folders = history.partition_folders()
+    crowded = [value for value in ranges if value in folders and _writes_in(folders[value]) >= _MOST_WRITES_PER_RANGE]
+    in_crowded = F.col("id_range").cast("string").isin(crowded)
+    history.append(batch.where(~in_crowded).hint("rebalance", "id_range"))
+    if crowded:
+        history.merge(batch.where(in_crowded), compacted, crowded)
+
 
-    return progress.start(events, match, every, condense=condense)
+def _writes_in(folder: Location) -> int:
+    """The number of writes that left files in a folder. Spark names a file ``part-<task>-<id of the write>...``."""
+    return len({file.name.split("-")[2] for file in folder.children("part-*")})
 
 
 def current_purchases(warehouse: Warehouse) -> DataFrame:
@@ -110,11 +145,12 @@ def stream_recommendations(
 ) -> StreamingQuery:
     """Keep ``n`` recommendations for each user in ``audience`` current as their order lines arrive.
 
-    The stored model, the headers and the SKUs are those at the start of the query. A batch places and ranks again only
-    the users who have a line in it.
+    The stored model, the headers and the SKUs are those at the start of the query, when the model is indexed. A batch
+    places and ranks again only the users who have a line in it.
     """
     progress = Progress(warehouse, schemas.LIVE_RECOMMENDATIONS.name)
     model = load_model(warehouse)
+    search = sku_search(model)
     bought = warehouse.table(schemas.AUDIENCE_PURCHASES)
     lists = warehouse.table(schemas.LIVE_RECOMMENDATIONS)
     bucket = progress.bucket("user_id", buckets)
@@ -126,7 +162,7 @@ def stream_recommendations(
         owned = materialize(purchases_of(bought.read(), new_pairs).select(*PAIR).union(new_pairs).distinct())
         # A user's list is one row, so that a list that became shorter or empty replaces the old one whole.
         listed = F.sort_array(F.collect_list(F.struct("rank", "sku_id", "similarity"))).alias("offers")
-        offers = recommend_per_user(owned, model, n).groupBy("user_id").agg(listed)
+        offers = recommend_per_user(owned, model, n, search).groupBy("user_id").agg(listed)
         users = new_pairs.select("user_id", bucket.alias("bucket")).distinct()
         side_by_side(
             warehouse.spark,

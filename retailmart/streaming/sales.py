@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from retailmart.jobs.reports import geography
 from retailmart.operators.consumption import add_year_month, monthly_totals, ranked_summary
 from retailmart.operators.products import PRODUCT, leading_products, product_sales
-from retailmart.session import setting
+from retailmart.session import with_settings
 from retailmart.sources.schemas import LIVE_CONSUMPTION, LIVE_PRODUCT_SALES, LIVE_TOP_PRODUCTS
 from retailmart.sources.scratch import materialize
 from retailmart.sources.warehouse import Warehouse
@@ -32,9 +32,9 @@ def stream_province_consumption(warehouse: Warehouse, lines: DataFrame, every: s
         warehouse.table(LIVE_CONSUMPTION).overwrite(ranked_summary(totals, *geography(warehouse)))
 
     progress = Progress(warehouse, LIVE_CONSUMPTION.name)
-    # A query commits one state store per shuffle partition after every batch, and copies the setting when it starts.
-    with setting(lines.sparkSession, "spark.sql.shuffle.partitions", _STATE_STORES):
-        return progress.start(monthly_totals(lines), publish, every, output_mode="complete")
+    # A query commits one state store per shuffle partition after every batch.
+    totals = with_settings(monthly_totals(lines), {"spark.sql.shuffle.partitions": _STATE_STORES})
+    return progress.start(totals, publish, every, output_mode="complete")
 
 
 def _add_sales(rows: DataFrame) -> DataFrame:

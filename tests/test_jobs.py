@@ -107,6 +107,8 @@ def test_a_failed_report_blocks_the_end_but_not_the_other_reports(spark, odd_exp
     workflows.run_reports(warehouse, RUN_DATE)
     assert log.finished() == {"start", *workflows.REPORTS, "end"}
     assert_same_rows(warehouse.read(schemas.PROVINCE_CONSUMPTION), summary)
+    with pytest.raises(ValueError, match="was started with"):
+        workflows.run_reports(warehouse, RUN_DATE, year=2021)
 
 
 def test_a_failed_nightly_job_holds_back_only_those_that_read_from_it(spark, odd_exports, monkeypatch):

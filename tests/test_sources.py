@@ -7,11 +7,12 @@ from types import SimpleNamespace
 
 import pytest
 
-from retailmart.jobs import features, ingest, maintenance, recommendations
-from retailmart.jobs.entities import USERS
+from retailmart.jobs import dimensions, features, ingest, maintenance, recommendations
+from retailmart.jobs.entities import SKUS, USERS
 from retailmart.plans import loading_sql
 from retailmart.session import side_by_side
-from retailmart.sources import catalog, jdbc, pair_files, scratch
+from retailmart.sources import jdbc, pair_files, scratch
+from retailmart.sources.files import Location
 from retailmart.sources.schemas import DIM_SKUS, RAW_USERS, USER_INFO
 from retailmart.sources.warehouse import Warehouse, export, trial_warehouse
 from retailmart.streaming import purchases
@@ -37,22 +38,26 @@ def test_a_name_cannot_be_registered_for_a_second_folder(spark, warehouse, tmp_p
         warehouse.register(DIM_SKUS)
 
 
-def test_expiry_leaves_a_warehouses_folders_to_their_owner(spark, odd_exports):
+def test_expiry_lasts_and_leaves_the_folders_to_their_owner(spark, odd_exports):
     warehouse = trial_warehouse(spark, odd_exports, copy=[DIM_SKUS])
-    expired = maintenance.expire_snapshots(warehouse, DIM_SKUS, keep=2)
-    named = catalog.CatalogTable(spark, warehouse.database, DIM_SKUS)
-    assert sorted(row.etl_date for row in expired.collect()) == ["20241201", "20241203"]
-    assert named.partitions() == ["20241206", "20241207"]
-    assert named.expire_partitions(keep=2) == []
-    assert len(warehouse.table(DIM_SKUS).partitions()) == 4
+    expired = maintenance.expire_snapshots(warehouse, DIM_SKUS, keep=2).collect()
+    assert sorted(row.etl_date for row in expired) == ["20241201", "20241203"]
+    assert all(Location(spark, row.folder).children("part-*") for row in expired)
+    assert maintenance.expire_snapshots(warehouse, DIM_SKUS, keep=2).collect() == []
 
+    dimensions.merge_day(warehouse, SKUS, "20241208", datetime(2024, 12, 9))
+    days = [("20241206",), ("20241207",), ("20241208",)]
+    for rows in (warehouse.read(DIM_SKUS), spark.table(f"{warehouse.database}.{DIM_SKUS.name}")):
+        assert_same_rows(rows.select("etl_date").distinct(), days)
+    assert warehouse.table(DIM_SKUS).read(["20241203"]).collect() == []
 
-def test_expiry_deletes_files_only_through_the_copy_that_wrote_them(spark, odd_exports):
-    copy = catalog.ScratchCopy(export(spark, odd_exports, DIM_SKUS))
+
+def test_a_managed_table_is_never_dropped(spark, warehouse):
+    named = warehouse.register(DIM_SKUS)
+    named.forget()
+    spark.sql(f"CREATE TABLE {named.name} (id bigint) USING parquet")
     with pytest.raises(PermissionError):
-        catalog.CatalogTable(spark, copy.database, DIM_SKUS).expire_partitions(keep=1)
-    copy.expire_partitions(keep=1)
-    assert copy.storage.partitions() == ["20241207"]
+        named.forget()
 
 
 def test_import_replaces_no_table(warehouse, odd_exports):

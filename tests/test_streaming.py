@@ -3,9 +3,10 @@
 import random
 from collections import Counter
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,12 +14,14 @@ from pyspark.sql import functions as F
 
 from retailmart.jobs import features, recommendations
 from retailmart.jobs.entities import USERS
-from retailmart.operators import consumption, products
+from retailmart.operators import consumption, products, scoring
 from retailmart.plans import loading_sql, sales_sql
 from retailmart.plans.common_sql import FILE_PAIRS
+from retailmart.session import with_settings
 from retailmart.sources import schemas
 from retailmart.sources.pair_files import read_pairs
 from retailmart.sources.schemas import TableSpec
+from retailmart.sources.tables import Table
 from retailmart.sources.warehouse import trial_warehouse
 from retailmart.streaming import dimensions, purchases, sales
 from retailmart.streaming.batches import Progress, arriving, arriving_rows
@@ -75,6 +78,23 @@ def test_user_load(spark, odd_exports, stream_of, run_with_a_crash):
     assert_matches_sql(warehouse.read(schemas.RAW_USERS), expected, odd_exports)
 
 
+def test_a_user_batch_rewrites_the_day_only_to_replace_a_row(spark, warehouse, tmp_path):
+    def deliver(*rows: tuple) -> set[str]:
+        write_rows(tmp_path / f"{len(list(tmp_path.iterdir()))}.parquet", schemas.USER_INFO, rows)
+        changes = arriving_rows(spark, schemas.USER_INFO, str(tmp_path))
+        dimensions.stream_ingest(warehouse, USERS, changes, date(2024, 12, 10)).awaitTermination()
+        return set(warehouse.read(schemas.RAW_USERS).inputFiles())
+
+    def user(user_id: int, hour: int) -> tuple:
+        return user_id, f"at {hour}", None, 1, datetime(2024, 12, 9, hour), None
+
+    first = deliver(user(1, 5))
+    assert first < deliver(user(2, 5), user(1, 4))
+    assert first.isdisjoint(deliver(user(1, 6)))
+    named = spark.table(f"{warehouse.database}.{schemas.RAW_USERS.name}")
+    assert_same_rows(named.select("id", "login_name"), [(1, "at 6"), (2, "at 5")])
+
+
 def test_current_skus(spark, odd_exports, stream_of, run_with_a_crash):
     def age(row: Sequence) -> list:
         return [(value is not None, value) for value in row[5:]]
@@ -92,6 +112,13 @@ def test_province_consumption(spark, odd_exports, stream_of, run_with_a_crash):
     assert_matches_sql(warehouse.read(schemas.LIVE_CONSUMPTION), sales_sql.RANK_IN_MONTH, odd_exports)
 
 
+def test_a_streams_own_settings_stay_out_of_its_session(spark):
+    moved = with_settings(spark.range(3), {"spark.sql.shuffle.partitions": "2"})
+    assert moved.count() == 3 and moved.sparkSession.conf.get("spark.sql.shuffle.partitions") == "2"
+    assert moved.sparkSession.conf.get("spark.sql.session.timeZone") == spark.conf.get("spark.sql.session.timeZone")
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_top_products(spark, odd_exports, stream_of, run_with_a_crash):
     warehouse = trial_warehouse(spark, odd_exports)
     month = ["year", "month"]
@@ -109,6 +136,29 @@ def test_purchase_pairs(spark, odd_exports, stream_of, run_with_a_crash):
     assert_same_rows(purchases.current_purchases(warehouse), features.dated_purchases(warehouse))
 
 
+def test_a_late_order_opens_only_its_own_range_of_a_compact_history(spark, odd_exports, tmp_path, monkeypatch):
+    warehouse, opened, read = trial_warehouse(spark, odd_exports), [], Table.read
+    sku = warehouse.latest(schemas.DIM_SKUS).first().id
+
+    def watched_read(table: Table, *args, **options):
+        rows = read(table, *args, **options)
+        opened.extend(Path(name).parent.name for name in rows.inputFiles() if table.spec == schemas.SEEN_ORDERS)
+        return rows
+
+    def deliver(*events: tuple) -> None:
+        write_rows(tmp_path / f"{len(list(tmp_path.iterdir()))}.parquet", schemas.SEEN_ORDERS, events)
+        stream = arriving_rows(spark, schemas.SEEN_ORDERS, str(tmp_path))
+        purchases.stream_purchase_pairs(warehouse, stream, stream, range_width=10).awaitTermination()
+
+    monkeypatch.setattr(Table, "read", watched_read)
+    monkeypatch.setattr(purchases, "_MOST_WRITES_PER_RANGE", 1)
+    deliver(*((order, 100 + order, None, None, None) for order in range(50)))
+    deliver((13, None, sku, None, None), (77, None, sku, None, None))
+    assert set(opened) == {"id_range=1"}
+    assert_same_rows(purchases.current_purchases(warehouse), [(113, sku, None)])
+    assert len(warehouse.table(schemas.SEEN_ORDERS).read(["1"]).inputFiles()) == 1
+
+
 def test_user_baskets(spark, warehouse, odd_exports, tmp_path: Path, run_with_a_crash):
     for name, _, text in SHOP["pair_csv_lines"]:
         with (tmp_path / name).open("a", encoding="utf-8") as file:
@@ -121,7 +171,9 @@ def test_user_baskets(spark, warehouse, odd_exports, tmp_path: Path, run_with_a_
     assert_same_rows(purchases.current_baskets(warehouse), expected)
 
 
-def test_recommendations(spark, odd_exports, stream_of, run_with_a_crash):
+def test_recommendations(spark, odd_exports, stream_of, run_with_a_crash, monkeypatch):
+    indexing = Mock(wraps=scoring.ItemSearch)
+    monkeypatch.setattr(scoring, "ItemSearch", indexing)
     warehouse = trial_warehouse(spark, odd_exports)
     pairs = features.stored_purchases(warehouse)
     audience = warehouse.read(schemas.TARGET_USERS)
@@ -131,6 +183,7 @@ def test_recommendations(spark, odd_exports, stream_of, run_with_a_crash):
     owned = DenseModel(set(pairs.join(audience, "user_id").collect())).baskets
     expected = DenseModel(set(training.collect())).offers(owned)
     assert_same_rows(purchases.current_recommendations(warehouse), expected, 1e-8)
+    assert indexing.call_count == 2, "three batches in two starts index the model once per start"
 
 
 def test_a_running_job_picks_up_files_as_they_land(spark, warehouse, tmp_path):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from retailmart.sources.files import Location
 from retailmart.sources.schemas import TableSpec
-from retailmart.sources.tables import Table, UnfinishedWrite
+from retailmart.sources.tables import Table, UnfinishedWrite, overwrite_together
 from tests.compare import assert_same_rows
 from tests.shop import frame
 
@@ -27,8 +27,8 @@ STORED = [(1, 5, "old", "01"), (2, 5, "old", "01"), (1, 5, "old", "02")]
 
 
 @pytest.fixture
-def notes(spark, tmp_path) -> Table:
-    table = Table(NOTES, Location(spark, str(tmp_path / "my notes")))
+def notes(request, spark, tmp_path) -> Table:
+    table = Table(replace(NOTES, format=getattr(request, "param", "parquet")), Location(spark, str(tmp_path / "my notes")))
     table.overwrite(frame(spark, NOTES.schema, STORED))
     return table
 
@@ -37,6 +37,7 @@ def files_of(table: Table, day: str) -> set[Path]:
     return set(Path(table.location.path, f"day={day}").iterdir())
 
 
+@pytest.mark.parametrize("notes", ["parquet", "orc"], indirect=True)
 def test_upsert_settles_duplicates_and_rejects_null_keys(spark, notes):
     batch = [(1, 2, "b", "01"), (1, 2, "a", "01"), (1, None, "z", "01"), (3, None, None, "03")]
     untouched = files_of(notes, "02")
@@ -64,6 +65,7 @@ def test_rows_outside_the_named_partitions_fail_the_write_and_replace_nothing(sp
     assert_same_rows(notes.read(), STORED)
 
 
+@pytest.mark.parametrize("notes", ["parquet", "orc"], indirect=True)
 def test_undeclared_columns_survive_later_upserts(spark, notes):
     notes.upsert(frame(spark, f"{NOTES.schema}, colour string", [(2, 6, "new", "01", "red")]))
     notes.upsert(frame(spark, NOTES.schema, [(1, 6, "new", "01")]))
@@ -110,6 +112,41 @@ def test_overwrite_replaces_all_partitions_whatever_the_session_prefers(spark, n
     assert_same_rows(notes.overwrite(frame(spark, NOTES.schema, STORED[:1])), STORED[:1])
 
 
+def test_an_overwrite_that_fails_in_a_task_leaves_every_table_as_it_was(spark, notes):
+    other = Table(NOTES, notes.location.sibling("other"))
+    other.overwrite(notes.read())
+    failing = notes.read().withColumn("note", F.raise_error("lost task"))
+    with pytest.raises((PySparkException, Py4JError), match="lost task"):
+        overwrite_together((other, notes.read(["02"])), (notes, failing))
+    assert_same_rows(notes.read(), STORED)
+    assert_same_rows(other.read(), STORED)
+
+
+def test_an_overwrite_that_stops_while_replacing_is_reported_until_it_is_finished(spark, notes, monkeypatch):
+    def stop_halfway(table: Table, rows) -> None:
+        shutil.rmtree(table.location.path, ignore_errors=True)
+        raise ConnectionError("stopped")
+
+    for rows in (STORED[:1], STORED[1:2]):
+        with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+            patch.setattr(Table, "_replace_all", stop_halfway)
+            notes.overwrite(frame(spark, NOTES.schema, rows))
+        with pytest.raises(UnfinishedWrite):
+            notes.read()
+    notes.recover()
+    assert_same_rows(notes.read(), STORED[1:2])
+
+
+def test_deleting_keys_touches_one_partition_even_if_that_empties_it(spark, notes):
+    first = frame(spark, "code bigint", [(1,)])
+    notes.delete(first, "01")
+    assert_same_rows(notes.read(), STORED[1:])
+    notes.delete(first, "02")
+    assert_same_rows(notes.read(), STORED[1:2])
+    notes.upsert(frame(spark, NOTES.schema, [(3, 1, "anew", "02")]))
+    assert_same_rows(notes.read(["02"]), [(3, 1, "anew", "02")])
+
+
 def test_latest_opens_only_the_greatest_partition(notes):
     assert_same_rows(notes.latest(), STORED[2:])
     assert all("day=02" in name for name in notes.latest().inputFiles())
