@@ -50,6 +50,7 @@ _OPTIONS = {
     "entity": (_entity, "users or skus"),
     "etl_date": (_partition_day, "partition day, as yyyyMMdd"),
     "every": (str, "keep running at this interval, such as '1 minute'; by default stop once caught up"),
+    "file_format": (str, "parquet or orc"),
     "first_month": (date.fromisoformat, "any day of the first month"),
     "folder": (str, "folder of pair files"),
     "header_inbox": (str, "folder in which Parquet files of order headers arrive"),
@@ -67,6 +68,8 @@ _OPTIONS = {
     "shop": (_database, "TOML file describing the shop's database; by default read the source layer"),
     "since": (datetime.fromisoformat, "reload rows changed at or after this time"),
     "statement": (str, "SQL over the daily tables, addressed by their names"),
+    "target": (str, "new folder for the converted tables"),
+    "through": (_partition_day, "last delivery day to load, as yyyyMMdd; by default all"),
     "user": (str, "account named in the audit columns"),
     "year": (int, "calendar year of the report"),
 }
@@ -115,7 +118,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("retailmart").setLevel(logging.INFO)
-    warehouse = Warehouse(open_session(), args.warehouse, args.database, dict(args.table))
+    warehouse = Warehouse.open(open_session(), args.warehouse, args.database, dict(args.table))
     with scratch.scope():
         result = args.command(warehouse, **{name: getattr(args, name) for name in args.options})
         if result is not None and args.output:

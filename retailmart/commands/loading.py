@@ -58,6 +58,13 @@ def catch_up(warehouse: Warehouse, entity: Entity, user: str = AUDIT_USER) -> Da
     return _rows_per_day(warehouse.table(entity.dimension).read(dimensions.catch_up(warehouse, entity, user=user)))
 
 
+def apply_deletions(
+    warehouse: Warehouse, etl_date: str, now: datetime | None = None, shop: Database | None = None
+) -> DataFrame:
+    """Record the users and SKUs that the shop has deleted, and merge a day without them."""
+    return dimensions.apply_deletions(warehouse, etl_date, now or present(), shop)
+
+
 def rebuild(warehouse: Warehouse, entity: Entity, user: str = AUDIT_USER) -> DataFrame:
     """Rebuild all snapshots of a dimension from the raw layer."""
     return _rows_per_day(dimensions.rebuild(warehouse, entity, user=user))

@@ -30,6 +30,12 @@ def purchase_matrix(warehouse: Warehouse, folder: str | None = None) -> DataFram
     return encoding.matrix_preview(features.purchase_matrix(warehouse, folder))
 
 
+def buyer_features(warehouse: Warehouse) -> DataFrame:
+    """Store each buyer's purchases and level as a sparse vector for MLlib, with the dictionary of its positions."""
+    vectors, _ = features.buyer_features(warehouse)
+    return vectors
+
+
 def recommend_top(warehouse: Warehouse, folder: str | None = None, rank: int = 5, n: int = 5) -> DataFrame:
     """Store the SKUs most similar to all users of pair files, by default the exported ones."""
     return recommendations.recommend_top(warehouse, folder, rank, n).orderBy("rank")

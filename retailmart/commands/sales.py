@@ -75,6 +75,11 @@ def distinct_buyers(warehouse: Warehouse) -> DataFrame:
     return buyers.approx_distinct_buyers(*facts, warehouse.latest(schemas.DIM_PROVINCES))
 
 
+def buyer_retention(warehouse: Warehouse) -> DataFrame:
+    """Follow the buyers who started in each month through the later months."""
+    return buyers.buyer_retention(warehouse.read(schemas.ORDER_LINES), warehouse.read(schemas.ORDER_HEADERS))
+
+
 def top_products_by_year(warehouse: Warehouse, n: int = 10) -> DataFrame:
     """List every year's best products by quantity and by revenue side by side."""
     return products.top_products_by_year(warehouse.read(schemas.ORDER_LINES), n)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailmart.functions.times import present
-from retailmart.jobs import maintenance, workflows
+from retailmart.jobs import facts, maintenance, workflows
 from retailmart.jobs.entities import Entity
 from retailmart.operators.consumption import REPORT_YEAR
 from retailmart.sources import catalog, schemas
@@ -51,6 +51,30 @@ def register(warehouse: Warehouse) -> DataFrame:
     return warehouse.spark.sql("SHOW TABLES IN IDENTIFIER(:database)", {"database": warehouse.database})
 
 
+def tables(warehouse: Warehouse) -> DataFrame:
+    """List the partitions of every table that earlier commands have registered, with their sizes."""
+    return maintenance.list_partitions(warehouse).orderBy("table_name", "etl_date")
+
+
+def migrate(warehouse: Warehouse, entity: Entity, target: str, file_format: str = "orc") -> DataFrame:
+    """Convert a raw table and its dimension to another file format, which later commands then use."""
+    for spec in (entity.raw, entity.dimension):
+        warehouse = maintenance.migrate_table(warehouse, spec, f"{target}/{spec.name}", file_format)
+    return maintenance.table_sizes(warehouse, (entity.raw, entity.dimension))
+
+
+def load_order_lines(warehouse: Warehouse, through: str | None = None) -> DataFrame:
+    """Load the deliveries of order lines that are still pending into the table by order month."""
+    monthly = facts.MonthlyOrderLines(warehouse)
+    monthly.load(through)
+    return monthly.read().groupBy("load_run").count().orderBy(F.desc("load_run"))
+
+
+def enrich_order_lines(warehouse: Warehouse) -> DataFrame:
+    """Replace the wide order table."""
+    return facts.enrich_order_lines(warehouse)
+
+
 def expire(warehouse: Warehouse, entity: Entity, keep: int = 2) -> DataFrame:
     """Expire a dimension's old snapshots for good, and list the folders that may now be archived."""
     return maintenance.expire_snapshots(warehouse, entity.dimension, keep)

@@ -7,9 +7,10 @@ in Parquet as it is, and costs nothing per zero however wide the catalogue grows
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 
 def indicator(width: Column, positions: Column) -> Column:
@@ -37,7 +38,17 @@ def leading_text(vector: Column, count: int) -> Column:
 
 
 def to_ml_vector(vector: Column) -> Column:
-    """The same vector in the type that MLlib estimators take."""
-    return F.udf(SparseVector, VectorUDT(), useArrow=False)(
-        vector["width"], vector["positions"], F.array_repeat(F.lit(1.0), F.size(vector["positions"]))
-    )
+    """The same vector in the sparse type that MLlib estimators take.
+
+    SQL has no constructor for that type, but its JSON reader builds one from the type's fields, all on the JVM.
+    """
+    ones = F.array_repeat(F.lit(1.0), F.size(vector["positions"]))
+    fields = {"type": F.lit(0), "size": vector["width"], "indices": vector["positions"], "values": ones}
+    described = F.struct(*(value.alias(name) for name, value in fields.items()))
+    return F.from_json(F.to_json(F.array(described)), ArrayType(VectorUDT()))[0]
+
+
+def from_ml_vector(vector: Column) -> Column:
+    """The inverse of :func:`to_ml_vector`."""
+    fields = F.unwrap_udt(vector)
+    return indicator(fields["size"], fields["indices"])

@@ -2,15 +2,20 @@
 
 from collections.abc import Iterable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailmart.functions.times import merge_clock
-from retailmart.jobs.entities import Entity
+from retailmart.jobs.entities import SKUS, USERS, Entity
+from retailmart.jobs.ingest import extract
 from retailmart.operators import history, snapshots
 from retailmart.operators.partitions import stamp_partition
 from retailmart.operators.snapshots import AUDIT_USER
+from retailmart.session import side_by_side
+from retailmart.sources.jdbc import Database
+from retailmart.sources.schemas import DELETED_IDS
 from retailmart.sources.warehouse import Warehouse
 
 
@@ -18,11 +23,18 @@ def merge_inputs(warehouse: Warehouse, entity: Entity, etl_date: str) -> tuple[D
     """A day's raw changes and the last snapshot strictly before that day, undeclared columns included.
 
     Taking the snapshot before the day, and not simply the latest, lets a past day be redone without seeing its future.
+    Ids recorded as deleted by that day are left out of both.
     """
     dimension = warehouse.table(entity.dimension)
     earlier = [day for day in dimension.partitions() if day < etl_date]
     changes = warehouse.table(entity.raw).read([etl_date], extra_columns=True)
-    return changes, dimension.read(earlier[-1:], extra_columns=True)
+    previous = dimension.read(earlier[-1:], extra_columns=True)
+    deleted = _recorded_deletions(warehouse, entity)
+    return snapshots.without_deleted(changes, deleted, etl_date), snapshots.without_deleted(previous, deleted, etl_date)
+
+
+def _recorded_deletions(warehouse: Warehouse, entity: Entity) -> DataFrame:
+    return warehouse.read(DELETED_IDS).where(F.col("kind") == entity.kind).drop("kind")
 
 
 def merge_day(
@@ -49,6 +61,35 @@ def merge_day(
     return snapshot.select(*dict.fromkeys([*entity.dimension.columns, *snapshot.columns]))
 
 
+def apply_deletions(
+    warehouse: Warehouse, etl_date: str, now: datetime, shop: Database | None = None, *, user: str = AUDIT_USER
+) -> DataFrame:
+    """Record the users and SKUs that the shop no longer has, merge a day without them, and return the record.
+
+    Older snapshots and the raw layer keep them, and later merges bring one back only if the shop has it again. A shop
+    table without any id is taken for a failed extract and deletes nothing.
+    """
+
+    def deletions(entity: Entity) -> DataFrame:
+        present, deleted = extract(warehouse, entity, shop).dropna(subset="id"), _recorded_deletions(warehouse, entity)
+        if not present.isEmpty():
+            raw, dimension = (warehouse.read(spec).select("id", "etl_date") for spec in (entity.raw, entity.dimension))
+            deleted = snapshots.deleted_ids(present, raw.union(dimension), deleted, etl_date)
+        return deleted.withColumn("kind", F.lit(entity.kind))
+
+    def merge(entity: Entity) -> None:
+        dimension = warehouse.table(entity.dimension)
+        if etl_date in dimension.partitions():
+            dimension.delete(_recorded_deletions(warehouse, entity), etl_date)
+        merge_day(warehouse, entity, etl_date, now, user=user)
+
+    for spec in (DELETED_IDS, USERS.dimension, SKUS.dimension):
+        warehouse.table(spec).recover()
+    recorded = warehouse.table(DELETED_IDS).overwrite(deletions(USERS).unionByName(deletions(SKUS)))
+    side_by_side(warehouse.spark, partial(merge, USERS), partial(merge, SKUS))
+    return recorded
+
+
 def pending_days(warehouse: Warehouse, entity: Entity) -> list[str]:
     """The raw days after the dimension's latest snapshot, oldest first."""
     merged_until = max(warehouse.table(entity.dimension).partitions(), default="")

@@ -15,6 +15,7 @@ class Entity:
     every row, and not only of those that it changed.
     """
 
+    kind: str
     source: TableSpec
     raw: TableSpec
     dimension: TableSpec
@@ -27,5 +28,5 @@ class Entity:
         return self.times[0]
 
 
-USERS = Entity(schemas.USER_INFO, schemas.RAW_USERS, schemas.DIM_USERS, USER_TIMES, touch=True)
-SKUS = Entity(schemas.SKU_INFO, schemas.RAW_SKUS, schemas.DIM_SKUS, SKU_TIMES, touch=False)
+USERS = Entity("user", schemas.USER_INFO, schemas.RAW_USERS, schemas.DIM_USERS, USER_TIMES, touch=True)
+SKUS = Entity("sku", schemas.SKU_INFO, schemas.RAW_SKUS, schemas.DIM_SKUS, SKU_TIMES, touch=False)

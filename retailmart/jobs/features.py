@@ -83,6 +83,14 @@ def purchase_one_hot(warehouse: Warehouse, folder: str | None = None) -> DataFra
     return encoding.purchase_one_hot(materialize(exported_pairs(warehouse, folder).select("user_id", "sku_label")))
 
 
+def buyer_features(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
+    """Replace the buyers' feature vectors and the dictionary of their positions, and return both as stored."""
+    vectors, dictionary = warehouse.table(schemas.BUYER_FEATURES), warehouse.table(schemas.FEATURE_DICTIONARY)
+    built = encoding.buyer_features(stored_purchases(warehouse), warehouse.latest(schemas.DIM_USERS))
+    overwrite_together(*zip((vectors, dictionary), built, strict=True))
+    return vectors.read(extra_columns=True), dictionary.read()
+
+
 def extend_dictionaries(warehouse: Warehouse, ids: DataFrame) -> DataFrame:
     """Give each ``kind, id`` that the lasting dictionaries lack the next free index, so stored matrices stay valid.
 

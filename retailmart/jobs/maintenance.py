@@ -1,6 +1,7 @@
 """Checking loads and keeping the warehouse tidy."""
 
 from collections.abc import Iterable
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from retailmart.jobs.reports import geography
 from retailmart.operators.buyers import check_order_lines
 from retailmart.operators.partitions import partition_count
 from retailmart.sources import schemas
+from retailmart.sources.catalog import CatalogTable
 from retailmart.sources.schemas import TableSpec
 from retailmart.sources.tables import Table
 from retailmart.sources.warehouse import Warehouse
@@ -42,6 +44,35 @@ def table_sizes(warehouse: Warehouse, specs: Iterable[TableSpec]) -> DataFrame:
     return reduce(DataFrame.union, map(size, specs))
 
 
+def list_partitions(warehouse: Warehouse) -> DataFrame:
+    """The ``record_count`` of every ``table_name`` and ``etl_date`` that the catalog of an opened warehouse shows."""
+    listing = warehouse.spark.createDataFrame([], "table_name string, etl_date string, record_count bigint").limit(0)
+    for named in warehouse.restore_catalog():
+        spec = named.table.spec
+        day = F.col(spec.partition_by) if spec.partition_by else F.lit(None)
+        listing = listing.union(named.read().groupBy(F.lit(spec.name), day.cast("string")).count())
+    return listing
+
+
+def migrate_table(warehouse: Warehouse, spec: TableSpec, path: str, file_format: str) -> Warehouse:
+    """Copy a partitioned table to a new folder in another format, and return the warehouse that uses the copy.
+
+    The table's name moves to the copy only if every partition has as many rows as before. The old files stay.
+    """
+    if file_format not in ("parquet", "orc"):
+        raise ValueError("the format must be parquet or orc")
+    layouts = {**warehouse.layouts, spec.name: replace(spec, format=file_format)}
+    moved = replace(warehouse, locations={**warehouse.locations, spec.name: path}, layouts=layouts)
+    old, new = warehouse.table(spec), moved.table(spec)
+    new.create(old.read(extra_columns=True))
+    before, after = (dict(table.read().groupBy(spec.partition_by).count().collect()) for table in (old, new))
+    if before != after:
+        raise RuntimeError(f"the copy of {spec.name} at {path} differs in {sorted(before.items() ^ after.items())}")
+    CatalogTable(old, warehouse.database).forget()
+    moved.register(spec)
+    return moved
+
+
 def validate_order_lines(warehouse: Warehouse) -> tuple[Table, Table]:
     """Split all order lines into a clean table and a quarantine table with reasons, and return those two.
 

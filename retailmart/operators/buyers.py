@@ -1,17 +1,21 @@
 """Order lines seen together with their buyers: who spends what, and which lines lead nowhere.
 
-``lines`` and ``headers`` are the two fact tables; all other arguments are single snapshots of a dimension.
+``lines`` and ``headers`` are the two fact tables; the other arguments are single snapshots of a dimension, unless
+they are called raw.
 """
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from retailmart.operators.changes import SKU_TIMES, USER_TIMES
 from retailmart.operators.consumption import add_year_month, line_totals, name_places
+from retailmart.operators.history import version_in_force
 from retailmart.operators.joins import flag_unknown, hot_keys, lookup
 from retailmart.operators.ranking import latest_per_key
-from retailmart.sources.schemas import MONEY_TOTAL
+from retailmart.sources.schemas import MONEY_TOTAL, WIDE_LINES
+from retailmart.sources.scratch import materialize
 
 _MANY_HEADERS = 500
 
@@ -21,6 +25,12 @@ def order_buyers(headers: DataFrame) -> DataFrame:
     return headers.select("order_id", "user_id").dropna().distinct()
 
 
+def latest_buyers(headers: DataFrame) -> DataFrame:
+    """One ``user_id`` per ``order_id``: that of its latest header, and the greatest among equally late ones."""
+    named = headers.dropna(subset=["order_id", "user_id"])
+    return latest_per_key(named, ["order_id"], ["etl_date", "user_id"]).select("order_id", "user_id")
+
+
 def ready_to_match(lines: DataFrame, headers: DataFrame, earliest: Collection[str] = ()) -> tuple[DataFrame, DataFrame]:
     """The needed columns of lines and of headers with a buyer, for a join after which repeats do not matter.
 
@@ -61,10 +71,9 @@ def consumption_by_level_and_category(
     An order with several buyers belongs to the one in its latest header. Lines are totalled per buyer before the level
     is looked up, which shrinks a wholesale buyer to a few rows and turns the distinct count into a plain one.
     """
-    buyers = latest_per_key(headers.dropna(subset=["order_id", "user_id"]), ["order_id"], ["etl_date", "user_id"])
     sold = lines.select("order_id", "sku_id", F.year("order_date").alias("year"), "final_total_amount")
     filed = lookup(sold, skus.selectExpr("id as sku_id", "category_id"), "sku_id", "left").drop("sku_id")
-    bought = lookup(filed, buyers.select("order_id", "user_id"), "order_id", "left", keys_of=sold)
+    bought = lookup(filed, latest_buyers(headers), "order_id", "left", keys_of=sold)
     per_buyer = bought.groupBy("year", "category_id", "user_id").agg(*line_totals())
     levelled = per_buyer.join(users.selectExpr("id as user_id", "user_level"), "user_id", "left")
     return levelled.groupBy("year", "user_level", "category_id").agg(
@@ -93,3 +102,55 @@ def approx_distinct_buyers(
     periods = monthly.groupingSets([keys, keys[:2], keys[:1]], *keys).agg(*estimates)
     period = "case when year is null then 'all' when month is null then 'year' else 'month' end as period"
     return periods.selectExpr("province_id", period, "year", "month", *counted)
+
+
+def enrich_order_lines(
+    lines: DataFrame,
+    headers: DataFrame,
+    raw_users: DataFrame,
+    raw_skus: DataFrame,
+    provinces: DataFrame,
+    regions: DataFrame,
+) -> DataFrame:
+    """Every line with its buyer, the user and SKU versions in force at its order date, and its places' present names.
+
+    No line is lost or doubled; whatever is not found is null.
+    """
+    # Stored, because the hot buyers can only be sought once the lines have theirs.
+    bought = materialize(lookup(lines, latest_buyers(headers), "order_id", "left"))
+    wide = bought
+    for kind, raw, times, wanted in (
+        ("user", raw_users, USER_TIMES, ["user_level"]),
+        ("sku", raw_skus, SKU_TIMES, ["category_id", "price"]),
+    ):
+        key, since = f"{kind}_id", f"{kind}_version_time"
+        versions = raw.select(F.col("id").alias(key), F.coalesce(*times).alias(since), "etl_date", *wanted)
+        wide = version_in_force(wide, versions, key, "order_date", since, keys_of=bought)
+    for place, names in (("province", provinces), ("region", regions)):
+        key = f"{place}_id"
+        wide = lookup(wide, names.selectExpr(f"id as {key}", f"{place}_name"), key, "left", keys_of=bought)
+    return wide.select(*WIDE_LINES.columns)
+
+
+def buyer_retention(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """For the buyers of each first month, how many are active in each later one, and how many have come back by then.
+
+    Lines shrink to one row per buyer and month before any window, so a wholesale buyer weighs no more than others.
+    """
+    dated = lines.dropna(subset="order_date").selectExpr("order_id", "12 * year(order_date) + month(order_date) - 1 as month")
+    sides = ready_to_match(dated, headers.select("order_id", "user_id"))
+    buyers = lookup(*sides, "order_id", keys_of=dated).groupBy("user_id")
+    active = buyers.agg(F.sort_array(F.collect_set("month")).alias("months"))
+    visits = active.selectExpr("months[0] as cohort", "posexplode(months) as (visit, month)")
+    counts = visits.groupBy("cohort", "month").agg(F.count("*").alias("active_buyers"), F.expr("count_if(visit = 1) as back"))
+    so_far = Window.partitionBy("cohort").orderBy("month")
+    running = {"cohort_size": F.first("active_buyers").over(so_far), "returned_buyers": F.sum("back").over(so_far)}
+    return counts.withColumns(running).selectExpr(
+        "int(floor(cohort / 12)) as cohort_year",
+        "pmod(cohort, 12) + 1 as cohort_month",
+        "month - cohort as months_since",
+        "cohort_size",
+        "active_buyers",
+        "returned_buyers",
+        "active_buyers / cohort_size as retention",
+    )

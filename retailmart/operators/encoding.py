@@ -9,9 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailmart.functions.indicators import concatenate, indicator, leading_text
+from retailmart.functions.indicators import concatenate, from_ml_vector, indicator, leading_text, to_ml_vector
 from retailmart.operators.joins import lookup
 from retailmart.operators.purchases import dense_index
+from retailmart.sources.scratch import materialize
 
 
 def index_labels(pairs: DataFrame, column: str = "sku_id", name: str = "sku_index") -> DataFrame:
@@ -71,3 +72,27 @@ def purchase_matrix(pairs: DataFrame) -> DataFrame:
 def matrix_preview(matrix: DataFrame) -> DataFrame:
     """The first entries of the lowest user's row."""
     return matrix.select("user_id", "first_five").orderBy("user_id").limit(1)
+
+
+def buyer_features(pairs: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each buyer's SKUs and level as one sparse MLlib vector, ``features``, and the dictionary of its positions.
+
+    The purchased SKUs come first, by id, and then the buyers' levels in the snapshot ``users``, ascending.
+    """
+    skus = index_labels(pairs, name="position")
+    baskets = user_baskets(attach_encoding(pairs, skus), "position")
+    buyers = materialize(baskets.join(users.selectExpr("id as user_id", "user_level"), "user_id", "left"))
+    levels = dense_index(buyers, "user_level", "position", start=skus.count())
+    dictionary = skus.unionByName(levels, allowMissingColumns=True)
+    positions = F.concat("positions", F.array_compact(F.array("position")))
+    features = to_ml_vector(indicator(F.lit(dictionary.count()), positions)).alias("features")
+    return lookup(buyers, levels, "user_level", "left").select("user_id", features), dictionary
+
+
+def decode_buyer_features(vectors: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Each vector's ``width`` and ``positions``, and the ``sku_ids`` and ``user_level`` that they stand for."""
+    vector = from_ml_vector(F.col("features"))
+    ones = vectors.select("user_id", vector["width"].alias("width"), F.explode(vector["positions"]).alias("position"))
+    lists = (F.sort_array(F.collect_list(column)).alias(f"{column}s") for column in ("position", "sku_id"))
+    decoded = lookup(ones, dictionary, "position").groupBy("user_id", "width")
+    return decoded.agg(*lists, F.max("user_level").alias("user_level"))

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from retailmart.operators.joins import lookup
 from retailmart.operators.partitions import day_list, distinct_values
 
 # The columns whose change starts a new version of a user.
@@ -64,3 +65,17 @@ def spells(dimension: DataFrame, column: str) -> DataFrame:
         F.count("*").alias("snapshot_count"),
         F.max("etl_date").isin(days[-1:]).alias("is_current"),
     ).select("id", "first_etl_date", "last_etl_date", column, "snapshot_count", "is_current")
+
+
+def version_in_force(
+    rows: DataFrame, versions: DataFrame, key: str, at: str, since: str, keys_of: DataFrame | None = None
+) -> DataFrame:
+    """Give each row the version of its ``key`` with the greatest ``since`` up to its time ``at``, or else nulls.
+
+    Among versions of one time the greatest ``etl_date`` counts. Versions become intervals, so that the rows, where a
+    key may be hot, are only joined and never sorted by key. ``keys_of`` is as for the :func:`lookup`.
+    """
+    until = F.lead(since).over(Window.partitionBy(key).orderBy(since, "etl_date"))
+    intervals = versions.dropna(subset=[key, since]).withColumn("_until", until).drop("etl_date")
+    in_force = (F.col(since) <= F.col(at)) & (F.isnull("_until") | (F.col(at) < F.col("_until")))
+    return lookup(rows, intervals, key, "left", where=in_force, keys_of=keys_of).drop("_until")

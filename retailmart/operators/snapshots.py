@@ -34,6 +34,23 @@ def merge_changes(changes: DataFrame, snapshot: DataFrame, time: str, *, keep_in
     return latest_per_key(rows, ["id"], [time, "_change"]).withColumn("outcome", outcome).drop("_change", "_contested")
 
 
+def deleted_ids(shop: DataFrame, stored: DataFrame, recorded: DataFrame, etl_date: str) -> DataFrame:
+    """The ids of ``stored`` (``id``, ``etl_date``) or already ``recorded`` that the shop lacks.
+
+    Each has the day it was first found missing, ``deleted_on``, and the last day that holds it, ``last_seen``.
+    """
+    seen = stored.select("id", F.lit(etl_date).alias("deleted_on"), F.col("etl_date").alias("last_seen"))
+    days = F.min("deleted_on").alias("deleted_on"), F.max("last_seen").alias("last_seen")
+    known = seen.unionByName(recorded).groupBy("id").agg(*days)
+    return known.join(shop.select("id").distinct(), "id", "left_anti")
+
+
+def without_deleted(rows: DataFrame, deleted: DataFrame, etl_date: str) -> DataFrame:
+    """The rows that may go into a day's snapshot. One loaded after its id was last seen shows that the id is back."""
+    gone = deleted.where(F.col("deleted_on") <= etl_date).selectExpr("id as _deleted", "last_seen as _last_seen")
+    return rows.join(gone, F.expr("id = _deleted and etl_date <= _last_seen"), "left_anti")
+
+
 def audit_keep(rows: DataFrame, now: datetime | Column, user: str = AUDIT_USER) -> DataFrame:
     """Name ``user`` in both audit user columns and set each audit time that is still null to ``now``."""
     times = {column: F.coalesce(column, instant(now)) for column in ("dwd_insert_time", "dwd_modify_time")}

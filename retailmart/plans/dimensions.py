@@ -3,9 +3,10 @@
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from retailmart.functions.times import load_day
-from retailmart.jobs import dimensions
+from retailmart.jobs import dimensions, maintenance
 from retailmart.jobs.entities import SKUS, USERS, Entity
 from retailmart.jobs.ingest import ingest
 from retailmart.operators import history, snapshots
@@ -50,6 +51,36 @@ def merge_keep_insert_time(
     return dimensions.merge_day(warehouse, USERS, etl_date, now, keep_insert_time=True)
 
 
+def apply_deletions(
+    spark: SparkSession, data_dir: str, etl_date: str = LAST_LOAD, now: datetime = LAST_MERGE_CLOCK
+) -> DataFrame:
+    """Merge a day without the users and SKUs that the shop has deleted, and list the ids that stay or are gone."""
+    warehouse = trial_warehouse(spark, data_dir, copy=[DIM_USERS, DIM_SKUS])
+    recorded = dimensions.apply_deletions(warehouse, etl_date, now)
+
+    def listing(entity: Entity, name: str) -> DataFrame:
+        dimension = warehouse.table(entity.dimension)
+        shown = f"{name} as name", "dwd_insert_time", "dwd_modify_time"
+        staying = dimension.read([etl_date]).selectExpr(f"'{entity.kind}' as kind", "id", "false as is_deleted", *shown)
+        gone = recorded.where(F.col("kind") == entity.kind).selectExpr("kind", "id", "true as is_deleted")
+        last_days = dimension.read().groupBy("id").agg(F.max("etl_date").alias("last_etl_date"))
+        listed = staying.unionByName(gone, allowMissingColumns=True).join(last_days, "id", "left")
+        return listed.select(*staying.columns, "last_etl_date")
+
+    return listing(USERS, "nick_name").union(listing(SKUS, "sku_name"))
+
+
+def migrate_table_format(
+    spark: SparkSession, data_dir: str, etl_date: str = LAST_LOAD, now: datetime = LAST_MERGE_CLOCK
+) -> DataFrame:
+    """Move the raw SKUs and their dimension to ORC, merge a day there, and read the dimension by its name."""
+    warehouse = trial_warehouse(spark, data_dir, copy=[SKUS.raw, SKUS.dimension])
+    for spec in (SKUS.raw, SKUS.dimension):
+        warehouse = maintenance.migrate_table(warehouse, spec, warehouse.folder(f"orc/{spec.name}").path, "orc")
+    dimensions.merge_day(warehouse, SKUS, etl_date, now)
+    return warehouse.register(SKUS.dimension).read()
+
+
 def first_load_users(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, now: datetime = RUN_CLOCK
 ) -> DataFrame:

@@ -72,6 +72,27 @@ WITH redone AS ({_audited(_winners("ods_sku_info", "dim_sku_info", "20241206", "
 SELECT * FROM redone UNION ALL SELECT * FROM dim_sku_info ANTI JOIN redone USING (etl_date, id)
 """
 
+MIGRATE_TABLE_FORMAT = f"""
+WITH merged AS ({MERGE_SKU_DIM})
+SELECT * FROM merged UNION ALL SELECT * FROM dim_sku_info ANTI JOIN merged USING (etl_date, id)
+"""
+
+APPLY_DELETIONS = " UNION ALL ".join(
+    f"""(
+WITH merged AS ({merged}),
+deleted AS (
+  SELECT id FROM (SELECT id FROM ods_{kind}_info UNION SELECT id FROM dim_{kind}_info) ANTI JOIN {kind}_info USING (id)
+  WHERE (SELECT count(id) FROM {kind}_info) > 0),
+snapshot AS (FROM merged UNION ALL FROM dim_{kind}_info ANTI JOIN merged USING (id) WHERE etl_date = '20241208')
+SELECT '{kind}' AS kind, id, is_deleted, {name} AS name, dwd_insert_time, dwd_modify_time,
+       greatest(etl_date, (SELECT max(etl_date) FROM dim_{kind}_info d WHERE d.id = r.id AND etl_date <> '20241208'))
+         AS last_etl_date
+FROM (SELECT *, false AS is_deleted FROM snapshot ANTI JOIN deleted USING (id)
+      UNION ALL BY NAME SELECT id, true AS is_deleted FROM deleted) r
+)"""
+    for kind, name, merged in (("user", "nick_name", MERGE_USER_DIM), ("sku", "sku_name", MERGE_SKU_DIM))
+)
+
 MERGE_KEEP_INSERT_TIME = f"""
 WITH competing AS {_competing("ods_user_info", "dim_user_info", "20241208")}
 SELECT m.* REPLACE (coalesce(s.dwd_insert_time, {_LAST_MERGE}) AS dwd_insert_time),

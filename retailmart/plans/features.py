@@ -117,3 +117,8 @@ def format_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def matrix_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top left corner of the purchase matrix."""
     return encoding.matrix_preview(format_features(spark, data_dir))
+
+
+def buyer_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each buyer's purchases and level as a vector for model training, and decode what was stored."""
+    return encoding.decode_buyer_features(*features.buyer_features(trial_warehouse(spark, data_dir)))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailmart.functions.times import instant
-from retailmart.jobs import maintenance, reports
+from retailmart.jobs import facts, maintenance, reports
 from retailmart.operators import buyers, consumption
 from retailmart.operators.consumption import REPORT_YEAR
 from retailmart.plans.dates import HISTORY_END
@@ -118,3 +118,24 @@ def whole_amount(spark: SparkSession, data_dir: str) -> DataFrame:
 def add_surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly totals with a random key each."""
     return consumption.add_surrogate_key(monthly_totals(spark, data_dir))
+
+
+def load_order_lines(spark: SparkSession, data_dir: str, first: str = "20231231", second: str = "20241207") -> DataFrame:
+    """Load the delivered lines by order month in three runs. The second is stopped partway, the third submitted twice."""
+    monthly = facts.MonthlyOrderLines(trial_warehouse(spark, data_dir))
+    monthly.load(first)
+    stopped = monthly.next_run(second)
+    monthly.write(stopped, export(spark, data_dir, ORDER_LINES).read(stopped.days[: len(stopped.days) // 2]))
+    for cutoff in (second, None, None):
+        monthly.load(cutoff)
+    return monthly.read()
+
+
+def enrich_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every line with its buyer, its place names and the user and SKU versions in force when it was ordered."""
+    return facts.enrich_order_lines(trial_warehouse(spark, data_dir))
+
+
+def buyer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the buyers who started in each month buy again in each later one."""
+    return buyers.buyer_retention(_lines(spark, data_dir), export(spark, data_dir, ORDER_HEADERS).read())

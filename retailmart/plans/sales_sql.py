@@ -113,3 +113,40 @@ SELECT * FROM (
   FROM fact_order_detail l)
 WHERE len(reasons) > 0
 """
+
+LOAD_ORDER_LINES = f"""
+SELECT *, {_MONTH}, CASE WHEN etl_date <= '20231231' THEN 1 WHEN etl_date <= '20241207' THEN 2 ELSE 3 END AS load_run
+FROM fact_order_detail
+"""
+
+ENRICH_ORDER_LINES = f"""
+WITH buyers AS (
+  SELECT order_id, user_id FROM fact_order_info WHERE user_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY etl_date DESC, user_id DESC) = 1),
+users AS (
+  SELECT id, user_level, coalesce(operate_time, create_time) AS since FROM ods_user_info WHERE since IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id, since ORDER BY etl_date DESC) = 1),
+skus AS (
+  SELECT id, category_id, price, create_time AS since FROM ods_sku_info WHERE since IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id, since ORDER BY etl_date DESC) = 1)
+SELECT l.*, b.user_id, user_level, u.since AS user_version_time, category_id, price, s.since AS sku_version_time,
+       province_name, region_name
+FROM fact_order_detail l LEFT JOIN buyers b ON l.order_id = b.order_id
+ASOF LEFT JOIN users u ON b.user_id = u.id AND order_date >= u.since
+ASOF LEFT JOIN skus s ON sku_id = s.id AND order_date >= s.since
+LEFT JOIN {latest("dim_province")} p ON province_id = p.id
+LEFT JOIN {latest("dim_region")} r ON region_id = r.id
+"""
+
+BUYER_RETENTION = """
+WITH active AS (
+  SELECT DISTINCT user_id, date_trunc('month', order_date) AS period
+  FROM fact_order_detail JOIN fact_order_info USING (order_id) WHERE user_id IS NOT NULL AND order_date IS NOT NULL),
+members AS (SELECT *, min(period) OVER (PARTITION BY user_id) AS cohort FROM active)
+SELECT CAST(year(cohort) AS INTEGER) AS cohort_year, CAST(month(cohort) AS INTEGER) AS cohort_month,
+       CAST(date_diff('month', cohort, shown) AS INTEGER) AS months_since, count(DISTINCT user_id) AS cohort_size,
+       count(*) FILTER (period = shown) AS active_buyers,
+       count(DISTINCT user_id) FILTER (period > cohort AND period <= shown) AS returned_buyers,
+       active_buyers / cohort_size AS retention
+FROM members JOIN (SELECT DISTINCT cohort, period AS shown FROM members) USING (cohort) GROUP BY cohort, shown
+"""

@@ -1,4 +1,4 @@
-"""Rehearsals of the two workflows. Each is stopped partway and restarted, and then sums up what it has stored."""
+"""Rehearsals of runs of several jobs. Each is stopped partway and restarted, and then sums up what it has stored."""
 
 from collections.abc import Sequence
 from datetime import date, datetime
@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailmart.functions.times import load_day
-from retailmart.jobs import maintenance, workflows
-from retailmart.plans.dates import LAST_LOAD, RUN_CLOCK, RUN_DATE
-from retailmart.sources import schemas
-from retailmart.sources.warehouse import trial_warehouse
+from retailmart.jobs import dimensions, maintenance, workflows
+from retailmart.jobs.entities import USERS
+from retailmart.jobs.ingest import ingest
+from retailmart.plans.dates import LAST_LOAD, LAST_MERGE_CLOCK, RUN_CLOCK, RUN_DATE
+from retailmart.sources import schemas, scratch
+from retailmart.sources.warehouse import Warehouse, export, trial_warehouse
 
 # Each report with the column that serves as its control total.
 _CONTROL_TOTALS = (
@@ -49,3 +51,22 @@ def nightly_warehouse_run(
     workflows.run_nightly(warehouse, run_date, now, days=days, loads_only=True)
     workflows.run_nightly(warehouse, run_date, now, days=days)
     return maintenance.table_sizes(warehouse, workflows.NIGHTLY_OUTPUTS)
+
+
+def reopen_warehouse(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Import, load, merge and expire as separate commands that each begin with an empty catalog; list what is left."""
+    root = scratch.new_database(spark, "trial")
+
+    def next_command() -> Warehouse:
+        spark.sql(f"DROP DATABASE IF EXISTS {root.name} CASCADE")
+        return Warehouse.open(spark, root.path, root.name)
+
+    first = next_command()
+    first.import_exports(data_dir, workflows.UPDATED_NIGHTLY)
+    for spec in workflows.UPDATED_NIGHTLY:
+        first.register(spec)
+    ingest(next_command(), USERS, run_date, export(spark, data_dir, USERS.source).read())
+    dimensions.merge_day(next_command(), USERS, LAST_LOAD, LAST_MERGE_CLOCK)
+    for spec in (schemas.DIM_USERS, schemas.DIM_SKUS):
+        maintenance.expire_snapshots(next_command(), spec)
+    return maintenance.list_partitions(next_command())

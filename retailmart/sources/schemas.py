@@ -76,6 +76,16 @@ DIM_REGIONS = _daily("dim_region", "dwd", dict(id=ID, region_name="string"), key
 ORDER_HEADERS = _daily("fact_order_info", "dwd", dict(order_id=ID, user_id=ID), required=True)
 ORDER_LINES = _daily("fact_order_detail", "dwd", _LINE, required=True)
 
+DELETED_IDS = TableSpec("deleted_ids", "dwd", dict(kind="string", id=ID, deleted_on="string", last_seen="string"))
+# Its partition folders, by year, month and load run, are written by the job that loads it.
+MONTHLY_LINES = TableSpec("order_detail_by_month", "dwd", {**ORDER_LINES.columns, **_MONTH, "load_run": "int"})
+WIDE_LINES = TableSpec(
+    "wide_order_detail",
+    "dwd",
+    dict(ORDER_LINES.columns, user_id=ID, user_level="int", user_version_time=TIME)
+    | dict(category_id=ID, price=MONEY, sku_version_time=TIME, province_name="string", region_name="string"),
+)
+
 CHECKED_LINES = TableSpec(
     "checked_order_detail",
     "dwd",
@@ -118,6 +128,9 @@ SKU_DICTIONARY = TableSpec("sku_dictionary", "ml", _DICTIONARY, partition_by="fi
 PURCHASE_MATRIX = TableSpec(
     "purchase_matrix", "ml", dict(user_id=ID, width="int", positions="array<int>", first_five="string")
 )
+# Its second column, ``features``, has MLlib's vector type, which SQL cannot declare.
+BUYER_FEATURES = TableSpec("buyer_features", "ml", dict(user_id=ID))
+FEATURE_DICTIONARY = TableSpec("buyer_feature_dictionary", "ml", dict(position="int", sku_id=ID, user_level="int"))
 USER_FACTORS = TableSpec("user_factors", "ml", dict(user_id=ID, factors=FACTORS))
 SKU_FACTORS = TableSpec("sku_factors", "ml", dict(sku_id=ID, factors=FACTORS))
 SINGULAR_VALUES = TableSpec("singular_values", "ml", dict(component="int", singular_value="double"), required=True)

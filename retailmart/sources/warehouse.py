@@ -1,7 +1,8 @@
 """A warehouse: tables laid out as ``<root>/<layer>/<name>`` and named in one catalog database."""
 
+import json
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,13 +17,27 @@ from retailmart.sources.tables import Table
 
 @dataclass(frozen=True)
 class Warehouse:
-    """``locations`` places single tables outside ``root``; tables named in ``read_only`` refuse every write."""
+    """``locations`` places single tables outside ``root``, and ``layouts`` holds the registered ones as they are stored.
+
+    Tables named in ``read_only`` refuse every write.
+    """
 
     spark: SparkSession
     root: str
     database: str = "retailmart"
     locations: Mapping[str, str] = field(default_factory=dict)
     read_only: frozenset[str] = frozenset()
+    layouts: Mapping[str, TableSpec] = field(default_factory=dict)
+
+    @classmethod
+    def open(
+        cls, spark: SparkSession, root: str, database: str = "retailmart", locations: Mapping[str, str] | None = None
+    ) -> "Warehouse":
+        """The warehouse at ``root`` with its tables where and as they were last registered, by whichever process."""
+        entries = [_last_entry(folder) for folder in cls(spark, root, database)._registry.children()]
+        elsewhere = {entry["spec"]["name"]: entry["path"] for entry in entries if entry and entry["path"]}
+        layouts = {entry["spec"]["name"]: TableSpec(**entry["spec"]) for entry in entries if entry}
+        return cls(spark, root, database, {**elsewhere, **(locations or {})}, layouts=layouts)
 
     def folder(self, name: str) -> Location:
         """A place under the root for something that is not a table."""
@@ -31,7 +46,8 @@ class Warehouse:
     def table(self, spec: TableSpec) -> Table:
         """A table of this warehouse, whether or not it has been written yet."""
         path = self.locations.get(spec.name) or self.folder(f"{spec.layer}/{spec.name}").path
-        return Table(spec, Location(self.spark, path), spec.name in self.read_only)
+        stored = replace(spec, format=self.layouts.get(spec.name, spec).format)
+        return Table(stored, Location(self.spark, path), spec.name in self.read_only)
 
     def read(self, spec: TableSpec) -> DataFrame:
         """All rows of a table."""
@@ -42,9 +58,26 @@ class Warehouse:
         return self.table(spec).latest()
 
     def register(self, spec: TableSpec) -> CatalogTable:
-        """Make the table and all its present partitions visible as ``<database>.<name>``."""
+        """Make the table and all its present partitions visible as ``<database>.<name>``.
+
+        The name is also noted under the root, so that it outlasts a catalog that lives only as long as its session.
+        """
+        table = self.table(spec)
         # Dropping a database deletes its folder, so it gets one that holds no table.
-        return register_table(self.table(spec), self.database, self.folder("_catalog"))
+        named = register_table(table, self.database, self.folder("_catalog"))
+        path = table.location.absolute() if spec.name in self.locations else None
+        entry, folder = json.dumps({"spec": asdict(table.spec), "path": path}), self._registry / spec.name
+        if json.loads(entry) != _last_entry(folder):
+            (folder / f"{len(folder.children('*.json')):06}.json").write_text(entry)
+        return named
+
+    def restore_catalog(self) -> list[CatalogTable]:
+        """Bring every table that was registered when the warehouse was opened into this session's catalog."""
+        return [self.register(spec) for spec in self.layouts.values()]
+
+    @property
+    def _registry(self) -> Location:
+        return self.folder(f"_tables/{self.database}")
 
     def import_exports(self, data_dir: str, specs: Iterable[TableSpec] = EXPORTED_TABLES) -> None:
         """Create tables from a folder of exports, partitioned as they are declared. None of them may exist yet."""
@@ -55,6 +88,11 @@ class Warehouse:
         side_by_side(self.spark, *copies)
 
 
+def _last_entry(folder: Location) -> dict | None:
+    entries = folder.children("*.json")
+    return json.loads(entries[-1].read_text()) if entries else None
+
+
 def export(spark: SparkSession, data_dir: str, spec: TableSpec) -> Table:
     """A table in a folder of exports, where each is one Parquet file or folder called ``<name>.parquet``."""
     return Table(spec, Location(spark, str(data_dir)) / f"{spec.name}.parquet", read_only=True)

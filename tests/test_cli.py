@@ -55,6 +55,12 @@ def run(spark_session, odd_exports, root) -> Callable[[str], None]:
         ("user-history", "valid_to"),
         ("price-history", "is_current"),
         ("expire --entity skus --keep 1", "dim_sku_info/etl_date=20241208"),
+        ("migrate --entity skus --target {root}/orc", "dim_sku_info"),
+        ("tables", "|dim_sku_info |20241209|"),
+        ("load-order-lines --through 20231231", "load_run"),
+        ("enrich-order-lines", "sku_version_time"),
+        ("buyer-retention", "returned_buyers"),
+        ("buyer-features", "[1.0,1.0"),
         ("register", "fact_order_detail"),
         ("count --etl-date 20241208", "latest"),
         ("sql --statement 'SELECT max(etl_date) FROM dim_user_info'", "20241209"),
@@ -87,6 +93,7 @@ def run(spark_session, odd_exports, root) -> Callable[[str], None]:
         ("learn", "score"),
         ("evaluate --cutoff 2024-01-01", "popular"),
         ("bought-together", "shared_orders"),
+        ("apply-deletions --etl-date 20241209", "deleted_on"),
     ],
     ids=lambda text: text.split(" --")[0],
 )

@@ -6,12 +6,13 @@ from pathlib import Path
 import pytest
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
+from pyspark.ml.stat import Summarizer
 
-from retailmart.jobs import dimensions, features, ingest, maintenance, reports, workflows
+from retailmart.jobs import dimensions, facts, features, ingest, maintenance, reports, workflows
 from retailmart.jobs.entities import SKUS, USERS
 from retailmart.operators import snapshots
 from retailmart.sources import schemas
-from retailmart.sources.warehouse import trial_warehouse
+from retailmart.sources.warehouse import Warehouse, trial_warehouse
 from tests.compare import assert_same_rows
 from tests.shop import frame
 
@@ -154,3 +155,55 @@ def test_a_stopped_merge_is_not_the_base_of_the_next_day(spark, odd_exports, mon
         dimensions.catch_up(stopped, USERS)
     assert dimensions.catch_up(stopped, USERS) == ["20241202", "20241206", "20241208"]
     assert_same_rows(stopped.read(schemas.DIM_USERS), dimensions.rebuild(unbroken, USERS))
+
+
+def test_a_deleted_id_stays_out_until_the_shop_has_it_again(spark, warehouse):
+    def night(day: int, created: dict[int, int]) -> str:
+        users = [(user, "name", None, 1, datetime(2024, 12, on), None) for user, on in created.items()]
+        warehouse.table(schemas.USER_INFO).overwrite(frame(spark, schemas.USER_INFO.schema, users))
+        ingest.ingest(warehouse, USERS, date(2024, 12, day + 1))
+        dimensions.merge_day(warehouse, USERS, f"202412{day:02}", NOW)
+        return f"202412{day:02}"
+
+    night(1, {1: 1, 2: 1, 3: 1})
+    second = night(2, {1: 1})
+    for _ in range(2):
+        recorded = dimensions.apply_deletions(warehouse, second, NOW)
+        assert_same_rows(recorded, [("user", user, second, second) for user in (2, 3)])
+    dimensions.apply_deletions(warehouse, night(3, {}), NOW)
+    night(4, {1: 1, 3: 4})
+    dimensions.catch_up(warehouse, USERS, days=["20241201", second])
+    held = [("20241201", 2), ("20241201", 3), ("20241204", 3), *((f"2024120{day}", 1) for day in range(1, 5))]
+    assert_same_rows(warehouse.read(schemas.DIM_USERS).select("etl_date", "id"), held)
+
+
+def test_a_stopped_load_is_invisible_and_is_finished_before_the_next(spark, odd_exports):
+    warehouse = trial_warehouse(spark, odd_exports)
+    monthly, delivered = facts.MonthlyOrderLines(warehouse), warehouse.table(schemas.ORDER_LINES)
+    first, second, *_ = delivered.partitions()
+    monthly.load(first)
+    files = set(monthly.read().inputFiles())
+    monthly.write(monthly.next_run(second), delivered.read([second]).limit(1))
+    assert_same_rows(monthly.read().select(*delivered.spec.columns), delivered.read([first]))
+    monthly.load()
+    assert_same_rows(monthly.read().select(*delivered.spec.columns), delivered.read())
+    assert files < set(monthly.read().inputFiles())
+
+
+def test_a_reopened_warehouse_uses_the_migrated_table_and_leaves_the_old_one(spark, odd_exports):
+    before = trial_warehouse(spark, odd_exports, copy=[SKUS.raw, SKUS.dimension])
+    old_files = set(before.register(SKUS.dimension).read().inputFiles())
+    maintenance.migrate_table(before, SKUS.dimension, before.folder("converted").path, "orc")
+    after = Warehouse.open(spark, before.root, before.database)
+    dimensions.merge_day(after, SKUS, "20241208", NOW)
+    assert all(name.endswith(".orc") for name in spark.table(f"{after.database}.dim_sku_info").inputFiles())
+    assert after.table(SKUS.dimension).partitions()[-1] == "20241208"
+    assert set(before.read(SKUS.dimension).inputFiles()) == old_files
+
+
+def test_stored_buyer_features_go_into_mllib_as_they_are(spark, odd_exports):
+    warehouse = trial_warehouse(spark, odd_exports)
+    vectors, dictionary = features.buyer_features(warehouse)
+    (buyers,) = vectors.select(Summarizer.sum(vectors.features)).first()
+    expected = features.stored_purchases(warehouse).groupBy("sku_id").count()
+    assert_same_rows([(row.sku_id, buyers[row.position]) for row in dictionary.dropna(subset="sku_id").collect()], expected)
