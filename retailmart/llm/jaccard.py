@@ -4,9 +4,11 @@ With a threshold ``t``, sets of sizes ``a`` and ``b`` link when they share ``t /
 each shares at least ``t`` of its own. These bounds thin the matrix before it is multiplied, and lose no link:
 
 1. A row with too many n-grams that no other row has is left out, and equal rows become one.
-2. The other rows are dealt into bounded blocks, similar ones together.
-3. Two blocks form a tile only if they meet in an n-gram that is rare enough to be the first that a linked pair shares.
-4. A task multiplies a tile's blocks and keeps the overlaps that reach the bound. It hands on a spanning forest and a
+2. The other rows are dealt into bounded blocks, a family of similar ones together.
+3. In a family too large for one block, the rows close to its most typical one form a core, whose links follow from the
+   bounds. A core is never multiplied with itself, so a huge group of close copies costs linear time.
+4. Two blocks form a tile only if they meet in an n-gram that is rare enough to be the first that a linked pair shares.
+5. A task multiplies a tile's blocks and keeps the overlaps that reach the bound. It hands on a spanning forest and a
    count per row, never the pairs.
 """
 
@@ -25,6 +27,7 @@ from retailmart.llm.frames import store
 from retailmart.llm.texts import SPLIT_AT_SPACE, Words, text_function
 from retailmart.operators.ranking import top_within
 
+_ROW = ("node", "copies", "size", "grams")
 # A row counts as at least so many entries of a block, which bounds a block's rows and its entries together.
 _LEAST_ROW_ENTRIES = 512
 _PANEL_COLUMNS = 2048
@@ -32,12 +35,15 @@ _PANEL_COLUMNS = 2048
 _SCREEN_MARGIN = 1.6
 
 
-def similarity_groups(documents: DataFrame, n: int = 5, percent: int = 80, block_rows: int = 256) -> DataFrame:
+def similarity_groups(
+    documents: DataFrame, n: int = 5, percent: int = 80, block_rows: int = 256, count_links: bool = True
+) -> DataFrame:
     """``(doc_id, n_shingles, component_id, n_links)`` for every document of ``documents`` (``doc_id``, ``text``).
 
     A document's set holds its distinct runs of ``n`` words, split at white space with A-Z lower-cased, and compared by
     64-bit hashes; fewer words are one run. Documents link if their Jaccard similarity is ``percent`` or more.
-    ``component_id`` is the least id that links lead to, and ``n_links`` counts the documents linked directly.
+    ``component_id`` is the least id that links lead to, and ``n_links`` counts the documents linked directly. Without
+    ``count_links`` that column is left out, and cores take in every row that links with the typical one.
 
     A null or blank text has an empty set and no links. Rows with the same id are one document, which has the greatest
     of their texts. A row without an id has no links and a null component. Other columns are ignored.
@@ -51,8 +57,8 @@ def similarity_groups(documents: DataFrame, n: int = 5, percent: int = 80, block
         .groupBy("fingerprint")
         .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"), F.first("grams").alias("grams"))
     )
-    blocks = _blocks(_shared_rows(distinct, percent), block_rows)
-    products = store(_multiply(_tiles(blocks, percent), blocks, percent))
+    blocks = _blocks(_mark_cores(_shared_rows(distinct, percent), percent, block_rows, count_links), block_rows)
+    products = store(_multiply(_tiles(blocks, percent), blocks, percent).union(_core_links(blocks)))
 
     forest = products.where(F.col("root") < F.col("node")).select("node", "root").toDF("high", "low")
     verdicts = store(
@@ -67,12 +73,13 @@ def similarity_groups(documents: DataFrame, n: int = 5, percent: int = 80, block
     compared = sets.join(verdicts, "fingerprint").withColumns(result).select("doc_id", "n_shingles", *result)
     nameless = texts.where(F.isnull("doc_id")).select("doc_id", F.size(shingles("text", n)))
     alone = sets.where(F.isnull("fingerprint")).select("doc_id", "n_shingles").union(nameless)
-    return compared.union(alone.select("*", "doc_id", F.lit(0)))
+    groups = compared.union(alone.select("*", "doc_id", F.lit(0)))
+    return groups if count_links else groups.drop("n_links")
 
 
 def drop_near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """One row, that of the least id, for each of the :func:`similarity_groups`. Rows without an id all stay."""
-    groups = similarity_groups(documents, n, percent)
+    groups = similarity_groups(documents, n, percent, count_links=False)
     surplus = store(groups.where(F.col("component_id") < F.col("doc_id")).select("doc_id"))
     named = documents.dropna(subset="doc_id").select("doc_id", F.struct("*").alias("row"))
     kept = top_within(named.join(surplus, "doc_id", "left_anti"), ["doc_id"], [F.desc("row.text")], 1)
@@ -132,35 +139,72 @@ def _shared_rows(distinct: DataFrame, percent: int) -> DataFrame:
     entries = distinct.select("node", "copies", F.size("grams").cast("long").alias("size"), "grams")
     entries = entries.select("node", "copies", "size", F.explode("grams").alias("gram"))
     shared = store(entries.groupBy("gram").agg(F.count("*").alias("holders")).where(F.col("holders") > 1))
-    rarest_first = F.sort_array(F.collect_list(F.struct("holders", "gram"))).getField("gram")
-    rows = entries.join(shared, "gram").groupBy("node", "copies", "size").agg(rarest_first.alias("grams"))
-    linkable = rows.where(100 * F.size("grams").cast("long") >= percent * F.col("size"))
-    return store(linkable.withColumn("family", F.array_min("grams")))
+    rows = entries.join(shared, "gram").groupBy("node", "copies", "size")
+    rows = rows.agg(
+        F.sort_array(F.collect_list(F.struct("holders", "gram"))).getField("gram").alias("grams"),
+        F.min("gram").alias("family"),
+        F.sum("holders").alias("all_overlaps"),
+    )
+    return store(rows.where(100 * F.size("grams").cast("long") >= percent * F.col("size")))
 
 
-def _blocks(rows: DataFrame, block_rows: int) -> DataFrame:
-    """Deal each family of rows into blocks of about ``block_rows`` rows, or fewer where the rows are long."""
+def _block_count(block_rows: int) -> Column:
+    """How many blocks a group of rows fills: ``block_rows`` rows each, or fewer where the rows are long."""
     entries = F.sum(F.greatest("size", F.lit(_LEAST_ROW_ENTRIES)))
-    parts = store(rows.groupBy("family").agg(F.ceil(entries / (block_rows * _LEAST_ROW_ENTRIES)).alias("parts")))
-    members = F.collect_list(F.struct("node", "copies", "size", "grams"))
-    dealt = rows.join(parts, "family").groupBy("family", F.pmod(F.xxhash64("node"), "parts").alias("part"))
-    return store(dealt.agg(F.min("node").alias("block"), members.alias("rows")))
+    return F.ceil(entries / (block_rows * _LEAST_ROW_ENTRIES)).alias("blocks")
+
+
+def _mark_cores(rows: DataFrame, percent: int, block_rows: int, count_links: bool) -> DataFrame:
+    """Add ``in_core``, by each row's overlap with the ``hub`` of its family: the row that overlaps the others most.
+
+    Two rows share at least what they both have of the hub. Where links are counted, a core holds the rows for which
+    that alone links any two. Otherwise it is enough that each links with the hub.
+    """
+    hub = F.max_by(F.struct("node", "size", "grams"), F.struct(F.col("all_overlaps") / F.col("size"), "node"))
+    families = rows.groupBy("family").agg(_block_count(block_rows), hub.alias("hub"))
+    common = F.size(F.array_intersect("grams", "hub.grams")).cast("long")
+    if count_links:
+        in_core = (100 + percent) * (2 * common - F.size("hub.grams")) >= 2 * percent * F.col("size")
+    else:
+        is_linked = (100 + percent) * common >= percent * (F.col("size") + F.col("hub.size"))
+        in_core = is_linked | (F.col("node") == F.col("hub.node"))
+    marked = rows.join(store(families.where(F.col("blocks") > 1)), "family", "left")
+    return store(marked.select(*_ROW, "family", (F.isnotnull("hub") & in_core).alias("in_core")))
+
+
+def _blocks(rows: DataFrame, block_rows: int) -> DataFrame:
+    """Deal the rows into blocks. All blocks of a core are one ``unit``, and any other block is a unit of its own."""
+    kind = ["family", "in_core"]
+    sized = rows.join(store(rows.groupBy(*kind).agg(_block_count(block_rows))), kind)
+    dealt = sized.groupBy(*kind, F.pmod(F.xxhash64("node"), "blocks"))
+    blocks = dealt.agg(F.min("node").alias("block"), F.collect_list(F.struct(*_ROW)).alias("rows"))
+    return store(blocks.selectExpr("block", "rows", "struct(in_core, if(in_core, family, block) AS id) AS unit"))
+
+
+def _core_links(blocks: DataFrame) -> DataFrame:
+    """``(node, root, links)`` for the rows of the cores, as if each core had been multiplied with itself."""
+    members = blocks.where("unit.in_core").select("unit", F.inline("rows"))
+    cores = store(members.groupBy("unit").agg(F.min("node").alias("root"), F.sum("copies").alias("members")))
+    return members.join(cores, "unit").select("node", "root", F.col("members") - F.col("copies"))
 
 
 def _tiles(blocks: DataFrame, percent: int) -> DataFrame:
-    """The pairs of blocks, ``left`` <= ``right``, whose product can hold a link.
+    """The pairs of blocks, ``left`` and ``right``, whose product can hold a link that is not inside a core.
 
     If an n-gram is the first that two rows share, their overlap is at most what remains of either row from there on.
     That limits the size of the partner to the entry's ``reach``.
     """
-    rows = blocks.select("block", F.inline("rows")).withColumn("shared", F.size("grams").cast("long"))
+    rows = blocks.select("unit", F.inline("rows")).withColumn("shared", F.size("grams").cast("long"))
     leading = F.slice("grams", 1, (F.col("shared") - F.floor(F.col("size") * percent / 100) + 1).cast("int"))
-    entries = rows.select("block", "size", "shared", F.posexplode(leading).alias("position", "gram"))
+    entries = rows.select("unit", "size", "shared", F.posexplode(leading).alias("position", "gram"))
     reach = F.floor((F.col("shared") - F.col("position")) * (100 + percent) / percent) - F.col("size")
-    pattern = store(entries.groupBy("gram", "block").agg(F.min("size").alias("size"), F.max(reach).alias("reach")))
+    pattern = store(entries.groupBy("gram", "unit").agg(F.min("size").alias("size"), F.max(reach).alias("reach")))
     met = pattern.alias("a").join(pattern.alias("b"), "gram")
-    across = met.where("a.block < b.block AND a.size <= b.reach AND b.size <= a.reach").select("a.block", "b.block")
-    return across.distinct().union(blocks.select("block", "block")).toDF("left", "right")
+    tiles = met.where("a.unit < b.unit AND a.size <= b.reach AND b.size <= a.reach").select("a.unit", "b.unit")
+    tiles = tiles.toDF("left_unit", "right_unit").distinct()
+    for side in ("left", "right"):
+        tiles = tiles.join(blocks.select("unit", "block").toDF(f"{side}_unit", side), f"{side}_unit")
+    return tiles.select("left", "right").union(blocks.where("NOT unit.in_core").select("block", "block"))
 
 
 def _multiply(tiles: DataFrame, blocks: DataFrame, percent: int) -> DataFrame:

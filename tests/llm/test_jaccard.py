@@ -1,9 +1,11 @@
 import random
 import re
+from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
-from retailmart.llm import queries, queries_sql
+from retailmart.llm import jaccard, queries, queries_sql
 from retailmart.llm.components import smallest_reachable
 from retailmart.llm.jaccard import drop_near_duplicates, similarity_groups
 from tests.compare import assert_same_rows
@@ -56,6 +58,21 @@ def test_matches_brute_force(spark, block_rows):
     assert_same_rows(similarity_groups(documents(spark, texts), block_rows=block_rows), brute_force(texts, 5, 80))
 
 
+def test_groups_are_the_same_when_links_are_not_counted(spark):
+    texts = awkward_corpus()
+    found = similarity_groups(documents(spark, texts), block_rows=8, count_links=False)
+    assert_same_rows(found, [row[:3] for row in brute_force(texts, 5, 80)])
+
+
+def test_a_large_group_of_close_copies_is_not_multiplied_with_itself(spark, monkeypatch):
+    multiply = Mock(wraps=jaccard._multiply)
+    monkeypatch.setattr(jaccard, "_multiply", multiply)
+    docs = spark.range(5000).select(F.col("id").alias("doc_id"), F.concat(F.lit(f"{prose(0, 60)} "), "id").alias("text"))
+    assert_same_rows(similarity_groups(docs).drop("doc_id").distinct(), [(57, 0, 4999)])
+    tiles, *_ = multiply.call_args.args
+    assert tiles.isEmpty()
+
+
 @pytest.mark.parametrize("n, percent", [(2, 30), (1, 100)])
 def test_other_thresholds_over_a_tiny_vocabulary(spark, n, percent):
     texts = [prose(seed, seed % 14, 6) for seed in range(120)]
