@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from retailmart.llm.frames import store
 from retailmart.operators.ranking import latest_per_key, top_within
 
-_MESSAGE = ["conv_id", "message_id"]
+# A tree is its conversation's id inside a struct, where even a null id equals itself.
+_MESSAGE = ["tree", "message_id"]
 
 
 def chain_turns(turns: DataFrame) -> DataFrame:
@@ -33,18 +34,19 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     root), ``role`` and ``text``. Among equal scores the longer path wins, and then the lower id of the leaf.
 
     A message whose parent is null or missing is a root, and a null score is 0. Of messages with the same id the best
-    scored counts. A message without a conversation or id, or on a cycle of replies or below one, lies on no path.
-    Other columns are ignored.
+    scored counts. Messages without a conversation form one together. A message without an id, or on a cycle of replies
+    or below one, lies on no path. Other columns are ignored.
     """
     score = F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score")
-    named = messages.select(*_MESSAGE, "parent_id", "role", "text", score).dropna(subset=_MESSAGE)
+    named = messages.dropna(subset="message_id").withColumn("tree", F.struct("conv_id"))
+    named = named.select(*_MESSAGE, "parent_id", "role", "text", score)
     messages = store(latest_per_key(named, _MESSAGE, ["score", "parent_id", "role", "text"]))
     paths, jumps = _climb(messages)
 
-    answered = messages.select("conv_id", F.col("parent_id").alias("message_id")).distinct()
+    answered = messages.select("tree", F.col("parent_id").alias("message_id")).distinct()
     leaves = paths.join(answered, _MESSAGE, "left_anti").withColumn("branch_score", F.col("total") / F.col("length"))
     ranking = [F.desc("branch_score"), F.desc("length"), "message_id"]
-    chosen = top_within(leaves, ["conv_id"], ranking, branches, "branch")
+    chosen = top_within(leaves, ["tree"], ranking, branches, "branch")
     members = chosen.select(*_MESSAGE, "branch", "branch_score", F.col("length").alias("position"))
     # With the longest jump first, the table of members stays small until the last rounds.
     for level, jump in reversed(list(enumerate(jumps))):
@@ -52,7 +54,7 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
         higher = members.where(F.col("position") > 2**level).join(jump, _MESSAGE)
         moved = {"message_id": F.col("above"), "position": F.col("position") - 2**level}
         members = members.unionByName(higher.withColumns(moved).drop("above"))
-    return members.join(messages, _MESSAGE).select("conv_id", "branch", "branch_score", "position", "role", "text")
+    return members.join(messages, _MESSAGE).select("tree.conv_id", "branch", "branch_score", "position", "role", "text")
 
 
 def _climb(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
@@ -68,11 +70,11 @@ def _climb(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
             return arrived, jumps
         before = remaining
         jumps.append(climbing.select(*_MESSAGE, "above"))
-        upper = arrived.union(climbing).toDF("conv_id", "above", "beyond", "more_length", "more_total")
+        upper = arrived.union(climbing).toDF("tree", "above", "beyond", "more_length", "more_total")
         extended = {
             "above": F.col("beyond"),
             "length": F.col("length") + F.coalesce("more_length", F.lit(0)),
             "total": F.col("total") + F.coalesce("more_total", F.lit(0)),
         }
-        joined = climbing.join(upper, ["conv_id", "above"], "left")
+        joined = climbing.join(upper, ["tree", "above"], "left")
         climbing = store(joined.withColumns(extended).select(*climbing.columns))
