@@ -26,7 +26,7 @@ class RunLog:
         if not saved.exists():
             saved.write_text(wanted)
         elif (started := saved.read_text()) != wanted:
-            raise ValueError(f"{folder.name} was started with {started}, not {wanted}; run single jobs to redo its work")
+            raise ValueError(f"{folder.name} was started with {started}, not {wanted}; run its jobs singly instead")
         return cls(folder)
 
     def finished(self) -> set[str]:

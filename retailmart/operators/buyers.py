@@ -137,12 +137,14 @@ def buyer_retention(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
     Lines shrink to one row per buyer and month before any window, so a wholesale buyer weighs no more than others.
     """
-    dated = lines.dropna(subset="order_date").selectExpr("order_id", "12 * year(order_date) + month(order_date) - 1 as month")
+    month = (12 * F.year("order_date") + F.month("order_date") - 1).alias("month")
+    dated = lines.dropna(subset="order_date").select("order_id", month)
     sides = ready_to_match(dated, headers.select("order_id", "user_id"))
     buyers = lookup(*sides, "order_id", keys_of=dated).groupBy("user_id")
     active = buyers.agg(F.sort_array(F.collect_set("month")).alias("months"))
     visits = active.selectExpr("months[0] as cohort", "posexplode(months) as (visit, month)")
-    counts = visits.groupBy("cohort", "month").agg(F.count("*").alias("active_buyers"), F.expr("count_if(visit = 1) as back"))
+    first_returns = F.count_if(F.col("visit") == 1).alias("back")
+    counts = visits.groupBy("cohort", "month").agg(F.count("*").alias("active_buyers"), first_returns)
     so_far = Window.partitionBy("cohort").orderBy("month")
     running = {"cohort_size": F.first("active_buyers").over(so_far), "returned_buyers": F.sum("back").over(so_far)}
     return counts.withColumns(running).selectExpr(

@@ -69,8 +69,10 @@ BUYER_FEATURE_TABLE = f"""
 WITH pairs AS ({DISTINCT_PAIRS}),
 traits AS (
   SELECT user_id, sku_id, NULL AS user_level FROM pairs
-  UNION SELECT user_id, NULL, user_level FROM pairs JOIN {latest("dim_user_info")} ON id = user_id AND user_level NOT NULL),
-placed AS (SELECT *, CAST(dense_rank() OVER (ORDER BY sku_id NULLS LAST, user_level) - 1 AS INTEGER) AS place FROM traits)
+  UNION SELECT user_id, NULL, user_level FROM pairs JOIN {latest("dim_user_info")} ON id = user_id
+  WHERE user_level IS NOT NULL),
+placed AS (
+  SELECT *, CAST(dense_rank() OVER (ORDER BY sku_id NULLS LAST, user_level) - 1 AS INTEGER) AS place FROM traits)
 SELECT user_id, (SELECT max(place) + 1 FROM placed) AS width, list(place ORDER BY place) AS positions,
        list(sku_id ORDER BY sku_id) FILTER (sku_id NOT NULL) AS sku_ids, max(user_level) AS user_level
 FROM placed GROUP BY user_id

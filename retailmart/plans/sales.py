@@ -120,8 +120,10 @@ def add_surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return consumption.add_surrogate_key(monthly_totals(spark, data_dir))
 
 
-def load_order_lines(spark: SparkSession, data_dir: str, first: str = "20231231", second: str = "20241207") -> DataFrame:
-    """Load the delivered lines by order month in three runs. The second is stopped partway, the third submitted twice."""
+def load_order_lines(
+    spark: SparkSession, data_dir: str, first: str = "20231231", second: str = "20241207"
+) -> DataFrame:
+    """Load the deliveries by order month in three runs. The second is stopped partway, the third submitted twice."""
     monthly = facts.MonthlyOrderLines(trial_warehouse(spark, data_dir))
     monthly.load(first)
     stopped = monthly.next_run(second)

@@ -50,8 +50,10 @@ UNION ALL SELECT 'recommend_top', least(count(DISTINCT sku_id), 5), NULL, NULL F
 REOPEN_WAREHOUSE = f"""
 WITH {_keys_after_night("user", INGEST_USERS)},
 days AS (
-  SELECT 'ods_user_info' AS table_name, etl_date FROM raw_user UNION ALL SELECT 'ods_sku_info', etl_date FROM ods_sku_info
-  UNION ALL SELECT 'dim_user_info', etl_date FROM halfway_user UNION ALL SELECT 'dim_sku_info', etl_date FROM dim_sku_info)
+  SELECT 'ods_user_info' AS table_name, etl_date FROM raw_user
+  UNION ALL SELECT 'ods_sku_info', etl_date FROM ods_sku_info
+  UNION ALL SELECT 'dim_user_info', etl_date FROM halfway_user
+  UNION ALL SELECT 'dim_sku_info', etl_date FROM dim_sku_info)
 SELECT *, count(*) AS record_count FROM days GROUP BY table_name, etl_date
 QUALIFY table_name LIKE 'ods%' OR row_number() OVER (PARTITION BY table_name ORDER BY etl_date DESC) <= 2
 """

@@ -48,7 +48,8 @@ class Location:
     def holders(self, pattern: str, marker: str) -> list["Location"]:
         """Those of the :meth:`children` that hold a file called ``marker``."""
         file_system, path = (self / pattern / marker)._hadoop
-        return [self / name for name in sorted(s.getPath().getParent().getName() for s in file_system.globStatus(path) or ())]
+        markers = file_system.globStatus(path) or ()
+        return [self / name for name in sorted(found.getPath().getParent().getName() for found in markers)]
 
     def require_replaceable(self, *prefixes: str) -> None:
         """Fail unless this is unused or holds only an earlier Spark output, so that a mistyped path costs no data.

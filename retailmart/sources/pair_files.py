@@ -39,7 +39,7 @@ def parse_pairs(lines: DataFrame, column: str = "line_text") -> DataFrame:
 
 
 def read_pairs(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The pairs in a folder of files, as :func:`parse_pairs` gives them. Pass ``spark.read`` or ``spark.readStream``."""
+    """:func:`parse_pairs` for the files of a folder. Pass ``spark.read`` or ``spark.readStream``."""
     return parse_pairs(reader.text(folder, recursiveFileLookup=True), "value")
 
 

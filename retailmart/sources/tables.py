@@ -175,7 +175,7 @@ class Table:
         return set(self._by_value(self.location.holders(f"{self.spec.partition_by}=*", _EXPIRED)))
 
     def recover(self) -> None:
-        """Finish a write that was stopped while it replaced stored rows. Every write that keeps any starts with this."""
+        """Finish a write that was stopped while it replaced stored rows. Writes that keep any start with this."""
         self._require_writable()
         for saved in self._unpublished():
             _logger.warning("%s: finishing the stopped write saved at %s", self.spec.name, saved.path)
@@ -260,7 +260,8 @@ def overwrite_together(*replacements: tuple[Table, DataFrame]) -> None:
         table._require_writable()
         table.location.require_replaceable(f"{table.spec.partition_by}=")
     spark, folders = tables[0].spark, [OwnFolder(table._pending, "overwrite") for table in tables]
-    saves = (partial(materialize, t._conform(rows), saved) for (t, rows), saved in zip(replacements, folders, strict=True))
+    conformed = (table._conform(rows) for table, rows in replacements)
+    saves = (partial(materialize, rows, saved) for rows, saved in zip(conformed, folders, strict=True))
     try:
         computed = side_by_side(spark, *saves)
     except Exception:

@@ -17,7 +17,7 @@ from retailmart.sources.tables import Table
 
 @dataclass(frozen=True)
 class Warehouse:
-    """``locations`` places single tables outside ``root``, and ``layouts`` holds the registered ones as they are stored.
+    """``locations`` places single tables outside ``root``, and ``layouts`` holds the registered ones as stored.
 
     Tables named in ``read_only`` refuse every write.
     """

@@ -206,4 +206,5 @@ def test_stored_buyer_features_go_into_mllib_as_they_are(spark, odd_exports):
     vectors, dictionary = features.buyer_features(warehouse)
     (buyers,) = vectors.select(Summarizer.sum(vectors.features)).first()
     expected = features.stored_purchases(warehouse).groupBy("sku_id").count()
-    assert_same_rows([(row.sku_id, buyers[row.position]) for row in dictionary.dropna(subset="sku_id").collect()], expected)
+    skus = dictionary.dropna(subset="sku_id").collect()
+    assert_same_rows([(row.sku_id, buyers[row.position]) for row in skus], expected)

@@ -28,7 +28,8 @@ STORED = [(1, 5, "old", "01"), (2, 5, "old", "01"), (1, 5, "old", "02")]
 
 @pytest.fixture
 def notes(request, spark, tmp_path) -> Table:
-    table = Table(replace(NOTES, format=getattr(request, "param", "parquet")), Location(spark, str(tmp_path / "my notes")))
+    spec = replace(NOTES, format=getattr(request, "param", "parquet"))
+    table = Table(spec, Location(spark, str(tmp_path / "my notes")))
     table.overwrite(frame(spark, NOTES.schema, STORED))
     return table
 
