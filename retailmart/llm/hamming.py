@@ -2,7 +2,7 @@
 
 A code is cut into ``m`` segments of 16 bits, each with its own hash table. Step ``t`` of a search opens, in table
 ``t % m``, the buckets at distance ``t // m`` from the query's segment. A code that is still unseen after step ``t``
-differs from the query in more than ``t`` bits, so the search ends as soon as its k-th verified distance is at most ``t``.
+differs from the query in more than ``t`` bits, so the search ends once its k-th verified distance is at most ``t``.
 
 The rows are dealt into shards and the queries into blocks. A task indexes one shard and answers one block from it, and
 the shards' answers are merged. Nothing is broadcast or collected.
@@ -122,7 +122,8 @@ class _MultiIndex:
                 query = searching[asker]
                 apart = np.bitwise_count(queries[query] ^ self._codes[row]).astype(np.int64)
                 distance, first_met = apart.sum(axis=1), (apart * segments + np.arange(segments)).min(axis=1)
-                best = np.hstack([best, np.stack([query, row, distance])[:, (first_met == step) & (distance <= kth[query])]])
+                contending = (first_met == step) & (distance <= kth[query])
+                best = np.hstack([best, np.stack([query, row, distance])[:, contending]])
                 if best.shape[1] > k * len(queries) + _CANDIDATES_AT_ONCE:
                     best = self._cut(best, k)
             best = self._cut(best, k)

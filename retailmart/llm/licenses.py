@@ -8,6 +8,7 @@ they are cut into passages. The scan is one projection of built-in functions, wi
 import json
 import re
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,7 +38,7 @@ def scan_licenses(
         raise ValueError("threshold must be above 0 and at most 1")
     if sum(len(text.encode()) for _, text in templates) > _MOST_TEMPLATE_BYTES:
         raise ValueError("the templates are too large to travel with every task; scan for them in several runs")
-    library = [{"license": name, "bigrams": bigrams} for name, text in templates if (bigrams := _template_bigrams(text))]
+    library = [{"license": name, "bigrams": own} for name, text in templates if (own := _template_bigrams(text))]
     listed = F.from_json(F.lit(json.dumps(library)), "array<struct<license string, bigrams array<string>>>")
     vocabulary = sorted({bigram for template in library for bigram in template["bigrams"]})
 
@@ -96,4 +97,4 @@ def _bigrams(text: Column) -> Column:
 
 def _template_bigrams(text: str) -> list[str]:
     words = re.findall(r"[^\W_]+", text.lower().replace("licenc", "licens"))
-    return sorted({f"{before} {word}" for before, word in zip(words, words[1:], strict=False)})
+    return sorted({f"{before} {word}" for before, word in pairwise(words)})

@@ -122,7 +122,7 @@ def _shuffled(documents: DataFrame, size: Column) -> DataFrame:
     """
     source, draw = F.col("source").cast("string"), F.xxhash64(F.lit("mixing"), "doc_id")
     hash_range = F.struct(source.alias("source"), F.shiftright(draw, 64 - _SHUFFLE_RANGE_BITS).alias("number"))
-    rows = documents.select(hash_range.alias("range"), draw.alias("draw"), size.alias("size"), F.struct("*").alias("row"))
+    rows = documents.select(hash_range, draw, size, F.struct("*")).toDF("range", "draw", "size", "row")
 
     def earlier(group: str, *order: Column | str) -> Column:
         frame = Window.partitionBy(group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)

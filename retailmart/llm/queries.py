@@ -54,15 +54,16 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def license_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The licenses that each document declares."""
-    return licenses.scan_licenses(read_table(spark, sf_dir, "documents")).select("doc_id", "license", "dice", "licenses")
+    documents = read_table(spark, sf_dir, "documents")
+    return licenses.scan_licenses(documents).select("doc_id", "license", "dice", "licenses")
 
 
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's probability under a byte PPM model and a word-frequency baseline, both holding out a tenth."""
     documents, held_out = read_table(spark, sf_dir, "documents"), fold("doc_id", 10) == 0
     baseline = store(unigrams.unigram_scores(documents, ~held_out))
-    scores = ppm.ppm_scores(documents, ~held_out).withColumnsRenamed({"doc_id": "scored_id", "text_hash": "scored_hash"})
-    both = baseline.join(scores, F.expr("doc_id <=> scored_id AND text_hash = scored_hash"))
+    scores = ppm.ppm_scores(documents, ~held_out).withColumnsRenamed({"doc_id": "ppm_id", "text_hash": "ppm_hash"})
+    both = baseline.join(scores, F.expr("doc_id <=> ppm_id AND text_hash = ppm_hash"))
     counts = "n_tokens", "n_known", "train_tokens"
     return both.select("doc_id", held_out.alias("held_out"), *counts, "base_score", "score", "bits_per_byte")
 

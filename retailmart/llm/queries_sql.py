@@ -62,7 +62,8 @@ FROM tokens LEFT JOIN counts USING (token), totals GROUP BY doc_id, train_tokens
 
 HAMMING_NEIGHBOURS = """
 WITH codes AS (
-    SELECT vec_id, list_where(range(len(embedding)), [coalesce(x > 0 AND NOT isnan(x), false) FOR x IN embedding]) AS ones
+    SELECT vec_id,
+           list_where(range(len(embedding)), [coalesce(x > 0 AND NOT isnan(x), false) FOR x IN embedding]) AS ones
     FROM embeddings WHERE len(embedding) > 0),
 distances AS (
     SELECT q.vec_id AS query_id, n.vec_id AS neighbor_id,

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from retailmart.llm.arrays import run_starts
 from retailmart.llm.texts import slices_by_bytes
 
-# Turns texts into their signed 64-bit keys, at least one for each text, and the offsets at which each text's keys begin.
+# Turns texts into their signed 64-bit keys, at least one for each, and the offsets at which each text's keys begin.
 KeysOf = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 BROADCAST_KEYS = 1 << 20

@@ -49,7 +49,7 @@ def test_branches_of_bushy_deep_and_flat_trees_match_brute_force(spark):
 
 def test_cycles_missing_ids_repeats_and_clashing_columns(spark):
     sound = [(1, 1, None, "user", "hi", 1.0), (1, 2, 1, "assistant", "hello", 3.0)]
-    cycles = [(1, 5, 6), (1, 6, 5), (1, 7, 5), (2, 1, 1), (None, 1, None), (1, None, 2)]
+    cycles = [(1, 5, 6), (1, 6, 5), (1, 7, 5), (2, 1, 1), (1, None, 2)]
     rows = [*sound, sound[0], (1, 2, 1, "assistant", "worse", 2.0), *((*ids, "user", "lost", 9.0) for ids in cycles)]
     messages = support.with_clashing_columns(table(spark, rows, MESSAGES), "branch", "position", "above", "formatted")
     found = format_conversations(messages, branches=5)
@@ -72,12 +72,12 @@ def test_no_role_or_text_can_forge_a_turn(spark):
 
 
 def test_digests_with_null_tied_and_repeated_turns(spark):
-    rows = [(1, None, "user", "last"), (1, 4, "user", "b"), (1, 4, "user", "a"), (1, 4, "user", "a"), (1, -1, None, None)]
-    rows += [(2, turn, "assistant", text) for turn, text in enumerate(ODD_TEXTS)]
+    rows = [(1, None, "user", "last"), (1, 4, "user", "b"), *[(1, 4, "user", "a")] * 2, (1, -1, None, None)]
+    rows += [(None, turn, "assistant", text) for turn, text in enumerate(ODD_TEXTS)]
     first = [("", ""), ("user", "a"), ("user", "a"), ("user", "b"), ("user", "last")]
     second = [("assistant", text or "") for text in ODD_TEXTS]
     found = queries.conversation_digests(table(spark, rows, TURNS)).drop("formatted_chars")
-    assert_same_rows(found, [(1, *digests(first)), (2, *digests(second))])
+    assert_same_rows(found, [(1, *digests(first)), (None, *digests(second))])
 
 
 def test_no_conversations(spark):

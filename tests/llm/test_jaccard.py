@@ -67,7 +67,7 @@ def test_groups_are_the_same_when_links_are_not_counted(spark):
 def test_a_large_group_of_close_copies_is_not_multiplied_with_itself(spark, monkeypatch):
     multiply = Mock(wraps=jaccard._multiply)
     monkeypatch.setattr(jaccard, "_multiply", multiply)
-    docs = spark.range(5000).select(F.col("id").alias("doc_id"), F.concat(F.lit(f"{prose(0, 60)} "), "id").alias("text"))
+    docs = spark.range(5000).select("id", F.concat(F.lit(f"{prose(0, 60)} "), "id")).toDF("doc_id", "text")
     assert_same_rows(similarity_groups(docs).drop("doc_id").distinct(), [(57, 0, 4999)])
     tiles, *_ = multiply.call_args.args
     assert tiles.isEmpty()

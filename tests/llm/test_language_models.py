@@ -14,7 +14,7 @@ from tests.compare import assert_same_rows
 from tests.llm import support
 from tests.llm.support import ODD_TEXTS, documents, prose, table
 
-TEXTS = [*ODD_TEXTS, *(prose(seed, 3 * seed, 300) for seed in range(30)), "abracadabra", "zebra abra", "never seen: ¿Ж?"]
+TEXTS = [*ODD_TEXTS, *(prose(seed, 3 * seed, 300) for seed in range(30)), "abracadabra", "zebra abra", "unseen: ¿Ж?"]
 EVEN_IDS = "doc_id % 2 = 0"
 
 
@@ -67,7 +67,8 @@ def test_scores_match_the_textbook_however_much_is_broadcast(spark, order, broad
 def test_pretrained_counts_score_other_documents(spark):
     counts = count_grams(documents(spark, TEXTS[:-2]), F.lit(True))
     found = ppm_scores(documents(spark, TEXTS[-2:]), F.lit(False), pretrained=counts)
-    assert_same_rows(found.select("doc_id", "score"), enumerate(map(TextbookPpm(TEXTS[:-2], 4).score, TEXTS[-2:])), 1e-9)
+    model = TextbookPpm(TEXTS[:-2], 4)
+    assert_same_rows(found.select("doc_id", "score"), enumerate(map(model.score, TEXTS[-2:])), 1e-9)
 
 
 def test_unigram_scores_match_their_sql_with_most_words_joined(spark):

@@ -9,6 +9,8 @@ from tests.compare import assert_same_rows, physical_plan
 from tests.llm import support
 from tests.llm.support import ODD_TEXTS, documents, prose, table
 
+PASSAGE_ENDS = (r"\Z", r"\n(?:[^\w\n]|_)*\n", r"\n", r"[.!?]\s")
+
 
 def bigrams(text: str) -> set[tuple[str, str]]:
     words = re.findall(r"[^\W_]+", text.lower().replace("licenc", "licens"))
@@ -19,7 +21,7 @@ def brute_force(texts: dict[int, str | None], templates=TEMPLATES, threshold: fl
     """Every passage against every template, without pruning."""
     library, rows = [(name, own) for name, template in templates if (own := bigrams(template))], []
     for doc_id, text in texts.items():
-        passages = [part for end in (r"\Z", r"\n(?:[^\w\n]|_)*\n", r"\n", r"[.!?]\s") for part in re.split(end, text or "")]
+        passages = [part for end in PASSAGE_ENDS for part in re.split(end, text or "")]
         best = [
             min((-2 * len(own & theirs) / (len(own) + len(theirs)), name) for name, theirs in library)
             for own in map(bigrams, passages)

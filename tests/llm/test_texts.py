@@ -1,4 +1,5 @@
 import re
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ def test_words_follow_their_pattern_and_hash_alike_only_when_equal(texts, rule):
 
 
 def test_long_words_differ_in_any_part():
-    variants = ["a" * 8 + "b" * 8 + "c" * 8, "a" * 8 + "c" * 8 + "b" * 8, "b" * 8 + "a" * 8 + "c" * 8, "a" * 24, "a" * 25]
+    variants = [*map("".join, product(["a" * 8, "b" * 8, "c" * 8], repeat=3)), "a" * 25]
     assert len(set(Words(pa.array(variants), SPLIT_AT_SPACE).hashes())) == len(variants)
 
 
