@@ -23,9 +23,10 @@ from retailmart.llm.texts import Words, slices_by_bytes
 _TOKENS = "doc_id long, shard int, offset long, n_tokens long, ids array<int>"
 _SHARDS = "shard int, shard_start long"
 _SPLIT_AT_BLANKS = bytes.maketrans(b"\t\n\r", b"   ")
-_SLICE_BYTES = 4 << 20
+_IDS = pa.list_(pa.int32())
+_SLICE_BYTES = 2 << 20
 _ENCODED_BYTES = 1 << 12
-_REMEMBERED_BYTES = 64 << 20
+_REMEMBERED_BYTES = 48 << 20
 
 
 def write_token_files(
@@ -59,9 +60,11 @@ def write_token_files(
             for part in slices_by_bytes(batch["text"], _SLICE_BYTES):
                 ids, offsets = shared.value["encoder"].encode(batch["text"][part])
                 ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
-                encoded = {"offset": written + offsets[:-1], "n_tokens": np.diff(offsets), "ids": list_array(offsets, ids)}
-                yield pa.record_batch({"doc_id": batch["doc_id"][part], "shard": batch["shard"][part], **encoded})
+                names = {name: batch[name][part] for name in ("doc_id", "shard")}
+                places = {"offset": written + offsets[:-1], "n_tokens": np.diff(offsets)}
+                yield pa.record_batch({**names, **places, "ids": list_array(offsets, ids)})
                 written += len(ids)
+            pa.default_memory_pool().release_unused()
 
     order = "doc_id", F.xxhash64("text")
     shards = documents.select(F.col("doc_id").cast("long"), "text").repartitionByRange(*order)
@@ -123,7 +126,7 @@ class _WordEncoder(_TextEncoder):
         # As a token of its own, the space lets one call encode many words and still tell them apart.
         self._tokenizer.add_tokens([AddedToken(" ", normalized=False)])
         self._space = self._tokenizer.token_to_id(" ")
-        self._words, self._word_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+        self._known = pa.schema({"word": pa.string(), "ids": _IDS}).empty_table()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = Words(texts, _SPLIT_AT_BLANKS)
@@ -132,17 +135,17 @@ class _WordEncoder(_TextEncoder):
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()[words.offsets]
 
     def _encode_distinct(self, words: pa.Array) -> pa.ListArray:
-        if self._words.nbytes + self._word_ids.nbytes > _REMEMBERED_BYTES:
-            earlier = len(self._words) // 2
-            self._words, self._word_ids = self._words[:earlier], self._word_ids[:earlier]
-        wanted = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        places = np.full(len(words), -1)
-        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
+        places = pc.index_in(self._known["word"], words)
+        is_new = np.ones(len(words), bool)
+        is_new[places.drop_null().to_numpy()] = False
+        new = words.filter(is_new)
         encoded = [self._encode_each(new[part]) for part in slices_by_bytes(new, _ENCODED_BYTES)]
-        self._words, self._word_ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._word_ids, *encoded])
-        return self._word_ids.take(places)
+        learned = pa.table({"word": new, "ids": pa.chunked_array(encoded, _IDS).combine_chunks()})
+        ids = pa.concat_arrays([*self._known["ids"].filter(places.is_valid()).chunks, *learned["ids"].chunks])
+        # Common words are met early, so it is the later half that makes room.
+        kept = self._known[: len(self._known) // 2] if self._known.nbytes > _REMEMBERED_BYTES else self._known
+        self._known = pa.concat_tables([kept, learned]) if len(learned) else kept
+        return ids.take(np.argsort(np.concatenate([places.drop_null().to_numpy(), np.flatnonzero(is_new)])))
 
     def _encode_each(self, words: pa.Array) -> pa.ListArray:
         ids = self._ids(" ".join(["", *words.to_pylist(), ""]))
