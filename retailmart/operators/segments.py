@@ -16,7 +16,7 @@ from retailmart.operators.scoring import project_users
 from retailmart.operators.svd import Factorization
 from retailmart.sources.scratch import materialize
 
-_SEEDING_ROUNDS = 5
+_SEEDING_PASSES = 5
 _SEEDS_PER_SEGMENT = 25
 _STARTS = 48
 _MOST_STEPS = 50
@@ -48,13 +48,13 @@ def _nearest(seeds: np.ndarray) -> Column:
     return F.arrow_udf(nearest, "seed long, gap double")("point")
 
 
-def _draw_seeds(points: DataFrame, rank: int, per_round: int) -> np.ndarray:
+def _draw_seeds(points: DataFrame, rank: int, per_pass: int) -> np.ndarray:
     """Draw points with odds that follow their gap, so that even a lone outlier is sure to get a seed."""
     seeds = np.zeros((0, rank))
-    for number in range(_SEEDING_ROUNDS):
+    for number in range(_SEEDING_PASSES):
         uniform = (F.pmod(F.xxhash64("user_id", F.lit(number)), 1 << 48) + 0.5) / (1 << 48)
         odds = _nearest(seeds).gap if number else F.lit(1.0)
-        drawn = points.select("point", (odds / F.log(uniform)).alias("lot")).orderBy("lot", "point").limit(per_round)
+        drawn = points.select("point", (odds / F.log(uniform)).alias("lot")).orderBy("lot", "point").limit(per_pass)
         seeds = np.unique(np.vstack([seeds, [row.point for row in drawn.collect()]]), axis=0)
     return seeds
 

@@ -85,7 +85,10 @@ class Table:
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table, and return it as stored."""
-        overwrite_together((self, rows))
+        if self.location.exists() or self.spec.required or self._unpublished():
+            overwrite_together((self, rows))
+        else:
+            self.create(rows)
         return self.read()
 
     def append(self, rows: DataFrame) -> None:

@@ -84,8 +84,14 @@ class Warehouse:
         tables = [self.table(spec) for spec in specs]
         if existing := [table.spec.name for table in tables if table.location.exists()]:
             raise FileExistsError(f"the warehouse already has {', '.join(existing)}")
-        copies = [partial(table.create, export(self.spark, data_dir, table.spec).read()) for table in tables]
-        side_by_side(self.spark, *copies)
+
+        def copy(table: Table) -> None:
+            rows = export(self.spark, data_dir, table.spec).read()
+            # Facts span thousands of days, for each of which every task would otherwise write a file.
+            is_fact = table.spec.partition_by and not table.spec.key
+            table.create(rows.hint("rebalance", table.spec.partition_by) if is_fact else rows)
+
+        side_by_side(self.spark, *(partial(copy, table) for table in tables))
 
 
 def _last_entry(folder: Location) -> dict | None:
@@ -95,7 +101,8 @@ def _last_entry(folder: Location) -> dict | None:
 
 def export(spark: SparkSession, data_dir: str, spec: TableSpec) -> Table:
     """A table in a folder of exports, where each is one Parquet file or folder called ``<name>.parquet``."""
-    return Table(spec, Location(spark, str(data_dir)) / f"{spec.name}.parquet", read_only=True)
+    location = Location(spark, str(data_dir)) / f"{spec.name}.parquet"
+    return Table(replace(spec, format="parquet"), location, read_only=True)
 
 
 def trial_warehouse(
