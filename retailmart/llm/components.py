@@ -9,7 +9,7 @@ from retailmart.llm.frames import store
 def smallest_reachable(links: DataFrame) -> DataFrame:
     """``(node, component)`` for each node of ``links`` (``high`` > ``low``) that is not the least of its component.
 
-    The number of rounds grows with the logarithm of a component's size. Neighbours are only ever aggregated, and the
+    The number of steps grows with the logarithm of a component's size. Neighbours are only ever aggregated, and the
     aggregates are stored before they are joined, which lets Spark split the join at a hub.
     """
     while True:

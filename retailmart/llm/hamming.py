@@ -50,15 +50,15 @@ def nearest_codes(
     With fewer than ``k`` rows a query gets them all. Other columns are ignored.
     """
     rows, queries = (
-        store(side.groupBy(F.col("id").cast("long").alias("id")).agg(F.min("code").alias("code")).dropna())
-        for side in (rows, queries)
+        store(codes.groupBy(F.col("id").cast("long").alias("id")).agg(F.min("code").alias("code")).dropna())
+        for codes in (rows, queries)
     )
     (n_rows, row_bytes), (n_queries, query_bytes) = (
-        side.agg(F.count("*"), F.coalesce(F.max(F.length("code")), F.lit(0))).first() for side in (rows, queries)
+        codes.agg(F.count("*"), F.coalesce(F.max(F.length("code")), F.lit(0))).first() for codes in (rows, queries)
     )
-    shards = math.ceil(max(n_rows, 1) / shard_rows)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    blocks = max(math.ceil(n_queries / block_rows), math.ceil(cores / shards))
+    # A square grid keeps all cores busy with the fewest copies of rows and queries.
+    side = math.sqrt(rows.sparkSession.sparkContext.defaultParallelism)
+    shards, blocks = math.ceil(max(n_rows / shard_rows, side)), math.ceil(max(n_queries / block_rows, side))
     code = F.rpad("code", 2 * math.ceil(max(row_bytes, query_bytes, 1) / 2), F.lit(b"\0")).alias("code")
 
     def one_of(count: int) -> Column:

@@ -61,7 +61,7 @@ def similarity_groups(
     products = store(_multiply(_tiles(blocks, percent), blocks, percent).union(_core_links(blocks)))
 
     forest = products.where(F.col("root") < F.col("node")).select("node", "root").toDF("high", "low")
-    verdicts = store(
+    outcomes = store(
         distinct.drop("grams")
         .join(smallest_reachable(forest), "node", "left")
         .join(products.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
@@ -70,7 +70,7 @@ def similarity_groups(
         "component_id": F.coalesce("component", "node"),
         "n_links": F.coalesce("links", F.lit(0)) + F.col("copies") - 1,
     }
-    compared = sets.join(verdicts, "fingerprint").withColumns(result).select("doc_id", "n_shingles", *result)
+    compared = sets.join(outcomes, "fingerprint").withColumns(result).select("doc_id", "n_shingles", *result)
     nameless = texts.where(F.isnull("doc_id")).select("doc_id", F.size(shingles("text", n)))
     alone = sets.where(F.isnull("fingerprint")).select("doc_id", "n_shingles").union(nameless)
     groups = compared.union(alone.select("*", "doc_id", F.lit(0)))

@@ -21,7 +21,8 @@ from retailmart.llm.frames import store
 Source = str | None
 
 LONGEST_PERIOD = 1 << 20
-_SHUFFLE_RANGE_BITS = 16
+_DRAWS = 1 << 62
+_RANGES_PER_PARTITION = 4
 
 
 def temperature_weights(documents: DataFrame, temperature: float = 2.0, resolution: int = 10_000) -> dict[Source, int]:
@@ -118,10 +119,12 @@ def _small_table(beside: DataFrame, rows: list[tuple], source: str, *numbers: st
 def _shuffled(documents: DataFrame, size: Column) -> DataFrame:
     """``(source, position, row)`` with each source in the order of a hash of the ids.
 
-    A source is cut into 65,536 ranges of the hash. Rows are summed within their range, and ranges within their source.
+    A source is cut into enough ranges of the hash to spread it over all tasks. Rows are summed within their range, and
+    ranges within their source.
     """
-    source, draw = F.col("source").cast("string"), F.xxhash64(F.lit("mixing"), "doc_id")
-    hash_range = F.struct(source.alias("source"), F.shiftright(draw, 64 - _SHUFFLE_RANGE_BITS).alias("number"))
+    ranges = _RANGES_PER_PARTITION * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    source, draw = F.col("source").cast("string"), F.pmod(F.xxhash64(F.lit("mixing"), "doc_id"), _DRAWS)
+    hash_range = F.struct(source.alias("source"), F.floor(draw / _DRAWS * ranges).alias("number"))
     rows = documents.select(hash_range, draw, size, F.struct("*")).toDF("range", "draw", "size", "row")
 
     def earlier(group: str, *order: Column | str) -> Column:

@@ -134,7 +134,7 @@ def toxicity_model(spark: SparkSession, sf_dir: str) -> toxicity.ToxicityModel:
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's probability of being toxic, and the verdict."""
+    """Each document's probability of being toxic, and the decision."""
     documents = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     scored = toxicity.score_toxicity(documents, toxicity_model(spark, sf_dir))
     return scored.select("doc_id", _toxicity_held_out().alias("held_out"), "score", "predicted")
