@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailmart.llm.arrays import GOLDEN, mix, owners, run_starts
+from retailmart.llm.arrays import GOLDEN, mix, offsets_of, owners, ranges, run_starts
 from retailmart.llm.frames import store
 from retailmart.llm.sampling import balanced_sample
 from retailmart.llm.texts import SPLIT_AT_PUNCTUATION, Words, text_function
@@ -72,15 +72,23 @@ class ToxicityModel:
     weights: np.ndarray
     intercept: float
 
-    def score(self, text: Column | str) -> Column:
-        """The probability, from 0 to 1, that a text is toxic. Null and empty texts get that of the intercept."""
+    def score(self, text: Column | str, passage_words: int = 1000) -> Column:
+        """The probability, from 0 to 1, that a text is toxic. Null and empty texts get that of the intercept.
+
+        A long text is cut into equal passages of at most ``passage_words`` and scores as its worst, so that a toxic
+        part is not diluted by the rest.
+        """
         shared, intercept = SparkSession.active().sparkContext.broadcast((self.features, self.weights)), self.intercept
 
         def probabilities(texts: pa.Array) -> pa.Array:
             weights = np.zeros(1 << _BITS, np.float32)
             weights.put(*shared.value)
-            owner, features, values = _features(texts)
-            return pa.array(_sigmoid(np.bincount(owner, weights[features] * values, len(texts)) + intercept))
+            words = Words(texts, SPLIT_AT_PUNCTUATION)
+            passages = np.maximum(-(-words.counts // passage_words), 1)
+            of_text, number = owners(passages), ranges(np.zeros_like(passages), passages)
+            passage, features, values = _features(words, (words.counts[of_text] + number) // passages[of_text])
+            logits = np.bincount(passage, weights[features] * values, len(of_text)) + intercept
+            return pa.array(_sigmoid(np.maximum.reduceat(logits, offsets_of(passages)[:-1])))
 
         return text_function(probabilities, "double")(text)
 
@@ -104,7 +112,7 @@ def train_toxicity_model(
     label, every text scores 0.1. Other columns are ignored.
     """
     known = labels.groupBy("doc_id").agg((F.max("toxic") != 0).cast("int").alias("label"))
-    chosen = store(balanced_sample(store(known.join(documents.select("doc_id"), "doc_id", "left_semi")), sample_rows))
+    chosen = balanced_sample(store(known.join(documents.select("doc_id"), "doc_id", "left_semi")), sample_rows)
     labelled = documents.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", "label")), "doc_id")
     sample = _within_bytes(store(labelled.groupBy("doc_id", "label").agg(F.max("text").alias("text"))), sample_bytes)
 
@@ -141,15 +149,18 @@ def _examples(sample: pa.Table, passes: int) -> Iterator[Example]:
         order = random.permutation(len(sample))
         for start in range(0, len(order), _TEXTS_AT_ONCE):
             rows = order[start : start + _TEXTS_AT_ONCE]
-            owner, features, values = _features(sample["text"].take(rows).combine_chunks())
+            words = Words(sample["text"].take(rows).combine_chunks(), SPLIT_AT_PUNCTUATION)
+            owner, features, values = _features(words, words.counts)
             cuts = np.searchsorted(owner, np.arange(1, len(rows)))
             yield from zip(np.split(features, cuts), np.split(values, cuts), labels[rows], strict=True)
 
 
-def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text, feature and value of each entry. A value is the square root of the feature's count per word."""
-    words = Words(texts, SPLIT_AT_PUNCTUATION)
-    hashes, owner, shift = words.hashes(), owners(words.counts).view(np.uint64) << _BITS, 65 - _BITS
+def _features(words: Words, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The passage, feature and value of each entry, for consecutive passages of ``lengths`` words.
+
+    A value is the square root of the feature's count per word.
+    """
+    hashes, owner, shift = words.hashes(), owners(lengths).view(np.uint64) << _BITS, 65 - _BITS
     entries = [owner | hashes >> shift]
     for word, stems in map(words.stems, _STEM_BYTES):
         entries.append(owner[word] | stems >> shift)
@@ -159,7 +170,7 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     entries = np.sort(np.concatenate(entries).view(np.int64))
     firsts = np.flatnonzero(run_starts(entries))
     owner, features = entries[firsts] >> _BITS, entries[firsts] & ((1 << _BITS) - 1)
-    shares = np.diff(firsts, append=len(entries)) / (words.counts + _ASSUMED_WORDS)[owner]
+    shares = np.diff(firsts, append=len(entries)) / (lengths + _ASSUMED_WORDS)[owner]
     return owner, features, (np.sqrt(shares) * np.where(features & _PAIR_BIT, _PAIR_VALUE, 1)).astype(np.float32)
 
 

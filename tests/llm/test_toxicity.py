@@ -26,7 +26,7 @@ def test_learns_a_skip_gram_with_few_weights_and_scores_odd_rows(spark):
     model = train_toxicity_model(support.with_clashing_columns(docs, "label"), table(spark, labels, LABELS))
     assert 0 < len(model.features) < 200
 
-    at_the_end = " ".join([prose(0, 20_000), *(example(seed, True) for seed in range(3000, 5000))])
+    at_the_end = " ".join([prose(0, 200_000), *(example(seed, True) for seed in range(3000, 3050))])
     texts = [example(500, True), at_the_end, example(501, False), example(501, False), *ODD_TEXTS]
     unseen = support.with_clashing_columns(documents(spark, texts), "score", "predicted")
     scored = score_toxicity(unseen, model).orderBy("doc_id").collect()
