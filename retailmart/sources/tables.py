@@ -96,6 +96,8 @@ class Table:
         self.recover()
         if self.spec.key:
             touched = self.spec.partition_by and distinct_values(rows, self.spec.partition_by)
+            if closed := self.expired().intersection(touched or ()):
+                raise ValueError(f"cannot append to the expired partitions {sorted(closed)} of {self.spec.name}")
             # Structs compare nulls as equal, which is what a key with a null part needs.
             stored = self.read(touched).select(F.struct(*self.identity).alias("_stored"))
             rows = rows.join(stored, F.struct(*self.identity) == F.col("_stored"), "left_anti")
@@ -170,11 +172,15 @@ class Table:
         folders = self.partition_folders()
         expiring = {value: folders[value] for value in partitions if value in folders}
         for folder in expiring.values():
+            # The mark on the table spares all other tables the search through their partitions.
+            (self.location / _EXPIRED).touch()
             (folder / _EXPIRED).touch()
         return expiring
 
     def expired(self) -> set[str]:
         """The values of the expired partitions whose folders are still there."""
+        if not (self.location / _EXPIRED).exists():
+            return set()
         return set(self._by_value(self.location.holders(f"{self.spec.partition_by}=*", _EXPIRED)))
 
     def recover(self) -> None:

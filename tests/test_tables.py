@@ -144,6 +144,8 @@ def test_deleting_keys_touches_one_partition_even_if_that_empties_it(spark, note
     assert_same_rows(notes.read(), STORED[1:])
     notes.delete(first, "02")
     assert_same_rows(notes.read(), STORED[1:2])
+    with pytest.raises(ValueError, match="expired"):
+        notes.append(frame(spark, NOTES.schema, STORED))
     notes.upsert(frame(spark, NOTES.schema, [(3, 1, "anew", "02")]))
     assert_same_rows(notes.read(["02"]), [(3, 1, "anew", "02")])
 
