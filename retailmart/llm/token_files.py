@@ -7,7 +7,8 @@ Readers therefore split a file at its stripes and skip the stripes and row group
 """
 
 import os
-from collections.abc import Iterator
+import string
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -18,14 +19,14 @@ from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer
 
 from retailmart.llm.arrays import list_array, offsets_of
-from retailmart.llm.texts import Words, slices_by_bytes
+from retailmart.llm.texts import Words, packed, slices_by_bytes
 
 _TOKENS = "doc_id long, shard int, offset long, n_tokens long, ids array<int>"
 _SHARDS = "shard int, shard_start long"
 _SPLIT_AT_BLANKS = bytes.maketrans(b"\t\n\r", b"   ")
 _IDS = pa.list_(pa.int32())
-_SLICE_BYTES = 2 << 20
-_ENCODED_BYTES = 1 << 12
+_SLICE_BYTES = 3 << 20
+_ENCODED_BYTES = 1 << 13
 _REMEMBERED_BYTES = 48 << 20
 
 
@@ -40,15 +41,17 @@ def write_token_files(
     """Encode ``documents`` (``doc_id``, ``text``), end each with ``end_id``, and write them to a new folder.
 
     ``tokenizer_file`` is a definition for the ``tokenizers`` library; no special tokens are added. Set ``by_words`` for
-    a tokenizer that drops white space. Each distinct word is then encoded once, which gives the same ids much faster.
+    a tokenizer that drops white space and ends a word at punctuation. Each distinct word is then encoded once, which
+    gives the same ids much faster.
 
     A null text is empty. Every row is written: repeats of an id follow each other in a fixed order, and rows without
     an id come first. No documents give an empty set of files. Other columns are ignored.
     """
     spark = documents.sparkSession
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    if by_words and not _drops_white_space(definition):
-        raise ValueError(f"{tokenizer_file} encodes white space, so texts cannot be encoded by words")
+    probe = pa.array([" Two  words,\n\tand more.\r\n", *(f"it{mark}s a{mark}{mark}" for mark in string.punctuation)])
+    if by_words and _WordEncoder(definition).encode(probe) != _TextEncoder(definition).encode(probe):
+        raise ValueError(f"{tokenizer_file} keeps white space or joins punctuation, so it cannot be applied by words")
     shared = spark.sparkContext.broadcast({"definition": definition})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,8 +61,9 @@ def write_token_files(
         written = 0
         for batch in batches:
             for part in slices_by_bytes(batch["text"], _SLICE_BYTES):
-                ids, offsets = shared.value["encoder"].encode(batch["text"][part])
-                ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+                encoded = shared.value["encoder"].encode(batch["text"][part])
+                ids = np.insert(encoded.values.to_numpy(), encoded.offsets.to_numpy()[1:], end_id)
+                offsets = encoded.offsets.to_numpy() + np.arange(len(encoded) + 1)
                 names = {name: batch[name][part] for name in ("doc_id", "shard")}
                 places = {"offset": written + offsets[:-1], "n_tokens": np.diff(offsets)}
                 yield pa.record_batch({**names, **places, "ids": list_array(offsets, ids)})
@@ -94,10 +98,8 @@ def _write_shard_starts(spark: SparkSession, path: str) -> None:
     spark.createDataFrame(listing).coalesce(1).write.orc(f"{path}/shards")
 
 
-def _drops_white_space(definition: str) -> bool:
-    tokenizer, sample = Tokenizer.from_str(definition), " Two  words,\n\tand more.\r\n"
-    whole, *words = (tokenizer.encode(text, add_special_tokens=False).ids for text in (sample, *sample.split()))
-    return whole == [token for word in words for token in word]
+def _byte_set(characters: Iterable[str]) -> np.ndarray:
+    return np.isin(np.arange(256), [ord(character) for character in characters])
 
 
 class _TextEncoder:
@@ -112,10 +114,10 @@ class _TextEncoder:
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, and their offsets."""
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text."""
         encoded = [self._ids(text or "") for text in texts.to_pylist()]
-        return np.concatenate(encoded), offsets_of([len(ids) for ids in encoded])
+        return list_array(offsets_of([len(ids) for ids in encoded]), np.concatenate(encoded))
 
 
 class _WordEncoder(_TextEncoder):
@@ -123,16 +125,33 @@ class _WordEncoder(_TextEncoder):
 
     def __init__(self, definition: str):
         super().__init__(definition)
+        in_special_tokens = "".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        self._ends_word = _byte_set(set(string.punctuation) - set(in_special_tokens))
         # As a token of its own, the space lets one call encode many words and still tell them apart.
         self._tokenizer.add_tokens([AddedToken(" ", normalized=False)])
         self._space = self._tokenizer.token_to_id(" ")
         self._known = pa.schema({"word": pa.string(), "ids": _IDS}).empty_table()
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = Words(texts, _SPLIT_AT_BLANKS)
-        coded = words.strings().dictionary_encode()
-        encoded = self._encode_distinct(coded.dictionary).take(coded.indices)
-        return encoded.values.to_numpy(), encoded.offsets.to_numpy()[words.offsets]
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        spaced = Words(texts, _SPLIT_AT_BLANKS)
+        return self._joined(spaced.strings(), spaced.offsets, self._encode_spaced)
+
+    @staticmethod
+    def _joined(parts: pa.Array, offsets: np.ndarray, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+        """Encode the distinct parts, and lay the ids of the parts between each two offsets end to end."""
+        coded = parts.dictionary_encode()
+        encoded = encode(coded.dictionary).take(coded.indices)
+        return list_array(encoded.offsets.to_numpy()[offsets], encoded.values)
+
+    def _encode_spaced(self, spaced: pa.Array) -> pa.ListArray:
+        """Encode what stands between blanks, cut once more wherever punctuation follows a letter."""
+        data, offsets = packed(spaced)
+        codes, is_edge = np.frombuffer(data, np.uint8), np.zeros(len(data) + 1, bool)
+        is_edge[1:-1] = _byte_set(string.ascii_letters)[codes[:-1]] & self._ends_word[codes[1:]]
+        is_edge[offsets] = True
+        edges = np.flatnonzero(is_edge).astype(np.int32)
+        words = pa.StringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(data))
+        return self._joined(words, np.searchsorted(edges, offsets), self._encode_distinct)
 
     def _encode_distinct(self, words: pa.Array) -> pa.ListArray:
         places = pc.index_in(self._known["word"], words)
@@ -148,6 +167,6 @@ class _WordEncoder(_TextEncoder):
         return ids.take(np.argsort(np.concatenate([places.drop_null().to_numpy(), np.flatnonzero(is_new)])))
 
     def _encode_each(self, words: pa.Array) -> pa.ListArray:
-        ids = self._ids(" ".join(["", *words.to_pylist(), ""]))
+        ids = self._ids(" " + packed(words, after=b" ")[0].decode())
         spaces = np.flatnonzero(ids == self._space)
         return list_array(spaces - np.arange(len(words) + 1), np.delete(ids, spaces))

@@ -17,7 +17,7 @@ from tests.llm.support import ODD_TEXTS, documents, prose, table
 
 END = 2
 # Characters at which normalizing or splitting could tell a word from the same word inside a text.
-TRICKY = [*" \t\n\r\v\x1c\x85  ", "e", "́", "Σ", "İ", "'s", "'", "7", "!", "ᄒ", "ᅡ", "<|endoftext|>"]
+TRICKY = [*" \t\n\r\v\x1c\x85\xa0 ̸́하eaZΣİ7'!=,.…", "'s", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 def tokenizer_file(name: str = queries.TOKENIZER) -> str:
