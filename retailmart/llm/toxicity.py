@@ -30,6 +30,8 @@ _STEM_BYTES = (4, 6)
 # Pairs are many and mostly chance, so they need more evidence. So does a single word in a very short text.
 _PAIR_VALUE = 0.5
 _ASSUMED_WORDS = 20
+# Repeating a word beyond this share adds nothing, or the slight weight of a harmless one could decide a text.
+_GREATEST_SHARE = 0.1
 _TEXTS_AT_ONCE = 64
 
 # The features of a text, their values, and its label.
@@ -170,7 +172,7 @@ def _features(words: Words, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray
     entries = np.sort(np.concatenate(entries).view(np.int64))
     firsts = np.flatnonzero(run_starts(entries))
     owner, features = entries[firsts] >> _BITS, entries[firsts] & ((1 << _BITS) - 1)
-    shares = np.diff(firsts, append=len(entries)) / (lengths + _ASSUMED_WORDS)[owner]
+    shares = np.minimum(np.diff(firsts, append=len(entries)) / (lengths + _ASSUMED_WORDS)[owner], _GREATEST_SHARE)
     return owner, features, (np.sqrt(shares) * np.where(features & _PAIR_BIT, _PAIR_VALUE, 1)).astype(np.float32)
 
 
