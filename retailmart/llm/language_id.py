@@ -52,7 +52,7 @@ def train_language_model(
     labelled = documents.select("doc_id", "text", F.col("lang").cast("string").alias("label"))
     sample = balanced_sample(labelled, sample_rows).where(F.col("text").rlike(_LETTER))
     room = F.greatest(F.octet_length("text") - WINDOW + 1, F.lit(1))
-    start = F.pmod(F.xxhash64("draw", "number"), room).cast("int") + 1
+    start = F.pmod(F.xxhash64("doc_id", "number"), room).cast("int") + 1
     numbered = sample.withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(windows_per_text))))
     cut = numbered.select("label", F.substring(F.col("text").cast("binary"), start, WINDOW).alias("window"))
     examples = cut.toArrow().sort_by([("label", "ascending"), ("window", "ascending")])

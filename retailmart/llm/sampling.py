@@ -1,10 +1,11 @@
 """Bounded, repeatable samples of labelled rows for fitting small classifiers."""
 
+from collections import Counter
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retailmart.operators.ranking import top_within
-
 _MOST_CLASSES = 1000
 _DRAWS = 1 << 48
 
@@ -17,18 +18,24 @@ def fold(column: str, folds: int) -> Column:
 def balanced_sample(rows: DataFrame, size: int) -> DataFrame:
     """At most ``size`` of ``rows`` (``doc_id``, ``label``), equally many for each non-null label that has enough.
 
-    The choice depends only on the rows' content. ``draw`` is added to order them at random, and ``stands_for`` is the
-    number of rows of its label that each sampled one represents.
+    The sample is a filter on a hash of the id, so it shuffles nothing and takes the rows of an id together or not at
+    all. ``stands_for`` is added: the number of rows of its label that each sampled one represents.
     """
     counts = dict(rows.dropna(subset="label").groupBy("label").count().limit(_MOST_CLASSES + 1).collect())
     if len(counts) > min(_MOST_CLASSES, size):
         raise ValueError(f"a sample of {size} rows cannot represent so many labels")
     quota = size // max(len(counts), 1)
-    labels = F.lit(list(counts)).cast(f"array<{dict(rows.dtypes)['label']}>")
-    available = F.map_from_arrays(labels, F.lit(list(counts.values())).cast("array<long>"))[F.col("label")]
-    drawn = rows.withColumns(
-        {"draw": F.pmod(F.xxhash64("doc_id"), _DRAWS) / _DRAWS, "stands_for": F.greatest(available / quota, F.lit(1.0))}
-    )
-    # Thinning first, with a margin of six standard deviations, leaves each label's task little more than its quota.
-    thinned = drawn.where(F.col("draw") * available < quota + 6 * quota**0.5)
-    return top_within(thinned, ["label"], ["draw", F.xxhash64(*rows.columns)], quota).drop("sequence")
+
+    def of_label(values: Mapping[object, float]) -> Column:
+        labels = F.lit(list(values)).cast(f"array<{dict(rows.dtypes)['label']}>")
+        return F.map_from_arrays(labels, F.lit(list(values.values())).cast("array<double>"))[F.col("label")]
+
+    # A first cut, six standard deviations too wide, leaves few enough draws to find the exact one among them.
+    draw = F.pmod(F.xxhash64("doc_id"), _DRAWS) / _DRAWS
+    cuts = {label: (quota + 6 * quota**0.5) / count for label, count in counts.items()}
+    taken = Counter()
+    for drawn, label, count in sorted(rows.where(draw < of_label(cuts)).groupBy(draw, "label").count().collect()):
+        taken[label] += count
+        if taken[label] > quota:
+            cuts[label] = min(cuts[label], drawn)
+    return rows.where(draw < of_label(cuts)).withColumn("stands_for", F.greatest(of_label(counts) / quota, F.lit(1.0)))
