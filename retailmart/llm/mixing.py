@@ -123,15 +123,17 @@ def _shuffled(documents: DataFrame, size: Column) -> DataFrame:
     ranges within their source.
     """
     ranges = _RANGES_PER_PARTITION * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    source, draw = F.col("source").cast("string"), F.pmod(F.xxhash64(F.lit("mixing"), "doc_id"), _DRAWS)
-    hash_range = F.struct(source.alias("source"), F.floor(draw / _DRAWS * ranges).alias("number"))
-    rows = documents.select(hash_range, draw, size, F.struct("*")).toDF("range", "draw", "size", "row")
-
-    def earlier(group: str, *order: Column | str) -> Column:
-        frame = Window.partitionBy(group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    # Inside a struct, a null source is a key like any other.
+    origin = F.struct(F.col("source").cast("string").alias("source"))
+    draw = F.pmod(F.xxhash64(F.lit("mixing"), "doc_id"), _DRAWS)
+    rows = documents.select(origin, F.floor(draw / _DRAWS * ranges), draw, size, F.struct("*"))
+    rows, place = rows.toDF("origin", "range", "draw", "size", "row"), ["origin", "range"]
+
+    def earlier(group: list[str], *order: Column | str) -> Column:
+        frame = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
         return F.sum("size").over(frame) - F.col("size")
 
-    totals = rows.groupBy("range").agg(F.sum("size").alias("size"))
-    starts = store(totals.select("range", earlier("range.source", "range.number").alias("start")))
-    position = F.col("start") + earlier("range", "draw", F.xxhash64(F.to_json("row")))
-    return rows.join(starts, "range").select("range.source", position.alias("position"), "row")
+    totals = rows.groupBy(*place).agg(F.sum("size").alias("size"))
+    starts = store(totals.select(*place, earlier(["origin"], "range").alias("start")))
+    ranked = rows.withColumn("offset", earlier(place, "draw", F.xxhash64(F.to_json("row")))).join(starts, place)
+    return ranked.selectExpr("origin.source", "start + offset AS position", "row")

@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from retailmart.llm import queries
 from retailmart.llm.mixing import LONGEST_PERIOD, mix_sources, pfair_period, schedule_sources, temperature_weights
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, physical_plan
 from tests.llm import support
 from tests.llm.support import table
 
@@ -77,6 +78,11 @@ def test_temperature_flattens_the_shares(spark):
     assert temperature_weights(docs, resolution=100) == {"large": 75, "small": 25}
 
 
+def test_the_documents_are_shuffled_once(spark, no_broadcasts, corpus):
+    mixed = mix_sources(spark.read.parquet(f"{corpus}/documents.parquet"), {"src0": 1})
+    assert len(re.findall(r"\) Exchange\nInput .*(?:row|text)#", physical_plan(mixed))) == 1
+
+
 def test_every_document_of_the_corpus_gets_a_fair_place(spark, corpus):
     schedule = queries.mixture_schedule(spark, corpus).collect()
     assert sorted(row.doc_id for row in schedule) == sorted(row["doc_id"] for row in support.read(corpus, "documents"))
