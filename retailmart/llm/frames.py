@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailmart.session import setting
-from retailmart.sources.scratch import materialize
+from retailmart.sources import scratch
+from retailmart.sources.files import OwnFolder
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -16,10 +17,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, folder: OwnFolder | None = None) -> DataFrame:
     """Compute ``rows`` into a shared scratch table, and give back the disk of the shuffles that led to it."""
     with setting(rows.sparkSession, _FREE_SHUFFLES, "true"):
-        return materialize(rows)
+        return scratch.materialize(rows, folder)
+
+
+def store_only_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``compute`` returns, and remove the scratch tables that it made on the way."""
+    folder = scratch.new_folder(spark, "result")
+    with scratch.scope():
+        return store(compute(), folder)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from retailmart.llm.arrays import GOLDEN, list_array, mix, offsets_of, owners, ranges, run_starts
 from retailmart.llm.components import smallest_reachable
-from retailmart.llm.frames import store
+from retailmart.llm.frames import store, store_only_result
 from retailmart.llm.texts import SPLIT_AT_SPACE, Words, text_function
 from retailmart.operators.ranking import top_within
 
@@ -51,6 +51,10 @@ def similarity_groups(
     if not 0 < percent <= 100:
         raise ValueError("percent must be from 1 to 100")
     texts = documents.select(F.col("doc_id").cast("long"), "text")
+    return store_only_result(texts.sparkSession, partial(_groups, texts, n, percent, block_rows, count_links))
+
+
+def _groups(texts: DataFrame, n: int, percent: int, block_rows: int, count_links: bool) -> DataFrame:
     sets = store(_screened_sets(texts.dropna(subset="doc_id"), n, percent))
     distinct = store(
         sets.dropna(subset="fingerprint")

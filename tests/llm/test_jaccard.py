@@ -1,6 +1,5 @@
 import random
 import re
-from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -65,12 +64,16 @@ def test_groups_are_the_same_when_links_are_not_counted(spark):
 
 
 def test_a_large_group_of_close_copies_is_not_multiplied_with_itself(spark, monkeypatch):
-    multiply = Mock(wraps=jaccard._multiply)
-    monkeypatch.setattr(jaccard, "_multiply", multiply)
+    multiply, tile_counts = jaccard._multiply, []
+
+    def count_and_multiply(tiles, *arguments):
+        tile_counts.append(tiles.count())
+        return multiply(tiles, *arguments)
+
+    monkeypatch.setattr(jaccard, "_multiply", count_and_multiply)
     docs = spark.range(5000).select("id", F.concat(F.lit(f"{prose(0, 60)} "), "id")).toDF("doc_id", "text")
     assert_same_rows(similarity_groups(docs).drop("doc_id").distinct(), [(57, 0, 4999)])
-    tiles, *_ = multiply.call_args.args
-    assert tiles.isEmpty()
+    assert tile_counts == [0]
 
 
 @pytest.mark.parametrize("n, percent", [(2, 30), (1, 100)])
