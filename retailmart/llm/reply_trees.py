@@ -1,7 +1,7 @@
 """Choosing conversations from trees of replies.
 
-Self-joins that double their reach in each round carry every message's path up to its root, so a tree of depth ``d``
-takes ``log2(d)`` rounds. They move ids and scores only, and no path is ever held in one row. The same jumps then list
+Self-joins that double their reach with each step carry every message's path up to its root, so a tree of depth ``d``
+takes ``log2(d)`` steps. They move ids and scores only, and no path is ever held in one row. The same jumps then list
 the messages of the best branches.
 """
 
@@ -38,9 +38,9 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     or below one, lies on no path. Other columns are ignored.
     """
     score = F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score")
-    named = messages.dropna(subset="message_id").withColumn("tree", F.struct("conv_id"))
-    named = named.select(*_MESSAGE, "parent_id", "role", "text", score)
-    messages = store(latest_per_key(named, _MESSAGE, ["score", "parent_id", "role", "text"]))
+    named = messages.dropna(subset="message_id").select("conv_id", "message_id", "parent_id", "role", "text", score)
+    distinct = latest_per_key(named, ["conv_id", "message_id"], ["score", "parent_id", "role", "text"])
+    messages = store(distinct.withColumn("tree", F.struct("conv_id")).drop("conv_id"))
     paths, jumps = _climb(messages)
 
     answered = messages.select("tree", F.col("parent_id").alias("message_id")).distinct()
@@ -48,7 +48,7 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     ranking = [F.desc("branch_score"), F.desc("length"), "message_id"]
     chosen = top_within(leaves, ["tree"], ranking, branches, "branch")
     members = chosen.select(*_MESSAGE, "branch", "branch_score", F.col("length").alias("position"))
-    # With the longest jump first, the table of members stays small until the last rounds.
+    # With the longest jump first, the table of members stays small until the last steps.
     for level, jump in reversed(list(enumerate(jumps))):
         members = store(members)
         higher = members.where(F.col("position") > 2**level).join(jump, _MESSAGE)
@@ -65,9 +65,9 @@ def _climb(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     while True:
         arrived = arrived.union(climbing.where(F.isnull("above")))
         climbing = climbing.dropna(subset="above")
-        # Some path reaches its root in every round, unless only cycles are left.
+        # Some path reaches its root in every step, unless only cycles are left.
         if (remaining := climbing.count()) in (0, before):
-            return arrived, jumps
+            return store(arrived), jumps
         before = remaining
         jumps.append(climbing.select(*_MESSAGE, "above"))
         upper = arrived.union(climbing).toDF("tree", "above", "beyond", "more_length", "more_total")
