@@ -2,6 +2,7 @@
 
 The corpus is never shuffled. Each task cuts its documents into shards of a few megabytes, indexes a shard's words and
 searches it for every benchmark window. The benchmark is broadcast in blocks of a checked size, one pass for each.
+Occurrences are merged where they are found, so a text that repeats a passage endlessly hands on a single span.
 """
 
 from functools import partial
@@ -13,7 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retailmart.llm.arrays import list_array, offsets_of, owners, ranges, run_starts
+from retailmart.llm.arrays import bounded_slices, list_array, offsets_of, owners, ranges, run_starts
 from retailmart.llm.fm_index import FmIndex
 from retailmart.llm.frames import let
 from retailmart.llm.texts import SPLIT_AT_PUNCTUATION, Words, text_function
@@ -21,6 +22,7 @@ from retailmart.sources.scratch import Iterates
 
 _DOCUMENT_END, _FIRST_WORD = 1, 2
 _EDGES = ("word_starts", "word_ends", "starts", "ends")
+_ITEMS_AT_ONCE = 1 << 21
 
 
 def find_contamination(
@@ -119,36 +121,57 @@ def _windows(items: pa.Table, window: int) -> dict:
 
 
 def _search_shard(block: Broadcast, texts: pa.Array) -> pa.StructArray:
-    """Index one shard and list, for each of its texts, the occurrences of the windows and their items."""
+    """Index one shard and list, for each of its texts, the stretches that windows cover and the items they are from."""
     windows, words = block.value, Words(texts, SPLIT_AT_PUNCTUATION)
     coded = words.strings().dictionary_encode()
-    index = FmIndex(np.insert(coded.indices.to_numpy() + _FIRST_WORD, words.offsets[1:], _DOCUMENT_END))
+    sequence = np.insert(coded.indices.to_numpy() + _FIRST_WORD, words.offsets[1:], _DOCUMENT_END)
+    index, text_at = FmIndex(sequence), owners(words.counts + 1)
     symbols = pc.add(pc.index_in(windows["vocabulary"], coded.dictionary), _FIRST_WORD).fill_null(-1).to_numpy()
     rows, counts = index.search(symbols[windows["words"]], windows["ends"], windows["lengths"])
 
-    # Equal windows are one phrase, which is located once however many items hold it.
-    occurring = np.flatnonzero(counts)
-    occurring = occurring[np.lexsort((windows["lengths"][occurring], rows[occurring]))]
-    firsts = np.flatnonzero(run_starts(rows[occurring]) | run_starts(windows["lengths"][occurring]))
-    phrases, holders = occurring[firsts], np.diff(firsts, append=len(occurring))
-    positions = index.locate(ranges(rows[phrases], counts[phrases]))
-    order = np.argsort(positions)
-    positions, phrase = positions[order], owners(counts[phrases])[order]
-
-    text = np.searchsorted(words.offsets + np.arange(len(texts) + 1), positions, "right") - 1
-    first = positions - text
-    end = first + windows["lengths"][phrases][phrase]
+    # Different phrases of one length never begin at the same word, so a round has at most one occurrence per word.
+    longest, quoted = np.zeros(len(sequence), np.int64), np.zeros(0, np.int64)
+    for length in np.unique(windows["lengths"][counts > 0]):
+        occurring = np.flatnonzero((counts > 0) & (windows["lengths"] == length))
+        # Equal windows are one phrase, which is located once however many items hold it.
+        held, window = np.unique(_pack(rows[occurring], windows["items"][occurring]), return_index=True)
+        first_rows, items = _unpack(held)
+        firsts = np.flatnonzero(run_starts(first_rows))
+        occurrences = counts[occurring[window[firsts]]]
+        positions = index.locate(ranges(first_rows[firsts], occurrences))
+        longest[positions] = length
+
+        text, phrase = _unpack(np.unique(_pack(text_at[positions], owners(occurrences))))
+        holders = np.diff(firsts, append=len(held))[phrase]
+        for lot in bounded_slices(holders, _ITEMS_AT_ONCE):
+            holding = items[ranges(firsts[phrase[lot]], holders[lot])]
+            quoted = np.union1d(quoted, _pack(np.repeat(text[lot], holders[lot]), holding))
+
+    def per_text(text: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
+        return list_array(offsets_of(np.bincount(text, minlength=len(texts))), values)
+
+    stretches = _covered(longest)
+    text = text_at[stretches[0]]
+    first, end = stretches - text
     edges = [first - words.offsets[text], end - words.offsets[text], *words.character_spans(text, first, end - 1)]
-    per_text = offsets_of(np.bincount(text, minlength=len(texts)))
-
-    text, phrase = np.unique(np.stack([text, phrase]), axis=1)
-    items = windows["items"][occurring[ranges(firsts[phrase], holders[phrase])]]
-    items_per_text = offsets_of(np.bincount(np.repeat(text, holders[phrase]), minlength=len(texts)))
-    return pa.StructArray.from_arrays(
-        [
-            words.counts,
-            *(list_array(per_text, edge.astype(np.int32)) for edge in edges),
-            list_array(items_per_text, windows["item_ids"].take(items)),
-        ],
-        ["n_words", *_EDGES, "item_ids"],
-    )
+    spans = (per_text(text, edge.astype(np.int32)) for edge in edges)
+    quoting, item = _unpack(quoted)
+    columns = [words.counts, *spans, per_text(quoting, windows["item_ids"].take(item))]
+    return pa.StructArray.from_arrays(columns, ["n_words", *_EDGES, "item_ids"])
+
+
+def _covered(longest: np.ndarray) -> np.ndarray:
+    """The starts and ends of the stretches of overlapping occurrences, given the longest that begins at each word."""
+    starts = np.flatnonzero(longest)
+    ends = np.maximum.accumulate(starts + longest[starts])
+    opening = starts >= np.append(0, ends)[:-1]
+    return np.stack([starts[opening], ends[np.roll(opening, -1)]])
+
+
+def _pack(major: np.ndarray, minor: np.ndarray) -> np.ndarray:
+    """Pairs of indices as single numbers that sort as the pairs do."""
+    return major << 32 | minor
+
+
+def _unpack(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.divmod(pairs, 1 << 32)

@@ -82,3 +82,10 @@ def test_empty_tables(spark):
 def test_report_matches_its_sql(spark, corpus):
     report = queries.contamination_report(spark, corpus)
     support.assert_matches_corpus_sql(report, queries_sql.CONTAMINATION_REPORT, corpus)
+
+
+def test_endless_repeats_of_nested_and_shared_windows_become_one_span(spark):
+    items = table(spark, [(i, "a " * (1 + i % 40)) for i in range(400)], "item_id long, text string")
+    found = find_contamination(documents(spark, ["b " + "a " * 1_000_000]), items)
+    expected = (1_000_001, 1_000_000, list(range(400)), [(2, 2_000_001)])
+    assert found.select("n_words", "n_hit", "item_ids", "spans").collect() == [expected]
