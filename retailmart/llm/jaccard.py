@@ -10,6 +10,8 @@ each shares at least ``t`` of its own. These bounds thin the matrix before it is
 4. Two blocks form a tile only if they meet in an n-gram that is rare enough to be the first that a linked pair shares.
 5. A task multiplies a tile's blocks and keeps the overlaps that reach the bound. It hands on a spanning forest and a
    count per row, never the pairs.
+
+Any one text, n-gram or family may belong to a large share of the rows, so the joins on them salt their hot keys.
 """
 
 from collections.abc import Iterator
@@ -25,6 +27,7 @@ from retailmart.llm.arrays import GOLDEN, list_array, mix, offsets_of, owners, r
 from retailmart.llm.components import smallest_reachable
 from retailmart.llm.frames import store, store_only_result
 from retailmart.llm.texts import SPLIT_AT_SPACE, Words, text_function
+from retailmart.operators.joins import lookup
 from retailmart.operators.ranking import top_within
 
 _ROW = ("node", "copies", "size", "grams")
@@ -74,7 +77,8 @@ def _groups(texts: DataFrame, n: int, percent: int, block_rows: int, count_links
         "component_id": F.coalesce("component", "node"),
         "n_links": F.coalesce("links", F.lit(0)) + F.col("copies") - 1,
     }
-    compared = sets.join(outcomes, "fingerprint").withColumns(result).select("doc_id", "n_shingles", *result)
+    compared = lookup(sets.drop("grams").dropna(subset="fingerprint"), outcomes, "fingerprint")
+    compared = compared.withColumns(result).select("doc_id", "n_shingles", *result)
     nameless = texts.where(F.isnull("doc_id")).select("doc_id", F.size(shingles("text", n)))
     alone = sets.where(F.isnull("fingerprint")).select("doc_id", "n_shingles").union(nameless)
     groups = compared.union(alone.select("*", "doc_id", F.lit(0)))
@@ -143,7 +147,7 @@ def _shared_rows(distinct: DataFrame, percent: int) -> DataFrame:
     entries = distinct.select("node", "copies", F.size("grams").cast("long").alias("size"), "grams")
     entries = entries.select("node", "copies", "size", F.explode("grams").alias("gram"))
     shared = store(entries.groupBy("gram").agg(F.count("*").alias("holders")).where(F.col("holders") > 1))
-    rows = entries.join(shared, "gram").groupBy("node", "copies", "size")
+    rows = lookup(entries, shared, "gram").groupBy("node", "copies", "size")
     rows = rows.agg(
         F.sort_array(F.collect_list(F.struct("holders", "gram"))).getField("gram").alias("grams"),
         F.min("gram").alias("family"),
@@ -172,24 +176,25 @@ def _mark_cores(rows: DataFrame, percent: int, block_rows: int, count_links: boo
     else:
         is_linked = (100 + percent) * common >= percent * (F.col("size") + F.col("hub.size"))
         in_core = is_linked | (F.col("node") == F.col("hub.node"))
-    marked = rows.join(store(families.where(F.col("blocks") > 1)), "family", "left")
+    marked = lookup(rows, store(families.where(F.col("blocks") > 1)), "family", "left")
     return store(marked.select(*_ROW, "family", (F.isnotnull("hub") & in_core).alias("in_core")))
 
 
 def _blocks(rows: DataFrame, block_rows: int) -> DataFrame:
     """Deal the rows into blocks. All blocks of a core are one ``unit``, and any other block is a unit of its own."""
-    kind = ["family", "in_core"]
-    sized = rows.join(store(rows.groupBy(*kind).agg(_block_count(block_rows))), kind)
-    dealt = sized.groupBy(*kind, F.pmod(F.xxhash64("node"), "blocks"))
-    blocks = dealt.agg(F.min("node").alias("block"), F.collect_list(F.struct(*_ROW)).alias("rows"))
+    rows, place = rows.withColumn("kind", F.struct("family", "in_core")), ["family", "in_core", "lot"]
+    sized = lookup(rows, store(rows.groupBy("kind").agg(_block_count(block_rows))), "kind")
+    # Without a shuffle of its own, the grouping could follow that of the join, where a family lies in one task.
+    dealt = sized.withColumn("lot", F.pmod(F.xxhash64("node"), "blocks")).repartition(*place)
+    blocks = dealt.groupBy(*place).agg(F.min("node").alias("block"), F.collect_list(F.struct(*_ROW)).alias("rows"))
     return store(blocks.selectExpr("block", "rows", "struct(in_core, if(in_core, family, block) AS id) AS unit"))
 
 
 def _core_links(blocks: DataFrame) -> DataFrame:
     """``(node, root, links)`` for the rows of the cores, as if each core had been multiplied with itself."""
-    members = blocks.where("unit.in_core").select("unit", F.inline("rows"))
+    members = blocks.where("unit.in_core").select("unit", F.inline("rows")).select("unit", "node", "copies")
     cores = store(members.groupBy("unit").agg(F.min("node").alias("root"), F.sum("copies").alias("members")))
-    return members.join(cores, "unit").select("node", "root", F.col("members") - F.col("copies"))
+    return lookup(members, cores, "unit").select("node", "root", F.col("members") - F.col("copies"))
 
 
 def _tiles(blocks: DataFrame, percent: int) -> DataFrame:

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 
 from retailmart.llm import jaccard, queries, queries_sql
 from retailmart.llm.components import smallest_reachable
+from retailmart.llm.frames import store
 from retailmart.llm.jaccard import drop_near_duplicates, similarity_groups
+from retailmart.operators import joins
 from tests.compare import assert_same_rows
 from tests.llm import support
 from tests.llm.support import ODD_TEXTS, documents, lower_ascii, prose, table
@@ -107,3 +109,24 @@ def test_no_documents(spark):
 def test_groups_match_their_sql(spark, corpus):
     groups = queries.near_duplicate_groups(spark, corpus)
     support.assert_matches_corpus_sql(groups, queries_sql.NEAR_DUPLICATE_GROUPS, corpus)
+
+
+def test_a_huge_family_is_dealt_into_blocks_by_many_tasks_without_broadcasts(spark, configure, no_broadcasts):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    columns = "id AS node", "1L AS copies", "9L AS size", "array(id) AS grams", "0L AS family", "true AS in_core"
+    blocks = jaccard._blocks(store(spark.range(2000).selectExpr(*columns)), block_rows=8)
+    by_task = blocks.groupBy(F.input_file_name()).agg(F.sum(F.size("rows")).alias("rows")).collect()
+    assert sum(task.rows for task in by_task) == 2000 and max(task.rows for task in by_task) < 500
+
+
+def test_salted_joins_give_the_same_groups(spark, no_broadcasts, monkeypatch):
+    salted = set()
+
+    def hottest(rows, key):
+        salted.add(key)
+        return [row[0] for row in rows.groupBy(F.xxhash64(key)).count().orderBy(F.desc("count")).take(2)]
+
+    monkeypatch.setattr(joins, "hot_keys", hottest)
+    texts = awkward_corpus()
+    assert_same_rows(similarity_groups(documents(spark, texts), block_rows=8), brute_force(texts, 5, 80))
+    assert salted == {"fingerprint", "gram", "family", "kind", "unit"}
