@@ -4,13 +4,14 @@ Each source is shuffled and cut into blocks. Block ``j``, from 0, of a source wi
 ``floor(j / w)`` and is due before slot ``ceil((j + 1) / w)``. Every slot goes to the released block with the earliest
 deadline. After any number of slots, each source has then had its share of them to within less than one block.
 
-With whole-number weights the schedule repeats after their sum. One period is worked out and broadcast, and each
+Scaled to whole numbers, the weights add up to the schedule's period. One period is worked out and broadcast, and each
 document computes its own slot from it, so the corpus is never put in one order by one task.
 """
 
 import heapq
 import math
 from collections.abc import Mapping
+from fractions import Fraction
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -35,6 +36,15 @@ def temperature_weights(documents: DataFrame, temperature: float = 2.0, resoluti
     return {source: max(1, round(resolution * size / total)) for source, size in damped.items()}
 
 
+def whole_weights(weights: Mapping[Source, float]) -> dict[Source, int]:
+    """Positive ``weights`` scaled up just enough to be whole numbers, so that 0.75 and 0.25 become 3 and 1."""
+    shares = {source: Fraction(float(weight)).limit_denominator(LONGEST_PERIOD) for source, weight in weights.items()}
+    scale = math.lcm(*(share.denominator for share in shares.values()))
+    if not all(shares.values()) or scale * sum(shares.values()) > LONGEST_PERIOD:
+        raise ValueError(f"as whole numbers, the weights must add up to at most {LONGEST_PERIOD}; use fewer digits")
+    return {source: int(scale * share) for source, share in shares.items()}
+
+
 def pfair_period(weights: list[int]) -> list[list[int]]:
     """The slots that each source gets in one period, by earliest deadline first. Ties go to the earlier source."""
     period, slots = sum(weights), [[] for _ in weights]
@@ -50,12 +60,13 @@ def pfair_period(weights: list[int]) -> list[list[int]]:
 
 
 def schedule_sources(
-    documents: DataFrame, weights: Mapping[Source, int], block_size: int = 1, size: Column | None = None
+    documents: DataFrame, weights: Mapping[Source, float], block_size: int = 1, size: Column | None = None
 ) -> DataFrame:
     """Give every row of ``documents`` (``doc_id``, ``source``) its place in a mixture with the given weights.
 
     A block holds ``block_size`` documents or, if ``size`` measures them in tokens or characters, those that begin
-    within so many units. ``weights`` are whole numbers that add up to at most ``LONGEST_PERIOD``.
+    within so many units. ``weights`` are shares of 1 with up to six decimals, or any other numbers whose
+    :func:`whole_weights` add up to at most ``LONGEST_PERIOD``.
 
     The columns added, in place of any of the same name, are ``position``, the units before the row in its shuffled
     source; its ``block``; the block's ``release``, ``deadline`` and ``slot``; and ``selected``. Read the selected rows
@@ -64,13 +75,14 @@ def schedule_sources(
     A null source is a source, and a null or negative size is 0. A source without a positive weight gets no slots and
     is not selected. A weight for a source without documents is ignored. Repeated rows each get a place.
     """
+    if block_size < 1:
+        raise ValueError("block_size must be at least 1")
     size = F.lit(1) if size is None else F.greatest(size.cast("long"), F.lit(0))
     sizes = _source_sizes(documents, size)
     sources = sorted((source for source in sizes if sizes[source] and weights.get(source, 0) > 0), key=repr)
-    period = sum(weights[source] for source in sources)
-    if period > LONGEST_PERIOD:
-        raise ValueError(f"the weights must add up to at most {LONGEST_PERIOD}")
-    slots = dict(zip(sources, pfair_period([weights[source] for source in sources]), strict=True))
+    weights = whole_weights({source: weights[source] for source in sources})
+    period = sum(weights.values())
+    slots = dict(zip(sources, pfair_period(list(weights.values())), strict=True))
 
     def first_empty_slot(source: Source) -> int:
         periods, turn = divmod(-(-sizes[source] // block_size), weights[source])
@@ -78,7 +90,7 @@ def schedule_sources(
 
     listing = [(source, turn, slot) for source in sources for turn, slot in enumerate(slots[source])]
     turns = _small_table(documents, listing, "turn_source", "turn", "turn_slot")
-    shares = _small_table(documents, [(source, weights[source]) for source in sources], "weighted", "weight")
+    shares = _small_table(documents, list(weights.items()), "weighted", "weight")
     placed = (
         _shuffled(documents, size)
         .withColumn("block", F.expr(f"position div {block_size}"))
@@ -95,7 +107,7 @@ def schedule_sources(
 
 
 def mix_sources(
-    documents: DataFrame, weights: Mapping[Source, int], block_size: int = 1, size: Column | None = None
+    documents: DataFrame, weights: Mapping[Source, float], block_size: int = 1, size: Column | None = None
 ) -> DataFrame:
     """The rows that :func:`schedule_sources` selects, with all their columns unchanged."""
     measure = (F.lit(1) if size is None else size).alias("size")

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from retailmart.llm import queries
+from retailmart.llm import mixing, queries
 from retailmart.llm.mixing import LONGEST_PERIOD, mix_sources, pfair_period, schedule_sources, temperature_weights
 from tests.compare import assert_same_rows, physical_plan
 from tests.llm import support
@@ -87,3 +87,16 @@ def test_every_document_of_the_corpus_gets_a_fair_place(spark, corpus):
     schedule = queries.mixture_schedule(spark, corpus).collect()
     assert sorted(row.doc_id for row in schedule) == sorted(row["doc_id"] for row in support.read(corpus, "documents"))
     assert_fair(block_order(schedule), temperature_weights(spark.read.parquet(f"{corpus}/documents.parquet")))
+
+
+def test_shares_are_scheduled_like_whole_weights(spark):
+    docs = table(spark, [(i, "abc"[i % 3]) for i in range(90)], SOURCED)
+    by_shares = schedule_sources(docs, {"a": 0.7, "b": 0.2, "c": 0.1})
+    assert_same_rows(by_shares, schedule_sources(docs, {"a": 7, "b": 2, "c": 1}))
+
+
+def test_shares_are_scaled_exactly_or_refused():
+    assert mixing.whole_weights({"a": 1 / 3, None: 2 / 3}) == {"a": 1, None: 2}
+    assert mixing.whole_weights({"a": 0.999_999, "b": 0.000_001}) == {"a": 999_999, "b": 1}
+    with pytest.raises(ValueError, match="fewer digits"):
+        mixing.whole_weights({"a": 1, "b": 1e-9})
