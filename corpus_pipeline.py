@@ -5,10 +5,17 @@ Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder that
 column unchanged whatever its name. No documents in give no rows out.
 """
 
+import argparse
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from retailmart.llm import decontamination, jaccard, mixing, queries, toxicity
-from retailmart.llm.frames import read_table, store
+from retailmart.llm.frames import publishing, read_table, write_table
+from retailmart.session import open_session
+from retailmart.sources import scratch
+from retailmart.sources.files import Location
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,9 +38,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixing.mix_sources(docs, mixing.temperature_weights(docs), queries.MIXING_BLOCK_DOCUMENTS)
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, path: str | None = None) -> DataFrame:
     """Write every row's token ids as ORC shards, and list them as read back. A null text has just its end token."""
-    return queries.write_and_list_tokens(docs)
+    return queries.write_and_list_tokens(docs, path)
 
 
 STAGES = [
@@ -45,9 +52,47 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written as Parquet and read again for the next."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents, and return the listing of the token files.
+
+    Each result is written to ``<output>/<stage>/documents.parquet`` and read again for the next stage. The last
+    stage's folder also holds the token files. ``output`` defaults to a new folder in the shared scratch space.
+
+    A stage's folder appears whole or not at all, so a stopped run goes on after its last finished stage when it is
+    started again. An ``output`` that was begun for another folder of documents is refused.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    root = Location(spark, output) if output else scratch.new_folder(spark, "corpus").location
+    _claim(root, Location(spark, sf_dir).absolute())
+    for name, stage in STAGES:
+        if not (root / name).exists():
+            with publishing(root, name) as draft:
+                apply = partial(stage, path=draft) if stage is write_tokens else stage
+                write_table(apply(spark, docs, sf_dir), draft, "documents")
+        docs = read_table(spark, (root / name).path, "documents")
     return docs
+
+
+def _claim(root: Location, source: str) -> None:
+    """Note what the stages under ``root`` are made from, or fail if that is something else."""
+    note = root / "_SOURCE"
+    if not note.exists():
+        note.write_text(source)
+    elif note.read_text() != source:
+        raise ValueError(f"{root.path} holds the results for {note.read_text()}")
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line and print how many documents each stage kept."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into token files for training.")
+    parser.add_argument("data_dir", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="the folder for the results; name it again to continue a stopped run")
+    args = parser.parse_args(arguments)
+    spark = open_session("corpus pipeline")
+    run(spark, args.data_dir, args.output)
+    for name, _ in STAGES:
+        print(name, read_table(spark, f"{args.output}/{name}", "documents").count())
+
+
+if __name__ == "__main__":
+    main()

@@ -1,13 +1,14 @@
 """Small DataFrame and column helpers that the text operators share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailmart.session import setting
 from retailmart.sources import scratch
-from retailmart.sources.files import OwnFolder
+from retailmart.sources.files import Location, OwnFolder
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -17,6 +18,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def write_table(rows: DataFrame, data_dir: str, name: str) -> None:
+    """Write a new table for :func:`read_table`, and give back the disk of the shuffles that led to it."""
+    with setting(rows.sparkSession, _FREE_SHUFFLES, "true"):
+        rows.write.parquet(f"{data_dir}/{name}.parquet")
+
+
+@contextmanager
+def publishing(parent: Location, name: str) -> Iterator[str]:
+    """The path of a draft folder that becomes ``parent / name`` if the block succeeds. Its scratch tables are freed."""
+    draft = OwnFolder(parent, f"_{name}")
+    try:
+        with scratch.scope():
+            yield draft.location.path
+        draft.location.rename(parent / name)
+    finally:
+        draft.remove()
+
+
 def store(rows: DataFrame, folder: OwnFolder | None = None) -> DataFrame:
     """Compute ``rows`` into a shared scratch table, and give back the disk of the shuffles that led to it."""
     with setting(rows.sparkSession, _FREE_SHUFFLES, "true"):

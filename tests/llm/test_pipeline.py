@@ -1,7 +1,9 @@
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from retailmart.llm.frames import read_table, store
+from retailmart.llm.token_files import read_token_files
 from tests.compare import assert_same_rows
 from tests.llm import support
 from tests.llm.support import ODD_TEXTS, prose, table
@@ -50,3 +52,22 @@ def test_every_stage_takes_an_empty_table(spark, generated_exports):
     nothing = read_table(spark, generated_exports, "documents").limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert store(stage(spark, nothing, generated_exports)).collect() == []
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, planted, generated_exports, tmp_path, monkeypatch):
+    output, stop = tmp_path / "out", F.raise_error("stopped halfway").isNull()
+
+    def use_filters(**conditions):
+        filters = [(name, lambda _, docs, __, kept=kept: docs.where(kept)) for name, kept in conditions.items()]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [*filters, corpus_pipeline.STAGES[-1]])
+
+    use_filters(first="doc_id BETWEEN 2 AND 9", second=stop)
+    with pytest.raises(Exception, match="stopped halfway"):
+        corpus_pipeline.run(spark, planted, str(output))
+    assert sorted(entry.name for entry in output.glob("[!.]*")) == ["_SOURCE", "first"]
+
+    use_filters(first=stop, second="doc_id > 6")
+    corpus_pipeline.main([planted, str(output)])
+    assert_same_rows(read_token_files(spark, str(output / "token_output")).select("doc_id"), [(7,), (8,), (9,)])
+    with pytest.raises(ValueError, match="holds the results for"):
+        corpus_pipeline.run(spark, generated_exports, str(output))
