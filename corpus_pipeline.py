@@ -34,7 +34,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the largest mixture in which sources weigh the square root of their size. Null is a source like others."""
+    """Keep a mixture in which sources, null among them, weigh the square root of their size until they run out."""
     return mixing.mix_sources(docs, mixing.temperature_weights(docs), queries.MIXING_BLOCK_DOCUMENTS)
 
 

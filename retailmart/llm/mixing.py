@@ -6,13 +6,19 @@ deadline. After any number of slots, each source has then had its share of them
 
 Scaled to whole numbers, the weights add up to the schedule's period. One period is worked out and broadcast, and each
 document computes its own slot from it, so the corpus is never put in one order by one task.
+
+A source that runs out leaves the schedule. The periods repeat on a clock of ticks, and only the ticks whose source
+still has a block count as slots. The others thus share all slots by their renormalised weights, each staying within
+less than one block of its share of the ticks.
 """
 
 import heapq
 import math
+from bisect import bisect_left
 from collections.abc import Mapping
 from fractions import Fraction
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,6 +30,8 @@ Source = str | None
 LONGEST_PERIOD = 1 << 20
 _DRAWS = 1 << 62
 _RANGES_PER_PARTITION = 4
+_SCARCE_SHARE = Fraction(1, 10)
+_LEAST_SHARE = Fraction(1, 2)
 
 
 def temperature_weights(documents: DataFrame, temperature: float = 2.0, resolution: int = 10_000) -> dict[Source, int]:
@@ -59,8 +67,50 @@ def pfair_period(weights: list[int]) -> list[list[int]]:
     return slots
 
 
+class _Clock:
+    """Converts between ticks and slots, given each source's ``turns`` in a period and its number of ``blocks``."""
+
+    def __init__(self, turns: list[list[int]], blocks: list[int]) -> None:
+        self.period, self.blocks = max(1, sum(map(len, turns))), sum(blocks)
+        # For each tick of the period, how many periods fill it; for each source, its first empty tick and its blocks.
+        self.lifetimes, run_outs = np.zeros(self.period, np.int64), []
+        for own, count in zip(turns, blocks, strict=True):
+            periods, turn = divmod(count, len(own))
+            self.lifetimes[own] = periods + (np.arange(len(own)) < turn)
+            run_outs.append((periods * self.period + own[turn], count))
+        self.run_outs = np.array(sorted(run_outs), np.int64)
+        self.ascending = np.sort(np.append(self.lifetimes, 0))
+        self.spent = np.cumsum(self.ascending)
+
+    def slots_before(self, ticks: np.ndarray) -> np.ndarray:
+        periods, offsets = np.divmod(ticks, self.period)
+        empty = np.searchsorted(self.ascending, periods, "right") - 1
+        slots, filled = self.spent[empty] + periods * (self.period - empty), np.arange(self.period)
+        for count in np.unique(empty):
+            filled, alike = filled[self.lifetimes[filled] > self.ascending[count]], empty == count
+            slots[alike] += np.searchsorted(filled, offsets[alike])
+        return slots
+
+    def end_after(self, slots: int) -> int:
+        """The first tick with so many slots before it, or with all of them if there are fewer."""
+        ticks = range(int(self.ascending[-1]) * self.period)
+        return bisect_left(ticks, min(slots, self.blocks), key=lambda tick: self.slots_before(np.array([tick]))[0])
+
+    def default_end(self) -> int:
+        """The mean tick at which the sources of the scarcest blocks run out, but not before the least share is used."""
+        scarce = left = math.ceil(_SCARCE_SHARE * self.blocks)
+        total = 0
+        for tick, count in self.run_outs.tolist():
+            total, left = total + tick * min(count, left), max(0, left - count)
+        return max(total // max(1, scarce), self.end_after(math.ceil(_LEAST_SHARE * self.blocks)))
+
+
 def schedule_sources(
-    documents: DataFrame, weights: Mapping[Source, float], block_size: int = 1, size: Column | None = None
+    documents: DataFrame,
+    weights: Mapping[Source, float],
+    block_size: int = 1,
+    size: Column | None = None,
+    budget: int | None = None,
 ) -> DataFrame:
     """Give every row of ``documents`` (``doc_id``, ``source``) its place in a mixture with the given weights.
 
@@ -70,36 +120,50 @@ def schedule_sources(
 
     The columns added, in place of any of the same name, are ``position``, the units before the row in its shuffled
     source; its ``block``; the block's ``release``, ``deadline`` and ``slot``; and ``selected``. Read the selected rows
-    by slot and position. They are all that come before the first slot that an exhausted source would leave empty.
+    by slot and position. A source that runs out leaves its slots to the others, in proportion to their weights.
+
+    ``budget`` is the mixture's length in documents or units, rounded up to blocks; a source's last block counts as
+    full. By default it grows with the input: the mixture lasts as long as the sources of the scarcest tenth of the
+    blocks do on average, and holds at least half of all blocks. A source thus sways the length only by as much as it
+    holds, and sources that already have the wanted proportions are kept to within their last blocks.
 
     A null source is a source, and a null or negative size is 0. A source without a positive weight gets no slots and
     is not selected. A weight for a source without documents is ignored. Repeated rows each get a place.
     """
     if block_size < 1:
         raise ValueError("block_size must be at least 1")
+    if budget is not None and budget < 0:
+        raise ValueError("budget must not be negative")
     size = F.lit(1) if size is None else F.greatest(size.cast("long"), F.lit(0))
     sizes = _source_sizes(documents, size)
     sources = sorted((source for source in sizes if sizes[source] and weights.get(source, 0) > 0), key=repr)
     weights = whole_weights({source: weights[source] for source in sources})
     period = sum(weights.values())
     slots = dict(zip(sources, pfair_period(list(weights.values())), strict=True))
+    blocks = {source: -(-sizes[source] // block_size) for source in sources}
+    clock = _Clock(list(slots.values()), list(blocks.values()))
+    end = clock.default_end() if budget is None else clock.end_after(-(-budget // block_size))
 
-    def first_empty_slot(source: Source) -> int:
-        periods, turn = divmod(-(-sizes[source] // block_size), weights[source])
-        return periods * period + slots[source][turn]
+    @F.arrow_udf("long")
+    def in_slots(ticks: pa.Array) -> pa.Array:
+        missing = ticks.is_null().to_numpy(zero_copy_only=False)
+        return pa.array(clock.slots_before(ticks.fill_null(0).to_numpy()), mask=missing)
 
     listing = [(source, turn, slot) for source in sources for turn, slot in enumerate(slots[source])]
     turns = _small_table(documents, listing, "turn_source", "turn", "turn_slot")
-    shares = _small_table(documents, list(weights.items()), "weighted", "weight")
+    supply = [(source, weights[source], blocks[source]) for source in sources]
+    shares = _small_table(documents, supply, "weighted", "weight", "blocks")
     placed = (
         _shuffled(documents, size)
-        .withColumn("block", F.expr(f"position div {block_size}"))
         .join(shares, F.expr("source <=> weighted"), "left")
+        # Rows of size 0 at the very end of a source belong to its last block.
+        .withColumn("block", F.expr(f"least(position div {block_size}, blocks - 1)"))
         .join(turns, F.expr("source <=> turn_source AND block % weight = turn"), "left")
-        .withColumn("release", F.expr(f"block * {period} div weight"))
-        .withColumn("deadline", F.expr(f"((block + 1) * {period} + weight - 1) div weight"))
-        .withColumn("slot", F.expr(f"block div weight * {period} + turn_slot"))
-        .withColumn("selected", F.expr(f"(slot < {min(map(first_empty_slot, sources), default=0)}) IS TRUE"))
+        .withColumn("tick", F.expr(f"block div weight * {period} + turn_slot"))
+        .withColumn("release", in_slots(F.expr(f"block * {period} div weight")))
+        .withColumn("deadline", in_slots(F.expr(f"((block + 1) * {period} + weight - 1) div weight")))
+        .withColumn("slot", in_slots("tick"))
+        .withColumn("selected", F.expr(f"(tick < {end}) IS TRUE"))
     )
     added = ["position", "block", "release", "deadline", "slot", "selected"]
     kept = (F.col("row")[name].alias(name) for name in documents.columns if name.lower() not in added)
@@ -107,12 +171,16 @@ def schedule_sources(
 
 
 def mix_sources(
-    documents: DataFrame, weights: Mapping[Source, float], block_size: int = 1, size: Column | None = None
+    documents: DataFrame,
+    weights: Mapping[Source, float],
+    block_size: int = 1,
+    size: Column | None = None,
+    budget: int | None = None,
 ) -> DataFrame:
     """The rows that :func:`schedule_sources` selects, with all their columns unchanged."""
     measure = (F.lit(1) if size is None else size).alias("size")
     wrapped = documents.select("doc_id", "source", measure, F.struct("*").alias("row"))
-    return schedule_sources(wrapped, weights, block_size, F.col("size")).where("selected").select("row.*")
+    return schedule_sources(wrapped, weights, block_size, F.col("size"), budget).where("selected").select("row.*")
 
 
 def _source_sizes(documents: DataFrame, size: Column) -> dict[Source, int]:

@@ -23,6 +23,28 @@ def assert_fair(order: list, weights: dict) -> None:
         assert all(abs(given_so_far[name] * total - slots * weight) < total for name, weight in weights.items())
 
 
+def full_order(blocks: dict, weights: dict) -> list:
+    """The source of every slot, found by walking through the periods and passing over exhausted sources."""
+    sources, left, order = sorted(weights, key=repr), Counter(blocks), []
+    turns = zip(sources, pfair_period([weights[source] for source in sources]), strict=True)
+    period = sorted((slot, source) for source, slots in turns for slot in slots)
+    while left.total():
+        for _, source in period:
+            if left[source]:
+                left[source] -= 1
+                order.append(source)
+    return order
+
+
+def until_first_run_out(order: list, blocks: dict) -> list:
+    left = Counter(blocks)
+    for slots, source in enumerate(order, 1):
+        left[source] -= 1
+        if not left[source]:
+            return order[:slots]
+    return order
+
+
 def block_order(schedule: list) -> list:
     """The source of each selected slot. The slots must have no gaps, one block each, and lie in their windows."""
     blocks = sorted({(row.slot, row.release, row.deadline, row.block, row.source) for row in schedule if row.selected})
@@ -38,18 +60,35 @@ def test_a_period_is_fair_after_every_slot(weights):
     assert_fair([owners[slot] for slot in range(sum(weights))], dict(enumerate(weights)))
 
 
-def test_the_mixture_is_fair_and_ends_when_a_source_runs_out(spark):
+def test_the_mixture_is_fair_and_goes_on_when_a_source_runs_out(spark):
     sources = ["web"] * 900 + ["books"] * 62 + [None] * 200 + ["unwanted"] * 5
     docs, weights = table(spark, enumerate(sources), SOURCED), {"web": 5, "books": 3, None: 2}
     schedule = schedule_sources(docs, weights | {"absent": 4}, block_size=3).collect()
-    assert_fair(block_order(schedule), weights)
+    order = block_order(schedule)
+    assert_fair(order[:71], weights)
+    assert_fair(order[70:], {"web": 5, None: 2})
     for source, size in Counter(sources).items():
         assert sorted(row.position for row in schedule if row.source == source) == list(range(size))
-    assert Counter(row.source for row in schedule if row.selected) == {"web": 108, "books": 62, None: 42}
+    selected = [row for row in schedule if row.selected]
+    assert Counter(row.source for row in selected if row.slot < 71) == {"web": 108, "books": 62, None: 42}
+    assert Counter(row.source for row in selected) == {"web": 372, "books": 62, None: 147}
     assert all(row.slot is None for row in schedule if row.source == "unwanted")
     assert_same_rows(schedule_sources(docs.repartition(7), weights, block_size=3), schedule)
 
 
+@pytest.mark.parametrize("budget", [0, 101, 10_000])
+def test_a_budget_sets_the_length_and_exhausted_sources_leave_no_gaps(spark, budget):
+    sizes, weights = {"a": 300, "b": 41, "c": 18, None: 1}, {"a": 4, "b": 7, "c": 1, None: 5}
+    docs = table(spark, enumerate(Counter(sizes).elements()), SOURCED)
+    expected = full_order({source: -(-size // 2) for source, size in sizes.items()}, weights)
+    assert block_order(schedule_sources(docs, weights, 2, budget=budget).collect()) == expected[: -(-budget // 2)]
+
+
+def test_many_tiny_sources_do_not_end_the_mixture(spark):
+    docs = table(spark, enumerate(["web"] * 3000 + [f"host{i}" for i in range(1000)]), SOURCED)
+    assert mix_sources(docs, temperature_weights(docs)).count() == 2000
+
+
 def test_blocks_measured_in_tokens(spark):
     rows = [(i, "long", 90 + i % 20) for i in range(300)] + [(i, "short", i % 21 or None) for i in range(300, 2000)]
     docs = table(spark, rows, f"{SOURCED}, tokens long")
@@ -86,7 +125,10 @@ def test_the_documents_are_shuffled_once(spark, no_broadcasts, corpus):
 def test_every_document_of_the_corpus_gets_a_fair_place(spark, corpus):
     schedule = queries.mixture_schedule(spark, corpus).collect()
     assert sorted(row.doc_id for row in schedule) == sorted(row["doc_id"] for row in support.read(corpus, "documents"))
-    assert_fair(block_order(schedule), temperature_weights(spark.read.parquet(f"{corpus}/documents.parquet")))
+    order, weights = block_order(schedule), temperature_weights(spark.read.parquet(f"{corpus}/documents.parquet"))
+    blocks = Counter(source for source, _ in {(row.source, row.block) for row in schedule})
+    assert_fair(until_first_run_out(order, blocks), weights)
+    assert 2 * len(order) >= blocks.total() and order == full_order(blocks, weights)[: len(order)]
 
 
 def test_shares_are_scheduled_like_whole_weights(spark):

@@ -48,6 +48,14 @@ def test_each_stage_drops_its_own_cases_and_the_rest_is_tokenized(spark, planted
     assert_same_rows(corpus_pipeline.run(spark, planted), expected_listing(mixed))
 
 
+def test_one_row_without_a_source_barely_changes_the_number_mixed(spark):
+    source = "IF(id % 3 = 0, 'web', concat('src', id % 19)) AS source"
+    docs = spark.range(200_000).selectExpr("id AS doc_id", "'' AS text", source)
+    with_stray = docs.union(table(spark, [(-1, "", None)], DOCUMENTS))
+    before, after = (corpus_pipeline.mix_sources(spark, rows, "").count() for rows in (docs, with_stray))
+    assert before > 150_000 and abs(after - before) < 200, (before, after)
+
+
 def test_every_stage_takes_an_empty_table(spark, generated_exports):
     nothing = read_table(spark, generated_exports, "documents").limit(0)
     for _, stage in corpus_pipeline.STAGES:
