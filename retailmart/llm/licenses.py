@@ -2,7 +2,8 @@
 
 Sets of sizes ``a`` and ``b`` reach a coefficient ``t`` only if ``2 * min(a, b) >= t * (a + b)``, so most templates are
 ruled out by size alone. The same bound on the template bigrams that a whole text contains clears most documents before
-they are cut into passages. The scan is one projection of built-in functions, without a shuffle.
+they are cut into passages. The templates that remain also slide over the text, stopping only where a window holds
+enough of their bigrams. The scan is one projection of built-in functions, without a shuffle.
 """
 
 import json
@@ -19,6 +20,7 @@ from retailmart.llm.license_templates import TEMPLATES
 _MOST_TEMPLATE_BYTES = 16 << 20
 # What ends a paragraph (a line without words), a line and a sentence.
 _PASSAGE_BREAKS = (r"\n[^\p{L}\p{N}\n]*+\n", r"\n", r"[.!?]\s")
+_MATCHES = "array<struct<negated_dice double, license string>>"
 
 
 def scan_licenses(
@@ -30,23 +32,28 @@ def scan_licenses(
     each of its paragraphs, lines and sentences, ignoring case, punctuation and the spelling "licence". A passage stands
     for its most similar template, the first by license among equals, if that reaches ``threshold``.
 
-    The columns added, in place of any of the same name, are ``licenses``, all that were found, best first; and
-    ``license`` and ``dice``, the best one and its coefficient, null if there is none. A null text, and a text or
-    template of fewer than two words, matches nothing. Repeated rows stay repeated.
+    Each template is also compared with every window of as many words as it has, so a verbatim one is found wherever it
+    stands. Of overlapping windows that reach ``threshold`` the best counts. An inexact one that fits several licenses
+    equally well lacks the words that tell them apart, and names none.
+
+    The columns added, in place of any of the same name, are ``licenses``, all that were found, best first and passages
+    before equal windows; and ``license`` and ``dice``, the best one and its coefficient, null if there is none. A null
+    text, and a text or template of fewer than two words, matches nothing. Repeated rows stay repeated.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     if sum(len(text.encode()) for _, text in templates) > _MOST_TEMPLATE_BYTES:
         raise ValueError("the templates are too large to travel with every task; scan for them in several runs")
-    library = [{"license": name, "bigrams": own} for name, text in templates if (own := _template_bigrams(text))]
-    listed = F.from_json(F.lit(json.dumps(library)), "array<struct<license string, bigrams array<string>>>")
+    worded = [(name, own) for name, text in templates if (own := _template_bigrams(text))]
+    library = [{"license": name, "bigrams": sorted(set(own)), "span": len(own)} for name, own in worded]
+    listed = F.from_json(F.lit(json.dumps(library)), "array<struct<license string, bigrams array<string>, span int>>")
     vocabulary = sorted({bigram for template in library for bigram in template["bigrams"]})
 
     def within_reach(known: Column) -> Column:
         """The templates that a passage made of just the right ``known`` bigrams would match."""
 
         def reachable(template: Column) -> Column:
-            needed = threshold / (2 - threshold) * F.size(template.bigrams) - 1e-9
+            needed = _least_shared(template, threshold)
             return (F.size(known) >= needed) & (F.size(F.array_intersect(template.bigrams, known)) >= needed)
 
         return F.filter(listed, reachable)
@@ -56,7 +63,9 @@ def scan_licenses(
             return let(F.array_distinct(_bigrams(passage)), lambda own: _best_match(own, candidates, threshold))
 
         passages = F.array_distinct(F.concat(F.array("text"), *(F.split("text", end) for end in _PASSAGE_BREAKS)))
-        return F.when(F.size(candidates) > 0, F.sort_array(F.array_compact(F.transform(passages, best))))
+        windows = let(_bigrams(F.col("text")), lambda bigrams: _windows(bigrams, vocabulary, candidates, threshold))
+        ranked = _ranked(F.array_compact(F.transform(passages, best)), _best_of_overlapping(windows))
+        return F.when(F.size(candidates) > 0, ranked)
 
     known = F.array_distinct(F.filter(_bigrams(F.col("text")), lambda bigram: bigram.isin(vocabulary)))
     found = documents.withColumn("licenses", let(let(known, within_reach), matches))
@@ -69,23 +78,101 @@ def scan_licenses(
     )
 
 
+def _ranked(*groups: Column) -> Column:
+    """The matches of all ``groups``, best first. Among equals, those of an earlier group come first."""
+
+    def numbered(number: int, matches: Column) -> Column:
+        def entry(match: Column) -> Column:
+            group = F.lit(number).alias("group")
+            return F.struct(match.negated_dice.alias("negated_dice"), group, match.license.alias("license"))
+
+        return F.transform(matches, entry)
+
+    return F.sort_array(F.concat(*(numbered(number, matches) for number, matches in enumerate(groups))))
+
+
 def _best_match(bigrams: Column, templates: Column, threshold: float) -> Column:
     """``(negated_dice, license)`` of the most similar template, so that better matches sort first, or null."""
 
-    def dice(shared: Column, template: Column) -> Column:
-        return 2 * shared / (F.size(bigrams) + F.size(template.bigrams))
-
     def fits(template: Column) -> Column:
-        return dice(F.least(F.size(bigrams), F.size(template.bigrams)), template) >= threshold
-
-    def compare(template: Column) -> Column:
-        similarity = dice(F.size(F.array_intersect(bigrams, template.bigrams)), template)
-        return F.struct((-similarity).alias("negated_dice"), template.license.alias("license"))
+        return _dice(F.least(F.size(bigrams), F.size(template.bigrams)), bigrams, template) >= threshold
 
-    compared = F.transform(F.filter(templates, fits), compare)
+    compared = F.transform(F.filter(templates, fits), lambda template: _compare(bigrams, template))
     return F.array_min(F.filter(compared, lambda match: -match.negated_dice >= threshold))
 
 
+def _windows(bigrams: Column, vocabulary: list[str], templates: Column, threshold: float) -> Column:
+    """``(first, last, match)`` of all matching windows, sorted. Their shared bigrams run from ``first`` to ``last``."""
+
+    def slide(template: Column, hits: Column) -> Column:
+        needed = F.greatest(F.ceil(_least_shared(template, threshold)).cast("int"), F.lit(1))
+
+        def led_by(first: Column, index: Column) -> Column:
+            """The windows that hold this hit, no earlier one, and enough later ones."""
+
+            def window(start: Column) -> Column:
+                own = F.array_distinct(F.slice(bigrams, start + 1, template.span))
+                inside = F.filter(F.slice(hits, index + 1, template.span), lambda hit: hit < start + template.span)
+                match = let(own, lambda distinct: _compare(distinct, template))
+                return F.struct(first.alias("first"), F.array_max(inside).alias("last"), match.alias("match"))
+
+            enough = F.get(hits, index + needed - 1)
+            earliest = F.greatest(F.get(hits, index - 1) + 1, enough - template.span + 1, F.lit(0))
+            latest = F.least(first, F.size(bigrams) - template.span)
+            compared = F.transform(F.sequence(earliest, latest), window)
+            matching = F.filter(compared, lambda found: -found.match.negated_dice >= threshold)
+            return F.when(enough.isNotNull() & (earliest <= latest), matching)
+
+        return F.flatten(F.array_compact(F.transform(hits, led_by)))
+
+    def slide_all(known: Column) -> Column:
+        def slide_one(template: Column) -> Column:
+            own = F.filter(known, lambda place: F.array_contains(template.bigrams, bigrams[place]))
+            return let(own, lambda hits: slide(template, hits))
+
+        return F.sort_array(F.flatten(F.transform(templates, slide_one)))
+
+    places = F.transform(bigrams, lambda bigram, place: F.when(bigram.isin(vocabulary), place))
+    return let(F.array_compact(places), slide_all)
+
+
+def _best_of_overlapping(windows: Column) -> Column:
+    """The matches of sorted ``windows``, in one pass: a window leads until it ends or a better one overlaps it."""
+
+    def state(found: Column, leading: Column, last: Column) -> Column:
+        return F.struct(found.alias("found"), leading.alias("leading"), last.alias("last"))
+
+    def settle(so_far: Column) -> Column:
+        clear = (F.size(so_far.leading) == 1) | (F.get(so_far.leading, 0).negated_dice == -1)
+        return F.when(clear, F.array_union(so_far.found, so_far.leading)).otherwise(so_far.found)
+
+    def step(so_far: Column, window: Column) -> Column:
+        own, gain = F.array(window.match), F.get(so_far.leading, 0).negated_dice - window.match.negated_dice
+        return (
+            F.when(window.first > so_far.last, state(settle(so_far), own, window.last))
+            .when(gain > 0, state(so_far.found, own, window.last))
+            .when(gain == 0, state(so_far.found, F.array_union(so_far.leading, own), so_far.last))
+            .otherwise(so_far)
+        )
+
+    nothing = F.array().cast(_MATCHES)
+    return F.aggregate(windows, state(nothing, nothing, F.lit(-1)), step, settle)
+
+
+def _compare(bigrams: Column, template: Column) -> Column:
+    similarity = _dice(F.size(F.array_intersect(bigrams, template.bigrams)), bigrams, template)
+    return F.struct((-similarity).alias("negated_dice"), template.license.alias("license"))
+
+
+def _dice(shared: Column, bigrams: Column, template: Column) -> Column:
+    return 2 * shared / (F.size(bigrams) + F.size(template.bigrams))
+
+
+def _least_shared(template: Column, threshold: float) -> Column:
+    """How many of a template's bigrams any matching set must hold."""
+    return threshold / (2 - threshold) * F.size(template.bigrams) - 1e-9
+
+
 def _bigrams(text: Column) -> Column:
     def pairs(words: Column) -> Column:
         following = F.slice(words, 2, F.size(words))
@@ -97,4 +184,4 @@ def _bigrams(text: Column) -> Column:
 
 def _template_bigrams(text: str) -> list[str]:
     words = re.findall(r"[^\W_]+", text.lower().replace("licenc", "licens"))
-    return sorted({f"{before} {word}" for before, word in pairwise(words)})
+    return [f"{before} {word}" for before, word in pairwise(words)]

@@ -12,13 +12,37 @@ from tests.llm.support import ODD_TEXTS, documents, prose, table
 PASSAGE_ENDS = (r"\Z", r"\n(?:[^\w\n]|_)*\n", r"\n", r"[.!?]\s")
 
 
-def bigrams(text: str) -> set[tuple[str, str]]:
+def word_pairs(text: str) -> list[tuple[str, str]]:
     words = re.findall(r"[^\W_]+", text.lower().replace("licenc", "licens"))
-    return set(zip(words, words[1:], strict=False))
+    return list(zip(words, words[1:], strict=False))
+
+
+def bigrams(text: str) -> set[tuple[str, str]]:
+    return set(word_pairs(text))
+
+
+def window_matches(text: str, templates, threshold: float) -> list[tuple]:
+    pairs, own_bigrams, windows = word_pairs(text), bigrams(text), []
+    for name, template in templates:
+        theirs, span = bigrams(template), len(word_pairs(template))
+        for start in range(len(pairs) - span + 1) if theirs & own_bigrams else ():
+            own = set(pairs[start : start + span])
+            if (dice := 2 * len(own & theirs) / (len(own) + len(theirs))) >= threshold:
+                shared = [place for place in range(start, start + span) if pairs[place] in theirs]
+                windows.append((shared[0], shared[-1], -dice, name))
+    leaders, end = [], -1
+    for first, last, negated, name in sorted(windows):
+        if first > end:
+            leaders.append((0, set()))
+        if negated < leaders[-1][0]:
+            leaders[-1], end = (negated, {name}), last
+        elif negated == leaders[-1][0]:
+            leaders[-1][1].add(name)
+    return [(negated, name) for negated, names in leaders if len(names) == 1 or negated == -1 for name in names]
 
 
 def brute_force(texts: dict[int, str | None], templates=TEMPLATES, threshold: float = 0.8) -> list[tuple]:
-    """Every passage against every template, without pruning."""
+    """Every passage and window against every template, without pruning."""
     library, rows = [(name, own) for name, template in templates if (own := bigrams(template))], []
     for doc_id, text in texts.items():
         passages = [part for end in PASSAGE_ENDS for part in re.split(end, text or "")]
@@ -27,6 +51,7 @@ def brute_force(texts: dict[int, str | None], templates=TEMPLATES, threshold: fl
             for own in map(bigrams, passages)
         ]
         found = sorted(match for match in best if -match[0] >= threshold)
+        found = sorted(found + sorted(window_matches(text or "", templates, threshold)), key=lambda match: match[0])
         names = list(dict.fromkeys(name for _, name in found))
         rows.append((doc_id, names[0], -found[0][0], names) if found else (doc_id, None, None, []))
     return rows
@@ -47,6 +72,26 @@ def test_declarations_are_found_wherever_they_stand(spark):
     assert_same_rows(scan_licenses(documents(spark, cases)).select("text", "licenses"), cases.items())
 
 
+def test_every_template_is_found_inside_a_line_and_names_only_its_license(spark):
+    cases = [(f"{prose(1, 20)} {text.rstrip('.')} {prose(2, 20)}", 1.0, [name]) for name, text in TEMPLATES]
+    found = scan_licenses(documents(spark, [text for text, *_ in cases]))
+    assert_same_rows(found.select("text", "dice", "licenses"), cases)
+
+
+def test_windows_find_inexact_and_neighbouring_notices_but_do_not_guess(spark):
+    notice = next(text for _, text in TEMPLATES if text.startswith("This Source Code"))
+    gpl = "licensed under the GNU General Public License, version"
+    # The company and its notices are made up for the test.
+    cases = {
+        "Copyright 2020 Acme Inc, all rights reserved.": ["LicenseRef-All-Rights-Reserved"],
+        f"{prose(1, 20)} {notice.replace('obtain', 'get')} {prose(2, 20)}": ["MPL-2.0"],
+        f"{prose(1, 20)} {gpl} 3 {gpl} 2 {prose(2, 20)}": ["GPL-2.0", "GPL-3.0"],
+        f"{gpl} 3 and {prose(3, 9)} " * 2000: ["GPL-3.0"],
+        "This project is licensed under the terms of the agreement that you signed with Acme.": [],
+    }
+    assert_same_rows(scan_licenses(documents(spark, cases)).select("text", "licenses"), cases.items())
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
 def test_pruning_loses_no_match(spark, threshold):
     templates = [(f"L{seed % 9}", prose(seed, seed % 12, 5)) for seed in range(30)]
