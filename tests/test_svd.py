@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from retailmart.operators import scoring, sku_blocks, svd
+from retailmart.operators import scoring, sku_blocks, sku_tiles, svd
 from tests.brute_force import DenseModel
 from tests.compare import assert_same_rows, in_order
 from tests.shop import frame
@@ -128,3 +128,30 @@ def test_iteration_finds_the_leading_eigenvectors_of_any_matrix(users, skus, den
     np.testing.assert_allclose(np.sqrt(values), expected[expected > 1e-9], rtol=1e-9)
     np.testing.assert_allclose(block.gram(), np.eye(len(values)), atol=1e-10)
     np.testing.assert_allclose(block.matrix.T @ block.matrix @ block.values / values, block.values, atol=1e-8)
+
+
+class RoundingBlock(DenseBlock):
+    """Rounds the columns that it multiplies, as the tiled block does."""
+
+    def extend(self, count):
+        self.values = sku_tiles.combine([], count, {"values": self.values})["values"]
+        super().extend(count)
+
+
+@settings(max_examples=300, deadline=None, derandomize=True, database=None)
+@given(
+    users=st.integers(1, 80),
+    skus=st.integers(1, 80),
+    density=st.sampled_from([0.01, 0.05, 0.3, 0.97, 1.0]),
+    copies=st.integers(1, 7),
+    seed=st.integers(0, 1000),
+)
+def test_rounded_directions_lead_to_equally_exact_eigenvectors(users, skus, density, copies, seed):
+    matrix = np.random.default_rng(seed).random((users, skus)) < density
+    matrix[0, 0] = True
+    block = RoundingBlock(np.kron(np.eye(copies), matrix), 8)
+    values = svd.leading_eigenvalues(block, 5, 8, svd.EXACT)
+    expected = np.repeat(np.linalg.svd(matrix.astype(float)).S, copies)[:5]
+    np.testing.assert_allclose(np.sqrt(values), expected[expected > 1e-9], rtol=1e-9)
+    np.testing.assert_allclose(block.gram(), np.eye(len(values)), atol=1e-10)
+    np.testing.assert_allclose(block.matrix.T @ block.matrix @ block.values / values, block.values, atol=1e-8)
