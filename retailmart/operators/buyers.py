@@ -114,21 +114,26 @@ def enrich_order_lines(
 ) -> DataFrame:
     """Every line with its buyer, the user and SKU versions in force at its order date, and its places' present names.
 
-    No line is lost or doubled; whatever is not found is null.
+    No line is lost or doubled; whatever is not found is null. The buyer and their version are found once per order and
+    time, so that the wide lines are not shuffled by buyer.
     """
-    # Stored, because the hot buyers can only be sought once the lines have theirs.
-    bought = materialize(lookup(lines, latest_buyers(headers), "order_id", "left"))
-    wide = bought
-    for kind, raw, times, wanted in (
-        ("user", raw_users, USER_TIMES, ["user_level"]),
-        ("sku", raw_skus, SKU_TIMES, ["category_id", "price"]),
-    ):
-        key, since = f"{kind}_id", f"{kind}_version_time"
-        versions = raw.select(F.col("id").alias(key), F.coalesce(*times).alias(since), "etl_date", *wanted)
-        wide = version_in_force(wide, versions, key, "order_date", since, keys_of=bought)
+
+    def versions(kind: str, raw: DataFrame, times: Collection[str], *wanted: str) -> DataFrame:
+        since = F.coalesce(*times).alias(f"{kind}_version_time")
+        return raw.select(F.col("id").alias(f"{kind}_id"), since, "etl_date", *wanted)
+
+    users = versions("user", raw_users, USER_TIMES, "user_level")
+    skus = versions("sku", raw_skus, SKU_TIMES, "category_id", "price")
+    hot = hot_keys(lines, "order_id")
+    moments = lines.selectExpr("order_id", "order_date as _ordered").dropna(subset="order_id").distinct()
+    # Stored, because the hot buyers can only be sought once the orders have theirs.
+    bought = materialize(lookup(moments, latest_buyers(headers), "order_id", hot=hot))
+    bought = version_in_force(bought, users, "user_id", "_ordered", "user_version_time")
+    wide = lookup(lines, bought, "order_id", "left", where=F.expr("order_date <=> _ordered"), hot=hot).drop("_ordered")
+    wide = version_in_force(wide, skus, "sku_id", "order_date", "sku_version_time", keys_of=lines)
     for place, names in (("province", provinces), ("region", regions)):
         key = f"{place}_id"
-        wide = lookup(wide, names.selectExpr(f"id as {key}", f"{place}_name"), key, "left", keys_of=bought)
+        wide = lookup(wide, names.selectExpr(f"id as {key}", f"{place}_name"), key, "left", keys_of=lines)
     return wide.select(*WIDE_LINES.columns)
 
 

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from retailmart.operators.joins import lookup
+from retailmart.operators.joins import lookup_popular_first
 from retailmart.operators.partitions import day_list, distinct_values
 
 # The columns whose change starts a new version of a user.
@@ -78,4 +78,4 @@ def version_in_force(
     until = F.lead(since).over(Window.partitionBy(key).orderBy(since, "etl_date"))
     intervals = versions.dropna(subset=[key, since]).withColumn("_until", until).drop("etl_date")
     in_force = (F.col(since) <= F.col(at)) & (F.isnull("_until") | (F.col(at) < F.col("_until")))
-    return lookup(rows, intervals, key, "left", where=in_force, keys_of=keys_of).drop("_until")
+    return lookup_popular_first(rows, intervals, key, "left", where=in_force, keys_of=keys_of).drop("_until")
