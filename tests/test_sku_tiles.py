@@ -1,9 +1,12 @@
 """The tiled block: what its products move, and that they survive being saved or lost."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from retailmart.operators import sku_blocks
+from retailmart.operators import sku_blocks, sku_tiles
 from tests.compare import in_order
 from tests.shop import frame
 from tests.traffic import moved_bytes
@@ -36,3 +39,18 @@ def test_products_are_exact_after_tiles_are_saved_and_caches_are_lost(spark, no_
     _, *columns = np.hsplit(values, 9)
     np.testing.assert_allclose(columns[1::2], matrix.T @ matrix @ columns[::2], rtol=1e-11)
     np.testing.assert_allclose(columns[2::2], columns[1:-1:2], rtol=2**-8 if may_round else 0)
+
+
+def test_a_group_is_packed_without_whole_copies_of_its_entries():
+    size, tiles = 1_000_000, 40
+    tile, place = np.divmod(np.arange(size), size // tiles)
+    entries = pa.table({"user_id": place, "sku_id": place % 500 * tiles + tile, "weight": np.ones(size), "tile": tile})
+    contents = [sku_tiles._wrap(entries.slice(start, 50_000)) for start in range(0, size, 50_000)]
+    tracemalloc.start()
+    try:
+        patches = list(sku_tiles.cut_patches(tiles, contents))
+        kept, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert sum(len(patch["users"]) for patch in patches) == size
+    assert kept < 8 * size and peak < 28 * size
