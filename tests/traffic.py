@@ -3,6 +3,8 @@
 from collections.abc import Callable
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -17,8 +19,20 @@ def moved_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
     scala = context._jsc.sc()
     scala.listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, scala.statusTracker().getJobIdsForTag(tag))
-    stages = map(scala.statusStore().lastStageAttempt, {stage for job in jobs for stage in job.stageIds})
-    return sum(stage.shuffleWriteBytes() + stage.diskBytesSpilled() + stage.outputBytes() for stage in stages)
+    moved = sum(_stage_bytes(scala, number) for number in {number for job in jobs for number in job.stageIds})
+    assert moved > 0
+    return moved
+
+
+def _stage_bytes(context: JavaObject, number: int) -> int:
+    try:
+        stage = context.statusStore().lastStageAttempt(number)
+    except Py4JJavaError as error:
+        # A long session forgets skipped stages first, and those moved nothing.
+        if "No stage with id" in str(error):
+            return 0
+        raise
+    return stage.shuffleWriteBytes() + stage.diskBytesSpilled() + stage.outputBytes()
 
 
 def compute(rows: DataFrame) -> None:
