@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from retailmart.functions.vectors import entrywise
 from retailmart.operators import joins, scoring
 from retailmart.operators.svd import Factorization
 from retailmart.sources.scratch import materialize
@@ -11,10 +12,10 @@ from tests.traffic import compute, moved_bytes
 
 @pytest.fixture
 def pairs(spark, configure):
-    """Nine purchases in ten are of 45 SKUs."""
+    """Nine purchases in ten are of 135 SKUs."""
     configure("spark.sql.autoBroadcastJoinThreshold", "64k")
-    sku = "case when id < 90000 then id div 2000 when id % 50 > 0 then id - 80000 end as sku_id"
-    return materialize(spark.range(100_000, numPartitions=16).selectExpr("id % 2000 as user_id", sku))
+    sku = "case when id < 90000 then id div 2000 * 3 + pmod(hash(id), 3) when id % 50 > 0 then id - 80000 end"
+    return materialize(spark.range(100_000, numPartitions=16).selectExpr("id % 2000 as user_id", f"{sku} as sku_id"))
 
 
 @pytest.fixture
@@ -35,4 +36,6 @@ def test_placing_users_shuffles_no_vector_per_popular_purchase(spark, configure,
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.shuffle.partitions", "40")
     model = Factorization((1.0,) * 8, factors)
-    assert moved_bytes(spark, lambda: compute(scoring.project_users(pairs, model))) < 100_000 * 40
+    plain = pairs.join(factors, "sku_id", "left").groupBy("user_id").agg(entrywise("sum", "factors", 8))
+    moved = moved_bytes(spark, lambda: compute(scoring.project_users(pairs, model)))
+    assert moved < 0.8 * moved_bytes(spark, lambda: compute(plain))
