@@ -155,3 +155,53 @@ def test_rounded_directions_lead_to_equally_exact_eigenvectors(users, skus, dens
     np.testing.assert_allclose(np.sqrt(values), expected[expected > 1e-9], rtol=1e-9)
     np.testing.assert_allclose(block.gram(), np.eye(len(values)), atol=1e-10)
     np.testing.assert_allclose(block.matrix.T @ block.matrix @ block.values / values, block.values, atol=1e-8)
+
+
+class CountingBlock(RoundingBlock):
+    """Notes how many columns each pass multiplies."""
+
+    def __init__(self, matrix: np.ndarray, width: int):
+        super().__init__(matrix, width)
+        self.counts = []
+
+    def extend(self, count):
+        self.counts.append(count)
+        super().extend(count)
+
+
+def test_passes_leave_out_finished_vectors_and_spare_ones_that_lag_far_behind():
+    eigenvalues = np.append([270, 116, 90, 65, 24], np.geomspace(14, 0.01, 400))
+    block = CountingBlock(np.diag(np.sqrt(eigenvalues)), 8)
+    values = svd.leading_eigenvalues(block, 5, 8, svd.EXACT, frugal=True)
+    np.testing.assert_allclose(values, eigenvalues[:5], rtol=1e-12)
+    np.testing.assert_allclose(np.abs(block.values), np.eye(len(eigenvalues), 5), atol=1e-9)
+    assert block.counts[-1] == 1 and sum(block.counts) < 90
+
+
+@pytest.mark.parametrize("gap", [1e-1, 1e-3, 1e-5])
+def test_the_last_wanted_vector_is_told_apart_from_close_rivals(gap):
+    eigenvalues = np.hstack([[270, 116, 90, 65], 24 * (1 - gap) ** np.arange(4), np.geomspace(14, 0.01, 400)])
+    block = CountingBlock(np.diag(np.sqrt(eigenvalues)), 8)
+    values = svd.leading_eigenvalues(block, 5, 8, svd.EXACT, frugal=True)
+    np.testing.assert_allclose(values, eigenvalues[:5], rtol=1e-12)
+    np.testing.assert_allclose(np.abs(block.values), np.eye(len(eigenvalues), 5), atol=1e-8)
+    assert len(block.counts) < 25
+
+
+@settings(max_examples=300, deadline=None, derandomize=True, database=None)
+@given(
+    users=st.integers(1, 80),
+    skus=st.integers(1, 80),
+    density=st.sampled_from([0.01, 0.05, 0.3, 0.97, 1.0]),
+    copies=st.integers(1, 7),
+    seed=st.integers(0, 1000),
+)
+def test_frugal_passes_lead_to_equally_exact_eigenvectors(users, skus, density, copies, seed):
+    matrix = np.random.default_rng(seed).random((users, skus)) < density
+    matrix[0, 0] = True
+    block = RoundingBlock(np.kron(np.eye(copies), matrix), 8)
+    values = svd.leading_eigenvalues(block, 5, 8, svd.EXACT, frugal=True)
+    expected = np.repeat(np.linalg.svd(matrix.astype(float)).S, copies)[:5]
+    np.testing.assert_allclose(np.sqrt(values), expected[expected > 1e-9], rtol=1e-9)
+    np.testing.assert_allclose(block.gram(), np.eye(len(values)), atol=1e-10)
+    np.testing.assert_allclose(block.matrix.T @ block.matrix @ block.values / values, block.values, atol=1e-8)
