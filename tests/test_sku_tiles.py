@@ -54,3 +54,9 @@ def test_a_group_is_packed_without_whole_copies_of_its_entries():
         tracemalloc.stop()
     assert sum(len(patch["users"]) for patch in patches) == size
     assert kept < 8 * size and peak < 28 * size
+
+
+def test_wholesale_buyers_are_found_without_shuffling_a_row_per_user(spark):
+    entries = spark.range(600_000).selectExpr("if(id % 4 = 0, 3, xxhash64(id)) as user_id", "id as sku_id")
+    assert sku_blocks._wholesale_buyers(entries) == [3]
+    assert moved_bytes(spark, lambda: sku_blocks._wholesale_buyers(entries)) < 450_000
