@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from retailmart.functions.vectors import entrywise
+from retailmart.functions.vectors import cosine, entrywise
 from retailmart.operators import joins, scoring
 from retailmart.operators.svd import Factorization
 from retailmart.sources.scratch import materialize
@@ -39,3 +39,14 @@ def test_placing_users_shuffles_no_vector_per_popular_purchase(spark, configure,
     plain = pairs.join(factors, "sku_id", "left").groupBy("user_id").agg(entrywise("sum", "factors", 8))
     moved = moved_bytes(spark, lambda: compute(scoring.project_users(pairs, model)))
     assert moved < 0.8 * moved_bytes(spark, lambda: compute(plain))
+
+
+def test_scoring_purchases_shuffles_no_vector_per_popular_purchase(spark, pairs, factors):
+    model = Factorization((1.0,) * 8, factors)
+    users = materialize(scoring.project_users(pairs, model))
+    plain = pairs.join(users.selectExpr("user_id", "factors as taste"), "user_id").join(factors, "sku_id")
+    plain = plain.select("user_id", "sku_id", cosine("taste", "factors", 8).alias("similarity"))
+    fingerprint = [F.count("*"), F.sum(F.hash(*plain.columns))]
+    assert scoring.cosine_scores(pairs, users, model).agg(*fingerprint).first() == plain.agg(*fingerprint).first()
+    moved = moved_bytes(spark, lambda: compute(scoring.cosine_scores(pairs, users, model)))
+    assert moved < 0.9 * moved_bytes(spark, lambda: compute(plain))
