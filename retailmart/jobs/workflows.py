@@ -11,7 +11,7 @@ from retailmart.jobs.ingest import ingest
 from retailmart.jobs.run_log import RunLog
 from retailmart.operators.consumption import REPORT_YEAR
 from retailmart.session import side_by_side
-from retailmart.sources import schemas
+from retailmart.sources import schemas, scratch
 from retailmart.sources.jdbc import Database
 from retailmart.sources.warehouse import Warehouse
 
@@ -32,10 +32,11 @@ _logger = logging.getLogger(__name__)
 
 
 def _report_steps(warehouse: Warehouse, year: int, database: Database | None) -> dict[str, Callable[[], object]]:
+    lines = scratch.on_demand(partial(reports.stored_lines_of_year, warehouse, year))
     return {
         "province_consumption": partial(reports.province_consumption, warehouse),
-        "top_products": partial(reports.top_products, warehouse, year, database=database),
-        "median_report": partial(reports.median_report, warehouse, year, database=database),
+        "top_products": lambda: reports.top_products(warehouse, year, database=database, lines=lines()),
+        "median_report": lambda: reports.median_report(warehouse, year, database=database, lines=lines()),
     }
 
 
@@ -53,9 +54,10 @@ def run_reports(
     ``only`` limits an attempt to some of the reports.
     """
     log = RunLog.open(warehouse.folder(f"_runs/reports_{run_date}"), year=year, published=reporting is not None)
-    steps = _report_steps(warehouse, year, reporting)
     log.run(start=partial(_logger.info, "reports for %s started", year))
-    log.run(**{name: steps[name] for name in only})
+    with scratch.scope():
+        steps = _report_steps(warehouse, year, reporting)
+        log.run(**{name: steps[name] for name in only})
     if log.finished() >= steps.keys():
         log.run(end=partial(_logger.info, "reports for %s are complete", year))
     return log
@@ -83,15 +85,18 @@ def run_nightly(
 
     def users_and_reports() -> None:
         merge = partial(dimensions.catch_up, warehouse, USERS, now, days)
-        log.run(merge_user_dim=merge, **_report_steps(warehouse, year, reporting))
+        with scratch.scope():
+            log.run(merge_user_dim=merge, **_report_steps(warehouse, year, reporting))
 
     def skus_and_recommender() -> None:
         log.run(merge_sku_dim=partial(dimensions.catch_up, warehouse, SKUS, now, days))
         log.run(user_sku_mapping=partial(features.user_sku_mapping, warehouse))
-        log.run(
-            purchase_matrix=partial(features.purchase_matrix, warehouse),
-            recommend_top=partial(recommendations.recommend_top, warehouse),
-        )
+        with scratch.scope():
+            pairs = scratch.on_demand(partial(features.exported_purchases, warehouse))
+            log.run(
+                purchase_matrix=lambda: features.purchase_matrix(warehouse, pairs=pairs()),
+                recommend_top=lambda: recommendations.recommend_top(warehouse, pairs=pairs()),
+            )
 
     log.run(
         ingest_users=partial(ingest, warehouse, USERS, run_date, shop),

@@ -10,14 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailmart.functions.indicators import concatenate, from_ml_vector, indicator, leading_text, to_ml_vector
-from retailmart.operators.joins import lookup
+from retailmart.operators.joins import lookup, lookup_each
 from retailmart.operators.purchases import dense_index
 from retailmart.sources.scratch import materialize
 
 
-def index_labels(pairs: DataFrame, column: str = "sku_id", name: str = "sku_index") -> DataFrame:
+def index_labels(
+    pairs: DataFrame, column: str = "sku_id", name: str = "sku_index", *, counted: bool = False
+) -> DataFrame:
     """Number a column's distinct values from 0: numbers by size, text by code point (``1``, ``10``, ``2``)."""
-    return dense_index(pairs, column, name).withColumn(name, F.col(name).cast("int"))
+    return dense_index(pairs, column, name, counted=counted).withColumn(name, F.col(name).cast("int"))
 
 
 def one_hot(labels: DataFrame, index: str = "sku_index", name: str = "vector", *, drop_last: bool = False) -> DataFrame:
@@ -29,7 +31,7 @@ def one_hot(labels: DataFrame, index: str = "sku_index", name: str = "vector", *
 
 def attach_encoding(pairs: DataFrame, encoded: DataFrame, column: str = "sku_id") -> DataFrame:
     """Give each purchase the encoding of its label."""
-    return lookup(pairs, encoded, column)
+    return lookup_each(pairs, {column: encoded})
 
 
 def assemble_features(rows: DataFrame, columns: Sequence[str], name: str = "features") -> DataFrame:
@@ -64,7 +66,7 @@ def format_features(matrix: DataFrame, count: int = 5, name: str = "first_five")
 
 def purchase_matrix(pairs: DataFrame) -> DataFrame:
     """The 0/1 purchase matrix: a sparse row per user and a position per SKU, in the order of the SKU ids."""
-    labels = index_labels(pairs)
+    labels = index_labels(pairs, counted=True)
     baskets = user_baskets(attach_encoding(pairs.select("user_id", "sku_id"), labels))
     return format_features(user_vectors(baskets, labels.count()))
 

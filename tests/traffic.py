@@ -10,6 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 def moved_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
     """The bytes that the jobs of an action shuffle, spill and write."""
+    return _total(spark, action, ["shuffleWriteBytes", "diskBytesSpilled", "outputBytes"])
+
+
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The rows that the jobs of an action read from files."""
+    return _total(spark, action, ["inputRecords"])
+
+
+def _total(spark: SparkSession, action: Callable[[], object], counters: list[str]) -> int:
     context, tag = spark.sparkContext, uuid4().hex
     context.addJobTag(tag)
     try:
@@ -19,12 +28,13 @@ def moved_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
     scala = context._jsc.sc()
     scala.listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, scala.statusTracker().getJobIdsForTag(tag))
-    moved = sum(_stage_bytes(scala, number) for number in {number for job in jobs for number in job.stageIds})
+    stages = {number for job in jobs for number in job.stageIds}
+    moved = sum(_stage_total(scala, number, counters) for number in stages)
     assert moved > 0
     return moved
 
 
-def _stage_bytes(context: JavaObject, number: int) -> int:
+def _stage_total(context: JavaObject, number: int, counters: list[str]) -> int:
     try:
         stage = context.statusStore().lastStageAttempt(number)
     except Py4JJavaError as error:
@@ -32,7 +42,7 @@ def _stage_bytes(context: JavaObject, number: int) -> int:
         if "No stage with id" in str(error):
             return 0
         raise
-    return stage.shuffleWriteBytes() + stage.diskBytesSpilled() + stage.outputBytes()
+    return sum(getattr(stage, counter)() for counter in counters)
 
 
 def compute(rows: DataFrame) -> None:
