consumption_by_level_and_category: shuffle amounts less often

Symptom: The report shuffled 232 MB for 0.09 GB of input.
Evidence: Amounts crossed four shuffles: by SKU (63 MB), by order (41 MB), into per-buyer totals that barely shrink (61 MB), and by buyer for the level (50 MB).
Fix: Amounts move only where they must: levels are looked up on the headers, bestsellers get their category from a bounded broadcast, and amounts add up apart from the distinct buyers.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 442 -> 413 s, shuffle 2.48 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 1.01 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 738 -> 772 MB; at 6 GB of input CPU 1799 -> 1617 s, shuffle 15.34 -> 9.23 GB, spill 0.00 -> 0.00 GB, read 3.48 -> 6.08 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 839 -> 872 MB; with hot keys, at 1 GB of input CPU 429 -> 418 s, shuffle 2.13 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 1.00 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 638 -> 671 MB.

@@ -4,7 +4,7 @@
 they are called raw.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from retailmart.operators.changes import SKU_TIMES, USER_TIMES
 from retailmart.operators.consumption import add_year_month, line_totals, name_places
 from retailmart.operators.history import version_in_force
-from retailmart.operators.joins import flag_unknown, hot_keys, lookup
+from retailmart.operators.joins import flag_unknown, hot_keys, lookup, lookup_popular_first
 from retailmart.operators.ranking import latest_per_key
 from retailmart.sources.schemas import MONEY_TOTAL, WIDE_LINES
 from retailmart.sources.scratch import materialize
@@ -25,10 +25,13 @@ def order_buyers(headers: DataFrame) -> DataFrame:
     return headers.select("order_id", "user_id").dropna().distinct()
 
 
-def latest_buyers(headers: DataFrame) -> DataFrame:
-    """One ``user_id`` per ``order_id``: that of its latest header, and the greatest among equally late ones."""
+def latest_buyers(headers: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One ``user_id`` per ``order_id``: that of its latest header, and the greatest among equally late ones.
+
+    The ``keep`` columns come from that same header.
+    """
     named = headers.dropna(subset=["order_id", "user_id"])
-    return latest_per_key(named, ["order_id"], ["etl_date", "user_id"]).select("order_id", "user_id")
+    return latest_per_key(named, ["order_id"], ["etl_date", "user_id"]).select("order_id", "user_id", *keep)
 
 
 def ready_to_match(lines: DataFrame, headers: DataFrame, earliest: Collection[str] = ()) -> tuple[DataFrame, DataFrame]:
@@ -68,15 +71,20 @@ def consumption_by_level_and_category(
 ) -> DataFrame:
     """Yearly sales by the buyer's level and the SKU's category, either being null if unknown. No line is lost.
 
-    An order with several buyers belongs to the one in its latest header. Lines are totalled per buyer before the level
-    is looked up, which shrinks a wholesale buyer to a few rows and turns the distinct count into a plain one.
+    An order with several buyers belongs to the one in its latest header. Levels are looked up for the headers, which
+    are fewer and narrower than the lines, and the lines of bestsellers get their category without a shuffle.
     """
     sold = lines.select("order_id", "sku_id", F.year("order_date").alias("year"), "final_total_amount")
-    filed = lookup(sold, skus.selectExpr("id as sku_id", "category_id"), "sku_id", "left").drop("sku_id")
-    bought = lookup(filed, latest_buyers(headers), "order_id", "left", keys_of=sold)
-    per_buyer = bought.groupBy("year", "category_id", "user_id").agg(*line_totals())
-    levelled = per_buyer.join(users.selectExpr("id as user_id", "user_level"), "user_id", "left")
-    return levelled.groupBy("year", "user_level", "category_id").agg(
+    filed = lookup_popular_first(sold, skus.selectExpr("id as sku_id", "category_id"), "sku_id", "left").drop("sku_id")
+    named = headers.dropna(subset=["order_id", "user_id"])
+    levelled = lookup(named, users.selectExpr("id as user_id", "user_level"), "user_id", "left")
+    bought = lookup(filed, latest_buyers(levelled, ["user_level"]), "order_id", "left", keys_of=sold)
+    # Only the distinct count needs a row per buyer. Set apart from their buyer, amounts add up before the shuffle.
+    apart = "stack(2, user_id, null, null, null, order_id, final_total_amount)"
+    group = ["year", "user_level", "category_id"]
+    halves = bought.selectExpr(*group, f"{apart} as (user_id, order_id, final_total_amount)")
+    subtotals = halves.groupBy(*group, "user_id").agg(*line_totals())
+    return subtotals.groupBy(*group).agg(
         F.sum("total_amount").cast(MONEY_TOTAL).alias("total_amount"),
         F.sum("total_count").alias("total_count"),
         F.count("user_id").alias("buyer_count"),
