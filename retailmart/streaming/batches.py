@@ -8,14 +8,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from retailmart.session import setting
 from retailmart.sources import scratch
-from retailmart.sources.files import Location
+from retailmart.sources.files import Location, OwnFolder
 from retailmart.sources.schemas import TableSpec
 from retailmart.sources.warehouse import Warehouse
 
 # A merge rewrites only the hash buckets that its keys fall in. Each bucket is still written by many tasks.
 BUCKETS = 8
 
+_MOST_OPEN_FILES = 4
+
 
 def arriving(spark: SparkSession, files_per_batch: int = 1000) -> DataStreamReader:
     """A reader for files that land in a folder or its subfolders. A backlog is worked off in several batches."""
@@ -27,6 +30,14 @@ def arriving_rows(spark: SparkSession, spec: TableSpec, folder: str, files_per_b
     return arriving(spark, files_per_batch).schema(spec.schema).parquet(folder)
 
 
+def store_apart(batch: DataFrame, folder: OwnFolder, flag: str) -> DataFrame:
+    """Store a batch in one folder for each value of ``flag``, so that a filter on it opens no other rows."""
+    # A task that keeps a file open for each value need not sort. The session of a batch is its stream's own.
+    with setting(batch.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(_MOST_OPEN_FILES)):
+        batch.write.partitionBy(flag).parquet(folder.location.path)
+    return folder.location.spark.read.schema(batch.schema).parquet(folder.location.path)
+
+
 @dataclass(frozen=True)
 class Progress:
     """A streaming job's saved progress. It lies in the warehouse, because it is valid only together with its tables."""
@@ -38,10 +49,15 @@ class Progress:
     def _folder(self) -> Location:
         return self.warehouse.folder(f"_streams/{self.job}")
 
+    def decided(self, name: str) -> str | None:
+        """The value that :meth:`at_first_start` has saved, if it has."""
+        saved = self._folder.children(f"{name}=*")
+        return unquote(saved[0].name.partition("=")[2]) if saved else None
+
     def at_first_start(self, name: str, decide: Callable[[], object]) -> str:
         """A value, as text, that is decided when the job first starts and is the same after every restart."""
-        if saved := self._folder.children(f"{name}=*"):
-            return unquote(saved[0].name.partition("=")[2])
+        if (saved := self.decided(name)) is not None:
+            return saved
         value = str(decide())
         (self._folder / f"{name}={quote(value, safe='')}").touch()
         return value
@@ -57,6 +73,7 @@ class Progress:
         every: str | None,
         *,
         condense: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+        store: Callable[[DataFrame, OwnFolder], DataFrame] = scratch.materialize,
         output_mode: str = "append",
     ) -> StreamingQuery:
         """Call ``apply`` with each condensed batch and its number. After a stop, the last batch may come again.
@@ -66,7 +83,7 @@ class Progress:
 
         def handle(batch: DataFrame, number: int) -> None:
             with scratch.scope():
-                apply(scratch.materialize(condense(batch), scratch.new_folder(self.warehouse.spark, "batch")), number)
+                apply(store(condense(batch), scratch.new_folder(self.warehouse.spark, "batch")), number)
 
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
         writer = writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from retailmart.jobs.recommendations import load_model
-from retailmart.operators.partitions import distinct_values
+from retailmart.operators.joins import fits_broadcast, tallied_hot_keys, tally_keys, unknown_ids
 from retailmart.operators.purchases import PAIR, find_purchases, join_purchases, purchases_of
 from retailmart.operators.scoring import recommend_per_user, sku_search
 from retailmart.session import side_by_side
@@ -18,7 +18,7 @@ from retailmart.sources.files import Location
 from retailmart.sources.scratch import materialize
 from retailmart.sources.tables import Table
 from retailmart.sources.warehouse import Warehouse
-from retailmart.streaming.batches import BUCKETS, Progress
+from retailmart.streaming.batches import BUCKETS, Progress, store_apart
 from retailmart.streaming.live_tables import LiveTable
 
 _NARROWEST_RANGE = 1 << 20
@@ -51,8 +51,8 @@ def stream_purchase_pairs(
 
     A partner may come at any later time, so both sides have to be kept for good. A stream-to-stream join would keep
     them in executor state, each order in one task. They are logged in a table instead, partitioned into ranges of
-    ``range_width`` order ids. A batch opens only the ranges that it holds, and compacts those that have gathered many
-    files. The width is fixed at the first batch, which by default decides it.
+    ``range_width`` order ids. Each side of a batch seeks partners only in the ranges that it holds, and ranges that
+    have gathered many files are compacted. The width is fixed at the first batch, which by default decides it.
     """
     progress = Progress(warehouse, schemas.LIVE_PURCHASES.name)
     purchases = _live_purchases(warehouse)
@@ -63,21 +63,52 @@ def stream_purchase_pairs(
     lines = lines.select("order_id", "sku_id", "order_date").dropna(subset=["order_id", "sku_id"])
     events = lines.unionByName(headers.select("order_id", "user_id").dropna(), allowMissingColumns=True)
 
-    def matches(with_lines: DataFrame, with_headers: DataFrame) -> DataFrame:
-        return join_purchases(with_lines.dropna(subset="sku_id"), with_headers, skus, ["order_date"])
+    def first_width(batch: DataFrame) -> int | str:
+        return 1 if batch.isEmpty() else progress.at_first_start("width", lambda: range_width or _range_width(batch))
 
     def match(batch: DataFrame, number: int) -> None:
-        width = 1 if batch.isEmpty() else progress.at_first_start("width", lambda: range_width or _range_width(batch))
+        width = progress.decided("width") or first_width(batch)
         batch = batch.withColumn("id_range", F.expr(f"order_id div {width}"))
-        ranges = distinct_values(batch, "id_range")
+        keys = tally_keys(batch, ["id_range", "sku_id"], "order_id")
+        line_ranges, header_ranges = _ranges_by_side(keys)
+        ranges = sorted({*line_ranges, *header_ranges})
         history.recover()
-        earlier = history.read(ranges)
-        found = matches(batch, batch.unionByName(earlier)).union(matches(earlier, batch))
+        # Unlike dropna, these filters reach the scan, which skips the other side's files by their nulls.
+        earlier_lines = history.read(header_ranges).where("sku_id is not null")
+        earlier_headers = history.read(line_ranges).where("user_id is not null")
+        found = _new_matches(batch, keys, earlier_lines, earlier_headers, skus)
         found = found.groupBy(*PAIR).agg(F.min("order_date").alias("first_order_date"))
         found = materialize(found.withColumn("bucket", bucket))
         side_by_side(warehouse.spark, partial(purchases.apply, found, number), partial(_log, history, batch, ranges))
 
-    return progress.start(events, match, every, condense=_earliest)
+    store = partial(store_apart, flag="is_line")
+    return progress.start(events, match, every, condense=lambda batch: _flag_lines(_earliest(batch)), store=store)
+
+
+def _flag_lines(events: DataFrame) -> DataFrame:
+    return events.withColumn("is_line", F.isnotnull("sku_id"))
+
+
+def _ranges_by_side(events: DataFrame) -> list[list[str]]:
+    """The ranges that hold lines, and those that hold headers."""
+    held = _flag_lines(events).select("id_range", "is_line").distinct().collect()
+    return [sorted(str(row.id_range) for row in held if row.is_line == is_line) for is_line in (True, False)]
+
+
+def _new_matches(
+    batch: DataFrame, keys: DataFrame, earlier_lines: DataFrame, earlier_headers: DataFrame, skus: DataFrame
+) -> DataFrame:
+    """The purchases whose line or header is in the batch. ``keys`` is the batch's tally of SKUs and orders.
+
+    The two joins share one search for unknown SKUs and hot orders. A broadcast join needs neither.
+    """
+    lines, headers = (batch.where(side).drop("is_line") for side in ("is_line", "not is_line"))
+    if not (fits_broadcast(skus) and fits_broadcast(headers.select("order_id", "user_id"))):
+        keys = keys.drop("id_range").unionByName(tally_keys(earlier_lines, ["sku_id"], "order_id"))
+    unknown = None if fits_broadcast(skus) else unknown_ids(keys, skus, "sku_id")
+    hot = tallied_hot_keys(keys.dropna(subset="sku_id"), "order_id")
+    matches = partial(join_purchases, skus=skus, keep=["order_date"], unknown_skus=unknown, hot_orders=hot)
+    return matches(lines, headers.unionByName(earlier_headers)).union(matches(earlier_lines, headers))
 
 
 def _earliest(events: DataFrame) -> DataFrame:
@@ -93,13 +124,17 @@ def _range_width(batch: DataFrame) -> int:
 def _log(history: Table, batch: DataFrame, ranges: list[str]) -> None:
     """Add a batch to its ranges. One that comes again is logged again, which changes no match."""
 
+    def dealt(events: DataFrame) -> DataFrame:
+        # Lines and headers are read apart, so they go to files of their own unless there are only a few.
+        return _flag_lines(events).hint("rebalance", "id_range", "is_line").drop("is_line")
+
     def compacted(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return _earliest(stored.unionByName(new)).hint("rebalance", "id_range")
+        return dealt(_earliest(stored.unionByName(new.drop("is_line"))))
 
     folders = history.partition_folders()
     crowded = [value for value in ranges if value in folders and _writes_in(folders[value]) >= _MOST_WRITES_PER_RANGE]
     in_crowded = F.col("id_range").cast("string").isin(crowded)
-    history.append(batch.where(~in_crowded).hint("rebalance", "id_range"))
+    history.append(dealt(batch.where(~in_crowded)))
     if crowded:
         history.merge(batch.where(in_crowded), compacted, crowded)
 
